@@ -1,0 +1,31 @@
+"""Highs and lows over a long trailing span."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def with_trailing_extremes(rows: DataFrame, column: str, days: int) -> DataFrame:
+    """Add `trailing_high` and `trailing_low`: the extremes of a symbol's rows in the `days` days before this one.
+
+    Spark evaluates a sliding frame anew for each row, at a cost that grows with its length. If the calendar is cut
+    into blocks of `days` days, the span is the start of the row's block plus the end of the block before, and both
+    are running extremes at constant cost. For the second, each row is echoed into the following block.
+    """
+    block_start = "(PARTITION BY symbol, _block ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    block_end = "(PARTITION BY symbol, _block ORDER BY _day DESC, _echo DESC ROWS UNBOUNDED PRECEDING)"
+    return (
+        rows.selectExpr("*", f"floor(unix_date(date) / {days}) AS _block", f"pmod(unix_date(date), {days}) AS _day")
+        .selectExpr("*", f"max({column}) OVER {block_start} AS _high", f"min({column}) OVER {block_start} AS _low")
+        .selectExpr(
+            *rows.columns, "_day", "_high", "_low", "stack(2, _block, false, _block + 1, true) AS (_block, _echo)"
+        )
+        .selectExpr(
+            *rows.columns,
+            "_echo",
+            f"greatest(_high, max(IF(_echo, {column}, NULL)) OVER {block_end}) AS trailing_high",
+            f"least(_low, min(IF(_echo, {column}, NULL)) OVER {block_end}) AS trailing_low",
+        )
+        .where("NOT _echo")
+        .drop("_echo")
+    )
