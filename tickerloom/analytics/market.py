@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.series import by_date
-from tickerloom.operators.extremes import with_trailing_extremes
 from tickerloom.operators.ranking import with_position
 from tickerloom.operators.returns import good_bars, returns_of, with_returns, with_sector
+from tickerloom.operators.rolling import with_trailing_extremes
 from tickerloom.operators.rows import top_rows
 from tickerloom.sources.tables import read_table, read_tables
 

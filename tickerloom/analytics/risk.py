@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.series import by_date, co_moments, correlation, last_rows, slope
+from tickerloom.functions.series import correlation, slope
 from tickerloom.operators.factor import leading_direction
 from tickerloom.operators.peers import closest_peers
 from tickerloom.operators.returns import returns_of, sectors_of, with_enough_returns, with_market_return, with_sector
+from tickerloom.operators.rolling import rolling_co_moments
 from tickerloom.sources.tables import read_table, read_tables
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -19,19 +20,10 @@ QUANTILE_ACCURACY = 5000
 
 def market_regression(prices: DataFrame, days: int = 60) -> DataFrame:
     """Beta, alpha and correlation of each symbol's last `days` returns against the equal-weighted market."""
-    window = last_rows(days)
-    moments = with_market_return(returns_of(prices)).select(
-        "symbol",
-        "date",
-        F.row_number().over(by_date()).alias("return_number"),
-        F.avg("daily_return").over(window).alias("mean_return"),
-        F.avg("market_return").over(window).alias("mean_market"),
-        *co_moments("market_return", "daily_return", window),
-    )
     return (
-        moments.where(f"return_number >= {days}")
+        rolling_co_moments(with_market_return(returns_of(prices)), "market_return", "daily_return", days)
         .withColumns({"beta": slope(), "correlation": correlation()})
-        .selectExpr("symbol", "date", "beta", "mean_return - beta * mean_market AS alpha", "correlation")
+        .selectExpr("symbol", "date", "beta", "y_mean - beta * x_mean AS alpha", "correlation")
     )
 
 

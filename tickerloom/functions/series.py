@@ -38,10 +38,9 @@ def close_to_close() -> Column:
     return growth("close_price", F.lag("close_price").over(by_date()))
 
 
-def co_moments(x: str, y: str, window: WindowSpec | None = None) -> list[Column]:
-    """The aggregates that `slope` and `correlation` read, for a group or over a window."""
-    moments = {"x_variance": F.var_samp(x), "y_variance": F.var_samp(y), "covariance": F.covar_samp(x, y)}
-    return [(moment.over(window) if window else moment).alias(name) for name, moment in moments.items()]
+def co_moments(x: str, y: str) -> list[Column]:
+    """The aggregates that `slope` and `correlation` read."""
+    return [F.var_samp(x).alias("x_variance"), F.var_samp(y).alias("y_variance"), F.covar_samp(x, y).alias("covariance")]
 
 
 def slope() -> Column:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import calendar_of
 from tickerloom.operators.returns import after_high_water, high_water_marks
-from tickerloom.session import materialize
 from tickerloom.sources.json_lines import cut_to_widths, read_json_lines, stage_json_lines
 from tickerloom.sources.staged import first_lines, last_lines
 from tickerloom.sources.tables import SCHEMAS, read_table, read_tables
-from tickerloom.warehouse.merge import Merged, MergeMode, insert_absent, merge
+from tickerloom.warehouse.merge import Merged, MergeMode, append, insert_absent, merge
 from tickerloom.warehouse.schema import DIM_DATE, NEWS_SENTIMENT, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
@@ -33,8 +32,9 @@ def load_staged_prices(
     bars = last_lines(lines) if mode == MergeMode.INCOMING_WINS else first_lines(lines)
     bars = bars.select(*STOCK_PRICES.columns)
     if skip_late:
-        return insert_absent(table, materialize(after_high_water(bars, table.read())))
-    return merge(table, materialize(bars), mode)
+        version = table.version()
+        return append(table, after_high_water(bars, table.read(version.folders)), version)
+    return merge(table, bars, mode)
 
 
 def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def bulk_load(warehouse: Warehouse, spec: TableSpec, path: str, mode: MergeMode
     """Merge JSON-lines files into any table, cutting texts to its widths. One bad line leaves the table unchanged."""
     required = dict.fromkeys([*spec.key, *filter(None, [spec.date_column])])
     rows = cut_to_widths(read_json_lines(warehouse.spark, path, spec.schema, list(required)), spec.widths)
-    return merge(warehouse.table(spec), materialize(rows), mode)
+    return merge(warehouse.table(spec), rows, mode)
 
 
 def extend_calendar(warehouse: Warehouse, dated_rows: DataFrame) -> None:

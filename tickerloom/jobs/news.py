@@ -57,7 +57,7 @@ def load_news(
     scored = scored.withColumnRenamed("polarity", "sentiment_score")
     merged, *_ = concurrently(
         warehouse.spark,
-        lambda: merge(warehouse.table(NEWS_SENTIMENT), materialize(scored), mode),
+        lambda: merge(warehouse.table(NEWS_SENTIMENT), scored, mode),
         lambda: quarantine(warehouse, NEWS, screened),
         lambda: insert_absent(warehouse.table(REJECTED_ARTICLES), faulty.hint("rebalance", "file_id")),
     )
@@ -67,4 +67,4 @@ def load_news(
 def news_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored articles that the load adds to the news table."""
     warehouse = Warehouse.scratch(spark, data_dir, NEWS_SENTIMENT)
-    return load_news(warehouse, data_dir, read_table(spark, data_dir, "sentiment_lexicon")).loaded
+    return load_news(warehouse, data_dir, read_table(spark, data_dir, "sentiment_lexicon")).loaded()

@@ -13,7 +13,7 @@ from tickerloom.plans.models import DAILY_PERFORMANCE
 from tickerloom.plans.staging import normalise_companies
 from tickerloom.session import materialize
 from tickerloom.sources.tables import read_table
-from tickerloom.warehouse.merge import Merged, upsert
+from tickerloom.warehouse.merge import Merged, append, upsert
 from tickerloom.warehouse.schema import DIM_METADATA, STOCK_PRICES
 from tickerloom.warehouse.store import Warehouse
 
@@ -31,7 +31,7 @@ def extend_performance(warehouse: Warehouse, enriched: DataFrame | None = None)
         rows = daily_performance_after(enriched, high_water_marks(mart.read(version.folders)))
     else:
         rows = daily_performance(enriched)
-    return Merged(mart, mart.write(rows, version))
+    return append(mart, rows, version)
 
 
 def repair_performance(warehouse: Warehouse, merged_bars: DataFrame | None = None) -> Merged:
@@ -45,7 +45,7 @@ def repair_performance(warehouse: Warehouse, merged_bars: DataFrame | None = Non
     changed = join_null_safe(suspects, shown, ["symbol", "date", "close_price"], "left_anti")
     marks = materialize(changed.groupBy("symbol").agg(F.date_sub(F.min("date"), 1).alias("mark")))
     affected = _enriched(warehouse, prices.join(marks, "symbol", "left_semi"))
-    return upsert(mart, materialize(daily_performance_after(affected, marks)))
+    return upsert(mart, daily_performance_after(affected, marks))
 
 
 def _enriched(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
@@ -65,4 +65,4 @@ def daily_performance_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, STOCK_PRICES, DIM_METADATA)
     extend_performance(warehouse)
     merged = load_staged_prices(warehouse, read_table(spark, data_dir, "staging_stock_prices"))
-    return repair_performance(warehouse, merged.loaded).loaded
+    return repair_performance(warehouse, merged.loaded()).loaded()

@@ -7,16 +7,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import calendar_of
+from tickerloom.jobs.bulk import extend_calendar
 from tickerloom.jobs.intake import fail_if_any, quarantine
 from tickerloom.jobs.maintenance import PRICE_STAR, maintain
 from tickerloom.operators.returns import high_water_marks
 from tickerloom.operators.rows import first_row
 from tickerloom.session import concurrently, materialize
-from tickerloom.sources.landing import QUOTES, newest_first, read_feed
+from tickerloom.sources.landing import QUOTES, newest, newest_first, read_feed
 from tickerloom.sources.quotes import KIND, screen_quote_files
-from tickerloom.warehouse.merge import Merged, MergeMode, insert_absent, merge
-from tickerloom.warehouse.schema import DIM_DATE, DIM_METADATA, STOCK_PRICES, TableSpec
+from tickerloom.warehouse.merge import Merged, MergeMode, append, merge
+from tickerloom.warehouse.schema import DIM_METADATA, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
 # The symbols that the latest price job left out, with the status of their two files ("missing" if there is none).
@@ -34,17 +34,16 @@ def load_daily_prices(
     company. Afterwards the three tables are compacted and their statistics renewed.
     """
     screened = _screen_chosen(warehouse, landing, symbols, strict, by_snapshot_date=False)
-    fresh = (
+    prices = warehouse.table(STOCK_PRICES)
+    version = prices.version()
+    fresh = materialize(
         _loadable(screened)
-        .join(high_water_marks(warehouse.read(STOCK_PRICES)), "symbol", "left")
+        .join(high_water_marks(prices.read(version.folders)), "symbol", "left")
         .withColumn("bars", F.expr("filter(bars, bar -> mark IS NULL OR bar.date > mark)"))
         .where("size(bars) > 0")
     )
-    merged, *_ = concurrently(
-        warehouse.spark,
-        lambda: _store(warehouse, fresh, MergeMode.STORED_WINS, company_mode=MergeMode.INCOMING_WINS),
-        lambda: _report(warehouse, screened, symbols),
-    )
+    _write_all_but_bars(warehouse, screened, symbols, fresh, MergeMode.INCOMING_WINS)
+    merged = append(prices, _bars(fresh), version)
     maintain(warehouse)
     return merged
 
@@ -58,12 +57,9 @@ def reprocess_prices(
 ) -> Merged:
     """Merge all bars of each symbol's latest dated snapshot, however old, so that gaps are filled."""
     screened = _screen_chosen(warehouse, landing, symbols, strict, by_snapshot_date=True)
-    merged, *_ = concurrently(
-        warehouse.spark,
-        lambda: _store(warehouse, _loadable(screened), mode, company_mode=mode),
-        lambda: _report(warehouse, screened, symbols),
-    )
-    return merged
+    loadable = materialize(_loadable(screened))
+    _write_all_but_bars(warehouse, screened, symbols, loadable, mode)
+    return merge(warehouse.table(STOCK_PRICES), _bars(loadable), mode)
 
 
 def _screen_chosen(
@@ -87,22 +83,22 @@ def _loadable(screened: DataFrame) -> DataFrame:
     return prices.join(companies.hint("merge"), "symbol")
 
 
-def _store(warehouse: Warehouse, loadable: DataFrame, mode: MergeMode, company_mode: MergeMode) -> Merged:
-    """Write the dimensions before the bars: a run that stops in between finds the same bars to load next time."""
-    loadable = materialize(loadable)
-    bars = loadable.selectExpr("symbol", "inline(bars)")
-    companies = first_row(loadable.select("company.*", "fetched_at", "file_id"), ["symbol"], newest_first())
+def _bars(loadable: DataFrame) -> DataFrame:
+    return loadable.selectExpr("symbol", "inline(bars)")
+
+
+def _write_all_but_bars(
+    warehouse: Warehouse, screened: DataFrame, symbols: Collection[str] | None, loadable: DataFrame, mode: MergeMode
+) -> None:
+    """The dimensions and the reports come first: a run that stops after them finds the same bars to load again."""
+    companies = newest(loadable.select("company.*", "fetched_at", "file_id"), "symbol")
     concurrently(
         warehouse.spark,
-        lambda: insert_absent(warehouse.table(DIM_DATE), calendar_of(bars)),
-        lambda: merge(warehouse.table(DIM_METADATA), companies, company_mode),
+        lambda: extend_calendar(warehouse, _bars(loadable)),
+        lambda: merge(warehouse.table(DIM_METADATA), companies, mode),
+        lambda: quarantine(warehouse, QUOTES, screened),
+        lambda: warehouse.table(SKIPPED_SYMBOLS).overwrite(_skipped(screened, symbols)),
     )
-    return merge(warehouse.table(STOCK_PRICES), bars, mode)
-
-
-def _report(warehouse: Warehouse, screened: DataFrame, symbols: Collection[str] | None) -> None:
-    quarantine(warehouse, QUOTES, screened)
-    warehouse.table(SKIPPED_SYMBOLS).overwrite(_skipped(screened, symbols))
 
 
 def _skipped(screened: DataFrame, symbols: Collection[str] | None) -> DataFrame:

@@ -31,11 +31,10 @@ def set_up(warehouse: Warehouse, history_dir: str | None = None) -> None:
 
 def _import_history(warehouse: Warehouse, spec: TableSpec, history_dir: str) -> None:
     table, history = warehouse.table(spec), read_table(warehouse.spark, history_dir, spec.name)
-    version = table.version()
-    if version.folders:
+    if table.version().folders:
         insert_absent(table, history)
     else:
-        table.write(history, version, compact=True)
+        table.overwrite(history, compact=True)
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

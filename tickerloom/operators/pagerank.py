@@ -41,7 +41,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 def _solve(shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Iterate until no node's equation is off by more than `tolerance` of its mass.
 
-    Each node also has a row to itself without a share, which carries its old mass through the same join.
+    Each node also has a row to itself without a share, which carries its old mass through the same join. The sums
+    leave the masses partitioned as the next join needs them, so a step takes one shuffle.
     """
     masses = shares.where("share IS NULL").selectExpr("node", f"{1 / (1 - damping)}D AS mass")
     old = "sum(IF(share IS NULL, mass, 0))"
@@ -50,7 +51,8 @@ def _solve(shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
         for step in STEP_ORDER:
             length = 1 / (1 - damping * math.cos(math.pi * (step + 0.5) / len(STEP_ORDER)))
             masses = (
-                masses.join(shares, "node")
+                masses.hint("shuffle_hash")
+                .join(shares, "node")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.expr(f"{old} + {length}D * ({residual}) AS mass"), F.expr(f"{residual} AS residual"))
             )

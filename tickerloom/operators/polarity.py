@@ -22,9 +22,10 @@ def squash(total: str) -> Column:
 
 def with_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `matched_words` and `polarity` to distinct rows that have a `headline`. Without a match both are 0."""
-    words = rows.withColumn("_word", F.explode_outer(ascii_words("headline")))
+    words = rows.select("*", F.posexplode_outer(ascii_words("headline")).alias("_position", "_word"))
     return (
         words.join(lexicon, F.expr("lower(_word) = token"), "left")
+        .where("weight IS NOT NULL OR coalesce(_position, 0) = 0")
         .groupBy(*rows.columns)
         .agg(F.count("weight").cast("int").alias("matched_words"), squash("coalesce(sum(weight), 0)").alias("polarity"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.rows import union_all, with_column_once
-from tickerloom.session import materialize
 from tickerloom.sources.documents import REFUSAL_SHAPE, REFUSAL_STATUS, parse_body
 from tickerloom.sources.landing import FILINGS, MACRO, NEWS, QUOTES, stream_feed
 from tickerloom.streaming.runner import start_stream
@@ -53,7 +52,7 @@ def follow_feed_health(warehouse: Warehouse, landing: str, every: str | None = N
 
 
 def store_health(warehouse: Warehouse, changed_hours: DataFrame) -> None:
-    upsert(warehouse.table(FEED_HEALTH), materialize(changed_hours))
+    upsert(warehouse.table(FEED_HEALTH), changed_hours)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

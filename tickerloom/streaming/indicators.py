@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.rows import top_rows
 from tickerloom.plans.marts import LONGEST_WINDOW
-from tickerloom.session import materialize
 from tickerloom.sources.staged import last_lines
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming.runner import start_stream
@@ -46,7 +45,7 @@ def update_indicators(warehouse: Warehouse, lines: DataFrame) -> None:
     table = warehouse.table(LATEST_INDICATORS)
     known = table.read().join(lines.select("symbol").distinct(), "symbol", "left_semi")
     known = known.selectExpr("symbol", "inline(recent_bars)")
-    upsert(table, materialize(_indicators(last_lines(known.unionByName(lines.select(*known.columns))))))
+    upsert(table, _indicators(last_lines(known.unionByName(lines.select(*known.columns)))))
 
 
 def _indicators(bars: DataFrame) -> DataFrame:

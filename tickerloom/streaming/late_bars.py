@@ -44,7 +44,7 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     earlier_folders = record.folders_for(lines)
     earlier = record.read(earlier_folders)
     marks = marks_table.read() if marks_table.version().number else high_water_marks(prices.read())
-    added = insert_absent(record, _with_marks(lines, marks, earlier)).loaded
+    added = insert_absent(record, _with_marks(lines, marks, earlier)).loaded()
 
     same_bar = ["symbol", "date", "staged_at"]
     seen_before = earlier.join(lines.select(*same_bar).distinct(), same_bar, "left_semi")

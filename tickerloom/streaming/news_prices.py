@@ -59,7 +59,7 @@ def update_matches(warehouse: Warehouse, arrivals: DataFrame) -> None:
     concurrently(
         warehouse.spark,
         lambda: insert_absent(log, lines),
-        lambda: upsert(matched, materialize(articles.join(next_bars, ["symbol", "news_date"], "left"))),
+        lambda: upsert(matched, articles.join(next_bars, ["symbol", "news_date"], "left")),
     )
 
 

@@ -41,7 +41,7 @@ def update_sector_volume(warehouse: Warehouse, lines: DataFrame) -> None:
     concurrently(
         warehouse.spark,
         lambda: insert_absent(log, lines),
-        lambda: upsert(warehouse.table(LIVE_SECTOR_VOLUME), materialize(totals)),
+        lambda: upsert(warehouse.table(LIVE_SECTOR_VOLUME), totals),
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.dates import days_up_to
-from tickerloom.session import materialize
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming.runner import start_stream
 from tickerloom.warehouse.merge import insert_absent, upsert
@@ -31,8 +30,6 @@ SLIDING_SENTIMENT = TableSpec(
     period="month",
 )
 
-_WINDOW_STARTS = f"{days_up_to('date', WINDOW_DAYS)} AS window_start"
-
 
 def follow_sentiment(warehouse: Warehouse, news: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per symbol and seven-day window over a stream of scored headlines."""
@@ -42,32 +39,35 @@ def follow_sentiment(warehouse: Warehouse, news: DataFrame, every: str | None =
 def update_sentiment(warehouse: Warehouse, news: DataFrame) -> None:
     """Record the unseen headlines, then recount the windows that the batch touches.
 
-    Headlines are summed per symbol and day first, so only those sums are copied into seven windows.
+    Headlines are summed per symbol and day first, which bounds a symbol's rows by the calendar. Only those sums are
+    copied into their seven windows, and that after the last shuffle.
     """
-    counted, news = warehouse.table(COUNTED_HEADLINES), materialize(news.distinct())
-    insert_absent(counted, news)
+    counted = warehouse.table(COUNTED_HEADLINES)
+    insert_absent(counted, news.distinct())
 
-    days = news.select("symbol", "date").distinct()
-    reach = days.selectExpr(f"explode(array(date - {WINDOW_DAYS - 1}, date + {WINDOW_DAYS - 1})) AS date")
-    touched = days.selectExpr("symbol", _WINDOW_STARTS)
+    reach = news.selectExpr(f"explode(array(date - {WINDOW_DAYS - 1}, date + {WINDOW_DAYS - 1})) AS date")
+    arrivals = news.selectExpr("symbol", "date", "true AS touched")
     windows = (
         counted.read(counted.folders_for(reach))
+        .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("symbol", "date")
         .agg(
-            F.count("*").alias("headlines"),
+            F.count("sentiment_score").alias("headlines"),
             F.expr("count_if(sentiment_score < 0) AS negatives"),
             F.sum("sentiment_score").alias("score_sum"),
+            F.bool_or("touched").alias("touched"),
         )
-        .selectExpr("*", _WINDOW_STARTS)
+        .repartition("symbol")
+        .selectExpr("*", f"{days_up_to('date', WINDOW_DAYS)} AS window_start")
         .groupBy("symbol", "window_start")
         .agg(
             F.sum("headlines").alias("headline_count"),
             F.sum("negatives").alias("negative_count"),
             F.expr("sum(score_sum) / sum(headlines) AS mean_sentiment"),
+            F.bool_or("touched").alias("touched"),
         )
-        .join(touched.distinct(), ["symbol", "window_start"])
     )
-    upsert(warehouse.table(SLIDING_SENTIMENT), materialize(windows))
+    upsert(warehouse.table(SLIDING_SENTIMENT), windows.where("touched"))
 
 
 def stream_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

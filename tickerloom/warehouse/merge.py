@@ -1,19 +1,21 @@
 """Keyed merges. Each is one all-or-nothing write, and merging a batch again changes no row.
 
-A merge reads its batch more than once, so pass a materialised one if it is expensive to compute. Rows that repeat a
-key within the batch are all stored; choose among them beforehand if that is not wanted.
+Keys are never null. Rows that repeat a key within the batch are all stored; choose among them beforehand if that is
+not wanted. The stored rows are always the left side of a join, so that they are not shuffled while Spark finds the
+batch small enough to broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import join_null_safe
-from tickerloom.warehouse.table import Table, Version
+from tickerloom.session import materialize
+from tickerloom.warehouse.schema import TableSpec
+from tickerloom.warehouse.table import Folder, Table, Version, in_periods
 
 
 class MergeMode(StrEnum):
@@ -25,57 +27,84 @@ class MergeMode(StrEnum):
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did, as lazy DataFrames that cost nothing unless they are used."""
+    """The table as a merge left it: the folders that it `added`, those with the `kept` rows, and those it `replaced`."""
 
     table: Table
-    loaded: DataFrame
-    replaced_keys: DataFrame | None = None
+    added: Sequence[Folder]
+    kept: Sequence[Folder]
+    replaced: Sequence[Folder] = ()
+
+    def loaded(self) -> DataFrame:
+        """The incoming rows that were stored."""
+        return self.table.read(self.added)
 
     def with_action(self) -> DataFrame:
-        """The table, with each row's `action`: "inserted", "replaced" or "kept"."""
-        key = self.table.spec.key
-        actions = self.loaded.select(*key, F.lit(False).alias("replaced"))
-        if self.replaced_keys is not None:
-            actions = actions.unionByName(self.replaced_keys.withColumn("replaced", F.lit(True)))
-        actions = actions.groupBy(*key).agg(F.max("replaced").alias("replaced"))
-        return join_null_safe(self.table.read(), actions, key, "left").selectExpr(
-            *self.table.spec.columns,
-            "CASE replaced WHEN true THEN 'replaced' WHEN false THEN 'inserted' ELSE 'kept' END AS action",
-        )
+        """All rows, each with its `action`: "inserted", "replaced" or "kept"."""
+        spec, loaded = self.table.spec, self.loaded()
+        replaced = _keys(_matching(self.table.read(self.replaced), loaded, spec), spec)
+        incoming = loaded.join(replaced.selectExpr("*", "'replaced' AS action"), list(spec.key), "left")
+        kept = self.table.read(self.kept).selectExpr("*", "'kept' AS action")
+        return kept.unionByName(incoming.fillna({"action": "inserted"}))
 
     def with_is_new(self) -> DataFrame:
-        """The table, with `is_new` marking the rows whose key it did not have before."""
+        """All rows, with `is_new` marking those whose key the table did not have before."""
         return self.with_action().selectExpr(*self.table.spec.columns, "action = 'inserted' AS is_new")
 
 
 def merge(table: Table, batch: DataFrame, mode: MergeMode | str) -> Merged:
-    """Merge `batch` into `table` by the table's key."""
-    return upsert(table, batch) if MergeMode(mode) is MergeMode.INCOMING_WINS else insert_absent(table, batch)
+    """Merge `batch`, which is computed once, into `table` by the table's key."""
+    if MergeMode(mode) is MergeMode.INCOMING_WINS:
+        return upsert(table, batch)
+    return insert_absent(table, materialize(batch.select(*table.spec.columns)))
+
+
+def append(table: Table, rows: DataFrame, base: Version) -> Merged:
+    """Add rows whose keys are known to be missing from the version `base`."""
+    added = table.stage(rows)
+    table.publish(base, [*base.folders, *added])
+    return Merged(table, added, base.folders)
 
 
 def insert_absent(table: Table, batch: DataFrame) -> Merged:
-    """Add the rows whose key the table lacks. Only stored keys are read, and no stored file is rewritten."""
-    version = table.version()
-    if version.folders:
-        batch = join_null_safe(batch, _stored_keys(table, version, batch), table.spec.key, "left_anti")
-    return Merged(table, table.write(batch, version))
+    """Add the rows whose key the table lacks. Only stored keys are read, and no stored file is rewritten.
+
+    The batch is read more than once, so pass a materialised one if it is expensive to compute.
+    """
+    spec, version = table.spec, table.version()
+    folders = table.folders_for(batch, version.folders) if spec.date_column in spec.key else version.folders
+    if folders:
+        batch = _missing(batch, _matching(table.read(folders), batch, spec), spec)
+    return append(table, batch, version)
 
 
 def upsert(table: Table, batch: DataFrame) -> Merged:
-    """Replace the stored rows that share a key with the batch and add the rest, rewriting only affected periods."""
+    """Replace the stored rows that share a key with the batch, and add the rest.
+
+    The batch is computed once, straight into the table's new files. Of the stored periods, only those that lose a
+    row are rewritten.
+    """
     spec, version = table.spec, table.version()
+    added = table.stage(batch)
+    loaded, candidates = table.read(added), version.folders if added else ()
     if spec.date_column in spec.key:
-        folders = table.folders_for(batch, version)
-    else:
-        folders = table.folders_for(join_null_safe(table.read(version.folders), batch, spec.key, "left_semi"), version)
-    stored = table.read(folders)
-    untouched = join_null_safe(stored, batch, spec.key, "left_anti")
-    table.write(untouched.unionByName(batch.select(*spec.columns)), version, replacing=folders)
-    return Merged(table, batch, join_null_safe(stored.select(*spec.key), batch, spec.key, "left_semi"))
-
-
-def _stored_keys(table: Table, version: Version, batch: DataFrame) -> DataFrame:
-    """The batch's keys that are stored. With the table on the left, a small batch spares it the shuffle."""
-    spec = table.spec
-    folders = table.folders_for(batch, version) if spec.date_column in spec.key else version.folders
-    return join_null_safe(table.read(folders).select(*spec.key), batch, spec.key, "left_semi")
+        candidates = in_periods(candidates, {folder.period for folder in added})
+    replaced = table.folders_for(_matching(table.read(candidates), loaded, spec), candidates) if candidates else ()
+    kept = [folder for folder in version.folders if folder not in replaced]
+    if replaced:
+        kept += table.stage(_missing(table.read(replaced), loaded, spec))
+    table.publish(version, [*kept, *added])
+    return Merged(table, added, kept, replaced)
+
+
+def _matching(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.join(_keys(others, spec), list(spec.key), "left_semi")
+
+
+def _missing(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.join(_keys(others, spec), list(spec.key), "left_anti")
+
+
+def _keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key once, since Spark can split a hot key only on the left side of these joins."""
+    keys = rows.select(*spec.key)
+    return keys.distinct() if spec.repeats_keys else keys

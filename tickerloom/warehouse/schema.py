@@ -17,7 +17,7 @@ class TableSpec:
 
     `period` ("month" or "year") splits the table into folders by `date_column`, so that a merge reads and rewrites
     only the periods it touches. Files are sorted by `sort`, or else by the key. `widths` are the longest texts that
-    a bulk load stores.
+    a bulk load stores. `repeats_keys` says that any number of rows may share a key, as in imported history.
     """
 
     name: str
@@ -27,6 +27,7 @@ class TableSpec:
     period: str | None = None
     sort: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
+    repeats_keys: bool = False
 
     @property
     def schema(self) -> str:
@@ -67,6 +68,7 @@ MACROS = TableSpec(
     key=("series_id", "date"),
     date_column="date",
     period="year",
+    repeats_keys=True,
 )
 NEWS_SENTIMENT = TableSpec(
     "news_sentiment",
@@ -76,6 +78,7 @@ NEWS_SENTIMENT = TableSpec(
     period="month",
     sort=("symbol", "date"),
     widths=dict(symbol=10, headline=500, source=500, url=500),
+    repeats_keys=True,
 )
 
 # The tables that carry history of their own; the date dimension follows from the prices.

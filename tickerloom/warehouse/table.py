@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,11 @@ class Version(NamedTuple):
     folders: tuple[Folder, ...]
 
 
+def in_periods(folders: Sequence[Folder], periods: Collection[str]) -> list[Folder]:
+    """The folders that can hold rows of the periods."""
+    return [folder for folder in folders if folder.period is None or folder.period in periods]
+
+
 class Table:
     """The table `spec`, stored under `location`. A table that was never written reads as empty."""
 
@@ -61,7 +66,7 @@ class Table:
         """Create the table unless it exists: empty, or holding the Parquet data at `adopt` without copying it."""
         version = self.version()
         if version.number == 0:
-            self._publish(version, [Folder(self._files.qualified(adopt), None, False)] if adopt else [])
+            self.publish(version, [Folder(self._files.qualified(adopt), None, False)] if adopt else [])
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """The rows of some folders, by default those of the latest version."""
@@ -74,20 +79,17 @@ class Table:
     def path_of(self, folder: Folder) -> str:
         return folder.path if folder.period is None else f"{self.location}/{folder.path}"
 
-    def folders_for(self, dated_rows: DataFrame, version: Version | None = None) -> tuple[Folder, ...]:
-        """The folders that can hold the dates of `dated_rows`. Only their distinct periods are collected."""
-        folders = (version or self.version()).folders
+    def folders_for(self, dated_rows: DataFrame, folders: Sequence[Folder] | None = None) -> Sequence[Folder]:
+        """Those of the folders that can hold the dates of `dated_rows`. Only the distinct periods are collected."""
+        folders = self.version().folders if folders is None else folders
         if not self.spec.period or all(folder.period is None for folder in folders):
             return folders
-        periods = {period for (period,) in dated_rows.select(self._period()).distinct().collect()}
-        return tuple(folder for folder in folders if folder.period is None or folder.period in periods)
+        return in_periods(folders, {str(period) for (period,) in dated_rows.select(self._period()).distinct().collect()})
 
-    def write(
-        self, rows: DataFrame, base: Version, replacing: Sequence[Folder] = (), compact: bool = False
-    ) -> DataFrame:
-        """Publish `base` without the folders `replacing` and with `rows`. Returns the rows as stored.
+    def stage(self, rows: DataFrame, compact: bool = False) -> list[Folder]:
+        """Write rows to new folders, which no reader sees until they are published.
 
-        `compact` spends a sampling pass to give each file a narrow range of the first key column.
+        `compact` spends a sampling pass to give each file a narrow range of keys.
         """
         typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
         arranged = typed.withColumn("period", self._period())
@@ -95,42 +97,47 @@ class Table:
             arranged = arranged.repartitionByRange("period", *self.spec.key)
         elif self.spec.period:
             arranged = arranged.hint("rebalance", "period")
-        target = f"data/{uuid.uuid4().hex}"
+        write = uuid.uuid4().hex
         arranged.sortWithinPartitions("period", *(self.spec.sort or self.spec.key)).write.parquet(
-            f"{self.location}/{target}", partitionBy="period"
+            f"{self.location}/data/{write}", partitionBy="period"
         )
-        written = [
-            Folder(f"{target}/{name}", name.removeprefix("period="), compact)
-            for name in self._files.names(f"{self.location}/{target}")
-            if name.startswith("period=")
+        return [
+            Folder(f"data/{write}/{name}", name.removeprefix("period="), compact) for name in self._period_names(write)
         ]
-        if written or replacing or base.number == 0:
-            self._publish(base, [folder for folder in base.folders if folder not in replacing] + written)
-        return self.read(written)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def publish(self, base: Version, folders: Sequence[Folder]) -> None:
+        """Make `folders` the version that follows `base`, unless that would change nothing."""
+        if base.number and tuple(folders) == base.folders:
+            return
+        listing = json.dumps([folder._asdict() for folder in folders], indent=1)
+        try:
+            self._files.publish_text(f"{self.location}/_versions/{base.number + 1:010d}.json", listing)
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"{self.spec.name} changed after version {base.number} was read") from error
+
+    def overwrite(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        version = self.version()
-        return self.write(rows, version, replacing=version.folders)
+        version, folders = self.version(), self.stage(rows, compact)
+        self.publish(version, folders)
+        return self.read(folders)
 
     def compact(self) -> None:
         """Rewrite the periods that loads have fragmented as few, sorted files. Tidy periods are not even read."""
         version = self.version()
         pieces = Counter(folder.period for folder in version.folders)
-        untidy = [
-            folder for folder in version.folders if None in pieces or pieces[folder.period] > 1 or not folder.compact
-        ]
+        tidy = [folder for folder in version.folders if folder.compact and pieces[folder.period] + pieces[None] == 1]
+        untidy = [folder for folder in version.folders if folder not in tidy]
         if untidy:
-            self.write(self.read(untidy), version, replacing=untidy, compact=True)
+            self.publish(version, tidy + self.stage(self.read(untidy), compact=True))
 
-    def _period(self) -> Column:
-        if not self.spec.period:
-            return F.lit("all")
-        return F.trunc(self.spec.date_column, self.spec.period).cast("string")
+    def superseded(self) -> list[str]:
+        """The table's own folders outside its latest version. They may be removed while no job is using the table."""
+        data = f"{self.location}/data"
+        written = [f"{data}/{write}/{name}" for write in self._files.names(data) for name in self._period_names(write)]
+        return sorted(set(written) - set(map(self.path_of, self.version().folders)))
 
-    def _publish(self, base: Version, folders: Sequence[Folder]) -> None:
-        listing = json.dumps([folder._asdict() for folder in folders], indent=1)
-        try:
-            self._files.publish_text(f"{self.location}/_versions/{base.number + 1:010d}.json", listing)
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.spec.name} changed after version {base.number} was read") from error
+    def _period_names(self, write: str) -> list[str]:
+        return [name for name in self._files.names(f"{self.location}/data/{write}") if name.startswith("period=")]
+
+    def _period(self) -> Column:
+        return F.trunc(self.spec.date_column, self.spec.period) if self.spec.period else F.lit("all")
