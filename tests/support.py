@@ -57,7 +57,8 @@ def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame with a schema string, or with the schema of the input table of that name."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema, schema)))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:

@@ -195,7 +195,7 @@ VOLUME_SPIKE_NEWS_SQL = f"""{WITH_SERIES_SQL},
     SELECT s.*, count(url) AS article_count, avg(sentiment_score) AS mean_sentiment
     FROM spikes s LEFT JOIN articles a ON a.symbol = s.symbol AND s.date - a.date BETWEEN 0 AND 3 GROUP BY ALL"""
 
-TOP_NEWS_SYMBOLS_SQL = """
+APPROX_TOP_NEWS_SYMBOLS_SQL = """
     SELECT month_start, symbol, sum(count(*)) OVER (PARTITION BY month_start)::BIGINT AS month_rows,
            count(*) AS estimated_rows
     FROM (SELECT date_trunc('month', date)::DATE AS month_start, symbol FROM news_sentiment)

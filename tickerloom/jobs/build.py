@@ -33,6 +33,7 @@ def build_models(warehouse: Warehouse, full_refresh: bool = False) -> dict[str,
 
     The daily performance mart only gains new days, unless `full_refresh` rebuilds it.
     """
+    warehouse.create(*HISTORY_TABLES)
     run_time = datetime.now(UTC)
     tables = {spec.name: warehouse.read(spec) for spec in HISTORY_TABLES}
     builds: dict[str, Future[DataFrame]] = {}
@@ -59,6 +60,15 @@ def build_models(warehouse: Warehouse, full_refresh: bool = False) -> dict[str,
     return {name: outcome.result() for name, outcome in builds.items()}
 
 
+def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The models as they were last built, made readable by name in this session."""
+    staged = planned_models(partial(read_table, warehouse.spark, warehouse.location))
+    opened = {name: warehouse.read(model.table) if model.table else staged(name) for name, model in MODELS.items()}
+    for name, rows in opened.items():
+        rows.createOrReplaceTempView(name)
+    return opened
+
+
 def describe_models(built: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model: how it is kept, its number of rows and its first and last date."""
     return union_all(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.rows import first_row, spread
-from tickerloom.sources.tables import read_table, stream_table
+from tickerloom.sources.tables import file_stream, read_table, stream_table
 from tickerloom.warehouse.files import FileSystem
 
 
@@ -56,9 +56,7 @@ def stream_feed(spark: SparkSession, landing: str, feed: Feed, files_per_batch:
     """A feed's files as a stream. A raw file is delivered once, so a new version needs a new name."""
     if not _has_raw_files(spark, landing, feed):
         return stream_table(spark, landing, feed.table, files_per_batch)
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return _as_archive(reader.load(f"{landing}/{feed.table}", "binaryFile", RAW_FILE_SCHEMA), feed)
 
 

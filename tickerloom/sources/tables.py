@@ -1,11 +1,18 @@
-"""Reading the input tables, each with its declared schema, from a folder of `NAME.parquet` files or folders."""
+"""Reading the input tables, each with its declared schema.
+
+A data folder holds each table as a file or folder `NAME.parquet`. The location of a warehouse serves as one too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from tickerloom.warehouse.files import FileSystem
 from tickerloom.warehouse.schema import BAR_VALUES, HISTORY_TABLES, ddl
+from tickerloom.warehouse.table import Table
 
+WAREHOUSE_TABLES = {spec.name: spec for spec in HISTORY_TABLES}
 STAGED_LINE_COLUMNS = dict(line_id="bigint", staged_at="timestamp_ntz", symbol="string", date="date", **BAR_VALUES)
 
 
@@ -25,13 +32,19 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The Parquet files or folders that now make up a table."""
+    if name in WAREHOUSE_TABLES:
+        table = Table(spark, f"{data_dir}/{name}", WAREHOUSE_TABLES[name])
+        version = table.version()
+        if version.number:
+            return [table.path_of(folder) for folder in version.folders]
+    return [f"{data_dir}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -39,10 +52,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however late it is.
+
+    By default Spark would silently skip a file that is more than a week older than the newest it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the Parquet files that it has and gains, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of the Parquet files that it has and gains."""
+    if not FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.session import scratch_folder
-from tickerloom.sources.tables import table_path
+from tickerloom.sources.tables import table_paths
+from tickerloom.warehouse.files import FileSystem
 from tickerloom.warehouse.schema import CORE_TABLES, TableSpec
 from tickerloom.warehouse.table import Table
 
@@ -15,17 +16,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = FileSystem(spark, location).qualified(location)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None, *specs: TableSpec) -> Warehouse:
-        """A new warehouse in the shared folder, whose tables `specs` start as the Parquet tables in `data_dir`.
+        """A new warehouse in the shared folder, whose tables `specs` start as those in `data_dir`.
 
         Nothing is copied and `data_dir` is never written to, so this is the way to try a job on real data.
         """
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
         for spec in specs:
-            warehouse.table(spec).create(adopt=table_path(data_dir, spec.name))
+            warehouse.table(spec).create(adopt=table_paths(spark, data_dir, spec.name))
         return warehouse
 
     def table(self, spec: TableSpec) -> Table:
@@ -43,3 +44,8 @@ class Warehouse:
         """Make the current contents of tables, by default the six core ones, readable by name in Spark SQL."""
         for spec in specs or CORE_TABLES:
             self.read(spec).createOrReplaceTempView(spec.name)
+
+    def superseded(self) -> list[str]:
+        """The data folders that no table's latest version uses. They may be removed while no job is running."""
+        names = FileSystem(self.spark, self.location).names(self.location)
+        return [path for name in names for path in self.table(TableSpec(name, {}, key=())).superseded()]

@@ -62,11 +62,11 @@ class Table:
         folders = json.loads(self._files.read_text(f"{self.location}/_versions/{names[-1]}"))
         return Version(int(names[-1].removesuffix(".json")), tuple(Folder(**folder) for folder in folders))
 
-    def create(self, adopt: str | None = None) -> None:
+    def create(self, adopt: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at `adopt` without copying it."""
         version = self.version()
         if version.number == 0:
-            self.publish(version, [Folder(self._files.qualified(adopt), None, False)] if adopt else [])
+            self.publish(version, [Folder(self._files.qualified(path), None, False) for path in adopt])
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """The rows of some folders, by default those of the latest version."""
@@ -131,7 +131,7 @@ class Table:
             self.publish(version, tidy + self.stage(self.read(untidy), compact=True))
 
     def superseded(self) -> list[str]:
-        """The table's own folders outside its latest version. They may be removed while no job is using the table."""
+        """The table's own folders that are not part of its latest version."""
         data = f"{self.location}/data"
         written = [f"{data}/{write}/{name}" for write in self._files.names(data) for name in self._period_names(write)]
         return sorted(set(written) - set(map(self.path_of, self.version().folders)))
