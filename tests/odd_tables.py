@@ -119,7 +119,8 @@ NEWS_BODIES = {
     "empty": ['{"status": "error"}', '{"articles": []}'],
     "malformed": [
         '{"articles": "none"}',
-        *(articles(wrong) for wrong in (None, "x", {"title": 5}, {"url": {}}, {"source": "x"}, {"source": {"name": 1}})),
+        *(articles(wrong) for wrong in (None, "x", {"title": 5}, {"url": {}})),
+        *(articles({"source": wrong}) for wrong in ("x", {"name": 1})),
     ],
     "unreadable": UNREADABLE,
 }
@@ -242,7 +243,8 @@ def _landing_files(chance: random.Random) -> dict[str, list[tuple]]:
 
     dated, symbols = ["2021-04-01.json", "2021-04-02.json", "2021-99-99.json"], ["S1", "S2", "S3", "UNSEEN"]
     quotes = downloads(PRICE_BODIES, symbols, dated) + downloads(COMPANY_BODIES, symbols, ["metadata.json"])
-    quotes += downloads({"ok": PRICE_BODIES["ok"][:1]}, symbols, ["2021-05-01.json.tmp", "2021-05-01.JSON", "copy.json"])
+    strays = ["2021-05-01.json.tmp", "2021-05-01.JSON", "copy.json"]
+    quotes += downloads({"ok": PRICE_BODIES["ok"][:1]}, symbols, strays)
     quotes += [
         ("S4", "S4/S4_2021-04-09.json", moment(0), price_body({number: 7.0 + number for number in range(60, 96)})),
         ("S4", "S4/S4_metadata.json", moment(0), '{"Symbol": "S4", "Name": "Renamed", "Sector": "ENERGY"}'),

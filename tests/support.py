@@ -51,8 +51,8 @@ def price_body(closes: dict[int, float]) -> str:
 
 
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
-    fields = [column.split() for column in schema.split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    fields = enumerate(column.split() for column in schema.split(", "))
+    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in fields})
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

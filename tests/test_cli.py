@@ -18,7 +18,8 @@ def test_from_raw_files_to_a_report(spark, tmp_path, capsys):
     folder.mkdir(parents=True)
     (folder / "ACME_2021-01-05.json").write_text(price_body({0: 100.0, 1: 110.0}))
     (folder / "ACME_metadata.json").write_text('{"Symbol": "ACME", "Name": "Acme", "Sector": "REAL ESTATE"}')
-    (tmp_path / "best.sql").write_text("SELECT sector, max(daily_return) AS best FROM mart_daily_stock_performance GROUP BY 1")
+    statement = "SELECT sector, max(daily_return) AS best FROM mart_daily_stock_performance GROUP BY 1"
+    (tmp_path / "best.sql").write_text(statement)
 
     def run(line: str) -> None:
         main(line.replace("./", f"{tmp_path}/").split())

@@ -16,8 +16,8 @@ def test_each_quantile_is_a_return_of_nearly_the_right_rank(spark, request, tabl
     groups = f"""{WITH_SERIES_SQL}
         SELECT sector, date_trunc('month', date)::DATE AS month_start, list(daily_return ORDER BY daily_return)
         FROM moves GROUP BY GROUPING SETS ((sector, month_start), (sector))"""
-    found = rows_of(approx_return_quantiles(spark, data_dir))
-    for (*group, returns), (sector, month, count, *estimates) in zip(rows_of(run_sql(data_dir, groups)), found, strict=True):
+    exact, found = rows_of(run_sql(data_dir, groups)), rows_of(approx_return_quantiles(spark, data_dir))
+    for (*group, returns), (sector, month, count, *estimates) in zip(exact, found, strict=True):
         assert [sector, month, count] == [*group, len(returns)]
         assert estimates == sorted(estimates)
         for quantile, estimate in zip(QUANTILES.values(), estimates):

@@ -85,9 +85,10 @@ def test_volatility_examples_have_a_full_month_on_both_sides(spark, odd_dir):
 def test_features_do_not_see_the_future(spark, odd_dir):
     known = F.col("date") <= day(0)
     news, prices = read_tables(spark, odd_dir, "news_sentiment", "stock_prices")
+    past_news, past_prices = news.where(known), prices.where(known)
     for with_future, without, features in [
-        (direction_examples(news, prices), direction_examples(news.where(known), prices.where(known)), DIRECTION_FEATURES),
-        (volatility_examples(prices), volatility_examples(prices.where(known)), VOLATILITY_FEATURES),
+        (direction_examples(news, prices), direction_examples(past_news, past_prices), DIRECTION_FEATURES),
+        (volatility_examples(prices), volatility_examples(past_prices), VOLATILITY_FEATURES),
     ]:
         columns = ["symbol", "date", *features]
         assert_same_rows(with_future.where(known).select(columns), without.select(columns))

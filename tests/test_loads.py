@@ -166,7 +166,14 @@ GOOD_LINE = '{"series_id": "X", "date": "2021-01-04", "value": 1}'
 # The broken lines are made up for the test.
 @pytest.mark.parametrize(
     "line",
-    [GOOD_LINE[:-5], GOOD_LINE * 2, GOOD_LINE.replace("1}", '"one"}'), GOOD_LINE.replace("01-04", "02-30"), "{}", "null"],
+    [
+        GOOD_LINE[:-5],
+        GOOD_LINE * 2,
+        GOOD_LINE.replace("1}", '"one"}'),
+        GOOD_LINE.replace("01-04", "02-30"),
+        "{}",
+        "null",
+    ],
 )
 def test_one_bad_line_aborts_a_bulk_load(fresh, tmp_path, line):
     warehouse = fresh()

@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, assert_same_rows, bar, day, frame,
 from tickerloom.functions.text import title_case
 from tickerloom.jobs.build import build_models
 from tickerloom.jobs.bulk import load_staged_prices
-from tickerloom.jobs.export import export_reports
+from tickerloom.jobs.export import current_export, export_reports
 from tickerloom.jobs.performance import extend_performance, repair_performance
 from tickerloom.plans.crosscheck import DAILY_STOCK_PERFORMANCE_SQL, MODEL_SQL, NORMALISED_COMPANIES_SQL
 from tickerloom.plans.marts import daily_performance, enrich_prices
@@ -48,7 +48,8 @@ def test_performance_of_a_history_worked_out_by_hand(spark):
 
 
 def test_title_case(spark):
-    cases = [("REAL  ESTATE ", "Real  Estate "), ("oil&gas", "Oil&Gas"), ("3D éNERGIE", "3d Énergie"), ("", ""), (None, None)]
+    cases = [("REAL  ESTATE ", "Real  Estate "), ("oil&gas", "Oil&Gas"), ("3D éNERGIE", "3d Énergie")]
+    cases += [("", ""), (None, None)]
     texts = frame(spark, [(text,) for text, _ in cases], "text string")
     assert_same_rows(texts.select("text", title_case("text")), cases)
 
@@ -129,9 +130,11 @@ def test_an_export_is_sorted_across_files_reads_back_and_replaces_the_last(spark
     prices = read_table(spark, odd_dir, "stock_prices")
     export_reports(frame(spark, [bar("GONE", 0, 1.0)], "stock_prices"), str(tmp_path))
     export_reports(prices, str(tmp_path))
+    with pytest.raises(Exception, match="stopped by the test"):
+        export_reports(prices.where("raise_error('stopped by the test') IS NULL"), str(tmp_path))
     for name in REPORTS:
         report, lines = run_report(name, prices), []
-        for part in sorted(Path(tmp_path, name).glob("*.csv")):
+        for part in sorted(Path(current_export(spark, str(tmp_path)), name).glob("*.csv")):
             with part.open(newline="", encoding="utf-8") as file:
                 header, *rows = csv.reader(file)
             assert header == report.columns

@@ -67,7 +67,8 @@ def test_positions_in_a_hot_group_a_null_group_and_among_ties(spark, chance, man
 
 def test_changes_and_versions_across_crowded_minutes(spark, chance, many_tasks):
     times = [moment(minutes) for minutes in (0, 0, 0, 0.2, 0.9, 1, 1.5, 2, 7, 7.1, 5000)]
-    rows = [(chance.choice("aaaaaabc"), chance.choice(times), n, chance.choice(["x", "x", "y", None])) for n in range(300)]
+    states = ["x", "x", "y", None]
+    rows = [(chance.choice("aaaaaabc"), chance.choice(times), n, chance.choice(states)) for n in range(300)]
     sightings = frame(spark, rows, "name string, fetched_at timestamp_ntz, file_id bigint, state string")
     expected_changes, expected_versions = [], []
     for name, seen in groupby(sorted(rows), key=lambda row: row[0]):
@@ -119,7 +120,8 @@ def test_story_overlaps_are_exact_whatever_counts_as_wide(spark, chance, many_ta
 
 def test_two_stories_that_name_everyone_are_never_paired_up(spark):
     """All pairs would be five billion rows."""
-    mentions = spark.range(100_000).selectExpr("string(id) AS symbol", "explode(array('x', 'y', string(id div 2))) AS url")
+    stories = "explode(array('x', 'y', string(id div 2))) AS url"
+    mentions = spark.range(100_000).selectExpr("string(id) AS symbol", stories)
     assert shared_story_counts(mentions, 3).count() == 50_000
 
 
@@ -128,14 +130,16 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance, many_tasks):
     chain, hub, ring = names[:130], names[130:190], names[190:]
     edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(ring + ring)]
     expected = [(node, root) for node, root in smallest_connected(names, edges).items() if node != root]
-    assert_same_rows(connected_components(frame(spark, chance.sample(edges, len(edges)), "a string, b string")), expected)
+    chance.shuffle(edges)
+    assert_same_rows(connected_components(frame(spark, edges, "a string, b string")), expected)
 
 
-def test_page_rank_on_graphs_that_make_power_iteration_slow(spark, many_tasks):
+@pytest.mark.parametrize("hub_links", [10, 1000])
+def test_page_rank_on_graphs_that_make_power_iteration_slow(spark, many_tasks, hub_links):
     nodes = [f"N{n}" for n in range(120)]
     edges = [(a, b, 3) for a, b in pairwise(nodes[:50])] + [("N50", nodes[n], n) for n in range(51, 110)]
-    ranked = page_rank(frame(spark, [(n,) for n in nodes], "n string"), frame(spark, edges, "a string, b string, w int"))
-    assert_same_rows(ranked, solved_page_rank(nodes, edges))
+    graph = frame(spark, [(node,) for node in nodes], "n string"), frame(spark, edges, "a string, b string, w int")
+    assert_same_rows(page_rank(*graph, hub_links=hub_links), solved_page_rank(nodes, edges))
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -161,7 +165,7 @@ def test_a_peer_that_is_constant_on_just_the_common_dates_is_left_out_and_ties_g
     rows += [("STEADY", day(n), 7.7 if n < 10 else chance.random()) for n in range(30)]
     returns = frame(spark, rows, "symbol string, date date, daily_return double")
     peers = closest_peers(returns, returns.selectExpr("symbol", "'x' AS sector").distinct(), min_days=10)
-    expected = [(symbol, place + 1, peer) for symbol in "ABC" for place, peer in enumerate(sorted(set("ABC") - {symbol}))]
+    expected = [("A", 1, "B"), ("A", 2, "C"), ("B", 1, "A"), ("B", 2, "C"), ("C", 1, "A"), ("C", 2, "B")]
     assert_same_rows(peers.select("symbol", "place", "peer"), expected)
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tickerloom.cli import find_queries
+from tickerloom.operators.joins import broadcast_if_few, join_skewed
 from tickerloom.session import shared_folder
 
 QUERIES = find_queries()
@@ -33,6 +34,7 @@ def plan_of(spark, small_dir, capsys, many_tasks):
         ("period_bars", 1),
         ("sma_crossovers", 1),
         ("max_drawdown", 1),
+        ("stale_price_runs", 1),
         ("exponential_averages", 1),
         ("price_anomaly_scores", 1),
     ],
@@ -64,6 +66,28 @@ def test_parsing_is_not_copied_into_filters(plan_of):
     assert not re.search(r"Filter .*from_json", plan_of("price_revisions"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_if_the_lookup_was_grouped_by_it(spark, configure, many_tasks, capsys, how):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(20_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
+    for join, is_split in [(type(rows).join, False), (join_skewed, True)]:
+        joined = join(rows, rows.groupBy("key").count(), "key", how)
+        joined.collect()
+        joined.explain()
+        assert ("skew=true" in capsys.readouterr().out) == is_split
+
+
+@pytest.mark.parametrize("limit, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_counted_side_is_broadcast_only_up_to_its_limit(spark, capsys, limit, join):
+    spark.range(10**9).join(broadcast_if_few(spark.range(10), limit), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

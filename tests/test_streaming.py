@@ -69,7 +69,8 @@ def deliver_in_disorder(deliver, stream: str, tables: list[str], stop: str) -> N
 def test_price_files(warehouse, deliver, odd_dir, stop):
     deliver_in_disorder(deliver, "price-files", ["quote_files"], stop)
     assert_matches_sql(prices_with_source(warehouse), odd_dir, crosscheck.STREAM_PRICE_FILES_SQL)
-    rejected = f"SELECT file_id, status FROM ({PAYLOAD_SCREENING_SQL}) WHERE kind = 'prices' AND status NOT IN ('ok', 'empty')"
+    rejected = f"""SELECT file_id, status FROM ({PAYLOAD_SCREENING_SQL})
+                   WHERE kind = 'prices' AND status NOT IN ('ok', 'empty')"""
     assert_matches_sql(warehouse.read(quarantine_of(QUOTES)).select("file_id", "status"), odd_dir, rejected)
 
     version = warehouse.table(STOCK_PRICES).version()

@@ -1,5 +1,6 @@
 """Tables and merges: what they write, what they leave alone and what survives a failure."""
 
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bar, day, frame, rows_of, run_sql
 from tickerloom.jobs.catalog import publish_to_catalog
-from tickerloom.jobs.maintenance import warehouse_maintenance
+from tickerloom.jobs.maintenance import maintain, warehouse_maintenance
 from tickerloom.plans.crosscheck import CALENDAR_SQL
 from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.merge import MergeMode, append, insert_absent, merge, upsert
 from tickerloom.warehouse.schema import DIM_METADATA, NEWS_SENTIMENT, STOCK_PRICES
 from tickerloom.warehouse.store import Warehouse
-from tickerloom.warehouse.table import ConcurrentWrite
+from tickerloom.warehouse.table import ConcurrentWrite, Table
 
 JANUARY, FEBRUARY, MARCH = bar("A", 0, 1.0), bar("A", 30, None), bar("A", 60, 3.0)
 
@@ -126,6 +127,16 @@ def test_statistics_are_exact_but_for_the_distinct_counts(spark, request, tables
         assert found == [rows, nulls, pytest.approx(distinct, rel=0.06)]
 
 
+def test_statistics_follow_a_merge_without_reading_untouched_months(warehouse, prices, bars):
+    maintain(warehouse, [STOCK_PRICES])
+    january = prices.version().folders[0]
+    upsert(prices, bars(bar("A", 30, 1.0), MARCH))
+    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        statistics = maintain(warehouse, [STOCK_PRICES])
+    assert january.path not in str(read.call_args_list)
+    assert_same_rows(statistics.where("column_name = 'close_price'"), [("stock_prices", "close_price", 3, 0, 2)])
+
+
 def test_the_catalog_follows_the_table_and_knows_its_statistics(spark, warehouse, prices, bars):
     publish_to_catalog(warehouse, "market", [STOCK_PRICES])
     prices.overwrite(bars(bar("B", 30, 2.0), FEBRUARY, MARCH))

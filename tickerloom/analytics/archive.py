@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.history import changes, versions
 from tickerloom.operators.rows import union_all
-from tickerloom.sources.filings import facts_of, screen_filing_files
-from tickerloom.sources.documents import ACCEPTED
+from tickerloom.sources.filings import newest_usable_facts
 from tickerloom.sources.landing import FILINGS, IS_SNAPSHOT, MACRO, NEWS, QUOTES, newest, read_feed, read_whole_feed
 from tickerloom.sources.macro import observations_of, screen_macro_files
 from tickerloom.sources.quotes import IS_COMPANY_FILE, IS_PRICE_FILE, bars_of, companies_of, screen_quote_files
@@ -38,12 +37,10 @@ COMPANY_HISTORY = TableSpec(
 
 def snapshot_inventory(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """For each named feed and `subject`, its latest dated snapshot and its number of snapshots. No body is read."""
-    files = union_all(
-        files.selectExpr(f"'{feed}' AS feed", "subject", f"IF({IS_SNAPSHOT}, path, NULL) AS path", "fetched_at", "file_id")
-        for feed, files in feeds.items()
-    )
+    columns = ["subject", f"IF({IS_SNAPSHOT}, path, NULL) AS path", "fetched_at", "file_id"]
     return (
-        files.groupBy("feed", "subject")
+        union_all(files.selectExpr(f"'{feed}' AS feed", *columns) for feed, files in feeds.items())
+        .groupBy("feed", "subject")
         .agg(
             F.expr("max(IF(path IS NULL, NULL, struct(path, fetched_at, file_id))) AS latest"),
             F.count_distinct("path").alias("snapshot_count"),
@@ -111,7 +108,7 @@ def restated_figures(files: DataFrame) -> DataFrame:
     """The figures of each symbol's newest usable file whose last filed value is not the first filed one."""
     figure = ["symbol", "concept", "unit", "period_start", "period_end_date"]
     return (
-        facts_of(newest(screen_filing_files(files).where(ACCEPTED), "symbol"))
+        newest_usable_facts(files)
         .where("filed_date IS NOT NULL")
         .groupBy(*figure, "filed_date")
         .agg(F.max("value").alias("value"))

@@ -77,7 +77,8 @@ FILLED_PRICE_PANEL_SQL = f"""{_WITH_DAYS},
 
 TOP_MOVERS_SQL = f"""{WITH_SERIES_SQL}
     SELECT date, if(daily_return > 0, 'gainer', 'loser') AS side,
-           row_number() OVER (PARTITION BY date, daily_return > 0 ORDER BY abs(daily_return) DESC, symbol)::INT AS place,
+           row_number() OVER (PARTITION BY date, daily_return > 0 ORDER BY abs(daily_return) DESC, symbol)::INT
+               AS place,
            symbol, company_name, close_price, daily_return
     FROM moves WHERE daily_return <> 0 QUALIFY place <= 10"""
 
@@ -122,11 +123,13 @@ SECTOR_CALENDAR_ROLLUP_SQL = f"""{WITH_SERIES_SQL}
 
 ROLLING_BETA_SQL = f"""{WITH_SERIES_SQL}
     SELECT symbol, date,
-           CASE WHEN var_samp(market) OVER recent >= 1e-18 THEN regr_slope(daily_return, market) OVER recent END AS beta,
+           CASE WHEN var_samp(market) OVER recent >= 1e-18
+                THEN regr_slope(daily_return, market) OVER recent END AS beta,
            avg(daily_return) OVER recent - beta * avg(market) OVER recent AS alpha,
            CASE WHEN beta IS NOT NULL AND var_samp(daily_return) OVER recent >= 1e-18
                 THEN corr(daily_return, market) OVER recent END AS correlation
-    FROM moves WINDOW recent AS (PARTITION BY symbol ORDER BY date ROWS 59 PRECEDING) QUALIFY count(*) OVER recent = 60"""
+    FROM moves WINDOW recent AS (PARTITION BY symbol ORDER BY date ROWS 59 PRECEDING)
+    QUALIFY count(*) OVER recent = 60"""
 
 PEER_CORRELATIONS_SQL = f"""{WITH_SERIES_SQL}
     SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 12) DESC, peer)::INT AS place,
@@ -191,7 +194,8 @@ VOLUME_SPIKE_NEWS_SQL = f"""{WITH_SERIES_SQL},
     spikes AS (
         SELECT symbol, date, volume, avg(volume) OVER earlier AS usual_volume FROM stock_prices WHERE volume >= 0
         WINDOW earlier AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
-        QUALIFY count(*) OVER earlier = 20 AND usual_volume > 0 AND 20 * volume::HUGEINT >= 3 * sum(volume) OVER earlier)
+        QUALIFY count(*) OVER earlier = 20 AND usual_volume > 0
+            AND 20 * volume::HUGEINT >= 3 * sum(volume) OVER earlier)
     SELECT s.*, count(url) AS article_count, avg(sentiment_score) AS mean_sentiment
     FROM spikes s LEFT JOIN articles a ON a.symbol = s.symbol AND s.date - a.date BETWEEN 0 AND 3 GROUP BY ALL"""
 
@@ -281,7 +285,8 @@ PRICE_RECONCILIATION_SQL = f"""
     SELECT symbol, date,
            CASE WHEN s.symbol IS NULL THEN 'missing_in_warehouse' WHEN f.symbol IS NULL THEN 'missing_in_file'
                 ELSE 'differs' END AS status,
-           s.close_price AS stored_close, s.volume AS stored_volume, f.close_price AS file_close, f.volume AS file_volume
+           s.close_price AS stored_close, s.volume AS stored_volume,
+           f.close_price AS file_close, f.volume AS file_volume
     FROM stock_prices s FULL JOIN offered f USING (symbol, date) JOIN spans USING (symbol)
     WHERE date BETWEEN since AND until
       AND (abs(s.open_price - f.open_price) > 0.00005 OR abs(s.high - f.high) > 0.00005 OR abs(s.low - f.low) > 0.00005

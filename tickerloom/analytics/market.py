@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import months_ago
 from tickerloom.functions.series import by_date
 from tickerloom.operators.ranking import with_position
 from tickerloom.operators.returns import good_bars, returns_of, with_returns, with_sector
@@ -27,8 +28,8 @@ def biggest_moves(prices: DataFrame, companies: DataFrame, count: int = 10) -> D
 
 
 def breadth(prices: DataFrame) -> DataFrame:
-    """Per day: the symbols that rose, fell, stood still and set 52-week records, and the running net of the first two."""
-    bars = good_bars(prices).select("symbol", "date", "close_price", F.lag("close_price").over(by_date()).alias("before"))
+    """Per day, the symbols that rose, fell, stood still and set 52-week records, and rises less falls so far."""
+    bars = good_bars(prices).withColumn("before", F.lag("close_price").over(by_date()))
     per_day = (
         with_trailing_extremes(bars, "close_price", DAYS_IN_52_WEEKS)
         .groupBy("date")
@@ -40,6 +41,7 @@ def breadth(prices: DataFrame) -> DataFrame:
             F.expr("count_if(close_price < trailing_low) AS new_lows"),
         )
     )
+    # One row per day passes through this unpartitioned window.
     return per_day.selectExpr("*", "sum(advancers - decliners) OVER (ORDER BY date) AS advance_decline_line")
 
 
@@ -56,17 +58,12 @@ def equal_weighted_index(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 def momentum_portfolios(prices: DataFrame) -> DataFrame:
     """Per month, the symbols in five groups by their return over the six months before, and how each group did."""
-
-    def close_before(months: int) -> str:
-        frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
-        return f"max(close) OVER (PARTITION BY symbol ORDER BY month_number {frame})"
-
+    entry, origin = months_ago("close", 1, "symbol"), months_ago("close", 7, "symbol")
     qualified = (
         good_bars(prices)
         .groupBy("symbol", F.trunc("date", "month").alias("month_start"))
         .agg(F.max_by("close_price", "date").alias("close"))
-        .selectExpr("*", "12 * year(month_start) + month(month_start) AS month_number")
-        .selectExpr("*", f"{close_before(1)} AS entry", f"{close_before(7)} AS origin")
+        .selectExpr("*", f"{entry} AS entry", f"{origin} AS origin")
         .selectExpr("symbol", "month_start", "entry / origin - 1 AS momentum", "close / entry - 1 AS outcome")
         .where("momentum IS NOT NULL")
     )

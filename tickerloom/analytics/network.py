@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.components import connected_components
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.overlap import shared_story_counts
 from tickerloom.operators.pagerank import page_rank
 from tickerloom.sources.tables import read_table
@@ -27,31 +28,21 @@ def links_of(news: DataFrame) -> DataFrame:
 def link_similarities(news: DataFrame) -> DataFrame:
     """The links with their `jaccard` index: shared stories over the stories of either symbol."""
     totals = mentions_of(news).groupBy("symbol").count()
-    return (
-        links_of(news)
-        .join(totals.toDF("symbol_a", "stories_a"), "symbol_a")
-        .join(totals.toDF("symbol_b", "stories_b"), "symbol_b")
-        .selectExpr(
-            "symbol_a",
-            "symbol_b",
-            "shared_stories",
-            "shared_stories / (stories_a + stories_b - shared_stories) AS jaccard",
-        )
-    )
+    links = links_of(news)
+    for end in "ab":
+        links = join_skewed(links, totals.toDF(f"symbol_{end}", f"stories_{end}"), f"symbol_{end}")
+    jaccard = "shared_stories / (stories_a + stories_b - shared_stories) AS jaccard"
+    return links.selectExpr("symbol_a", "symbol_b", "shared_stories", jaccard)
 
 
 def linked_groups(news: DataFrame) -> DataFrame:
     """Each symbol with the smallest symbol and the size of the group that chains of links connect it to."""
     roots = connected_components(links_of(news).select("symbol_a", "symbol_b"))
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
-    return (
-        news.select("symbol")
-        .distinct()
-        .join(roots, F.expr("symbol = node"), "left")
-        .selectExpr("symbol", "coalesce(root, symbol) AS group_symbol")
-        .join(sizes, "group_symbol", "left")
-        .selectExpr("symbol", "group_symbol", "coalesce(others, 0) + 1 AS group_size")
-    )
+    grouped = news.select("symbol").distinct().join(roots, F.expr("symbol = node"), "left")
+    grouped = grouped.selectExpr("symbol", "coalesce(root, symbol) AS group_symbol")
+    sized = join_skewed(grouped, sizes, "group_symbol", "left")
+    return sized.selectExpr("symbol", "group_symbol", "coalesce(others, 0) + 1 AS group_size")
 
 
 def centrality(news: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def worst_drawdowns(prices: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, with the dates of peak, trough and recovery."""
     earliest_highest = F.expr("struct(close_price, -unix_date(date) AS age, date)")
     fall = F.expr("struct(close_price / peak.close_price - 1 AS depth, date, peak)")
+    recovered = "date > trough.date AND close_price >= trough.peak.close_price"
     return (
         good_bars(prices)
         .withColumn("peak", F.max(earliest_highest).over(so_far()))
@@ -68,9 +69,7 @@ def worst_drawdowns(prices: DataFrame) -> DataFrame:
             F.expr("coalesce(min(trough.depth), 0) AS max_drawdown"),
             F.min("trough.peak.date").alias("peak_date"),
             F.min("trough.date").alias("trough_date"),
-            F.expr(
-                "min(date) FILTER (WHERE date > trough.date AND close_price >= trough.peak.close_price) AS recovery_date"
-            ),
+            F.expr(f"min(date) FILTER (WHERE {recovered}) AS recovery_date"),
         )
     )
 

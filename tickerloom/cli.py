@@ -169,8 +169,8 @@ def follow(warehouse: Warehouse, stream: str, landing: str, every: str | None =
 
 
 def export(warehouse: Warehouse, output_dir: str) -> None:
-    """Write the four price reports as CSV."""
-    export_reports(warehouse.read(STOCK_PRICES), output_dir)
+    """Write the four price reports as CSV, and print the folder that holds them."""
+    print(export_reports(warehouse.read(STOCK_PRICES), output_dir))
 
 
 def maintain_all(warehouse: Warehouse) -> None:

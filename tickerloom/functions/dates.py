@@ -26,9 +26,17 @@ def calendar_of(rows: DataFrame) -> DataFrame:
     return rows.select("date").distinct().select("date", *calendar_attributes())
 
 
-def days_up_to(last_day: str, count: int) -> str:
-    """An SQL generator of one row for each of the `count` days that end on `last_day`."""
-    return f"explode(array({', '.join(f'{last_day} - {age}' for age in range(count))}))"
+def days_around(date: str, before: int = 0, after: int = 0) -> str:
+    """An SQL generator of one row for a date and for each of some days before and after it."""
+    days = [f"date_add({date}, {offset})" for offset in range(-before, after + 1)]
+    return f"explode(array({', '.join(days)}))"
+
+
+def months_ago(column: str, months: int, key: str) -> str:
+    """SQL for a column of the key's row with the `month_start` so many months earlier; null if there is none."""
+    order = "12 * year(month_start) + month(month_start)"
+    frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
+    return f"max({column}) OVER (PARTITION BY {key} ORDER BY {order} {frame})"
 
 
 def minute_number(timestamp: str) -> Column:

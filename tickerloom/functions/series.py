@@ -40,7 +40,11 @@ def close_to_close() -> Column:
 
 def co_moments(x: str, y: str) -> list[Column]:
     """The aggregates that `slope` and `correlation` read."""
-    return [F.var_samp(x).alias("x_variance"), F.var_samp(y).alias("y_variance"), F.covar_samp(x, y).alias("covariance")]
+    return [
+        F.var_samp(x).alias("x_variance"),
+        F.var_samp(y).alias("y_variance"),
+        F.covar_samp(x, y).alias("covariance"),
+    ]
 
 
 def slope() -> Column:

@@ -48,7 +48,8 @@ def _chosen_bars(order: str) -> str:
         SELECT * EXCLUDE (file_id, fetched_at) FROM ({FILE_BARS_SQL})
         WHERE file_id IN (SELECT file_id FROM quote_files WHERE {IS_SNAPSHOT_SQL}
                           QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY {order}, file_id DESC) = 1)
-          AND symbol IN (SELECT symbol FROM ({_NEWEST_COMPANY_FILES}) SEMI JOIN ({FILE_COMPANIES_SQL}) USING (file_id))"""
+          AND symbol IN (SELECT symbol FROM ({_NEWEST_COMPANY_FILES})
+                         SEMI JOIN ({FILE_COMPANIES_SQL}) USING (file_id))"""
 
 
 def _companies_after_load(files: str) -> str:

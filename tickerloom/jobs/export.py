@@ -11,6 +11,7 @@ from tickerloom.operators.rows import union_all
 from tickerloom.plans.reports import REPORTS, run_report
 from tickerloom.session import concurrently, scratch_folder
 from tickerloom.sources.tables import read_table
+from tickerloom.warehouse.files import FileSystem
 
 # Plain RFC 4180 files: quotes are doubled and white space is kept.
 CSV_OPTIONS = {
@@ -22,31 +23,41 @@ CSV_OPTIONS = {
 }
 
 
-def export_reports(prices: DataFrame, output_dir: str) -> None:
-    """Write each report to its own folder in `output_dir`, replacing that of an earlier export.
+def export_reports(prices: DataFrame, output_dir: str) -> str:
+    """Write the reports to a new numbered folder of `output_dir`, which then takes the place of the last export.
 
-    Lines ascend by symbol and date, within each file and from each file to the next. Partitioning the prices by
-    ranges of symbols serves the reports' windows and this order with the same shuffle.
+    Readers thus never see half an export, and nothing in `output_dir` is deleted. Lines ascend by symbol and date,
+    within each file and from each file to the next. Partitioning the prices by ranges of symbols serves the reports'
+    windows and this order with the same shuffle.
     """
+    files = FileSystem(prices.sparkSession, output_dir)
+    folder = f"{output_dir}/{max(_export_numbers(files, output_dir), default=0) + 1:06d}"
     by_symbol = prices.select("symbol", "date", "close_price").repartitionByRange("symbol")
 
     def export(name: str) -> None:
-        lines = run_report(name, by_symbol).sortWithinPartitions("symbol", "date")
-        lines.write.csv(f"{output_dir}/{name}", mode="overwrite", **CSV_OPTIONS)
+        run_report(name, by_symbol).sortWithinPartitions("symbol", "date").write.csv(f"{folder}/{name}", **CSV_OPTIONS)
 
     concurrently(prices.sparkSession, *[partial(export, name) for name in REPORTS])
+    files.publish_text(f"{folder}/_SUCCESS", "")
+    return folder
 
 
-def read_export(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """An exported report as text columns named by its header."""
-    return spark.read.csv(f"{output_dir}/{name}", multiLine=True, **CSV_OPTIONS)
+def current_export(spark: SparkSession, output_dir: str) -> str | None:
+    """The folder of the latest complete export."""
+    files = FileSystem(spark, output_dir)
+    folders = [f"{output_dir}/{number:06d}" for number in sorted(_export_numbers(files, output_dir), reverse=True)]
+    return next((folder for folder in folders if files.exists(f"{folder}/_SUCCESS")), None)
 
 
-def describe_export(spark: SparkSession, output_dir: str) -> DataFrame:
+def _export_numbers(files: FileSystem, output_dir: str) -> list[int]:
+    return [int(name) for name in files.names(output_dir) if name.isdecimal()]
+
+
+def describe_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read each report back: its header, its number of lines and its number of empty numeric fields."""
 
     def describe(name: str) -> DataFrame:
-        lines = read_export(spark, output_dir, name)
+        lines = spark.read.csv(f"{folder}/{name}", multiLine=True, **CSV_OPTIONS)
         numeric = [column for column in lines.columns if column not in ("symbol", "date")]
         return lines.agg(
             F.lit(name).alias("report"),
@@ -60,6 +71,5 @@ def describe_export(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def analytics_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four reports and describe the files as written."""
-    output_dir = scratch_folder(spark, "export")
-    export_reports(read_table(spark, data_dir, "stock_prices"), output_dir)
-    return describe_export(spark, output_dir)
+    folder = export_reports(read_table(spark, data_dir, "stock_prices"), scratch_folder(spark, "export"))
+    return describe_export(spark, folder)

@@ -1,52 +1,89 @@
-"""Upkeep after a load: compacting tables and renewing their statistics."""
+"""Upkeep after a load: compacting tables and renewing their statistics. Both touch only the periods that changed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.jobs.bulk import extend_calendar
 from tickerloom.operators.rows import union_all
-from tickerloom.session import concurrently, materialize
-from tickerloom.warehouse.merge import upsert
+from tickerloom.session import concurrently
 from tickerloom.warehouse.schema import DIM_DATE, DIM_METADATA, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.table import Table
 
 PRICE_STAR = (STOCK_PRICES, DIM_DATE, DIM_METADATA)
 
+_COUNTS = dict(table_name="string", column_name="string", row_count="bigint", null_count="bigint")
 COLUMN_STATISTICS = TableSpec(
-    "column_statistics",
-    dict(table_name="string", column_name="string", row_count="bigint", null_count="bigint", distinct_count="bigint"),
-    key=("table_name", "column_name"),
+    "column_statistics", dict(**_COUNTS, distinct_count="bigint"), key=("table_name", "column_name")
+)
+# The same per folder, with a sketch of the distinct values. A folder never changes, so it is measured once.
+FOLDER_STATISTICS = TableSpec(
+    "folder_statistics", dict(**_COUNTS, folder="string", sketch="binary"), key=("table_name", "column_name", "folder")
 )
 
 
 def maintain(warehouse: Warehouse, specs: Sequence[TableSpec] = PRICE_STAR) -> DataFrame:
-    """Compact and sort the tables, then store and return their statistics. No row changes."""
-    concurrently(warehouse.spark, *[warehouse.table(spec).compact for spec in specs])
-    statistics = materialize(union_all(column_statistics(spec.name, warehouse.read(spec)) for spec in specs))
-    upsert(warehouse.table(COLUMN_STATISTICS), statistics)
-    return statistics
+    """Compact and sort the tables, then store and return the statistics. No row changes.
+
+    Row and null counts are exact; distinct counts are within a few percent.
+    """
+    tables = [warehouse.table(spec) for spec in specs]
+    concurrently(warehouse.spark, *[table.compact for table in tables])
+    # A row without counts for each column keeps an empty table in the result.
+    columns = ", ".join(f"('{spec.name}', '{name}')" for spec in specs for name in spec.columns)
+    listed = warehouse.spark.sql(f"VALUES {columns} AS listed(table_name, column_name)")
+    totals = (
+        _renew_folder_statistics(warehouse.table(FOLDER_STATISTICS), tables)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("coalesce(sum(row_count), 0) AS row_count"),
+            F.expr("coalesce(sum(null_count), 0) AS null_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_count"),
+        )
+    )
+    return warehouse.table(COLUMN_STATISTICS).overwrite(totals)
 
 
-def column_statistics(table_name: str, rows: DataFrame) -> DataFrame:
-    """Exact row and null counts, and distinct counts within a few percent, for all columns in one scan."""
-    statistics = ", ".join(
+def _renew_folder_statistics(statistics: Table, tables: Sequence[Table]) -> DataFrame:
+    """Forget the folders that the tables no longer have, and measure those that are new."""
+    current = [folder.path for table in tables for folder in table.version().folders]
+    is_ours = F.col("table_name").isin([table.spec.name for table in tables])
+    still_valid = statistics.read().where(~is_ours | F.col("folder").isin(current))
+    measured = {folder for (folder,) in still_valid.select("folder").distinct().collect()}
+    return statistics.overwrite(union_all([still_valid, *(_measure(table, measured) for table in tables)]))
+
+
+def _measure(table: Table, skip: Collection[str]) -> DataFrame:
+    """All columns in one scan. A compacted table has one folder per period."""
+    folders = [folder for folder in table.version().folders if folder.path not in skip]
+    folder_of_period = ", ".join(f"'{folder.period}', '{folder.path}'" for folder in folders) or "'', ''"
+    per_column = ", ".join(
         f"""struct(
             '{name}' AS column_name,
             count(*) AS row_count,
             count(*) - count({name}) AS null_count,
-            hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})))) AS distinct_count)"""
-        for name in rows.columns
+            hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name}))) AS sketch)"""
+        for name in table.spec.columns
+    )
+    return (
+        table.read(folders)
+        .groupBy(table.period().alias("period"))
+        .agg(F.expr(f"array({per_column}) AS per_column"))
+        .selectExpr(
+            f"'{table.spec.name}' AS table_name",
+            f"map({folder_of_period})[string(period)] AS folder",
+            "inline(per_column)",
+        )
     )
-    measured = rows.selectExpr(f"array({statistics}) AS statistics")
-    return measured.selectExpr(f"'{table_name}' AS table_name", "inline(statistics)")
 
 
 def warehouse_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the price table and its two dimensions after they were compacted."""
     warehouse = Warehouse.scratch(spark, data_dir, STOCK_PRICES, DIM_METADATA)
     extend_calendar(warehouse, warehouse.read(STOCK_PRICES))
-    maintain(warehouse)
-    return warehouse.read(COLUMN_STATISTICS)
+    return maintain(warehouse)

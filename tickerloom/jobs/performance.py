@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs.bulk import load_staged_prices
-from tickerloom.operators.joins import join_null_safe
-from tickerloom.operators.returns import high_water_marks
-from tickerloom.plans.marts import daily_performance, daily_performance_after, enrich_prices
+from tickerloom.operators.joins import broadcast_if_few, join_null_safe
+from tickerloom.plans.marts import LONGEST_WINDOW, daily_performance, daily_performance_after, enrich_prices
 from tickerloom.plans.models import DAILY_PERFORMANCE
 from tickerloom.plans.staging import normalise_companies
-from tickerloom.session import materialize
 from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.merge import Merged, append, upsert
 from tickerloom.warehouse.schema import DIM_METADATA, STOCK_PRICES
@@ -21,17 +21,19 @@ from tickerloom.warehouse.store import Warehouse
 def extend_performance(warehouse: Warehouse, enriched: DataFrame | None = None) -> Merged:
     """Add the days after each symbol's last one in the mart; an empty mart takes everything.
 
-    What is missing is read off the mart itself, so a stopped run needs no record of how far it came.
+    What is missing is read off the mart itself, so a stopped run needs no record of how far it came. Pass
+    `enriched` if the enriched prices are already built.
     """
     if enriched is None:
-        enriched = _enriched(warehouse, warehouse.read(STOCK_PRICES))
+        bars, enrich = warehouse.read(STOCK_PRICES), partial(_enriched, warehouse)
+    else:
+        bars, enrich = enriched, lambda rows: rows
     mart = warehouse.table(DAILY_PERFORMANCE)
     version = mart.version()
-    if version.folders:
-        rows = daily_performance_after(enriched, high_water_marks(mart.read(version.folders)))
-    else:
-        rows = daily_performance(enriched)
-    return append(mart, rows, version)
+    if not version.folders:
+        return append(mart, daily_performance(enrich(bars)), version)
+    progress = broadcast_if_few(_progress(mart.read(version.folders)))
+    return append(mart, daily_performance_after(enrich(_within_reach(bars, progress)), progress), version)
 
 
 def repair_performance(warehouse: Warehouse, merged_bars: DataFrame | None = None) -> Merged:
@@ -40,14 +42,37 @@ def repair_performance(warehouse: Warehouse, merged_bars: DataFrame | None = Non
     `merged_bars` narrows the search to the bars just merged into the price table; by default all are compared.
     """
     mart, prices = warehouse.table(DAILY_PERFORMANCE), warehouse.read(STOCK_PRICES)
-    suspects = prices if merged_bars is None else merged_bars
-    shown = mart.read(mart.folders_for(suspects))
+    suspects, shown = prices, mart.read()
+    if merged_bars is not None:
+        suspects = merged_bars
+        shown = mart.read(mart.folders_for(suspects)).join(suspects, ["symbol", "date"], "left_semi")
     changed = join_null_safe(suspects, shown, ["symbol", "date", "close_price"], "left_anti")
-    marks = materialize(changed.groupBy("symbol").agg(F.date_sub(F.min("date"), 1).alias("mark")))
+    marks = broadcast_if_few(changed.groupBy("symbol").agg(F.date_sub(F.min("date"), 1).alias("mark")))
     affected = _enriched(warehouse, prices.join(marks, "symbol", "left_semi"))
     return upsert(mart, daily_performance_after(affected, marks))
 
 
+def _progress(mart: DataFrame) -> DataFrame:
+    """Per symbol: its first and last day in the mart, and a day from which on there is a full window of rows."""
+    return (
+        mart.groupBy("symbol", F.trunc("date", "month"))
+        .agg(F.count("*").alias("bars"), F.min("date").alias("since"), F.max("date").alias("until"))
+        .selectExpr("*", "sum(bars) OVER (PARTITION BY symbol ORDER BY since DESC) AS bars_since")
+        .groupBy("symbol")
+        .agg(
+            F.min("since").alias("first_date"),
+            F.max("until").alias("mark"),
+            F.expr(f"max(since) FILTER (WHERE bars_since >= {LONGEST_WINDOW}) AS needed_from"),
+        )
+    )
+
+
+def _within_reach(bars: DataFrame, progress: DataFrame) -> DataFrame:
+    """The new bars and the few that they depend on. The rest of the history is dropped before the shuffle."""
+    needed = "needed_from IS NULL OR date >= needed_from OR date <= first_date"
+    return bars.join(progress, "symbol", "left").where(needed).select(*bars.columns)
+
+
 def _enriched(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     return enrich_prices(prices, normalise_companies(warehouse.read(DIM_METADATA)))
 

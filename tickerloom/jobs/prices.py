@@ -13,6 +13,7 @@ from tickerloom.jobs.maintenance import PRICE_STAR, maintain
 from tickerloom.operators.returns import high_water_marks
 from tickerloom.operators.rows import first_row
 from tickerloom.session import concurrently, materialize
+from tickerloom.sources.documents import ACCEPTED
 from tickerloom.sources.landing import QUOTES, newest, newest_first, read_feed
 from tickerloom.sources.quotes import KIND, screen_quote_files
 from tickerloom.warehouse.merge import Merged, MergeMode, append, merge
@@ -78,8 +79,10 @@ def _screen_chosen(
 
 def _loadable(screened: DataFrame) -> DataFrame:
     """One row per symbol whose two files were both accepted: its `bars`, its `company` and that file's identity."""
-    prices = screened.where("kind = 'prices' AND status IN ('ok', 'empty')").selectExpr("symbol", "entries AS bars")
-    companies = screened.where("kind = 'company' AND status = 'ok'").select("symbol", "company", "fetched_at", "file_id")
+    accepted = screened.where(ACCEPTED)
+    prices = accepted.where("kind = 'prices'").selectExpr("symbol", "entries AS bars")
+    companies = accepted.where("kind = 'company'").select("symbol", "company", "fetched_at", "file_id")
+    # Spark takes a list of bars for a few bytes and might broadcast them all.
     return prices.join(companies.hint("merge"), "symbol")
 
 

@@ -73,10 +73,9 @@ def score_bars(prices: DataFrame) -> DataFrame:
 def adjust_for_splits(prices: DataFrame) -> DataFrame:
     """Every bar with its close and volume restated in today's shares, by the splits that `score_bars` finds."""
     later_splits = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    factors = (
-        score_bars(prices)
-        .where("verdict = 'split'")
-        .select("symbol", F.date_sub("date", 1).alias("date"), F.product("split_ratio").over(later_splits).alias("factor"))
+    splits = score_bars(prices).where("verdict = 'split'")
+    factors = splits.select(
+        "symbol", F.date_sub("date", 1).alias("date"), F.product("split_ratio").over(later_splits).alias("factor")
     )
     return join_as_of(prices.select("symbol", "date", "close_price", "volume"), factors, forward=True).selectExpr(
         "symbol",

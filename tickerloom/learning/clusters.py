@@ -42,10 +42,10 @@ def with_cluster(measures: DataFrame, clusters: int = 5) -> DataFrame:
     points = points.withColumn("logs", array_to_vector("logs"))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
     for seed in range(STARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(points)
+        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
-    return model.transform(points).select(*measures.columns, "cluster")
+    return model.transform(points).selectExpr(*measures.columns, "prediction AS cluster")
 
 
 def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

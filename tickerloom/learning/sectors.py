@@ -42,7 +42,7 @@ def assign_roles(symbols: DataFrame, companies: DataFrame) -> DataFrame:
         "symbol", f"IF(sector IN {ACCEPTED_SECTORS}, sector, NULL) AS known_sector"
     )
     numbered = with_position(known.selectExpr("*", "known_sector IS NULL AS unlabelled"), ["unlabelled"], ["symbol"])
-    role = f"CASE WHEN unlabelled THEN 'unlabelled' WHEN (rows_before + 1) % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    role = f"IF(unlabelled, 'unlabelled', IF((rows_before + 1) % {HOLD_OUT_EVERY} = 0, 'test', 'train'))"
     return numbered.selectExpr("symbol", f"{role} AS role", "known_sector")
 
 

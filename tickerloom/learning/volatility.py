@@ -52,9 +52,9 @@ def train_forecaster(examples: DataFrame) -> PipelineModel:
     """Fit by least squares, which takes a single pass over the examples."""
     if examples.isEmpty():
         return untrained("past_volatility AS prediction")
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LinearRegression(solver="normal", regParam=1e-6)]
+    features = VectorAssembler(inputCols=FEATURES, outputCol="features")
     labelled = examples.selectExpr("*", f"least(future_volatility, {LARGEST_VOLATILITY}) AS label")
-    return Pipeline(stages=stages).fit(labelled)
+    return Pipeline(stages=[features, LinearRegression(solver="normal", regParam=1e-6)]).fit(labelled)
 
 
 def forecast_volatility(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def distinct_articles(news: DataFrame) -> DataFrame:
-    """Each symbol's stories once, by the row with the earliest date and then the lowest score."""
-    first = F.expr("min(struct(date, sentiment_score)) AS first")
-    return news.groupBy("symbol", "url").agg(first).select("symbol", "first.*")
+    """Each symbol's stories once, by the row with the earliest date and then the lowest score.
+
+    Scores lie between -1 and 1, so one number gives that order. Unlike a struct it allows a hash aggregation.
+    """
+    first_score = F.expr("min_by(sentiment_score, 4 * unix_date(date) + sentiment_score) AS sentiment_score")
+    return news.groupBy("symbol", "url").agg(F.min("date").alias("date"), first_score)
 
 
 def daily_news(news: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import join_skewed
 from tickerloom.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,13 +43,14 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node of its neighbourhood."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return join_skewed(edges, smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "node").selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    rewired = join_skewed(edges, smallest, "node")
+    return rewired.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
 
 
 def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.batches import map_histories
+from tickerloom.operators.joins import join_calendar
 from tickerloom.session import materialize
 
 BASIS_CELLS = 2**20
@@ -33,11 +35,12 @@ def leading_direction(cells: DataFrame, basis_cells: int = BASIS_CELLS) -> DataF
     days, sums, squares = map(np.array, zip(*totals))
 
     eigenvalue, factor = _leading_eigenpair(cells, days, basis_cells)
-    weights = np.zeros(days[-1] - days[0] + 1)
-    weights[days - days[0]] = factor * np.copysign(1 / np.sqrt(eigenvalue), factor @ sums)
-    weight = f"from_json('{weights.tolist()}', 'array<double>')[date - {days[0]}]"
-    return cells.groupBy("symbol").agg(
-        F.expr(f"sum(value * {weight}) AS loading"), F.lit(float(eigenvalue / squares.sum())).alias("explained_share")
+    weights = pa.table({"date": days, "weight": factor * np.copysign(1 / np.sqrt(eigenvalue), factor @ sums)})
+    return (
+        join_calendar(cells, cells.sparkSession.createDataFrame(weights))
+        .groupBy("symbol")
+        .agg(F.expr("sum(value * weight) AS loading"))
+        .withColumn("explained_share", F.lit(float(eigenvalue / squares.sum())))
     )
 
 

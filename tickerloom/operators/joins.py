@@ -4,22 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.session import materialize
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, with null matching null. The result has the left side's key columns.
+BROADCAST_ROWS = 1_000_000
 
-    Semi and anti joins see each right key once: Spark can split a hot key on their left side only.
-    """
-    if how in ("left_semi", "left_anti"):
-        right = right.select(*key).distinct()
+
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, with null matching null. The result has the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}
     condition = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join `rows`, of which one key may hold any share, with a `lookup` that has few rows per key.
+
+    Adaptive execution splits a hot key among tasks, but only if both sides of the join come straight from a shuffle.
+    A lookup made by grouping on the join key does not: Spark reuses its partitioning, and the hot key stays in one
+    task. So the lookup is shuffled once more, unless Spark finds it small enough to broadcast.
+    """
+    return rows.join(forget_partitioning(lookup), on, how)
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator so that Spark plans what follows without regard to their placement."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialise and count narrow rows, then mark them for a broadcast join, or for a shuffle join beyond `limit`.
+
+    Left alone, Spark learns the size of an aggregate only after it has begun to shuffle the other side of the join.
+    """
+    rows = materialize(rows)
+    return rows.hint("broadcast" if rows.count() <= limit else "merge")
+
+
 def join_calendar(rows: DataFrame, per_day: DataFrame, how: str = "inner") -> DataFrame:
     """Join by `date` with a table that has a fixed number of narrow rows per day.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import top_rows
 from tickerloom.session import materialize
 
@@ -22,7 +23,7 @@ def shared_story_counts(mentions: DataFrame, minimum: int, wide_story: int = WID
     `mentions` has distinct rows of `symbol` and `url`.
     """
     widths = mentions.groupBy("url").agg(F.count("*").alias("width")).where("width > 1")
-    shared = materialize(mentions.join(widths, "url"))
+    shared = materialize(join_skewed(mentions, widths, "url"))
     wide = shared.where(f"width > {wide_story}")
     if wide.isEmpty():
         return _pair_counts(shared, wide_story).where(f"shared_stories >= {minimum}")
@@ -48,9 +49,9 @@ def _pair_counts(mentions: DataFrame, block_size: int) -> DataFrame:
 def _add_set_aside(candidates: DataFrame, set_aside: DataFrame, wide: DataFrame) -> DataFrame:
     """Count in each story that either symbol set aside, if it names the other one too."""
     few_urls = set_aside.groupBy("symbol").agg(F.collect_list("url").alias("urls"))
+    with_first = join_skewed(candidates, few_urls.toDF("symbol_a", "urls_a"), "symbol_a", "left")
     lookups = (
-        candidates.join(few_urls.toDF("symbol_a", "urls_a"), "symbol_a", "left")
-        .join(few_urls.toDF("symbol_b", "urls_b"), "symbol_b", "left")
+        join_skewed(with_first, few_urls.toDF("symbol_b", "urls_b"), "symbol_b", "left")
         .selectExpr("*", "explode_outer(array_union(coalesce(urls_a, array()), coalesce(urls_b, array()))) AS url")
         .selectExpr(*candidates.columns, "url", "IF(array_contains(urls_a, url), symbol_b, symbol_a) AS symbol")
     )

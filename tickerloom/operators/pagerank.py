@@ -12,23 +12,30 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import join_skewed
 from tickerloom.session import materialize
 
 # The steps between two checkpoints, in an order that alternates long and short ones to keep rounding errors small.
 STEP_ORDER = (0, 15, 7, 8, 3, 12, 4, 11, 1, 14, 6, 9, 2, 13, 5, 10)
 MAX_CYCLES = 40
 
+# A node with more links than this is a hub, whose links are shared among several tasks.
+HUB_LINKS = 1_000_000
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, hub_links: int = HUB_LINKS
+) -> DataFrame:
     """Each `node` with its `link_count` and `score`. A node without links spreads its score over all nodes.
 
     `nodes` has one column of distinct names. `edges` has two columns of names and a weight, one row per link.
     """
     arcs = materialize(edges.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
     degrees = arcs.groupBy("node").agg(F.count("*").alias("link_count"), F.sum("weight").alias("strength"))
-    handed_on = arcs.join(degrees, "node").selectExpr("node", "target", f"{damping}D * weight / strength AS share")
+    handed_on = join_skewed(arcs, degrees, "node").selectExpr("node", "target", "weight / strength AS share")
     kept = degrees.selectExpr("node", "node AS target", "double(NULL) AS share")
-    masses = _solve(materialize(handed_on.unionByName(kept)), damping, tolerance)
+    has_hubs = not degrees.where(f"link_count > {hub_links}").isEmpty()
+    masses = _solve(materialize(handed_on.unionByName(kept)), damping, tolerance, has_hubs)
 
     everyone = materialize(
         nodes.toDF("node")
@@ -38,21 +45,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     return everyone.select("node", "link_count", (F.col("mass") / everyone.agg(F.sum("mass")).scalar()).alias("score"))
 
 
-def _solve(shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _solve(shares: DataFrame, damping: float, tolerance: float, has_hubs: bool) -> DataFrame:
     """Iterate until no node's equation is off by more than `tolerance` of its mass.
 
     Each node also has a row to itself without a share, which carries its old mass through the same join. The sums
-    leave the masses partitioned as the next join needs them, so a step takes one shuffle.
+    leave the masses partitioned as the next join needs them, so a step takes one shuffle; splitting hubs takes two.
     """
+    join = join_skewed if has_hubs else lambda rows, lookup, on: rows.join(lookup.hint("shuffle_hash"), on)
     masses = shares.where("share IS NULL").selectExpr("node", f"{1 / (1 - damping)}D AS mass")
     old = "sum(IF(share IS NULL, mass, 0))"
-    residual = f"1 + sum(share * mass) - {old}"
+    residual = f"1 + {damping}D * sum(share * mass) - {old}"
     for _ in range(MAX_CYCLES):
         for step in STEP_ORDER:
             length = 1 / (1 - damping * math.cos(math.pi * (step + 0.5) / len(STEP_ORDER)))
             masses = (
-                masses.hint("shuffle_hash")
-                .join(shares, "node")
+                join(shares, masses, "node")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.expr(f"{old} + {length}D * ({residual}) AS mass"), F.expr(f"{residual} AS residual"))
             )

@@ -99,7 +99,9 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
     return days.astype(np.int64), correlations
 
 
-def _best(symbols: np.ndarray, peers: np.ndarray, days: np.ndarray, correlations: np.ndarray, count: int) -> pd.DataFrame:
+def _best(
+    symbols: np.ndarray, peers: np.ndarray, days: np.ndarray, correlations: np.ndarray, count: int
+) -> pd.DataFrame:
     """The peers are sorted, so a stable sort gives ties to the smaller one."""
     ranked = np.argsort(-correlations, axis=1, kind="stable")[:, :count]
     rows, columns = np.repeat(np.arange(len(symbols)), ranked.shape[1]), ranked.ravel()

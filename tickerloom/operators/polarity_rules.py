@@ -13,9 +13,9 @@ from tickerloom.operators.polarity import squash
 
 # Words that reverse, strengthen or weaken a loaded word shortly after them. Any word ending in "n't" negates too.
 NEGATIONS = ("cannot", "neither", "never", "no", "none", "nor", "not", "nothing", "rarely", "seldom", "without")
-INTENSIFIERS = (
-    "deeply", "dramatically", "extremely", "greatly", "heavily", "highly", "hugely", "really", "sharply",
-    "significantly", "steeply", "strongly", "substantially", "totally", "very",
+INTENSIFIERS = tuple(
+    "deeply dramatically extremely greatly heavily highly hugely really sharply significantly steeply strongly "
+    "substantially totally very".split()
 )
 DAMPENERS = ("barely", "hardly", "marginally", "mildly", "modestly", "partly", "scarcely", "slightly", "somewhat")
 
@@ -31,46 +31,46 @@ QUESTION_STEP, MANY_QUESTIONS = 0.18, 0.96
 # An emoticon, or a word with any inner hyphens and apostrophes.
 TERM = r"[:;]-?[()]|\p{L}+(?:[-\x27’]\p{L}+)*+"
 
+# The columns with the terms just before a term, nearest first.
+_EARLIER = [f"_before_{distance}" for distance in range(1, len(DEGREE_BY_DISTANCE) + 1)]
+
+_DEGREE = " + ".join(
+    f"{reach}D * CASE WHEN {word} IN {INTENSIFIERS} THEN 1 WHEN {word} IN {DAMPENERS} THEN -1 ELSE 0 END"
+    for word, reach in zip(_EARLIER, DEGREE_BY_DISTANCE)
+)
+_NEGATED = " OR ".join(rf"{word} IN {NEGATIONS} OR {word} RLIKE r'n[\x27’]t\z'" for word in _EARLIER)
+_ADJUSTED_WEIGHT = f"""
+    sign(weight) * greatest(abs(weight) + {DEGREE_STEP}D * ({_DEGREE}) + IF(_shouted, {CAPITALS_STEP}D, 0), 0)
+    * IF({_NEGATED}, {NEGATION_FACTOR}D, 1) * _contrast"""
+_QUESTIONS = "regexp_count(headline, '[?]')"
+_EMPHASIS = f"""
+    {EXCLAMATION_STEP}D * least(regexp_count(headline, '!'), {EXCLAMATIONS_COUNTED})
+    + CASE WHEN {_QUESTIONS} > 3 THEN {MANY_QUESTIONS}D WHEN {_QUESTIONS} > 1 THEN {QUESTION_STEP}D * {_QUESTIONS}
+           ELSE 0 END"""
+
 
 def with_rule_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `matched_words`, `negated_words` and `polarity` to distinct rows that have a `headline`.
 
     Each term carries the few terms before it, so that context needs neither a window nor a shuffle of words.
     """
-    loaded = _weigh(_terms_in_context(rows), lexicon)
-    earlier = [f"_before_{distance}" for distance in range(1, len(DEGREE_BY_DISTANCE) + 1)]
-    degree = " + ".join(
-        f"{DEGREE_STEP * reach}D * CASE WHEN {word} IN {INTENSIFIERS} THEN 1 WHEN {word} IN {DAMPENERS} THEN -1 ELSE 0 END"
-        for word, reach in zip(earlier, DEGREE_BY_DISTANCE)
-    )
-    negated = " OR ".join(rf"{word} IN {NEGATIONS} OR {word} RLIKE r'n[\x27’]t\z'" for word in earlier)
-    strength = f"greatest(abs(weight) + {degree} + IF(_shouted, {CAPITALS_STEP}D, 0), 0)"
-    adjusted = f"sign(weight) * {strength} * IF({negated}, {NEGATION_FACTOR}D, 1) * _contrast"
-
-    questions = "regexp_count(headline, '[?]')"
-    emphasis = (
-        f"{EXCLAMATION_STEP}D * least(regexp_count(headline, '!'), {EXCLAMATIONS_COUNTED}) + "
-        f"CASE WHEN {questions} > 3 THEN {MANY_QUESTIONS}D WHEN {questions} > 1 THEN {QUESTION_STEP}D * {questions} "
-        "ELSE 0 END"
-    )
     return (
-        loaded.groupBy(*rows.columns)
+        _weigh(_terms_in_context(rows), lexicon)
+        .groupBy(*rows.columns)
         .agg(
             F.expr("int(count(weight)) AS matched_words"),
-            F.expr(f"int(count_if(weight IS NOT NULL AND ({negated}))) AS negated_words"),
-            F.expr(f"round(coalesce(sum({adjusted}), 0), 9) AS _total"),
+            F.expr(f"int(count_if(weight IS NOT NULL AND ({_NEGATED}))) AS negated_words"),
+            F.expr(f"round(coalesce(sum({_ADJUSTED_WEIGHT}), 0), 9) AS _total"),
         )
-        .withColumn("polarity", squash(f"_total + sign(_total) * ({emphasis})"))
+        .withColumn("_total", F.expr(f"_total + sign(_total) * ({_EMPHASIS})"))
+        .withColumn("polarity", squash("_total"))
         .drop("_total")
     )
 
 
 def _terms_in_context(rows: DataFrame) -> DataFrame:
     """One row per term: the terms before it, whether its capitals stand out, and its side of the first "but"."""
-    before = [
-        f"lower(get(_terms, _position - {distance})) AS _before_{distance}"
-        for distance in range(1, len(DEGREE_BY_DISTANCE) + 1)
-    ]
+    before = [f"lower(get(_terms, _position - {distance})) AS {name}" for distance, name in enumerate(_EARLIER, 1)]
     return (
         rows.selectExpr("*", f"regexp_extract_all(headline, r'{TERM}', 0) AS _terms")
         .selectExpr(

@@ -12,6 +12,15 @@ MISSING_CUMULATIVE_RETURNS_SQL = f"""
     SELECT symbol || '_' || date AS symbol_date, symbol, date, close_price, first_close
     FROM ({CUMULATIVE_RETURN_SQL}) WHERE close_price IS NOT NULL AND cumulative_return IS NULL"""
 
+STALE_PRICE_RUNS_SQL = """
+    SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bar_count, close_price,
+           count(*) FILTER (volume > 0) AS traded_bars, max(date) = max(latest) AS is_open
+    FROM (SELECT *, max(date) OVER (PARTITION BY symbol) AS latest,
+                 row_number() OVER (PARTITION BY symbol ORDER BY date)
+                 - row_number() OVER (PARTITION BY symbol, close_price ORDER BY date) AS run
+          FROM stock_prices WHERE close_price > 0)
+    GROUP BY symbol, close_price, run HAVING count(*) >= 5"""
+
 REPEATED_NEWS_URLS_SQL = """
     SELECT url, count(*) AS row_count, count(DISTINCT symbol) AS symbol_count, row_count - symbol_count AS surplus_rows
     FROM news_sentiment GROUP BY url HAVING row_count > 1"""
@@ -26,7 +35,8 @@ ORPHAN_SYMBOLS_SQL = """
 UNACCEPTED_SECTORS_SQL = f"""
     SELECT symbol, sector FROM ({NORMALISED_COMPANIES_SQL})
     WHERE sector NOT IN ('Technology', 'Consumer Cyclical', 'Communication Services', 'Consumer Discretionary',
-                         'Financials', 'Healthcare', 'Energy', 'Industrials', 'Materials', 'Real Estate', 'Utilities')"""
+                         'Financials', 'Healthcare', 'Energy', 'Industrials', 'Materials', 'Real Estate',
+                         'Utilities')"""
 
 _NOT_NULL = {
     "stg_stock_prices": "symbol date open_price high low close_price volume loaded_at",
@@ -42,6 +52,7 @@ _NOT_NULL = {
     "mart_sentiment_vs_returns": "symbol date avg_sentiment_score headline_count",
 }
 _UNIQUE = {"stg_company_metadata": "symbol", "stg_news_sentiment": "url", "mart_daily_stock_performance": "symbol_date"}
+_BARS_WITHOUT_COMPANY = "FROM stock_prices ANTI JOIN dim_metadata USING (symbol)"
 _OFFENDERS = [
     *(
         (model, "not_null", column, f"FROM {model} WHERE {column} IS NULL")
@@ -57,7 +68,7 @@ _OFFENDERS = [
         for rule in ("negative_price", "high_below_low", "negative_volume")
     ),
     ("stg_company_metadata", "accepted_values", "sector", UNACCEPTED_SECTORS_SQL),
-    ("mart_daily_stock_performance", "relationships", "symbol", "FROM stock_prices ANTI JOIN dim_metadata USING (symbol)"),
+    ("mart_daily_stock_performance", "relationships", "symbol", _BARS_WITHOUT_COMPANY),
     ("mart_daily_stock_performance", "missing_cumulative_return", "*", MISSING_CUMULATIVE_RETURNS_SQL),
 ]
 QUALITY_SUITE_SQL = WITH_MODELS_SQL + " UNION ALL ".join(

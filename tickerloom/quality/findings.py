@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_span
-from tickerloom.operators.returns import sectors_of
+from tickerloom.functions.series import by_date, so_far
+from tickerloom.operators.returns import good_bars, sectors_of
 from tickerloom.operators.rows import union_all
 from tickerloom.plans.marts import SYMBOL_DATE
 from tickerloom.quality.checks import BAR_FAULTS, UNACCEPTED_SECTOR
@@ -22,7 +23,8 @@ def faulty_bars(prices: DataFrame) -> DataFrame:
     """One row per bar and `rule` that it breaks."""
     faults = {**BAR_FAULTS, "null_value": " OR ".join(f"{name} IS NULL" for name in BAR_VALUES)}
     broken = ", ".join(f"IF({violated}, '{rule}', NULL)" for rule, violated in faults.items())
-    return prices.where(" OR ".join(faults.values())).selectExpr("*", f"explode(array_compact(array({broken}))) AS rule")
+    faulty = prices.where(" OR ".join(faults.values()))
+    return faulty.selectExpr("*", f"explode(array_compact(array({broken}))) AS rule")
 
 
 def bars_without_base(prices: DataFrame) -> DataFrame:
@@ -39,6 +41,27 @@ def bars_without_base(prices: DataFrame) -> DataFrame:
     return bars.selectExpr(SYMBOL_DATE, "symbol", "date", "close_price", "first_close")
 
 
+def frozen_closes(prices: DataFrame, min_bars: int = 5) -> DataFrame:
+    """The runs of at least `min_bars` good bars in a row with the same close. An open run is the symbol's last."""
+    moved = F.col("close_price") != F.lag("close_price").over(by_date())
+    return (
+        good_bars(prices)
+        .withColumns({"moved": moved, "is_last": F.isnull(F.lead("date").over(by_date()))})
+        .withColumn("run", F.count_if("moved").over(so_far()))
+        .groupBy("symbol", "run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("bar_count"),
+            F.max("close_price").alias("close_price"),
+            F.expr("count_if(volume > 0) AS traded_bars"),
+            F.bool_or("is_last").alias("is_open"),
+        )
+        .where(f"bar_count >= {min_bars}")
+        .drop("run")
+    )
+
+
 def repeated_urls(news: DataFrame) -> DataFrame:
     """The urls in more than one row. `surplus_rows` are true repeats; the rest is a story shared by symbols."""
     return (
@@ -70,6 +93,11 @@ def missing_cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_without_base(read_table(spark, data_dir, "stock_prices"))
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a close never moves: a halted stock or a stuck feed, which no check on single bars sees."""
+    return frozen_closes(read_table(spark, data_dir, "stock_prices"))
+
+
 def repeated_news_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urls that break the news table's uniqueness check."""
     return repeated_urls(read_table(spark, data_dir, "news_sentiment"))

@@ -34,8 +34,8 @@ def _elements(value: str) -> str:
 
 
 def _judged(files: str, fits: str, entries: str) -> str:
-    spoiled = f"SELECT file_id FROM ({entries}) WHERE sound IS NOT TRUE"
-    return f"SELECT *, (doc IS NOT NULL AND {fits} AND file_id NOT IN ({spoiled})) IS TRUE AS well_formed FROM ({files})"
+    unspoiled = f"file_id NOT IN (SELECT file_id FROM ({entries}) WHERE sound IS NOT TRUE)"
+    return f"SELECT *, (doc IS NOT NULL AND {fits} AND {unspoiled}) IS TRUE AS well_formed FROM ({files})"
 
 
 def _in_good_file(files: str, condition: str = "well_formed") -> str:
@@ -71,7 +71,8 @@ _BAR_TEXTS = f"""
                  {_text("bar.value -> '/1. open'")} AS o, {_text("bar.value -> '/2. high'")} AS h,
                  {_text("bar.value -> '/3. low'")} AS l, {_text("bar.value -> '/4. close'")} AS c,
                  {_text("bar.value -> '/5. volume'")} AS v
-          FROM (SELECT file_id, fetched_at, symbol, {_members("series")} AS bar FROM ({_QUOTES}) WHERE kind = 'prices'))"""
+          FROM (SELECT file_id, fetched_at, symbol, {_members("series")} AS bar
+                FROM ({_QUOTES}) WHERE kind = 'prices'))"""
 QUOTE_FILES_SQL = _judged(
     _QUOTES,
     f"""CASE kind WHEN 'prices' THEN {_optional("series", "OBJECT")}

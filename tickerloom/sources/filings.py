@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.json_values import is_absent, json_number, json_string, strict_date
 from tickerloom.operators.rows import first_row
-from tickerloom.sources.documents import entries_of, screen_entries
+from tickerloom.sources.documents import ACCEPTED, entries_of, screen_entries
+from tickerloom.sources.landing import newest
 
 # The US-GAAP concepts that the warehouse keeps, with its own names for them, and the yearly and quarterly forms.
 METRICS = {
@@ -19,6 +20,8 @@ METRICS = {
 }
 FORMS = ("10-K", "10-Q")
 
+METRIC_OF_CONCEPT = f"map_from_arrays(array{tuple(METRICS)}, array{tuple(METRICS.values())})[concept]"
+
 # The shape names the wanted concepts, so the parser skips the hundreds of others. Facts stay VARIANT until their
 # form is known, because those of other forms may look like anything.
 _CONCEPT_SHAPES = ", ".join(f"{concept} struct<units map<string, array<variant>>>" for concept in METRICS)
@@ -68,11 +71,15 @@ def facts_of(screened: DataFrame) -> DataFrame:
     return entries_of(screened, "symbol").drop("position")
 
 
+def newest_usable_facts(files: DataFrame) -> DataFrame:
+    """The facts of each symbol's newest file among those that are accepted."""
+    return facts_of(newest(screen_filing_files(files).where(ACCEPTED), "symbol"))
+
+
 def latest_facts(facts: DataFrame) -> DataFrame:
     """Fundamentals rows: for each period and metric the fact filed last, since companies restate their figures."""
-    names = ", ".join(f"'{concept}', '{metric}'" for concept, metric in METRICS.items())
     figures = facts.selectExpr(
-        "symbol", "period_end_date", "form_type", f"map({names})[concept] AS metric", "value", "unit", "filed_date"
+        "symbol", "period_end_date", "form_type", f"{METRIC_OF_CONCEPT} AS metric", "value", "unit", "filed_date"
     )
     order = [F.desc_nulls_last("filed_date"), "form_type", "unit", F.desc("value")]
     return first_row(figures, ["symbol", "period_end_date", "metric"], order)

@@ -48,7 +48,7 @@ def hourly_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def follow_feed_health(warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
     """Keep the health table current for all feeds of a landing area."""
     feeds = {name: stream_feed(warehouse.spark, landing, feed) for name, feed in WATCHED_FEEDS.items()}
-    return start_stream(warehouse, "feed_health", hourly_health(feeds), store_health, every)
+    return start_stream(warehouse, "feed_health", hourly_health(feeds), store_health, every, state_partitions=2)
 
 
 def store_health(warehouse: Warehouse, changed_hours: DataFrame) -> None:

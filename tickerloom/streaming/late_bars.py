@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.returns import high_water_marks
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.staged import first_lines
@@ -31,6 +32,9 @@ LATE_LINES = TableSpec("late_stock_prices", STAGED_LINE_COLUMNS, key=("line_id",
 # Each symbol's greatest date so far, which spares every batch but the first a scan of the price table.
 SYMBOL_MARKS = TableSpec("symbol_marks", dict(symbol="string", mark="date"), key=("symbol",))
 
+# Lines that agree in these columns are duplicates of each other.
+SAME_BAR = ["symbol", "date", "staged_at"]
+
 
 def follow_staged_bars(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the bars dated after their mark to the price table, and keep late lines aside."""
@@ -46,8 +50,7 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     marks = marks_table.read() if marks_table.version().number else high_water_marks(prices.read())
     added = insert_absent(record, _with_marks(lines, marks, earlier)).loaded()
 
-    same_bar = ["symbol", "date", "staged_at"]
-    seen_before = earlier.join(lines.select(*same_bar).distinct(), same_bar, "left_semi")
+    seen_before = join_skewed(earlier, lines.select(*SAME_BAR).distinct(), SAME_BAR, "left_semi")
     marked = added.unionByName(seen_before)
     in_time = "mark IS NULL OR date > mark"
     # A bar that an earlier batch loaded may now have a lower line, which takes its place.
@@ -64,8 +67,8 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 def line_verdicts(warehouse: Warehouse) -> DataFrame:
     """Each line with its mark and `status`: "late", "duplicate" of a lower line staged with it, or "loaded"."""
     lines = warehouse.read(MARKED_LINES)
-    lowest = lines.groupBy("symbol", "date", "staged_at").agg(F.min("line_id").alias("lowest"))
-    return lines.join(lowest, ["symbol", "date", "staged_at"]).selectExpr(
+    lowest = lines.groupBy(*SAME_BAR).agg(F.min("line_id").alias("lowest"))
+    return join_skewed(lines, lowest, SAME_BAR).selectExpr(
         "line_id",
         "symbol",
         "date",
@@ -87,10 +90,9 @@ def _with_marks(lines: DataFrame, marks: DataFrame, earlier: DataFrame) -> DataF
     )
     during = "symbol = step_symbol AND (since IS NULL OR since < staged_at) AND (until IS NULL OR staged_at <= until)"
     continued = earlier.selectExpr("symbol", "staged_at", "struct(mark) AS recorded").distinct()
-    return (
-        lines.join(steps, F.expr(during), "left")
-        .join(continued, ["symbol", "staged_at"], "left")
-        .selectExpr(*lines.columns, "IF(recorded IS NULL, reached, recorded.mark) AS mark")
+    stepped = join_skewed(lines, steps, F.expr(during), "left")
+    return join_skewed(stepped, continued, ["symbol", "staged_at"], "left").selectExpr(
+        *lines.columns, "IF(recorded IS NULL, reached, recorded.mark) AS mark"
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.dates import MAX_DAYS_TO_NEXT_BAR, days_up_to
+from tickerloom.functions.dates import MAX_DAYS_TO_NEXT_BAR, days_around
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import first_row, spread
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.landing import NEWS, stream_feed
@@ -17,6 +18,7 @@ from tickerloom.streaming.runner import start_stream
 from tickerloom.warehouse.merge import insert_absent, upsert
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.table import Table
 
 MATCHABLE_LINES = line_log("news_price_lines")
 MATCHED_ARTICLES = TableSpec(
@@ -27,6 +29,9 @@ MATCHED_ARTICLES = TableSpec(
     period="month",
 )
 
+_NEWS_DAYS_OF_BAR = f"{days_around('date', before=MAX_DAYS_TO_NEXT_BAR)} AS news_date"
+_BAR_DAYS_OF_NEWS = f"{days_around('news_date', after=MAX_DAYS_TO_NEXT_BAR)} AS date"
+
 
 def follow_news_and_prices(
     warehouse: Warehouse, news_files: DataFrame, lines: DataFrame, every: str | None = None
@@ -47,20 +52,20 @@ def update_matches(warehouse: Warehouse, arrivals: DataFrame) -> None:
     files = spread(arrivals.where("file_id IS NOT NULL").select("file_id", "symbol", "fetched_at", "body"), "file_id")
     new = usable_articles(articles_of(screen_news_files(files))).selectExpr("symbol", "date AS news_date", "url")
 
-    served_days = f"{days_up_to('date', MAX_DAYS_TO_NEXT_BAR + 1)} AS news_date"
-    concerned = lines.selectExpr("symbol", served_days).distinct()
-    stale = matched.read(matched.folders_for(concerned)).join(concerned, ["symbol", "news_date"], "left_semi")
+    concerned = lines.selectExpr("symbol", _NEWS_DAYS_OF_BAR).distinct()
+    stale = join_skewed(matched.read(matched.folders_for(concerned)), concerned, concerned.columns, "left_semi")
     articles = materialize(new.unionByName(stale.select(*new.columns)).distinct())
+    matches = join_skewed(articles, _next_bars(log, lines, articles), concerned.columns, "left")
+    concurrently(warehouse.spark, lambda: insert_absent(log, lines), lambda: upsert(matched, matches))
+
 
-    awaited = articles.select("news_date").distinct()
-    awaited = awaited.selectExpr(f"{days_up_to(f'news_date + {MAX_DAYS_TO_NEXT_BAR}', MAX_DAYS_TO_NEXT_BAR + 1)} AS date")
-    offers = current_bars(log, lines, awaited).selectExpr("symbol", served_days, "date AS trade_date", "close_price", "volume")
-    next_bars = first_row(offers, ["symbol", "news_date"], ["trade_date"])
-    concurrently(
-        warehouse.spark,
-        lambda: insert_absent(log, lines),
-        lambda: upsert(matched, articles.join(next_bars, ["symbol", "news_date"], "left")),
+def _next_bars(log: Table, lines: DataFrame, articles: DataFrame) -> DataFrame:
+    """The bar that serves each symbol and day with news. It is chosen once for all of that day's articles."""
+    awaited = articles.select("news_date").distinct().selectExpr(_BAR_DAYS_OF_NEWS)
+    offers = current_bars(log, lines, awaited).selectExpr(
+        "symbol", _NEWS_DAYS_OF_BAR, "date AS trade_date", "close_price", "volume"
     )
+    return first_row(offers, ["symbol", "news_date"], ["trade_date"])
 
 
 def stream_news_price_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.warehouse.store import Warehouse
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -21,15 +23,26 @@ def start_stream(
     rows: DataFrame,
     handle: Callable[[Warehouse, DataFrame], None],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass each batch of `rows` to `handle`, resuming where the stream `name` of this warehouse last stopped.
 
-    With `every`, such as "5 minutes", it keeps running; otherwise it stops once it has caught up.
+    With `every`, such as "5 minutes", it keeps running; otherwise it stops once it has caught up. A stream with
+    little state should name a few `state_partitions`: each is a store that writes files in every batch.
     """
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: handle(warehouse, batch))
-        .start()
     )
+    if state_partitions is None:
+        return writer.start()
+    # A stream takes this number from the session's settings, which it copies as it starts.
+    settings = warehouse.spark.conf
+    usual = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        return writer.start()
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, usual)

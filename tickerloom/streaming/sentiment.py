@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.dates import days_up_to
+from tickerloom.functions.dates import days_around
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming.runner import start_stream
 from tickerloom.warehouse.merge import insert_absent, upsert
@@ -24,7 +24,9 @@ COUNTED_HEADLINES = TableSpec(
 )
 SLIDING_SENTIMENT = TableSpec(
     "sliding_sentiment",
-    dict(symbol="string", window_start="date", headline_count="bigint", negative_count="bigint", mean_sentiment="double"),
+    dict(
+        symbol="string", window_start="date", headline_count="bigint", negative_count="bigint", mean_sentiment="double"
+    ),
     key=("symbol", "window_start"),
     date_column="window_start",
     period="month",
@@ -58,7 +60,7 @@ def update_sentiment(warehouse: Warehouse, news: DataFrame) -> None:
             F.bool_or("touched").alias("touched"),
         )
         .repartition("symbol")
-        .selectExpr("*", f"{days_up_to('date', WINDOW_DAYS)} AS window_start")
+        .selectExpr("*", f"{days_around('date', before=WINDOW_DAYS - 1)} AS window_start")
         .groupBy("symbol", "window_start")
         .agg(
             F.sum("headlines").alias("headline_count"),

@@ -13,6 +13,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from tickerloom.operators.joins import forget_partitioning, join_skewed
 from tickerloom.session import materialize
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.table import Folder, Table, Version, in_periods
@@ -27,7 +28,7 @@ class MergeMode(StrEnum):
 
 @dataclass(frozen=True)
 class Merged:
-    """The table as a merge left it: the folders that it `added`, those with the `kept` rows, and those it `replaced`."""
+    """The table as a merge left it: the folders it `added`, those with the `kept` rows, and those it `replaced`."""
 
     table: Table
     added: Sequence[Folder]
@@ -41,10 +42,9 @@ class Merged:
     def with_action(self) -> DataFrame:
         """All rows, each with its `action`: "inserted", "replaced" or "kept"."""
         spec, loaded = self.table.spec, self.loaded()
-        replaced = _keys(_matching(self.table.read(self.replaced), loaded, spec), spec)
-        incoming = loaded.join(replaced.selectExpr("*", "'replaced' AS action"), list(spec.key), "left")
-        kept = self.table.read(self.kept).selectExpr("*", "'kept' AS action")
-        return kept.unionByName(incoming.fillna({"action": "inserted"}))
+        incoming = _join_keys(loaded, _matching(self.table.read(self.replaced), loaded, spec), spec, "left")
+        incoming = incoming.selectExpr(*spec.columns, "IF(found, 'replaced', 'inserted') AS action")
+        return self.table.read(self.kept).selectExpr("*", "'kept' AS action").unionByName(incoming)
 
     def with_is_new(self) -> DataFrame:
         """All rows, with `is_new` marking those whose key the table did not have before."""
@@ -97,14 +97,16 @@ def upsert(table: Table, batch: DataFrame) -> Merged:
 
 
 def _matching(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.join(_keys(others, spec), list(spec.key), "left_semi")
+    return _join_keys(rows, others, spec, "left_semi")
 
 
 def _missing(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.join(_keys(others, spec), list(spec.key), "left_anti")
+    return _join_keys(rows, others, spec, "left_anti")
 
 
-def _keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key once, since Spark can split a hot key only on the left side of these joins."""
-    keys = rows.select(*spec.key)
-    return keys.distinct() if spec.repeats_keys else keys
+def _join_keys(rows: DataFrame, others: DataFrame, spec: TableSpec, how: str) -> DataFrame:
+    """Join with the keys of `others`, each taken once and marked as `found`."""
+    keys = others.selectExpr(*spec.key, "true AS found")
+    if spec.repeats_keys:
+        return join_skewed(rows, forget_partitioning(keys).distinct(), list(spec.key), how)
+    return rows.join(keys, list(spec.key), how)

@@ -77,14 +77,20 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet(*map(self.path_of, folders))
 
     def path_of(self, folder: Folder) -> str:
+        """A table's own folders are listed relative to it, so that a warehouse can be moved."""
         return folder.path if folder.period is None else f"{self.location}/{folder.path}"
 
+    def period(self) -> Column:
+        """The period of a row. A table without periods has just one."""
+        return F.trunc(self.spec.date_column, self.spec.period) if self.spec.period else F.lit("all")
+
     def folders_for(self, dated_rows: DataFrame, folders: Sequence[Folder] | None = None) -> Sequence[Folder]:
         """Those of the folders that can hold the dates of `dated_rows`. Only the distinct periods are collected."""
         folders = self.version().folders if folders is None else folders
         if not self.spec.period or all(folder.period is None for folder in folders):
             return folders
-        return in_periods(folders, {str(period) for (period,) in dated_rows.select(self._period()).distinct().collect()})
+        periods = dated_rows.select(self.period()).distinct().collect()
+        return in_periods(folders, {str(period) for (period,) in periods})
 
     def stage(self, rows: DataFrame, compact: bool = False) -> list[Folder]:
         """Write rows to new folders, which no reader sees until they are published.
@@ -92,7 +98,7 @@ class Table:
         `compact` spends a sampling pass to give each file a narrow range of keys.
         """
         typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
-        arranged = typed.withColumn("period", self._period())
+        arranged = typed.withColumn("period", self.period())
         if compact:
             arranged = arranged.repartitionByRange("period", *self.spec.key)
         elif self.spec.period:
@@ -138,6 +144,3 @@ class Table:
 
     def _period_names(self, write: str) -> list[str]:
         return [name for name in self._files.names(f"{self.location}/data/{write}") if name.startswith("period=")]
-
-    def _period(self) -> Column:
-        return F.trunc(self.spec.date_column, self.spec.period) if self.spec.period else F.lit("all")
