@@ -34,7 +34,7 @@ from tickerloom.quality.suite import check_models
 from tickerloom.session import build_session
 from tickerloom.sources.landing import NEWS, QUOTES, stream_feed
 from tickerloom.sources.tables import WAREHOUSE_TABLES, read_table, stream_table
-from tickerloom.streaming.feed_health import follow_feed_health
+from tickerloom.streaming.feed_health import follow_feed_health, watched_feeds
 from tickerloom.streaming.indicators import follow_indicators
 from tickerloom.streaming.late_bars import follow_staged_bars
 from tickerloom.streaming.news_prices import follow_news_and_prices
@@ -55,7 +55,7 @@ STREAMS = {
     "sector-volume": (follow_sector_volume, ["lines"]),
     "sentiment": (follow_sentiment, ["headlines"]),
     "news-prices": (follow_news_and_prices, ["news", "lines"]),
-    "feed-health": (follow_feed_health, ["landing"]),
+    "feed-health": (follow_feed_health, ["feeds"]),
 }
 
 # How the parameters of the commands below are given. One that is left out keeps the function's own default.
@@ -77,6 +77,7 @@ OPTIONS = {
     "database": dict(help="the catalog database"),
     "stream": dict(choices=list(STREAMS)),
     "every": dict(help='keep running at this interval, such as "5 minutes"'),
+    "files_per_batch": dict(type=int, help="work off a backlog in batches of at most this many files"),
     "name": dict(help="a name that the command `queries` lists"),
 }
 
@@ -154,15 +155,17 @@ def bulk(warehouse: Warehouse, table: str, path: str, mode: MergeMode = MergeMod
     bulk_load(warehouse, WAREHOUSE_TABLES[table], path, mode)
 
 
-def follow(warehouse: Warehouse, stream: str, landing: str, every: str | None = None) -> None:
+def follow(
+    warehouse: Warehouse, stream: str, landing: str, every: str | None = None, files_per_batch: int | None = None
+) -> None:
     """Run a stream until it has caught up, or keep it running."""
     spark = warehouse.spark
     inputs = {
-        "landing": lambda: landing,
-        "quotes": lambda: stream_feed(spark, landing, QUOTES),
-        "news": lambda: stream_feed(spark, landing, NEWS),
-        "lines": lambda: stream_table(spark, landing, "staging_stock_prices"),
-        "headlines": lambda: stream_table(spark, landing, "news_sentiment"),
+        "feeds": lambda: watched_feeds(spark, landing, files_per_batch),
+        "quotes": lambda: stream_feed(spark, landing, QUOTES, files_per_batch),
+        "news": lambda: stream_feed(spark, landing, NEWS, files_per_batch),
+        "lines": lambda: stream_table(spark, landing, "staging_stock_prices", files_per_batch),
+        "headlines": lambda: stream_table(spark, landing, "news_sentiment", files_per_batch),
     }
     start, needs = STREAMS[stream]
     start(warehouse, *[inputs[need]() for need in needs], every).awaitTermination()

@@ -45,9 +45,15 @@ def hourly_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def follow_feed_health(warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
-    """Keep the health table current for all feeds of a landing area."""
-    feeds = {name: stream_feed(warehouse.spark, landing, feed) for name, feed in WATCHED_FEEDS.items()}
+def watched_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> dict[str, DataFrame]:
+    """A stream for each feed of a landing area."""
+    return {name: stream_feed(spark, landing, feed, files_per_batch) for name, feed in WATCHED_FEEDS.items()}
+
+
+def follow_feed_health(
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: str | None = None
+) -> StreamingQuery:
+    """Keep the health table current for the named streams of files."""
     return start_stream(warehouse, "feed_health", hourly_health(feeds), store_health, every, state_partitions=2)
 
 
@@ -58,5 +64,5 @@ def store_health(warehouse: Warehouse, changed_hours: DataFrame) -> None:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """File volume, broken downloads and refusals per feed and hour after all files were streamed in."""
     warehouse = Warehouse.scratch(spark)
-    follow_feed_health(warehouse, data_dir).awaitTermination()
+    follow_feed_health(warehouse, watched_feeds(spark, data_dir)).awaitTermination()
     return warehouse.read(FEED_HEALTH)

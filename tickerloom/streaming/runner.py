@@ -8,6 +8,7 @@ repeats a batch that was interrupted; every handler leaves the same tables when
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.warehouse.store import Warehouse
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_SETTINGS = Lock()
 
 
 def start_stream(
@@ -40,9 +42,10 @@ def start_stream(
         return writer.start()
     # A stream takes this number from the session's settings, which it copies as it starts.
     settings = warehouse.spark.conf
-    usual = settings.get(SHUFFLE_PARTITIONS)
-    settings.set(SHUFFLE_PARTITIONS, state_partitions)
-    try:
-        return writer.start()
-    finally:
-        settings.set(SHUFFLE_PARTITIONS, usual)
+    with _CHANGING_SETTINGS:
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.dates import days_around
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming.runner import start_stream
-from tickerloom.warehouse.merge import insert_absent, upsert
+from tickerloom.warehouse.merge import MergeMode, merge, upsert
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.store import Warehouse
 
@@ -45,7 +45,7 @@ def update_sentiment(warehouse: Warehouse, news: DataFrame) -> None:
     copied into their seven windows, and that after the last shuffle.
     """
     counted = warehouse.table(COUNTED_HEADLINES)
-    insert_absent(counted, news.distinct())
+    merge(counted, news.distinct(), MergeMode.STORED_WINS)
 
     reach = news.selectExpr(f"explode(array(date - {WINDOW_DAYS - 1}, date + {WINDOW_DAYS - 1})) AS date")
     arrivals = news.selectExpr("symbol", "date", "true AS touched")

@@ -55,7 +55,8 @@ def merge(table: Table, batch: DataFrame, mode: MergeMode | str) -> Merged:
     """Merge `batch`, which is computed once, into `table` by the table's key."""
     if MergeMode(mode) is MergeMode.INCOMING_WINS:
         return upsert(table, batch)
-    return insert_absent(table, materialize(batch.select(*table.spec.columns)))
+    batch = batch.select(*table.spec.columns)
+    return insert_absent(table, materialize(batch) if table.version().folders else batch)
 
 
 def append(table: Table, rows: DataFrame, base: Version) -> Merged:
@@ -68,7 +69,7 @@ def append(table: Table, rows: DataFrame, base: Version) -> Merged:
 def insert_absent(table: Table, batch: DataFrame) -> Merged:
     """Add the rows whose key the table lacks. Only stored keys are read, and no stored file is rewritten.
 
-    The batch is read more than once, so pass a materialised one if it is expensive to compute.
+    Unless the table is empty the batch is read several times. Use `merge` for one that is expensive to compute.
     """
     spec, version = table.spec, table.version()
     folders = table.folders_for(batch, version.folders) if spec.date_column in spec.key else version.folders

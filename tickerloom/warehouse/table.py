@@ -89,8 +89,8 @@ class Table:
         folders = self.version().folders if folders is None else folders
         if not self.spec.period or all(folder.period is None for folder in folders):
             return folders
-        periods = dated_rows.select(self.period()).distinct().collect()
-        return in_periods(folders, {str(period) for (period,) in periods})
+        periods = dated_rows.select(self.period().cast("string")).distinct().collect()
+        return in_periods(folders, {period for (period,) in periods})
 
     def stage(self, rows: DataFrame, compact: bool = False) -> list[Folder]:
         """Write rows to new folders, which no reader sees until they are published.
