@@ -130,9 +130,9 @@ SECTORS = ["TECHNOLOGY", "technology", "Technology", "Real  Estate", None, "", "
 TRADING_DAYS = [number for number in range(-400, 87) if number % 7 < 5 and number not in (-11, -10, 14)]
 
 
-def odd_rows() -> dict[str, list[tuple]]:
-    """The rows of all input tables, the same on every call."""
-    chance = random.Random(7)
+def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of all input tables."""
+    chance = random.Random(seed)
     return {
         "stock_prices": _prices(chance),
         "staging_stock_prices": _staged_lines(chance),

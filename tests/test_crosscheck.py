@@ -1,5 +1,7 @@
 """Every query with an exact result against its restatement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -19,11 +21,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time: each is far too small to keep the cores busy."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS) - {"warehouse_maintenance"}))

@@ -193,10 +193,10 @@ def test_setup_resumes_and_neither_empties_nor_doubles_a_table(spark, warehouse,
     assert [spark.table(spec.name).columns for spec in CORE_TABLES] == [list(spec.columns) for spec in CORE_TABLES]
 
 
-def test_symbols_without_filer_number_are_reported_or_fail(spark, fresh, odd_dir):
-    warehouse, registry = fresh(), read_table(spark, odd_dir, "ticker_registry")
+def test_symbols_without_filer_number_are_reported_or_fail(fresh, odd_dir):
+    warehouse = fresh()
     with pytest.raises(RejectedInput):
-        resolve_filers(warehouse, registry, strict=True)
-    numbers = {symbol: cik for symbol, cik, _ in rows_of(resolve_filers(warehouse, registry))}
+        resolve_filers(warehouse, odd_dir, strict=True)
+    numbers = {symbol: cik for symbol, cik, _ in rows_of(resolve_filers(warehouse, odd_dir))}
     assert (numbers["S1"], numbers["É"], numbers["S2"]) == ("0000000007", "12345678901", None)
     assert_same_rows(warehouse.read(UNRESOLVED_SYMBOLS), [(symbol,) for symbol, cik in numbers.items() if not cik])

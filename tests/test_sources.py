@@ -16,6 +16,7 @@ from tickerloom.sources.landing import FILINGS, MACRO, QUOTES, read_feed
 from tickerloom.sources.macro import screen_macro_files
 from tickerloom.sources.news import screen_news_files
 from tickerloom.sources.quotes import screen_quote_files
+from tickerloom.sources.registry import read_registry
 from tickerloom.sources.tables import SCHEMAS, read_table, stream_table
 
 
@@ -97,6 +98,11 @@ def test_json_lines_are_read_by_name(spark, tmp_path):
     assert_same_rows(read_json_lines(spark, str(tmp_path), SCHEMAS["macros"], ["date"]), [("X", day(0), 1.0)])
 
 
+def test_the_registry_can_be_the_published_document(spark, tmp_path):
+    (tmp_path / "ticker_registry.json").write_text('{"0": {"cik_str": 42, "ticker": "acme"},\n"10": {"title": "X"}}')
+    assert_same_rows(read_registry(spark, str(tmp_path)), [(0, "acme", 42, None), (10, None, None, "X")])
+
+
 def test_texts_are_cut_by_code_points(spark):
     texts = frame(spark, [("📈📈",), ("📈📈📈",), (None,)], "text string")
     assert_same_rows(cut_to_widths(texts, {"text": 2}), [("📈📈", False), ("📈📈", True), (None, False)])

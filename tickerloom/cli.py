@@ -17,7 +17,7 @@ from tickerloom.analytics.archive import record_company_history, record_macro_vi
 from tickerloom.jobs.build import build_models, open_models
 from tickerloom.jobs.bulk import bulk_load, load_staged_prices, read_staged_lines
 from tickerloom.jobs.catalog import publish_to_catalog
-from tickerloom.jobs.companies import load_companies
+from tickerloom.jobs.companies import load_companies, resolve_filers
 from tickerloom.jobs.export import export_reports
 from tickerloom.jobs.filings import load_filings
 from tickerloom.jobs.macro import load_macros
@@ -193,6 +193,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "prices": load_daily_prices,
     "reprocess": reprocess_prices,
     "companies": load_companies,
+    "filers": resolve_filers,
     "filings": load_filings,
     "macro": load_macros,
     "news": news,

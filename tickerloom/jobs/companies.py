@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs.intake import fail_if_any, load_screened
+from tickerloom.session import concurrently
 from tickerloom.sources.landing import QUOTES, newest, read_feed
 from tickerloom.sources.quotes import IS_COMPANY_FILE, companies_of, screen_quote_files
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.registry import read_registry
 from tickerloom.warehouse.merge import Merged, MergeMode
 from tickerloom.warehouse.schema import DIM_METADATA, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
 FILER_NUMBER_DIGITS = 10
+FILER_NUMBERS = TableSpec("filer_numbers", dict(symbol="string", cik="string", found="boolean"), key=("symbol",))
 UNRESOLVED_SYMBOLS = TableSpec("unresolved_symbols", dict(symbol="string"), key=("symbol",))
 
 
@@ -49,14 +51,18 @@ def filer_numbers(companies: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def resolve_filers(warehouse: Warehouse, registry: DataFrame, strict: bool = False) -> DataFrame:
-    """`filer_numbers` of the stored companies. Those without one are listed in a table, or fail a strict run."""
-    resolved = filer_numbers(warehouse.read(DIM_METADATA), registry)
+def resolve_filers(warehouse: Warehouse, landing: str, strict: bool = False) -> DataFrame:
+    """Store the companies' filer numbers. Symbols without one are listed in a table, or fail a strict run."""
+    resolved = filer_numbers(warehouse.read(DIM_METADATA), read_registry(warehouse.spark, landing))
     unresolved = resolved.where("NOT found").select("symbol")
     if strict:
         fail_if_any(unresolved, "Some symbols have no filer number")
-    warehouse.table(UNRESOLVED_SYMBOLS).overwrite(unresolved)
-    return resolved
+    stored, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(FILER_NUMBERS).overwrite(resolved),
+        lambda: warehouse.table(UNRESOLVED_SYMBOLS).overwrite(unresolved),
+    )
+    return stored
 
 
 def company_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +72,4 @@ def company_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cik_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's ten-digit filer number, which is needed to ask the regulator for its filings."""
-    warehouse = Warehouse.scratch(spark, data_dir, DIM_METADATA)
-    return resolve_filers(warehouse, read_table(spark, data_dir, "ticker_registry"))
+    return resolve_filers(Warehouse.scratch(spark, data_dir, DIM_METADATA), data_dir)

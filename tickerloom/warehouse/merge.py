@@ -92,7 +92,8 @@ def upsert(table: Table, batch: DataFrame) -> Merged:
     replaced = table.folders_for(_matching(table.read(candidates), loaded, spec), candidates) if candidates else ()
     kept = [folder for folder in version.folders if folder not in replaced]
     if replaced:
-        kept += table.stage(_missing(table.read(replaced), loaded, spec))
+        are_adopted = any(folder.period is None for folder in replaced)
+        kept += table.stage(_missing(table.read(replaced), loaded, spec), gather=are_adopted)
     table.publish(version, [*kept, *added])
     return Merged(table, added, kept, replaced)
 

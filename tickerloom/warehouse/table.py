@@ -92,16 +92,17 @@ class Table:
         periods = dated_rows.select(self.period().cast("string")).distinct().collect()
         return in_periods(folders, {period for (period,) in periods})
 
-    def stage(self, rows: DataFrame, compact: bool = False) -> list[Folder]:
+    def stage(self, rows: DataFrame, compact: bool = False, gather: bool = True) -> list[Folder]:
         """Write rows to new folders, which no reader sees until they are published.
 
-        `compact` spends a sampling pass to give each file a narrow range of keys.
+        Each period's rows are gathered into large files, unless `gather` is off because they already lie together.
+        `compact` also spends a sampling pass to give each file a narrow range of keys.
         """
         typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
         arranged = typed.withColumn("period", self.period())
         if compact:
             arranged = arranged.repartitionByRange("period", *self.spec.key)
-        elif self.spec.period:
+        elif gather and self.spec.period:
             arranged = arranged.hint("rebalance", "period")
         write = uuid.uuid4().hex
         arranged.sortWithinPartitions("period", *(self.spec.sort or self.spec.key)).write.parquet(
