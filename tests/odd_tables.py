@@ -95,7 +95,7 @@ MACRO_BODIES = {
         observations({"date": "2020-02-01", "value": "-0.0"}, {"date": "2021-02-01", "value": "3"}),
         '{"observations": [{"date": "2020-01-01", "value": "."}], "Note": "x"}',
     ],
-    "empty": ['{"error_code": 429}', '{"observations": []}'],
+    "no_observations": ['{"error_code": 429}', '{"observations": []}'],
     "malformed": [
         '{"observations": {"date": "2020-01-01", "value": "1"}}',
         *(observations(wrong) for wrong in (None, 1, {"value": "1"}, {"date": "2021-02-29", "value": "."})),

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tests.stops import assert_same_contents, contents, stopping_at
-from tests.support import assert_same_rows, bar, day, moment, price_body, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, bar, day, frame, moment, price_body, rows_of, run_sql, write_tables
 from tickerloom.jobs import crosscheck
 from tickerloom.jobs.bulk import AUDITED_NEWS, bulk_load, load_staged_prices
 from tickerloom.jobs.companies import UNRESOLVED_SYMBOLS, load_companies, resolve_filers
@@ -184,6 +184,16 @@ def test_one_bad_line_aborts_a_bulk_load(fresh, tmp_path, line):
     assert warehouse.table(MACROS).version() == before
 
 
+def test_a_bulk_load_keeps_a_unique_key_unique(spark, warehouse):
+    def load(*bars):
+        bulk_load(warehouse, STOCK_PRICES, stage_json_lines(frame(spark, bars, "stock_prices")))
+
+    load(bar("A", 0, 1.0), bar("A", 0, 1.0))
+    with pytest.raises(RejectedInput, match="conflicting"):
+        load(bar("A", 1, 1.0), bar("A", 1, 2.0))
+    assert_same_rows(warehouse.read(STOCK_PRICES), [bar("A", 0, 1.0)])
+
+
 def test_setup_resumes_and_neither_empties_nor_doubles_a_table(spark, warehouse, odd_dir):
     with stopping_at("macros"):
         set_up(warehouse, odd_dir)

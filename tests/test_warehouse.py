@@ -105,6 +105,22 @@ def test_compaction_touches_only_fragmented_months(warehouse, prices, bars):
     assert_same_rows(prices.read(), [JANUARY, FEBRUARY, bar("B", 31, 1.0)])
 
 
+def test_the_latest_of_many_versions_is_found(prices):
+    for number in range(2, 40):
+        version = prices.version()
+        prices.publish(version, version.folders[::-1])
+        assert prices.version().number == number
+
+
+def test_many_small_writes_are_combined_without_rewriting_the_bulk(prices, bars, monkeypatch):
+    monkeypatch.setattr("tickerloom.warehouse.table.MAX_LOOSE_FOLDERS", 2)
+    bulk, added = prices.version().folders, [bar("B", number, 1.0) for number in range(3)]
+    for row in added:
+        insert_absent(prices, bars(row))
+    assert prices.version().folders[:-1] == bulk
+    assert_same_rows(prices.read(), [JANUARY, FEBRUARY, *added])
+
+
 @pytest.mark.parametrize("spec, order", [(STOCK_PRICES, ["date", "symbol"]), (DIM_METADATA, ["symbol"])])
 def test_compaction_sorts_every_file_and_changes_no_row(spark, odd_dir, spec, order):
     table = Warehouse.scratch(spark, odd_dir, spec).table(spec)

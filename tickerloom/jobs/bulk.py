@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import calendar_of
+from tickerloom.jobs.intake import fail_if_any
 from tickerloom.operators.returns import after_high_water, high_water_marks
+from tickerloom.session import materialize
 from tickerloom.sources.json_lines import cut_to_widths, read_json_lines, stage_json_lines
 from tickerloom.sources.staged import first_lines, last_lines
 from tickerloom.sources.tables import SCHEMAS, read_table, read_tables
@@ -43,9 +45,15 @@ def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bulk_load(warehouse: Warehouse, spec: TableSpec, path: str, mode: MergeMode = MergeMode.INCOMING_WINS) -> Merged:
-    """Merge JSON-lines files into any table, cutting texts to its widths. One bad line leaves the table unchanged."""
-    required = dict.fromkeys([*spec.key, *filter(None, [spec.date_column])])
-    rows = cut_to_widths(read_json_lines(warehouse.spark, path, spec.schema, list(required)), spec.widths)
+    """Merge JSON-lines files into any table, cutting texts to its widths.
+
+    One bad line fails the load and leaves the table unchanged. So do differing lines for a key that must be unique.
+    """
+    required = [name for name in spec.columns if name in spec.key or name == spec.date_column]
+    rows = cut_to_widths(read_json_lines(warehouse.spark, path, spec.schema, required), spec.widths)
+    if not spec.repeats_keys:
+        rows = materialize(rows.distinct())
+        fail_if_any(rows.groupBy(*spec.key).count().where("count > 1"), "Some keys have conflicting lines")
     return merge(warehouse.table(spec), rows, mode)
 
 

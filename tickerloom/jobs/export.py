@@ -11,7 +11,7 @@ from tickerloom.operators.rows import union_all
 from tickerloom.plans.reports import REPORTS, run_report
 from tickerloom.session import concurrently, scratch_folder
 from tickerloom.sources.tables import read_table
-from tickerloom.warehouse.files import FileSystem
+from tickerloom.warehouse.files import Files
 
 # Plain RFC 4180 files: quotes are doubled and white space is kept.
 CSV_OPTIONS = {
@@ -30,7 +30,7 @@ def export_reports(prices: DataFrame, output_dir: str) -> str:
     within each file and from each file to the next. Partitioning the prices by ranges of symbols serves the reports'
     windows and this order with the same shuffle.
     """
-    files = FileSystem(prices.sparkSession, output_dir)
+    files = Files(prices.sparkSession)
     folder = f"{output_dir}/{max(_export_numbers(files, output_dir), default=0) + 1:06d}"
     by_symbol = prices.select("symbol", "date", "close_price").repartitionByRange("symbol")
 
@@ -44,12 +44,12 @@ def export_reports(prices: DataFrame, output_dir: str) -> str:
 
 def current_export(spark: SparkSession, output_dir: str) -> str | None:
     """The folder of the latest complete export."""
-    files = FileSystem(spark, output_dir)
+    files = Files(spark)
     folders = [f"{output_dir}/{number:06d}" for number in sorted(_export_numbers(files, output_dir), reverse=True)]
     return next((folder for folder in folders if files.exists(f"{folder}/_SUCCESS")), None)
 
 
-def _export_numbers(files: FileSystem, output_dir: str) -> list[int]:
+def _export_numbers(files: Files, output_dir: str) -> list[int]:
     return [int(name) for name in files.names(output_dir) if name.isdecimal()]
 
 

@@ -18,11 +18,6 @@ REFUSAL_STATUS = "CASE {} END".format(
     " ".join(f"WHEN document.`{field}` IS NOT NULL THEN '{status}'" for field, status in REFUSALS.items())
 )
 
-ENTRIES_STATUS = """
-    CASE WHEN entries IS NULL OR exists(entries, entry -> entry IS NULL) THEN 'malformed'
-         WHEN size(entries) = 0 THEN 'empty'
-         ELSE 'ok'
-    END"""
 ACCEPTED = "status IN ('ok', 'empty')"
 REJECTED = f"NOT {ACCEPTED}"
 
@@ -48,14 +43,23 @@ def parse_body(shape: str, extract: str) -> str:
             document -> {extract}), 0)"""
 
 
-def screen_entries(files: DataFrame, shape: str, entries: str) -> DataFrame:
+def entries_status(without_entries: str = "empty") -> str:
+    """SQL for what the typed `entries` of a readable file say about it."""
+    return f"""
+        CASE WHEN entries IS NULL OR exists(entries, entry -> entry IS NULL) THEN 'malformed'
+             WHEN size(entries) = 0 THEN '{without_entries}'
+             ELSE 'ok'
+        END"""
+
+
+def screen_entries(files: DataFrame, shape: str, entries: str, without_entries: str = "empty") -> DataFrame:
     """Screen files whose content is a list. `entries` is SQL for the typed list, with null for each bad entry.
 
-    `status` is "unreadable", "malformed", "empty" or "ok".
+    `status` is "unreadable", "malformed", `without_entries` or "ok".
     """
     parsed = with_column_once(files, "entries", parse_body(shape, f"coalesce({entries}, array())"))
     unreadable = f"entries IS NULL AND {parse_body(REFUSAL_SHAPE, 'true')} IS NULL"
-    return with_status(parsed, f"IF({unreadable}, 'unreadable', {ENTRIES_STATUS})")
+    return with_status(parsed, f"IF({unreadable}, 'unreadable', {entries_status(without_entries)})")
 
 
 def with_status(files: DataFrame, status: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.rows import first_row, spread
 from tickerloom.sources.tables import file_stream, read_table, stream_table
-from tickerloom.warehouse.files import FileSystem
+from tickerloom.warehouse.files import Files
 
 
 class Feed(NamedTuple):
@@ -71,7 +71,7 @@ def newest(files: DataFrame, *key: str) -> DataFrame:
 
 
 def _has_raw_files(spark: SparkSession, landing: str, feed: Feed) -> bool:
-    return FileSystem(spark, landing).exists(f"{landing}/{feed.table}")
+    return Files(spark).exists(f"{landing}/{feed.table}")
 
 
 def _as_archive(raw: DataFrame, feed: Feed) -> DataFrame:

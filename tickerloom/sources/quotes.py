@@ -16,10 +16,10 @@ from tickerloom.functions.json_values import (
 )
 from tickerloom.operators.rows import with_column_once
 from tickerloom.sources.documents import (
-    ENTRIES_STATUS,
     REFUSAL_SHAPE,
     REFUSAL_STATUS,
     entries_of,
+    entries_status,
     parse_body,
     with_status,
 )
@@ -83,7 +83,7 @@ _STATUS = f"""
          WHEN kind = 'stray' THEN 'ignored'
          WHEN kind = 'company' THEN profile.status
          WHEN {_HAS_BARE_NUMBER} THEN 'malformed'
-         ELSE {ENTRIES_STATUS}
+         ELSE {entries_status()}
     END"""
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.sources.tables import read_table
-from tickerloom.warehouse.files import FileSystem
+from tickerloom.warehouse.files import Files
 
 REGISTRY_SHAPE = "map<string, struct<ticker string, cik_str bigint, title string>>"
 
@@ -14,7 +14,7 @@ REGISTRY_SHAPE = "map<string, struct<ticker string, cik_str bigint, title string
 def read_registry(spark: SparkSession, landing: str) -> DataFrame:
     """The table `ticker_registry`, or the list as it is published: a JSON object of entries keyed by position."""
     document = f"{landing}/ticker_registry.json"
-    if not FileSystem(spark, landing).exists(document):
+    if not Files(spark).exists(document):
         return read_table(spark, landing, "ticker_registry")
     entries = F.explode(F.from_json("value", REGISTRY_SHAPE, {"mode": "FAILFAST"})).alias("position", "entry")
     listed = spark.read.text(document, wholetext=True).select(entries)

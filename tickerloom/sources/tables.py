@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tickerloom.warehouse.files import FileSystem
+from tickerloom.warehouse.files import Files
 from tickerloom.warehouse.schema import BAR_VALUES, HISTORY_TABLES, ddl
 from tickerloom.warehouse.table import Table
 
@@ -63,7 +63,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the Parquet files that it has and gains."""
-    if not FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet"):
+    if not Files(spark).exists(f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

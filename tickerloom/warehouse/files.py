@@ -1,34 +1,39 @@
-"""Small metadata operations on whatever file system Spark is configured for."""
+"""Small metadata operations on whatever file systems Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class FileSystem:
-    """The Hadoop file system that serves `location`."""
+class Files:
+    """Access to paths through Hadoop, each on its own file system."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+        system, target = self._resolve(path)
+        return system.exists(target)
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        return self._fs.makeQualified(self._path(path)).toString()
+        system, target = self._resolve(path)
+        return system.makeQualified(target).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
-        if not self.exists(folder):
+        system, target = self._resolve(folder)
+        if not system.exists(target):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(status.getPath().getName() for status in system.listStatus(target))
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
+        system, target = self._resolve(path)
+        stream = system.open(target)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,12 +41,16 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
-        folder, _, name = path.rpartition("/")
-        draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        system, target = self._resolve(path)
+        draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+        if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(path)
+
+    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        target = self._path_class(path)
+        return target.getFileSystem(self._settings), target

@@ -63,6 +63,7 @@ def append(table: Table, rows: DataFrame, base: Version) -> Merged:
     """Add rows whose keys are known to be missing from the version `base`."""
     added = table.stage(rows)
     table.publish(base, [*base.folders, *added])
+    table.combine_small_writes()
     return Merged(table, added, base.folders)
 
 
@@ -95,6 +96,7 @@ def upsert(table: Table, batch: DataFrame) -> Merged:
         are_adopted = any(folder.period is None for folder in replaced)
         kept += table.stage(_missing(table.read(replaced), loaded, spec), gather=are_adopted)
     table.publish(version, [*kept, *added])
+    table.combine_small_writes()
     return Merged(table, added, kept, replaced)
 
 

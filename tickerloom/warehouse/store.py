@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.session import scratch_folder
 from tickerloom.sources.tables import table_paths
-from tickerloom.warehouse.files import FileSystem
+from tickerloom.warehouse.files import Files
 from tickerloom.warehouse.schema import CORE_TABLES, TableSpec
 from tickerloom.warehouse.table import Table
 
@@ -16,7 +16,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = FileSystem(spark, location).qualified(location)
+        self.location = Files(spark).qualified(location)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None, *specs: TableSpec) -> Warehouse:
@@ -47,5 +47,5 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The data folders that no table's latest version uses. They may be removed while no job is running."""
-        names = FileSystem(self.spark, self.location).names(self.location)
+        names = Files(self.spark).names(self.location)
         return [path for name in names for path in self.table(TableSpec(name, {}, key=())).superseded()]

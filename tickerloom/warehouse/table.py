@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -17,9 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.warehouse.files import FileSystem
+from tickerloom.warehouse.files import Files
 from tickerloom.warehouse.schema import TableSpec
 
+MAX_LOOSE_FOLDERS = 32
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job changed the table since this one read it. Nothing was published; run the job again."""
@@ -52,15 +55,20 @@ class Table:
         self.spark = spark
         self.location = location
         self.spec = spec
-        self._files = FileSystem(spark, location)
+        self._files = Files(spark)
 
     def version(self) -> Version:
-        """The latest published state."""
-        names = [name for name in self._files.names(f"{self.location}/_versions") if name.endswith(".json")]
-        if not names:
-            return Version(0, ())
-        folders = json.loads(self._files.read_text(f"{self.location}/_versions/{names[-1]}"))
-        return Version(int(names[-1].removesuffix(".json")), tuple(Folder(**folder) for folder in folders))
+        """The latest published state. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._listing_path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        folders = json.loads(self._files.read_text(self._listing_path(latest))) if latest else []
+        return Version(latest, tuple(Folder(**folder) for folder in folders))
 
     def create(self, adopt: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at `adopt` without copying it."""
@@ -118,7 +126,7 @@ class Table:
             return
         listing = json.dumps([folder._asdict() for folder in folders], indent=1)
         try:
-            self._files.publish_text(f"{self.location}/_versions/{base.number + 1:010d}.json", listing)
+            self._files.publish_text(self._listing_path(base.number + 1), listing)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.spec.name} changed after version {base.number} was read") from error
 
@@ -133,9 +141,14 @@ class Table:
         version = self.version()
         pieces = Counter(folder.period for folder in version.folders)
         tidy = [folder for folder in version.folders if folder.compact and pieces[folder.period] + pieces[None] == 1]
-        untidy = [folder for folder in version.folders if folder not in tidy]
-        if untidy:
-            self.publish(version, tidy + self.stage(self.read(untidy), compact=True))
+        self._rewrite(version, [folder for folder in version.folders if folder not in tidy])
+
+    def combine_small_writes(self) -> None:
+        """Combine a period's uncompacted folders once there are many, as when a stream adds one in every batch."""
+        version = self.version()
+        loose = [folder for folder in version.folders if folder.period and not folder.compact]
+        pieces = Counter(folder.period for folder in loose)
+        self._rewrite(version, [folder for folder in loose if pieces[folder.period] > MAX_LOOSE_FOLDERS])
 
     def superseded(self) -> list[str]:
         """The table's own folders that are not part of its latest version."""
@@ -143,5 +156,13 @@ class Table:
         written = [f"{data}/{write}/{name}" for write in self._files.names(data) for name in self._period_names(write)]
         return sorted(set(written) - set(map(self.path_of, self.version().folders)))
 
+    def _rewrite(self, base: Version, folders: Sequence[Folder]) -> None:
+        if folders:
+            others = [folder for folder in base.folders if folder not in folders]
+            self.publish(base, others + self.stage(self.read(folders), compact=True))
+
+    def _listing_path(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:010d}.json"
+
     def _period_names(self, write: str) -> list[str]:
         return [name for name in self._files.names(f"{self.location}/data/{write}") if name.startswith("period=")]
