@@ -16,8 +16,8 @@ MIN_SHARED_STORIES = 3
 
 
 def mentions_of(news: DataFrame) -> DataFrame:
-    """Each symbol's distinct stories."""
-    return news.select("symbol", "url").distinct()
+    """Each symbol's distinct stories. Ruling out nulls here lets all uses in one plan share the same shuffle."""
+    return news.where("symbol IS NOT NULL AND url IS NOT NULL").select("symbol", "url").distinct()
 
 
 def links_of(news: DataFrame) -> DataFrame:

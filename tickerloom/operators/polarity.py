@@ -22,6 +22,7 @@ def squash(total: str) -> Column:
 
 def with_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `matched_words` and `polarity` to distinct rows that have a `headline`. Without a match both are 0."""
+    # A headline's first word is kept even without a weight, so that no headline is lost.
     words = rows.select("*", F.posexplode_outer(ascii_words("headline")).alias("_position", "_word"))
     return (
         words.join(lexicon, F.expr("lower(_word) = token"), "left")

@@ -31,8 +31,14 @@ QUESTION_STEP, MANY_QUESTIONS = 0.18, 0.96
 # An emoticon, or a word with any inner hyphens and apostrophes.
 TERM = r"[:;]-?[()]|\p{L}+(?:[-\x27’]\p{L}+)*+"
 
-# The columns with the terms just before a term, nearest first.
-_EARLIER = [f"_before_{distance}" for distance in range(1, len(DEGREE_BY_DISTANCE) + 1)]
+# The context of the term at `_position`: the terms before it, nearest first; whether its capitals stand out; and
+# the factor for its side of the first "but".
+_EARLIER = [f"get(_terms, _position - {distance})" for distance in range(1, len(DEGREE_BY_DISTANCE) + 1)]
+_SHOUTED = "get(_written, _position) = upper(_term) AND upper(_term) != _term AND headline != upper(headline)"
+_CONTRAST = f"""
+    CASE WHEN NOT array_contains(_terms, 'but') THEN 1
+         WHEN _position < array_position(_terms, 'but') THEN {BEFORE_CONTRAST}D
+         ELSE {AFTER_CONTRAST}D END"""
 
 _DEGREE = " + ".join(
     f"{reach}D * CASE WHEN {word} IN {INTENSIFIERS} THEN 1 WHEN {word} IN {DAMPENERS} THEN -1 ELSE 0 END"
@@ -40,8 +46,8 @@ _DEGREE = " + ".join(
 )
 _NEGATED = " OR ".join(rf"{word} IN {NEGATIONS} OR {word} RLIKE r'n[\x27’]t\z'" for word in _EARLIER)
 _ADJUSTED_WEIGHT = f"""
-    sign(weight) * greatest(abs(weight) + {DEGREE_STEP}D * ({_DEGREE}) + IF(_shouted, {CAPITALS_STEP}D, 0), 0)
-    * IF({_NEGATED}, {NEGATION_FACTOR}D, 1) * _contrast"""
+    sign(weight) * greatest(abs(weight) + {DEGREE_STEP}D * ({_DEGREE}) + IF({_SHOUTED}, {CAPITALS_STEP}D, 0), 0)
+    * IF({_NEGATED}, {NEGATION_FACTOR}D, 1) * {_CONTRAST}"""
 _QUESTIONS = "regexp_count(headline, '[?]')"
 _EMPHASIS = f"""
     {EXCLAMATION_STEP}D * least(regexp_count(headline, '!'), {EXCLAMATIONS_COUNTED})
@@ -52,10 +58,10 @@ _EMPHASIS = f"""
 def with_rule_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `matched_words`, `negated_words` and `polarity` to distinct rows that have a `headline`.
 
-    Each term carries the few terms before it, so that context needs neither a window nor a shuffle of words.
+    Each term carries its headline's list of terms, so that context needs neither a window nor a shuffle of words.
     """
     return (
-        _weigh(_terms_in_context(rows), lexicon)
+        _weighted_terms(rows, lexicon)
         .groupBy(*rows.columns)
         .agg(
             F.expr("int(count(weight)) AS matched_words"),
@@ -68,32 +74,15 @@ def with_rule_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _terms_in_context(rows: DataFrame) -> DataFrame:
-    """One row per term: the terms before it, whether its capitals stand out, and its side of the first "but"."""
-    before = [f"lower(get(_terms, _position - {distance})) AS {name}" for distance, name in enumerate(_EARLIER, 1)]
+def _weighted_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The terms that have a `weight`, and each headline's first. A compound that is not listed counts by its parts."""
+    parts = r"IF(_listed OR _term NOT RLIKE r'[-\x27’]', array(_term), split(_term, r'[-\x27’]'))"
     return (
-        rows.selectExpr("*", f"regexp_extract_all(headline, r'{TERM}', 0) AS _terms")
-        .selectExpr(
-            "*",
-            "array_position(transform(_terms, term -> lower(term)), 'but') AS _but",
-            "headline != upper(headline) AS _mixed_case",
-        )
-        .selectExpr("*", "posexplode_outer(_terms) AS (_position, _written)")
-        .selectExpr(
-            *rows.columns,
-            *before,
-            "lower(_written) AS _term",
-            "_mixed_case AND _written = upper(_written) AND _written != lower(_written) AS _shouted",
-            f"CASE WHEN _but = 0 THEN 1 WHEN _position < _but THEN {BEFORE_CONTRAST}D ELSE {AFTER_CONTRAST}D END"
-            " AS _contrast",
-        )
-    )
-
-
-def _weigh(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add the `weight` of each term. A compound that the lexicon lacks counts by its parts."""
-    return (
-        terms.join(lexicon.selectExpr("token AS _term", "true AS _listed"), "_term", "left")
-        .selectExpr("*", r"explode_outer(IF(_listed, array(_term), split(_term, r'[-\x27’]'))) AS token")
+        rows.selectExpr("*", f"regexp_extract_all(headline, r'{TERM}', 0) AS _written")
+        .selectExpr("*", "split(lower(array_join(_written, ' ')), ' ') AS _terms")
+        .selectExpr("*", "posexplode_outer(_terms) AS (_position, _term)")
+        .join(lexicon.selectExpr("token AS _term", "true AS _listed"), "_term", "left")
+        .selectExpr("*", f"explode_outer({parts}) AS token")
         .join(lexicon, "token", "left")
+        .where("weight IS NOT NULL OR _position = 0")
     )
