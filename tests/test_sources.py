@@ -12,7 +12,7 @@ from tickerloom.jobs.intake import RejectedInput
 from tickerloom.jobs.screening import flatten_price_files
 from tickerloom.sources.filings import facts_of, latest_facts, screen_filing_files
 from tickerloom.sources.json_lines import cut_to_widths, read_json_lines, stage_json_lines
-from tickerloom.sources.landing import FILINGS, MACRO, QUOTES, read_feed
+from tickerloom.sources.landing import FILINGS, MACRO, QUOTES, newest_usable, read_feed
 from tickerloom.sources.macro import screen_macro_files
 from tickerloom.sources.news import screen_news_files
 from tickerloom.sources.quotes import screen_quote_files
@@ -61,6 +61,15 @@ def test_strict_flattening_fails_on_a_malformed_number_but_not_on_a_refusal(spar
         flatten_price_files(files_of(spark, [series({**GOOD_BAR, "1. open": "N/A"})]), strict=True)
 
 
+def test_an_older_file_stands_in_only_if_the_newer_ones_are_unusable(spark):
+    good = series(GOOD_BAR)
+    versions = {"A": [good, good], "B": [good, good, "{}", None], "C": ["{}"]}
+    files = [(symbol, "x_2021-04-01.json", moment(0), body) for symbol in versions for body in versions[symbol]]
+    numbered = frame(spark, [(number, *file) for number, file in enumerate(files)], "quote_files")
+    chosen = newest_usable(numbered, "symbol", screen_quote_files, "status = 'ok'")
+    assert_same_rows(chosen.select("symbol", "file_id"), [("A", 1), ("B", 3)])
+
+
 def test_the_fact_filed_last_wins_and_an_undated_one_loses(spark):
     amended, undated = {**GOOD_FACT, "val": 4, "filed": "2021-03-01"}, {**GOOD_FACT, "val": 9, "filed": None}
     figures = latest_facts(facts_of(screen_filing_files(files_of(spark, [filing(amended, undated)]))))

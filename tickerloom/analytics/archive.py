@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from tickerloom.operators.history import changes, versions
 from tickerloom.operators.rows import union_all
 from tickerloom.sources.filings import newest_usable_facts
-from tickerloom.sources.landing import FILINGS, IS_SNAPSHOT, MACRO, NEWS, QUOTES, newest, read_feed, read_whole_feed
+from tickerloom.sources.landing import (
+    FILINGS,
+    IS_SNAPSHOT,
+    MACRO,
+    NEWS,
+    QUOTES,
+    newest_usable,
+    read_feed,
+    read_whole_feed,
+)
 from tickerloom.sources.macro import observations_of, screen_macro_files
 from tickerloom.sources.quotes import IS_COMPANY_FILE, IS_PRICE_FILE, bars_of, companies_of, screen_quote_files
 from tickerloom.sources.tables import read_table
@@ -50,10 +59,13 @@ def snapshot_inventory(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def disagreements(files: DataFrame, prices: DataFrame) -> DataFrame:
-    """The days on which the warehouse and a symbol's newest usable price file disagree, over the span both cover."""
+    """The days on which the warehouse and a symbol's newest usable price file disagree, over the span both cover.
+
+    The two sides are paired by grouping instead of a join, so that one shuffle by symbol also yields the spans.
+    """
     bar = f"struct({', '.join(BAR_VALUES)})"
-    usable = screen_quote_files(files.where(IS_PRICE_FILE)).where("status = 'ok'")
-    offered = bars_of(newest(usable, "symbol")).selectExpr("symbol", "date", f"{bar} AS offered")
+    usable = newest_usable(files.where(IS_PRICE_FILE), "symbol", screen_quote_files, "status = 'ok'")
+    offered = bars_of(usable).selectExpr("symbol", "date", f"{bar} AS offered")
     stored = prices.selectExpr("symbol", "date", f"{bar} AS stored")
 
     def covered_by(side: str) -> str:
@@ -70,7 +82,10 @@ def disagreements(files: DataFrame, prices: DataFrame) -> DataFrame:
              ELSE 'differs'
         END"""
     return (
-        stored.join(offered, ["symbol", "date"], "full")
+        stored.unionByName(offered, allowMissingColumns=True)
+        .repartition("symbol")
+        .groupBy("symbol", "date")
+        .agg(*[F.first(side, ignorenulls=True).alias(side) for side in ("stored", "offered")])
         .selectExpr("*", f"{status} AS status", f"{covered_by('stored')} AND {covered_by('offered')} AS covered")
         .where("covered AND status != 'agrees'")
         .selectExpr(
@@ -148,7 +163,7 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that differ between the warehouse and the provider's newest file, or that one of them lacks."""
-    return disagreements(read_whole_feed(spark, data_dir, QUOTES), read_table(spark, data_dir, "stock_prices"))
+    return disagreements(read_feed(spark, data_dir, QUOTES), read_table(spark, data_dir, "stock_prices"))
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +173,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported figures that a later filing restated, which the keep-latest load hides."""
-    return restated_figures(read_whole_feed(spark, data_dir, FILINGS))
+    return restated_figures(read_feed(spark, data_dir, FILINGS))
 
 
 def macro_vintages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,23 +82,26 @@ def growth_among_peers(fundamentals: DataFrame, companies: DataFrame) -> DataFra
 
 
 def abnormal_returns_at_filings(fundamentals: DataFrame, prices: DataFrame, bars: int = 5) -> DataFrame:
-    """For each filing day, the returns beyond the market on it and summed over the `bars` before and after."""
+    """For each filing day, the returns beyond the market on it and summed over the `bars` before and after.
+
+    A filing on a day without a return counts for the next one. A symbol has few filings, so they are joined by symbol
+    alone and the returns stay where they are.
+    """
     abnormal = F.col("daily_return") - F.col("market_return")
     around = with_market_return(returns_of(prices)).select(
         "symbol",
-        "date",
         F.col("date").alias("event_date"),
+        F.lag("date").over(by_date()).alias("date_before"),
         F.sum(abnormal).over(by_date().rowsBetween(-bars, -1)).alias("abnormal_before"),
         abnormal.alias("abnormal_on"),
         F.sum(abnormal).over(by_date().rowsBetween(1, bars)).alias("abnormal_after"),
         F.count("*").over(by_date().rowsBetween(-bars, bars)).alias("observed"),
     )
-    events = fundamentals.where("filed_date IS NOT NULL").selectExpr("symbol", "filed_date AS date").distinct()
     return (
-        join_as_of(events, around, forward=True)
-        .where(f"datediff(event_date, date) <= {MAX_DAYS_TO_NEXT_BAR} AND observed = {2 * bars + 1}")
-        .drop("observed")
-        .withColumnRenamed("date", "filed_date")
+        around.where(f"observed = {2 * bars + 1}")
+        .join(fundamentals.select("symbol", "filed_date").distinct(), "symbol")
+        .where(f"filed_date > date_before AND datediff(event_date, filed_date) BETWEEN 0 AND {MAX_DAYS_TO_NEXT_BAR}")
+        .select("symbol", "filed_date", "event_date", "abnormal_before", "abnormal_on", "abnormal_after")
     )
 
 

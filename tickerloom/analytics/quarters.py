@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.json_values import strict_date
 from tickerloom.operators.rows import first_row
 from tickerloom.sources.filings import METRIC_OF_CONCEPT, newest_usable_facts
-from tickerloom.sources.landing import FILINGS, read_whole_feed
+from tickerloom.sources.landing import FILINGS, read_feed
 
 # The metrics that add up over time, and the lengths in days that fiscal quarters and years can have.
 FLOW_METRICS = ("revenue", "net_income")
@@ -83,4 +83,4 @@ def _less_known_quarters(steps: DataFrame) -> DataFrame:
 
 def quarterly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and net income for each single quarter, the fourth included, and over the trailing twelve months."""
-    return single_quarters(newest_usable_facts(read_whole_feed(spark, data_dir, FILINGS)))
+    return single_quarters(newest_usable_facts(read_feed(spark, data_dir, FILINGS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.json_values import is_absent, json_number, json_string, strict_date
 from tickerloom.operators.rows import first_row
 from tickerloom.sources.documents import ACCEPTED, entries_of, screen_entries
-from tickerloom.sources.landing import newest
+from tickerloom.sources.landing import newest_usable
 
 # The US-GAAP concepts that the warehouse keeps, with its own names for them, and the yearly and quarterly forms.
 METRICS = {
@@ -73,7 +73,7 @@ def facts_of(screened: DataFrame) -> DataFrame:
 
 def newest_usable_facts(files: DataFrame) -> DataFrame:
     """The facts of each symbol's newest file among those that are accepted."""
-    return facts_of(newest(screen_filing_files(files).where(ACCEPTED), "symbol"))
+    return facts_of(newest_usable(files, "symbol", screen_filing_files, ACCEPTED))
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ and `body`.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import broadcast_if_few
 from tickerloom.operators.rows import first_row, spread
+from tickerloom.session import materialize
 from tickerloom.sources.tables import file_stream, read_table, stream_table
 from tickerloom.warehouse.files import Files
 
@@ -70,6 +72,17 @@ def newest(files: DataFrame, *key: str) -> DataFrame:
     return first_row(files, key, newest_first())
 
 
+def newest_usable(files: DataFrame, subject: str, screen: Callable[[DataFrame], DataFrame], usable: str) -> DataFrame:
+    """Each subject's newest screened file among those that meet the SQL condition `usable`.
+
+    That is nearly always its newest file, so older ones are parsed only for the subjects for which it is not.
+    """
+    first_try = materialize(screen(newest(files, subject)))
+    unlucky = broadcast_if_few(first_try.where(f"({usable}) IS NOT TRUE").select(subject))
+    second_try = screen(files.join(unlucky, subject, "left_semi").repartition("file_id")).where(usable)
+    return first_try.where(usable).unionByName(newest(second_try, subject))
+
+
 def _has_raw_files(spark: SparkSession, landing: str, feed: Feed) -> bool:
     return Files(spark).exists(f"{landing}/{feed.table}")
 
