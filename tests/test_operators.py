@@ -76,8 +76,9 @@ def test_changes_and_versions_across_crowded_minutes(spark, chance, many_tasks):
         expected_changes += [(row[2], before and before[2]) for row, before in starts]
         ends = [row[1] for row, _ in starts[1:]] + [None]
         expected_versions += [(name, n + 1, row[3], row[1], ends[n]) for n, (row, _) in enumerate(starts)]
-    found = changes(sightings, ["name"], ["state"]).selectExpr("file_id", "previous.file_id AS before")
-    assert_same_rows(found, expected_changes)
+    for files_per_piece in (1, 40, 1000):
+        found = changes(sightings, ["name"], ["state"], files_per_piece)
+        assert_same_rows(found.selectExpr("file_id", "previous.file_id AS before"), expected_changes)
     assert_same_rows(versions(sightings, ["name"], ["state"]), expected_versions)
 
 

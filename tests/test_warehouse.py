@@ -105,6 +105,12 @@ def test_compaction_touches_only_fragmented_months(warehouse, prices, bars):
     assert_same_rows(prices.read(), [JANUARY, FEBRUARY, bar("B", 31, 1.0)])
 
 
+def test_compaction_does_not_send_all_copies_of_a_row_to_one_task(spark, warehouse, many_tasks):
+    story = dict(zip(NEWS_SENTIMENT.columns, map(F.lit, ("A", day(0), "headline", 0.0, None, "url"))))
+    stored = warehouse.table(NEWS_SENTIMENT).overwrite(spark.range(0, 800, 1, 8).withColumns(story), compact=True)
+    assert stored.count() == 800 and len(stored.inputFiles()) >= 4
+
+
 def test_the_latest_of_many_versions_is_found(prices):
     for number in range(2, 40):
         version = prices.version()

@@ -1,70 +1,65 @@
 """Following values through the sequence of downloads.
 
 Nothing limits how often one key is downloaded, so its sightings are never sorted in one task. They are cut into
-pieces of one minute and ordered within each piece. Only the two end rows of every piece then meet the rest of their
-key, which the clock bounds.
+pieces and ordered within each piece, and only the two end rows of a piece go on to meet those of its neighbours. The
+largest pieces last a minute, so the clock bounds the rows that finally meet per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import minute_number
 
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
+# Downloads that share an instant, such as copies of one file, are first taken this many at a time.
+FILES_PER_PIECE = 100_000
 
-def changes(sightings: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+
+def changes(
+    sightings: DataFrame, key: Sequence[str], values: Sequence[str], files_per_piece: int = FILES_PER_PIECE
+) -> DataFrame:
     """Each key's first sighting and those whose `values` differ from the sighting before.
 
     `previous` holds the `file_id` and values of that earlier sighting, and is null for a first one.
     """
     seen = F.struct("file_id", *values)
     changed = " OR ".join(["previous IS NULL", *(f"NOT ({name} <=> previous.{name})" for name in values)])
-    return (
-        _in_pieces(sightings, key)
-        .withColumn("previous", F.lag(seen).over(_within_piece(key)))
-        .where(f"_is_last OR {changed}")
-        .withColumn("previous", F.coalesce("previous", F.lag(seen).over(_across_pieces(key))))
-        .where(changed)
-        .select(*sightings.columns, "previous")
-    )
+    alone_if_settled = F.expr("IF(previous IS NULL OR _is_last, NULL, file_id)")
+    rows = sightings.withColumns({"previous": F.when(F.lit(False), seen), "_is_last": F.lit(True)})
+    for piece in (["fetched_at", F.expr(f"file_id div {files_per_piece}")], [minute_number("fetched_at")], []):
+        ordered = Window.partitionBy(*key, *piece, alone_if_settled).orderBy(*DOWNLOAD_ORDER)
+        neighbours = {
+            "previous": F.coalesce("previous", F.lag(seen).over(ordered)),
+            "_is_last": F.col("_is_last") & F.isnull(F.lead("file_id").over(ordered)),
+        }
+        rows = rows.withColumns(neighbours).where(f"_is_last OR {changed}")
+    return rows.where(changed).drop("_is_last")
 
 
 def versions(sightings: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key and run of equal `values`: its `version` from 1, `valid_from` and `valid_to` (null if open)."""
-    within, across = _within_piece(key), _across_pieces(key)
+    within = Window.partitionBy(*key, "_minute").orderBy(*DOWNLOAD_ORDER)
+    # The end rows of all of a key's minutes share a partition; inner rows stay with their minute.
+    across = Window.partitionBy(*key, F.expr("IF(_number = 1 OR _is_last, NULL, _minute)")).orderBy(*DOWNLOAD_ORDER)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _in_pieces(changes(sightings, key, values).drop("previous"), key)
-        .withColumn("valid_to", F.lead("fetched_at").over(within))
+        changes(sightings, key, values)
+        .withColumn("_minute", minute_number("fetched_at"))
+        .withColumns({"_number": F.row_number().over(within), "valid_to": F.lead("fetched_at").over(within)})
+        .withColumn("_is_last", F.isnull("valid_to"))
         .withColumns(
             {
                 "valid_to": F.coalesce("valid_to", F.lead("fetched_at").over(across)),
-                "_in_earlier_pieces": F.sum(F.expr("IF(_is_last, _number, 0)")).over(earlier),
+                "_in_earlier_minutes": F.sum(F.expr("IF(_is_last, _number, 0)")).over(earlier),
             }
         )
-        .withColumn("_offset", F.first("_in_earlier_pieces").over(within))
+        .withColumn("_offset", F.first("_in_earlier_minutes").over(within))
         .selectExpr(
             *key, "int(coalesce(_offset, 0) + _number) AS version", *values, "fetched_at AS valid_from", "valid_to"
         )
     )
-
-
-def _in_pieces(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    within = _within_piece(key)
-    return rows.withColumn("_piece", minute_number("fetched_at")).withColumns(
-        {"_number": F.row_number().over(within), "_is_last": F.isnull(F.lead("file_id").over(within))}
-    )
-
-
-def _within_piece(key: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*key, "_piece").orderBy(*DOWNLOAD_ORDER)
-
-
-def _across_pieces(key: Sequence[str]) -> WindowSpec:
-    """The end rows of all of a key's pieces share a partition; inner rows stay with their piece."""
-    return Window.partitionBy(*key, F.expr("IF(_number = 1 OR _is_last, NULL, _piece)")).orderBy(*DOWNLOAD_ORDER)

@@ -24,7 +24,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column
 
     Adaptive execution splits a hot key among tasks, but only if both sides of the join come straight from a shuffle.
     A lookup made by grouping on the join key does not: Spark reuses its partitioning, and the hot key stays in one
-    task. So the lookup is shuffled once more, unless Spark finds it small enough to broadcast.
+    task. So the lookup is shuffled once more, unless Spark finds it small enough to broadcast. For the same reason,
+    use `forget_partitioning` on the result before grouping it by the join key.
     """
     return rows.join(forget_partitioning(lookup), on, how)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.series import NEGLIGIBLE_VARIANCE
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import top_rows
 from tickerloom.session import ship_with_tasks
 
@@ -29,7 +30,8 @@ def closest_peers(
 ) -> DataFrame:
     """Each symbol's `count` most correlated symbols of its sector, over at least `min_days` common dates."""
     block_counts = sectors.groupBy("sector").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
-    members = sectors.join(block_counts, "sector").selectExpr("*", "int(pmod(xxhash64(symbol), blocks)) AS block")
+    members = join_skewed(sectors, block_counts, "sector")
+    members = members.selectExpr("*", "int(pmod(xxhash64(symbol), blocks)) AS block")
     series = (
         returns.groupBy("symbol")
         .agg(F.expr("collect_list(struct(unix_date(date) AS day, daily_return)) AS points"))

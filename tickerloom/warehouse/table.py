@@ -104,12 +104,15 @@ class Table:
         """Write rows to new folders, which no reader sees until they are published.
 
         Each period's rows are gathered into large files, unless `gather` is off because they already lie together.
-        `compact` also spends a sampling pass to give each file a narrow range of keys.
+        `compact` also spends a sampling pass to give each file a narrow range of keys; it is for rows that come
+        straight from a scan.
         """
         typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
         arranged = typed.withColumn("period", self.period())
         if compact:
-            arranged = arranged.repartitionByRange("period", *self.spec.key)
+            # The input split breaks ties, so that the copies of a repeated key can go to several files.
+            ranged = arranged.withColumn("split", F.spark_partition_id())
+            arranged = ranged.repartitionByRange("period", *self.spec.key, "split").drop("split")
         elif gather and self.spec.period:
             arranged = arranged.hint("rebalance", "period")
         write = uuid.uuid4().hex
