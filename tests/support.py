@@ -17,6 +17,7 @@ from tickerloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

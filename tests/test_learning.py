@@ -12,12 +12,24 @@ from tickerloom.analytics.crosscheck import WITH_SERIES_SQL
 from tickerloom.learning.anomalies import adjust_for_splits, price_anomaly_scores, score_bars, split_adjusted_prices
 from tickerloom.learning.clusters import symbol_risk_clusters, with_cluster
 from tickerloom.learning.direction import FEATURES as DIRECTION_FEATURES
-from tickerloom.learning.direction import direction_examples, evaluate_direction, next_day_direction_model
-from tickerloom.learning.headlines import evaluate_scorer, headline_score_model, score_headlines
+from tickerloom.learning.direction import (
+    direction_examples,
+    evaluate_direction,
+    next_day_direction_model,
+    predict_direction,
+    train_direction,
+)
+from tickerloom.learning.headlines import evaluate_scorer, headline_score_model, score_headlines, train_scorer
 from tickerloom.learning.sectors import sector_classifier, suggest_sectors
 from tickerloom.learning.training import HOLD_OUT_FROM
 from tickerloom.learning.volatility import FEATURES as VOLATILITY_FEATURES
-from tickerloom.learning.volatility import evaluate_forecaster, volatility_examples, volatility_forecast_model
+from tickerloom.learning.volatility import (
+    evaluate_forecaster,
+    forecast_volatility,
+    train_forecaster,
+    volatility_examples,
+    volatility_forecast_model,
+)
 from tickerloom.quality.checks import ACCEPTED_SECTORS
 from tickerloom.sources.tables import read_table, read_tables
 
@@ -107,6 +119,21 @@ def test_with_nothing_to_learn_from_the_models_are_neutral(spark, odd_dir, tmp_p
         assert_same_rows(result.selectExpr(neutral).distinct(), [(True,)])
 
 
+def test_features_that_say_nothing_give_the_average_outcome(spark):
+    outcomes = frame(spark, [("A", day(0), True), ("A", day(1), False)], "symbol string, date date, went_up boolean")
+    examples = outcomes.selectExpr(
+        "*",
+        "'123' AS headline",
+        "IF(went_up, 0.5D, -0.5D) AS sentiment_score",
+        "0D AS past_volatility",
+        "IF(went_up, 0.01D, 0.03D) AS future_volatility",
+        *[f"0D AS {feature}" for feature in DIRECTION_FEATURES + VOLATILITY_FEATURES],
+    )
+    assert score_headlines(train_scorer(examples), examples).first().predicted_score == pytest.approx(0)
+    assert predict_direction(train_direction(examples), examples).first().probability_up == pytest.approx(0.5)
+    assert forecast_volatility(train_forecaster(examples), examples).first().forecast == pytest.approx(0.02)
+
+
 @pytest.mark.parametrize("tables", ["large_dir", "odd_dir"])
 def test_five_tight_clusters(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
