@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import join_skewed
 from tickerloom.session import materialize
 
-# The steps between two checkpoints, in an order that alternates long and short ones to keep rounding errors small.
+# The steps of one cycle, in an order that alternates long and short ones to keep rounding errors small.
 STEP_ORDER = (0, 15, 7, 8, 3, 12, 4, 11, 1, 14, 6, 9, 2, 13, 5, 10)
+STEPS_PER_CHECKPOINT = 8
 MAX_CYCLES = 40
 
 # A node with more links than this is a hub, whose links are shared among several tasks.
@@ -56,14 +57,15 @@ def _solve(shares: DataFrame, damping: float, tolerance: float, has_hubs: bool)
     old = "sum(IF(share IS NULL, mass, 0))"
     residual = f"1 + {damping}D * sum(share * mass) - {old}"
     for _ in range(MAX_CYCLES):
-        for step in STEP_ORDER:
+        for taken, step in enumerate(STEP_ORDER, 1):
             length = 1 / (1 - damping * math.cos(math.pi * (step + 0.5) / len(STEP_ORDER)))
             masses = (
                 join(shares, masses, "node")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.expr(f"{old} + {length}D * ({residual}) AS mass"), F.expr(f"{residual} AS residual"))
             )
-        masses = materialize(masses)
+            if taken % STEPS_PER_CHECKPOINT == 0:
+                masses = materialize(masses)
         if masses.where(f"abs(residual) > {tolerance} * mass").isEmpty():
             return masses.drop("residual")
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}.")
