@@ -1,9 +1,12 @@
-"""A first day with the command line, from raw files to a report."""
+"""The command line."""
 
 import pytest
 
+from tests.stops import contents
 from tests.support import assert_same_rows, day, price_body
 from tickerloom.cli import COMMANDS, main
+from tickerloom.sources.json_lines import stage_json_lines
+from tickerloom.sources.tables import read_table
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -26,6 +29,8 @@ def test_from_raw_files_to_a_report(spark, tmp_path, capsys):
 
     run("setup --warehouse ./market")
     run("prices --warehouse ./market --landing ./landing --symbols ACME --strict")
+    with pytest.raises(SystemExit, match="lacks int_stock_prices_enriched"):
+        run("check --warehouse ./market")
     run("build --warehouse ./market")
     run("sql --warehouse ./market --path ./best.sql --output-dir ./best")
     run("query --name cumulative_return --data-dir ./market --output-dir ./returns")
@@ -36,3 +41,25 @@ def test_from_raw_files_to_a_report(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1 checks failed"):
         run("check --warehouse ./market")
     assert "not_null(daily_return) has 1 violations" in capsys.readouterr().out
+
+
+def test_the_other_commands_work_together_on_one_warehouse(spark, odd_dir, warehouse, tmp_path, capsys):
+    lines = stage_json_lines(read_table(spark, odd_dir, "staging_stock_prices"))
+    macros = stage_json_lines(read_table(spark, odd_dir, "macros"))
+    for command in [
+        *(f"{name} --landing {odd_dir}" for name in ("screen", "companies", "filers", "company-history")),
+        f"reprocess --landing {odd_dir} --mode incoming-wins",
+        f"news --landing {odd_dir} --rules",
+        f"staged-prices --path {lines}",
+        f"bulk --table macros --path {macros}",
+        f"follow --stream indicators --landing {odd_dir} --files-per-batch 1",
+        "repair",
+        "maintain",
+        f"export --output-dir {tmp_path}/reports",
+        "superseded",
+    ]:
+        main([*command.split(), "--warehouse", warehouse.location])
+    tables = contents(warehouse)
+    assert {"news_sentiment", "macros", "filer_numbers", "company_history", "latest_indicators"} <= set(tables)
+    assert len(tables["mart_daily_stock_performance"]) == len(tables["stock_prices"])
+    assert "stock_prices/data/" in capsys.readouterr().out

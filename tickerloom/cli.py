@@ -30,6 +30,7 @@ from tickerloom.jobs.screening import screen_landing
 from tickerloom.jobs.setup import set_up
 from tickerloom.operators.polarity import with_polarity
 from tickerloom.operators.polarity_rules import with_rule_polarity
+from tickerloom.plans.models import MODELS
 from tickerloom.quality.suite import check_models
 from tickerloom.session import build_session
 from tickerloom.sources.landing import NEWS, QUOTES, stream_feed
@@ -42,7 +43,7 @@ from tickerloom.streaming.price_files import follow_price_files
 from tickerloom.streaming.sector_volume import follow_sector_volume
 from tickerloom.streaming.sentiment import follow_sentiment
 from tickerloom.warehouse.merge import MergeMode
-from tickerloom.warehouse.schema import CORE_TABLES, STOCK_PRICES
+from tickerloom.warehouse.schema import CORE_TABLES, HISTORY_TABLES, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -95,8 +96,7 @@ def find_queries() -> dict[str, Query]:
 
 def list_queries() -> None:
     """List the named queries."""
-    for name, function in sorted(find_queries().items()):
-        print(f"{name:31}{_summary(function)}")
+    print("\n".join(f"{name:31}{_summary(function)}" for name, function in sorted(find_queries().items())))
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> None:
@@ -109,6 +109,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | N
 
 def run_sql(warehouse: Warehouse, path: str, output_dir: str | None = None) -> None:
     """Run an SQL file over the tables and models; write its result as Parquet or show its first rows."""
+    _require(warehouse, *HISTORY_TABLES)
     warehouse.register()
     open_models(warehouse)
     _deliver(warehouse.spark.sql(Path(path).read_text(encoding="utf-8")), output_dir)
@@ -128,6 +129,7 @@ def nightly(
 
 def check(warehouse: Warehouse) -> None:
     """Run the data checks on the built models, and fail if any of them finds something."""
+    _require(warehouse, *[model.table for model in MODELS.values() if model.table])
     if failed := _print_failures(check_models(warehouse, open_models(warehouse).get)):
         raise SystemExit(f"{failed} checks failed.")
 
@@ -173,6 +175,7 @@ def follow(
 
 def export(warehouse: Warehouse, output_dir: str) -> None:
     """Write the four price reports as CSV, and print the folder that holds them."""
+    _require(warehouse, STOCK_PRICES)
     print(export_reports(warehouse.read(STOCK_PRICES), output_dir))
 
 
@@ -241,6 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require(warehouse: Warehouse, *specs: TableSpec) -> None:
+    """A missing table reads as empty, which would let a mistyped folder pass for a clean warehouse."""
+    if missing := [spec.name for spec in specs if not warehouse.table(spec).exists()]:
+        raise SystemExit(f"{warehouse.location} lacks {', '.join(missing)}. Have `setup` and `build` been run?")
+
+
 def _summary(function: Callable[..., object]) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

@@ -89,10 +89,11 @@ def _has_raw_files(spark: SparkSession, landing: str, feed: Feed) -> bool:
 
 def _as_archive(raw: DataFrame, feed: Feed) -> DataFrame:
     """Raw files have no order of arrival; their id is a hash that tells versions apart and stays the same."""
+    path = F.substring_index("path", f"/{feed.table}/", -1)
     return raw.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64(path, "modificationTime").alias("file_id"),
         F.regexp_extract("path", SUBJECT_IN_PATH, 1).alias(feed.subject),
-        F.substring_index("path", f"/{feed.table}/", -1).alias("path"),
+        path.alias("path"),
         F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS fetched_at"),
         F.col("content").cast("string").alias("body"),
     )

@@ -36,9 +36,8 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The Parquet files or folders that now make up a table."""
     if name in WAREHOUSE_TABLES:
         table = Table(spark, f"{data_dir}/{name}", WAREHOUSE_TABLES[name])
-        version = table.version()
-        if version.number:
-            return [table.path_of(folder) for folder in version.folders]
+        if table.exists():
+            return [table.path_of(folder) for folder in table.version().folders]
     return [f"{data_dir}/{name}.parquet"]
 
 

@@ -34,7 +34,7 @@ LATEST_INDICATORS = TableSpec(
 def follow_indicators(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start the indicator table from the stored prices if it is new, then apply a stream of staged lines to it."""
     table = warehouse.table(LATEST_INDICATORS)
-    if table.version().number == 0:
+    if not table.exists():
         never_staged = ["CAST(NULL AS timestamp_ntz) AS staged_at", "bigint(NULL) AS line_id"]
         table.overwrite(_indicators(warehouse.read(STOCK_PRICES).selectExpr("*", *never_staged)))
     return start_stream(warehouse, "indicators", lines, update_indicators, every)

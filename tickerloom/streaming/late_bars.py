@@ -1,6 +1,7 @@
 """The last-loaded-date rule on a stream of staged lines, which must first arrive in the order of their staging.
 
-A line's mark is the greatest date that its symbol had, stored or staged, before the line was staged.
+A line's mark is the greatest date that its symbol had, stored or staged, before the line was staged. Within a batch
+any order will do. A line that comes in a later batch than it should meets the mark of that time, and so is sooner late.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     lines = materialize(lines.distinct().withColumn("staged_on", F.col("staged_at").cast("date")))
     earlier_folders = record.folders_for(lines)
     earlier = record.read(earlier_folders)
-    marks = marks_table.read() if marks_table.version().number else high_water_marks(prices.read())
+    marks = marks_table.read() if marks_table.exists() else high_water_marks(prices.read())
     added = insert_absent(record, _with_marks(lines, marks, earlier)).loaded()
 
     seen_before = join_skewed(earlier, lines.select(*SAME_BAR).distinct(), SAME_BAR, "left_semi")

@@ -70,11 +70,13 @@ class Table:
         folders = json.loads(self._files.read_text(self._listing_path(latest))) if latest else []
         return Version(latest, tuple(Folder(**folder) for folder in folders))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._listing_path(1))
+
     def create(self, adopt: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at `adopt` without copying it."""
-        version = self.version()
-        if version.number == 0:
-            self.publish(version, [Folder(self._files.qualified(path), None, False) for path in adopt])
+        if not self.exists():
+            self.publish(Version(0, ()), [Folder(self._files.qualified(path), None, False) for path in adopt])
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """The rows of some folders, by default those of the latest version."""
