@@ -61,6 +61,7 @@ def snapshot_inventory(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def disagreements(files: DataFrame, prices: DataFrame) -> DataFrame:
     """The days on which the warehouse and a symbol's newest usable price file disagree, over the span both cover.
 
+    `status` is "missing_in_warehouse", "missing_in_file" or "differs", which includes a null in the stored bar.
     The two sides are paired by grouping instead of a join, so that one shuffle by symbol also yields the spans.
     """
     bar = f"struct({', '.join(BAR_VALUES)})"
@@ -120,7 +121,11 @@ def revised_bars(files: DataFrame) -> DataFrame:
 
 
 def restated_figures(files: DataFrame) -> DataFrame:
-    """The figures of each symbol's newest usable file whose last filed value is not the first filed one."""
+    """The figures of each symbol's newest usable file whose last filed value is not the first filed one.
+
+    The period's start is part of a figure, so a quarter and a year-to-date value never restate each other. Of several
+    values filed on one day the largest counts.
+    """
     figure = ["symbol", "concept", "unit", "period_start", "period_end_date"]
     return (
         newest_usable_facts(files)

@@ -17,7 +17,10 @@ DAYS_IN_52_WEEKS = 364
 
 
 def biggest_moves(prices: DataFrame, companies: DataFrame, count: int = 10) -> DataFrame:
-    """Each day's `count` biggest gainers and losers. Names are joined only to those that made the list."""
+    """Each day's `count` biggest gainers and losers; ties go to the smaller symbol.
+
+    Names are joined only to those that made the list.
+    """
     moves = returns_of(prices).where("daily_return != 0")
     moves = moves.selectExpr("*", "IF(daily_return > 0, 'gainer', 'loser') AS side", "abs(daily_return) AS size")
     return (
@@ -57,7 +60,11 @@ def equal_weighted_index(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def momentum_portfolios(prices: DataFrame) -> DataFrame:
-    """Per month, the symbols in five groups by their return over the six months before, and how each group did."""
+    """Per month, the symbols in five groups by their return over the six months before, and how each group did.
+
+    Quintile 1 has the weakest past returns, and ties go by symbol. A symbol takes part if it has a close in the month,
+    in the one before and in the seventh before.
+    """
     entry, origin = months_ago("close", 1, "symbol"), months_ago("close", 7, "symbol")
     qualified = (
         good_bars(prices)

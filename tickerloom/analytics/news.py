@@ -28,7 +28,8 @@ def distinct_headlines(news: DataFrame) -> DataFrame:
 def sentiment_lead_lag(news: DataFrame, prices: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Per symbol, the correlation of a bar's sentiment with the return some bars earlier or later.
 
-    News from days without trading belongs to the next bar.
+    Each story counts once. One from a day without trading belongs to the next bar, if that follows within a few days.
+    Offsets with fewer than `min_pairs` pairs are left out.
     """
     nearby = F.array(*[F.lead("daily_return", offset).over(by_date()) for offset in BARS_AHEAD])
     bars = with_returns(prices).select("symbol", "date", F.col("date").alias("bar_date"), nearby.alias("nearby"))

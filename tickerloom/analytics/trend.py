@@ -17,7 +17,10 @@ CROSSING_MARGIN = 1e-7
 
 
 def roll_up_bars(prices: DataFrame) -> DataFrame:
-    """One bar per symbol and calendar week, month, quarter and year."""
+    """One bar per symbol and calendar week, month, quarter and year.
+
+    Weeks start on Monday, incomplete periods count, and null values are skipped.
+    """
     periods = ", ".join(f"'{grain}', trunc(date, '{grain}')" for grain in GRAINS)
     return (
         good_bars(prices)
@@ -55,7 +58,10 @@ def crossovers(prices: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(prices: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with the dates of peak, trough and recovery."""
+    """Each symbol's deepest fall from an earlier peak, with the dates of peak, trough and recovery.
+
+    Of equal peaks or troughs the earliest counts. A close that never falls gives 0 and no dates.
+    """
     earliest_highest = F.expr("struct(close_price, -unix_date(date) AS age, date)")
     fall = F.expr("struct(close_price / peak.close_price - 1 AS depth, date, peak)")
     recovered = "date > trough.date AND close_price >= trough.peak.close_price"

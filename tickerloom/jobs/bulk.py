@@ -63,7 +63,7 @@ def extend_calendar(warehouse: Warehouse, dated_rows: DataFrame) -> None:
 
 
 def load_outlook(prices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per symbol: its last stored date, how far that lags, and the staged days after it and not after it."""
+    """Per symbol: its last stored date, how far that lags the table's, and its staged days beyond and up to it."""
     marks = high_water_marks(prices)
     return (
         marks.join(lines.select("symbol", "date").distinct(), "symbol", "full")

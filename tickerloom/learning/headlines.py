@@ -19,6 +19,9 @@ from tickerloom.sources.tables import read_table
 
 HASHED_WORDS = 2**16
 
+# Scores of exactly -1 or 1 would stand for infinite sums; this keeps them finite.
+LEAST_HEADROOM = 0.02
+
 # A negation is joined to the next word, so that "not strong" gets a weight of its own.
 _WORDS = rf"""regexp_extract_all(
     regexp_replace(lower(headline), r'\b({"|".join(NEGATIONS)})\s+', 'not_'), r'[\p{{L}}_]+', 0) AS words"""
@@ -30,9 +33,8 @@ def train_scorer(news: DataFrame) -> PipelineModel:
     Scores saturate towards -1 and 1 while the effects of words add up, so the label is the sum that a score stands for.
     """
     words, hashing = sql_stage(_WORDS), HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    labelled = spread(news.select("headline", "sentiment_score"), "headline").selectExpr(
-        "headline", f"sentiment_score * sqrt({SATURATION} / greatest(1 - pow(sentiment_score, 2), 0.02)) AS label"
-    )
+    label = f"sentiment_score * sqrt({SATURATION} / greatest(1 - pow(sentiment_score, 2), {LEAST_HEADROOM})) AS label"
+    labelled = spread(news.selectExpr("headline", label), "headline")
     examples = materialize(hashing.transform(words.transform(labelled)).select("features", "label"))
     if examples.isEmpty():
         return untrained("0D AS prediction")

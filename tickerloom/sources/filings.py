@@ -77,7 +77,10 @@ def newest_usable_facts(files: DataFrame) -> DataFrame:
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:
-    """Fundamentals rows: for each period and metric the fact filed last, since companies restate their figures."""
+    """Fundamentals rows: for each period and metric the fact filed last, since companies restate their figures.
+
+    An undated fact loses. Ties go to the yearly form, then to the smaller unit, then to the larger value.
+    """
     figures = facts.selectExpr(
         "symbol", "period_end_date", "form_type", f"{METRIC_OF_CONCEPT} AS metric", "value", "unit", "filed_date"
     )
