@@ -1,5 +1,6 @@
 """Tables and merges: what they write, what they leave alone and what survives a failure."""
 
+from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -9,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bar, day, frame, rows_of, run_sql
-from tickerloom.jobs.catalog import publish_to_catalog
+from tickerloom.analytics.trend import worst_drawdowns
+from tickerloom.jobs.catalog import publish_bucketed_prices, publish_to_catalog
 from tickerloom.jobs.maintenance import maintain, warehouse_maintenance
 from tickerloom.plans.crosscheck import CALENDAR_SQL
 from tickerloom.sources.tables import read_table
@@ -165,3 +167,12 @@ def test_the_catalog_follows_the_table_and_knows_its_statistics(spark, warehouse
     publish_to_catalog(warehouse, "market", [STOCK_PRICES])
     assert_same_rows(spark.table("market.stock_prices").drop("period"), prices.read())
     assert dict(spark.sql("DESCRIBE EXTENDED market.stock_prices close_price").collect())["num_nulls"] == "1"
+
+
+def test_bucketed_prices_spare_an_analysis_its_shuffle(warehouse, prices, capsys):
+    earlier_files = publish_bucketed_prices(warehouse, "market", buckets=2).inputFiles()
+    drawdowns = worst_drawdowns(publish_bucketed_prices(warehouse, "market", buckets=4))
+    drawdowns.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(drawdowns, worst_drawdowns(prices.read()))
+    assert all(Path(urlparse(file).path).exists() for file in earlier_files)

@@ -16,7 +16,7 @@ import tickerloom
 from tickerloom.analytics.archive import record_company_history, record_macro_vintages
 from tickerloom.jobs.build import build_models, open_models
 from tickerloom.jobs.bulk import bulk_load, load_staged_prices, read_staged_lines
-from tickerloom.jobs.catalog import publish_to_catalog
+from tickerloom.jobs.catalog import publish_bucketed_prices, publish_to_catalog
 from tickerloom.jobs.companies import load_companies, resolve_filers
 from tickerloom.jobs.export import export_reports
 from tickerloom.jobs.filings import load_filings
@@ -76,6 +76,7 @@ OPTIONS = {
     "retry_seconds": dict(type=float, help="the pause before a failed stage is retried"),
     "table": dict(choices=list(WAREHOUSE_TABLES)),
     "database": dict(help="the catalog database"),
+    "buckets": dict(type=int, help="the number of files, and of tasks that read them"),
     "stream": dict(choices=list(STREAMS)),
     "every": dict(help='keep running at this interval, such as "5 minutes"'),
     "files_per_batch": dict(type=int, help="work off a backlog in batches of at most this many files"),
@@ -211,6 +212,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "export": export,
     "maintain": maintain_all,
     "publish": publish_to_catalog,
+    "publish-bucketed": publish_bucketed_prices,
     "superseded": list_superseded,
     "follow": follow,
     "sql": run_sql,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from tickerloom.warehouse.schema import CORE_TABLES, TableSpec
+from pyspark.sql import DataFrame
+
+from tickerloom.warehouse.schema import CORE_TABLES, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import Table
 
@@ -14,13 +17,31 @@ def publish_to_catalog(warehouse: Warehouse, database: str, specs: Sequence[Tabl
 
     The catalog shows this version until the next call.
     """
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {warehouse.location + '/_catalog'!r}")
+    _create_database(warehouse, database)
     for spec in specs:
         table = warehouse.table(spec)
         table.compact()
         _publish(table, f"`{database}`.{spec.name}")
 
 
+def publish_bucketed_prices(warehouse: Warehouse, database: str, buckets: int) -> DataFrame:
+    """Copy the prices into the catalog table `stock_prices_by_symbol`, bucketed by symbol, and return it.
+
+    Windows over a symbol's history need no shuffle on this copy, so it pays when several analyses follow a load.
+    """
+    _create_database(warehouse, database)
+    name = f"`{database}`.stock_prices_by_symbol"
+    writer = warehouse.read(STOCK_PRICES).repartition(buckets, "symbol").write.bucketBy(buckets, "symbol")
+    writer.sortBy("symbol", "date").saveAsTable(
+        name, format="parquet", mode="overwrite", path=f"{warehouse.location}/_bucketed/{uuid.uuid4().hex}"
+    )
+    return warehouse.spark.table(name)
+
+
+def _create_database(warehouse: Warehouse, database: str) -> None:
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {warehouse.location + '/_catalog'!r}")
+
+
 def _publish(table: Table, name: str) -> None:
     run = table.spark.sql
     run(
