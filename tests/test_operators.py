@@ -114,6 +114,7 @@ def test_story_overlaps_are_exact_whatever_counts_as_wide(spark, chance, many_ta
     symbols = [f"S{n}" for n in range(30)]
     widths = [30, 25, 25, 14, *(chance.randrange(1, 7) for _ in range(60))]
     stories = {f"url{n}": sorted(chance.sample(symbols, width)) for n, width in enumerate(widths)}
+    stories |= {f"copy{n}": stories[f"url{original}"] for n, original in enumerate([1, 3, 3, 5, 6, 6, 7])}
     shared = Counter(pair for named in stories.values() for pair in combinations(named, 2))
     mentions = frame(spark, [(s, url) for url, named in stories.items() for s in named], "symbol string, url string")
     assert_same_rows(shared_story_counts(mentions, 3, wide_story), [(*pair, n) for pair, n in shared.items() if n >= 3])
@@ -126,6 +127,12 @@ def test_two_stories_that_name_everyone_are_never_paired_up(spark):
     assert shared_story_counts(mentions, 3).count() == 50_000
 
 
+def test_stories_about_the_same_symbols_are_paired_up_once(spark):
+    """Story by story the pairs would be a billion rows."""
+    mentions = spark.range(2_000_000).selectExpr("string(id % 1000) AS symbol", "string(id div 1000) AS url")
+    assert_same_rows(shared_story_counts(mentions, 3).groupBy("shared_stories").count(), [(2000, 499_500)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance, many_tasks):
     names = chance.sample([f"N{n}" for n in range(200)] + ["￮", "😀"], 202)
     chain, hub, ring = names[:130], names[130:190], names[190:]

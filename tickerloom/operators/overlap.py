@@ -1,8 +1,9 @@
 """Exact overlaps between the symbols' sets of stories, without pairing up everyone that a market-wide story names.
 
-This is a prefix filter. Two symbols that share `minimum` stories still share one after each has set aside its
-`minimum - 1` widest. So candidates come from the remaining stories only, and the stories set aside are then looked up
-for just those candidates. No story is dropped or capped: a wide one that remains is split among tasks.
+Stories that name the very same symbols are first folded into one. Then comes a prefix filter: two symbols that share
+`minimum` stories still share one after each has set aside its `minimum - 1` widest. So candidates come from the
+remaining stories only, and the stories set aside are then looked up for just those candidates. No story is dropped or
+capped: a wide one that remains is split among tasks.
 """
 
 from __future__ import annotations
@@ -22,27 +23,44 @@ def shared_story_counts(mentions: DataFrame, minimum: int, wide_story: int = WID
 
     `mentions` has distinct rows of `symbol` and `url`.
     """
-    widths = mentions.groupBy("url").agg(F.count("*").alias("width")).where("width > 1")
-    shared = materialize(join_skewed(mentions, widths, "url"))
+    shared = materialize(join_skewed(mentions, _story_groups(mentions), "url"))
     wide = shared.where(f"width > {wide_story}")
     if wide.isEmpty():
         return _pair_counts(shared, wide_story).where(f"shared_stories >= {minimum}")
 
-    set_aside = materialize(top_rows(wide, ["symbol"], [F.desc("width"), "url"], minimum - 1))
+    widest = top_rows(wide.where(f"stories < {minimum}"), ["symbol"], [F.desc("width"), "url"], minimum - 1)
+    widest = widest.selectExpr("*", "sum(stories) OVER (PARTITION BY symbol ORDER BY place) AS stories_so_far")
+    set_aside = materialize(widest.where(f"stories_so_far < {minimum}").select("symbol", "url"))
     candidates = _pair_counts(shared.join(set_aside, ["symbol", "url"], "left_anti"), wide_story)
     return _add_set_aside(candidates, set_aside, wide).where(f"shared_stories >= {minimum}")
 
 
+def _story_groups(mentions: DataFrame) -> DataFrame:
+    """One `url` for each set of several symbols, with the set's `width` and the number of `stories` that name it.
+
+    Sets are told apart by a 128-bit fingerprint, which is summed up without gathering a story's symbols.
+    """
+    fingerprint = [F.expr(f"bit_xor(xxhash64({seed}, symbol)) AS half_{seed}") for seed in (1, 2)]
+    return (
+        mentions.groupBy("url")
+        .agg(F.count("*").alias("width"), *fingerprint)
+        .where("width > 1")
+        .groupBy("half_1", "half_2", "width")
+        .agg(F.min("url").alias("url"), F.count("*").alias("stories"))
+        .select("url", "width", "stories")
+    )
+
+
 def _pair_counts(mentions: DataFrame, block_size: int) -> DataFrame:
     """Count the common stories of pairs. A story's symbols are hashed into blocks, each its own join key."""
     blocks = f"ceil(width / {block_size})"
     left = mentions.selectExpr("url", "symbol AS symbol_a", f"explode(sequence(0, {blocks} - 1)) AS block")
-    right = mentions.selectExpr("url", "symbol AS symbol_b", f"pmod(xxhash64(symbol), {blocks}) AS block")
+    right = mentions.selectExpr("url", "stories", "symbol AS symbol_b", f"pmod(xxhash64(symbol), {blocks}) AS block")
     return (
         left.join(right.hint("merge"), ["url", "block"])
         .where("symbol_a < symbol_b")
         .groupBy("symbol_a", "symbol_b")
-        .agg(F.count("*").alias("shared_stories"))
+        .agg(F.sum("stories").alias("shared_stories"))
     )
 
 
@@ -58,5 +76,5 @@ def _add_set_aside(candidates: DataFrame, set_aside: DataFrame, wide: DataFrame)
     return (
         lookups.join(wide, ["symbol", "url"], "left")
         .groupBy("symbol_a", "symbol_b")
-        .agg(F.expr("max(shared_stories) + count(width) AS shared_stories"))
+        .agg(F.expr("max(shared_stories) + coalesce(sum(stories), 0) AS shared_stories"))
     )
