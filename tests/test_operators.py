@@ -171,6 +171,8 @@ def test_a_peer_that_is_constant_on_just_the_common_dates_is_left_out_and_ties_g
     moves = [chance.random() for _ in range(10)]
     rows = [(symbol, day(n), move) for symbol in "ABC" for n, move in enumerate(moves)]
     rows += [("STEADY", day(n), 7.7 if n < 10 else chance.random()) for n in range(30)]
+    rows += [("BRIEF", day(n), chance.random()) for n in range(21, 31)] + [("ALONE", day(-n), n) for n in range(1, 20)]
+    rows += [("SPARSE", day(n), chance.random()) for n in [*range(10, 19), 99]]
     returns = frame(spark, rows, "symbol string, date date, daily_return double")
     peers = closest_peers(returns, returns.selectExpr("symbol", "'x' AS sector").distinct(), min_days=10)
     expected = [("A", 1, "B"), ("A", 2, "C"), ("B", 1, "A"), ("B", 2, "C"), ("C", 1, "A"), ("C", 2, "B")]

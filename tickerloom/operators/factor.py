@@ -62,13 +62,15 @@ def _gram_times(cells: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.nda
     """The dates' Gram matrix times `basis`, without forming the former."""
 
     def multiply(frames):
-        product = 0
+        product = np.zeros(basis.shape)
         for frame in frames:
             columns, symbols = pd.factorize(frame["symbol"])
-            block = np.zeros((len(days), len(symbols)))
-            block[np.searchsorted(days, frame["date"]), columns] = frame["value"]
-            product = product + block @ (block.T @ basis)
-        yield pd.DataFrame({"cell": np.arange(np.size(product)), "value": np.ravel(product).astype(float)})
+            rows, present = pd.factorize(np.searchsorted(days, frame["date"]))
+            block = np.zeros((len(present), len(symbols)))
+            block[rows, columns] = frame["value"]
+            product[present] += block @ (block.T @ basis[present])
+        filled = np.flatnonzero(product)
+        yield pd.DataFrame({"cell": filled, "value": product.flat[filled]})
 
     summed = map_histories(cells, multiply, "cell int, value double").groupBy("cell").sum("value").toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), basis.size).reshape(basis.shape)

@@ -71,18 +71,25 @@ def _best_in_tile(tile: pd.DataFrame, count: int, min_days: int) -> pd.DataFrame
 
 
 def _as_matrix(series: pd.DataFrame) -> np.ndarray:
-    """Symbols by dates, with NaN where a return is missing."""
-    dates, columns = np.unique(np.concatenate(series["days"].to_numpy()), return_inverse=True)
-    rows = np.repeat(np.arange(len(series)), series["days"].map(len))
-    matrix = np.full((len(series), len(dates)), np.nan)
-    matrix[rows, columns] = np.concatenate(series["returns"].to_numpy())
+    """Symbols by dates, with NaN where a return is missing. A date of just one symbol is common to no pair."""
+    _, date, owners = np.unique(np.concatenate(series["days"].to_numpy()), return_inverse=True, return_counts=True)
+    rows, columns = np.repeat(np.arange(len(series)), series["days"].map(len)), np.cumsum(owners > 1)[date] - 1
+    shared = owners[date] > 1
+    matrix = np.full((len(series), max((owners > 1).sum(), 1)), np.nan)
+    matrix[rows[shared], columns[shared]] = np.concatenate(series["returns"].to_numpy())[shared]
     return matrix
 
 
+def _centred(rows: np.ndarray) -> np.ndarray:
+    """Each row less its median, with 0 for NaN. A mostly constant row becomes mostly exact zeros."""
+    present = np.ma.masked_invalid(rows)
+    return (present - np.ma.median(present, axis=1, keepdims=True)).filled(0)
+
+
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The common dates of each left and right row, and their correlation over those; -inf where there is none."""
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
-    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
+    x, y = _centred(left), _centred(right)
     days = has_x @ has_y.T
     sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T
     divisor = np.maximum(days, 1)

@@ -23,6 +23,9 @@ from tickerloom.warehouse.schema import TableSpec
 
 MAX_LOOSE_FOLDERS = 32
 
+# Dates outside this span join its first or last period, so that ancient or faulty ones cannot multiply the folders.
+SPLIT_INTO_PERIODS = ("DATE '2000-01-01'", "DATE '2049-12-31'")
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job changed the table since this one read it. Nothing was published; run the job again."""
@@ -92,7 +95,10 @@ class Table:
 
     def period(self) -> Column:
         """The period of a row. A table without periods has just one."""
-        return F.trunc(self.spec.date_column, self.spec.period) if self.spec.period else F.lit("all")
+        if not self.spec.period:
+            return F.lit("all")
+        first, last = SPLIT_INTO_PERIODS
+        return F.trunc(F.expr(f"least(greatest({self.spec.date_column}, {first}), {last})"), self.spec.period)
 
     def folders_for(self, dated_rows: DataFrame, folders: Sequence[Folder] | None = None) -> Sequence[Folder]:
         """Those of the folders that can hold the dates of `dated_rows`. Only the distinct periods are collected."""
