@@ -12,7 +12,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tickerloom
 from tickerloom.analytics.archive import record_company_history, record_macro_vintages
 from tickerloom.jobs.build import build_models, open_models
 from tickerloom.jobs.bulk import bulk_load, load_staged_prices, read_staged_lines
@@ -47,6 +46,7 @@ from tickerloom.warehouse.schema import CORE_TABLES, HISTORY_TABLES, STOCK_PRICE
 from tickerloom.warehouse.store import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
+QUERY_PACKAGES = ("analytics", "jobs", "learning", "plans", "quality", "streaming")
 
 # Each stream's job, and the inputs that it takes from the landing area.
 STREAMS = {
@@ -85,11 +85,12 @@ OPTIONS = {
 
 
 def find_queries() -> dict[str, Query]:
-    """All functions of the package that take just a session and a data folder."""
-    modules = pkgutil.walk_packages(tickerloom.__path__, "tickerloom.")
+    """All functions of the market-data packages that take just a session and a data folder."""
+    packages = [importlib.import_module(f"tickerloom.{name}") for name in QUERY_PACKAGES]
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

@@ -24,11 +24,11 @@ ship_with_tasks(__name__)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its component as `root`. Roots themselves get no row.
 
-    `edges` has two columns of node names.
+    `edges` has two columns of one type, names or numbers, without nulls.
     """
     edges = edges.toDF("node", "root")
     while True:
-        edges = materialize(edges.mapInPandas(_collapse, "node string, root string").distinct())
+        edges = materialize(edges.mapInPandas(_collapse, edges.schema).distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
