@@ -33,6 +33,7 @@ def articles(*entries) -> str:
 
 
 UNREADABLE = [None, "", "null", "[{}]", '"{}"', "<html>busy</html>", '{"a": {"b": 1}', "{} x", "{}{}", "{'a': 1}"]
+UNREADABLE += ['{},"x":1', '{},"Note":"limit"', '{},"complete":true}<html>', "{},{}", "{}]} x", '{},{}],"more":[{}']
 
 # Bodies of each kind of file, by the status that they deserve.
 PRICE_BODIES = {

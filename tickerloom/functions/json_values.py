@@ -8,7 +8,8 @@ from __future__ import annotations
 
 # How the providers write days, instants and numbers inside JSON strings.
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-INSTANT = DAY + r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?Z"
+TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
+INSTANT = f"{DAY}T{TIME}Z"
 INTEGER = r"-?[0-9]+"
 DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
 LARGEST_DECIMAL = f"{2**63}D"
@@ -44,6 +45,11 @@ def strict_date(text: str) -> str:
     return f"CASE WHEN {matches(text, DAY)} THEN try_cast({text} AS date) END"
 
 
+def strict_timestamp(text: str) -> str:
+    """A real UTC time written as YYYY-MM-DDThh:mm:ss, or with a space for the T; fraction and Z are optional."""
+    return f"CASE WHEN {matches(text, f'{DAY}[T ]{TIME}Z?')} THEN try_cast({text} AS timestamp_ntz) END"
+
+
 def strict_utc_date(text: str) -> str:
     """The day of a real UTC instant written as YYYY-MM-DDThh:mm:ssZ, with or without a fraction of a second."""
     return f"CASE WHEN {matches(text, INSTANT)} THEN try_cast(left({text}, 10) AS date) END"

@@ -6,6 +6,8 @@ a whole: one bad entry casts doubt on the download. Only rejected files keep the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,28 @@ REFUSAL_STATUS = "CASE {} END".format(
 ACCEPTED = "status IN ('ok', 'empty')"
 REJECTED = f"NOT {ACCEPTED}"
 
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def parse_body(shape: str, extract: str) -> str:
     """SQL for `extract`, an expression over the parsed `document`.
 
     It is null unless `body` is one complete, standard JSON object whose lists and objects nest as in `shape`.
-    `from_json` stops reading after the first value, so the body is wrapped in an outer object: anything that trails
-    it is then an error too.
+    `from_json` stops reading after the first value, so the body is put in a list, followed by an end mark that no
+    body can know. Whatever trails the object then either breaks the list or moves the mark from its second place.
     """
     return f"""
         get(transform(
             filter(
                 array(from_json(
-                    concat('{{"document":', body, ',"complete":true}}'),
-                    'document struct<{shape}>, complete boolean, error string',
+                    concat('{{"items":[', body, ',{{"{_END_MARK}":true}}]}}'),
+                    'items array<struct<{shape}, {_END_MARK} boolean>>, error string',
                     map('columnNameOfCorruptRecord', 'error',
                         'allowSingleQuotes', 'false',
                         'allowNonNumericNumbers', 'false'))),
-                parsed -> parsed.complete AND parsed.error IS NULL AND parsed.document IS NOT NULL
-            ).document,
-            document -> {extract}), 0)"""
+                parsed -> parsed.error IS NULL AND get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).{_END_MARK}
+            ),
+            parsed -> transform(slice(parsed.items, 1, 1), document -> {extract})[0]), 0)"""
 
 
 def entries_status(without_entries: str = "empty") -> str:
@@ -67,8 +71,8 @@ def with_status(files: DataFrame, status: str) -> DataFrame:
     return with_column_once(files, "status", status).withColumn("body", F.expr(f"IF({REJECTED}, body, NULL)"))
 
 
-def entries_of(screened: DataFrame, subject: str) -> DataFrame:
-    """One row per entry of the accepted files, with the file's identity and the entry's `position` in it."""
-    identity = ["file_id", "fetched_at", subject]
+def entries_of(screened: DataFrame, *carried: str) -> DataFrame:
+    """One row per entry of the accepted files, with its `position`, and the file's identity and `carried` columns."""
+    identity = ["file_id", "fetched_at", *carried]
     rows = screened.where("status = 'ok'").selectExpr(*identity, "posexplode(entries) AS (position, entry)")
     return rows.selectExpr(*identity, "position", "entry.*")

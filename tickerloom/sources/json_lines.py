@@ -6,8 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickerloom.functions.json_values import strict_date, strict_timestamp
+from tickerloom.operators.rows import with_column_once
 from tickerloom.session import scratch_folder
+from tickerloom.sources.documents import parse_body
+
+READ_AS_TEXT = {"date": strict_date, "timestamp_ntz": strict_timestamp}
 
 
 def stage_json_lines(rows: DataFrame) -> str:
@@ -17,17 +23,29 @@ def stage_json_lines(rows: DataFrame) -> str:
     return folder
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str, required: Sequence[str]) -> DataFrame:
-    """Read JSON-lines files by column name. A line that is broken or lacks a `required` field fails the job.
+def read_json_lines(spark: SparkSession, path: str, schema: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read JSON-lines files by column name. A line that is unreadable or lacks a `required` field fails the job.
 
-    Spark's own JSON reader silently drops whatever follows the first object of a line, such as a second record
-    after a lost line break. Parsing each line as a list makes that an error as well.
+    A readable line is blank, or exactly one object whose fields have their declared types. Spark's own reader drops
+    whatever follows a line's first object, and takes "2021" or "2021-04-01 junk" for a date; this one does neither.
     """
-    options = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    records = F.from_json(F.expr("concat('[', value, ']')"), f"array<struct<{schema}>>", options)
-    incomplete = " OR ".join(f"{name} IS NULL" for name in required)
-    failure = f"raise_error('A line lacks one of the required fields {', '.join(required)}')"
-    return spark.read.text(path).select(F.inline(records)).where(f"IF({incomplete}, {failure}, true)")
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    shape = ", ".join(f"{name} {'string' if kind in READ_AS_TEXT else kind}" for name, kind in types.items())
+    converted = {name: READ_AS_TEXT[kind](f"line.{name}") for name, kind in types.items() if kind in READ_AS_TEXT}
+    faults = ["line IS NULL", *(f"line.{name} IS NOT NULL AND {value} IS NULL" for name, value in converted.items())]
+
+    bodies = spark.read.text(path).toDF("body").where(r"body RLIKE r'\S'")
+    lines = with_column_once(bodies, "line", parse_body(shape, "document"))
+    rows = failing_if(lines, " OR ".join(faults), "A line is unreadable").selectExpr(
+        *(f"{converted.get(name, f'line.{name}')} AS {name}" for name in types)
+    )
+    incomplete = " OR ".join(f"{name} IS NULL" for name in required) or "false"
+    return failing_if(rows, incomplete, f"A line lacks one of the required fields {', '.join(required)}")
+
+
+def failing_if(rows: DataFrame, condition: str, message: str) -> DataFrame:
+    """The same rows, but the job that reads them fails if one meets the SQL condition."""
+    return rows.where(f"IF({condition}, raise_error('{message}'), true)")
 
 
 def cut_to_widths(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
