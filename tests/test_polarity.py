@@ -2,10 +2,12 @@
 
 from math import sqrt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tickerloom.analytics.news import headline_polarity, headline_polarity_rules
+from tickerloom.operators.polarity import with_polarity
 from tickerloom.operators.polarity_rules import with_rule_polarity
 from tickerloom.sources.tables import read_table
 
@@ -43,6 +45,18 @@ def test_each_rule(spark):
     assert_same_rows(scored.where("negated_words > 0").select("headline"), [("not good",), ("isn’t very good",)])
 
 
+def test_further_modifiers_can_be_given(spark):
+    headlines, lexicon = frame(spark, [("averts bad",)], "headline string"), frame(spark, LEXICON, "sentiment_lexicon")
+    assert with_rule_polarity(headlines, lexicon, {"averts": "negation"}).first().negated_words == 1
+
+
+@pytest.mark.parametrize("score", [with_polarity, with_rule_polarity])
+def test_a_huge_headline_is_scored_whole(spark, score):
+    """If each word carried its headline, this would move a hundred gigabytes."""
+    headlines = frame(spark, [("very good but not bad " * 50_000,)], "headline string")
+    assert score(headlines, frame(spark, LEXICON, "sentiment_lexicon")).first().matched_words == 100_000
+
+
 def test_the_rules_come_closer_to_the_stored_scores_than_the_plain_lexicon(spark, small_dir):
     news = read_table(spark, small_dir, "news_sentiment")
     plain, ruled = (

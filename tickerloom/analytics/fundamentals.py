@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.news import with_recent_news
-from tickerloom.functions.dates import MAX_DAYS_TO_NEXT_BAR
+from tickerloom.functions.dates import MAX_DAYS_TO_NEXT_BAR, days_around
 from tickerloom.functions.series import by_date
 from tickerloom.operators.joins import join_as_of, join_null_safe
 from tickerloom.operators.ranking import with_position
@@ -84,8 +84,8 @@ def growth_among_peers(fundamentals: DataFrame, companies: DataFrame) -> DataFra
 def abnormal_returns_at_filings(fundamentals: DataFrame, prices: DataFrame, bars: int = 5) -> DataFrame:
     """For each filing day, the returns beyond the market on it and summed over the `bars` before and after.
 
-    A filing on a day without a return counts for the next one. A symbol has few filings, so they are joined by symbol
-    alone and the returns stay where they are.
+    A filing on a day without a return counts for the next one. Each filing is offered to the few days that could
+    be that one, so the join is on symbol and day.
     """
     abnormal = F.col("daily_return") - F.col("market_return")
     around = with_market_return(returns_of(prices)).select(
@@ -97,10 +97,12 @@ def abnormal_returns_at_filings(fundamentals: DataFrame, prices: DataFrame, bars
         F.sum(abnormal).over(by_date().rowsBetween(1, bars)).alias("abnormal_after"),
         F.count("*").over(by_date().rowsBetween(-bars, bars)).alias("observed"),
     )
+    candidate_days = F.expr(days_around("filed_date", after=MAX_DAYS_TO_NEXT_BAR))
+    filings = fundamentals.select("symbol", "filed_date").distinct().withColumn("event_date", candidate_days)
     return (
         around.where(f"observed = {2 * bars + 1}")
-        .join(fundamentals.select("symbol", "filed_date").distinct(), "symbol")
-        .where(f"filed_date > date_before AND datediff(event_date, filed_date) BETWEEN 0 AND {MAX_DAYS_TO_NEXT_BAR}")
+        .join(filings, ["symbol", "event_date"])
+        .where("filed_date > date_before")
         .select("symbol", "filed_date", "event_date", "abnormal_before", "abnormal_on", "abnormal_after")
     )
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import MAX_DAYS_TO_NEXT_BAR
+from tickerloom.functions.dates import MAX_DAYS_TO_NEXT_BAR, days_around
 from tickerloom.functions.series import by_date, co_moments, correlation, so_far
 from tickerloom.operators.articles import daily_news, distinct_articles
 from tickerloom.operators.joins import join_as_of
 from tickerloom.operators.polarity import with_polarity
 from tickerloom.operators.polarity_rules import with_rule_polarity
 from tickerloom.operators.returns import with_returns, with_sector
+from tickerloom.sources.modifiers import read_modifiers
 from tickerloom.sources.tables import read_table, read_tables
 
 BARS_AHEAD = (-1, 0, 1, 2)
@@ -65,10 +66,10 @@ def volume_spikes(prices: DataFrame, bars: int = 20, factor: int = 3) -> DataFra
 
 def with_recent_news(events: DataFrame, news: DataFrame, days_before: int) -> DataFrame:
     """Add the `article_count` and `mean_sentiment` of the symbol's stories from `days_before` through `date`."""
-    days = daily_news(distinct_articles(news)).withColumnsRenamed({"symbol": "news_symbol", "date": "news_date"})
-    nearby = F.expr(f"symbol = news_symbol AND news_date BETWEEN date_sub(date, {days_before}) AND date")
+    days = daily_news(distinct_articles(news)).withColumnRenamed("date", "news_date")
     return (
-        events.join(days, nearby, "left")
+        events.withColumn("news_date", F.expr(days_around("date", before=days_before)))
+        .join(days, ["symbol", "news_date"], "left")
         .groupBy(*events.columns)
         .agg(
             F.expr("coalesce(sum(articles), 0) AS article_count"),
@@ -131,7 +132,7 @@ def headline_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_polarity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored headline, scored with regard to negation, intensifiers, capitals, contrast and punctuation."""
     news, lexicon = read_tables(spark, data_dir, "news_sentiment", "sentiment_lexicon")
-    return with_rule_polarity(distinct_headlines(news), lexicon)
+    return with_rule_polarity(distinct_headlines(news), lexicon, read_modifiers(spark, data_dir))
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

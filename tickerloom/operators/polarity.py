@@ -20,13 +20,33 @@ def squash(total: str) -> Column:
     return F.expr(f"round(({total}) / sqrt(pow({total}, 2) + {SATURATION}), 4)")
 
 
+def one_row_per_term(rows: DataFrame, terms: Column) -> DataFrame:
+    """Each of the distinct rows' `terms` as `_term`, or one null, with a digest of its row as `_row_id`.
+
+    Only a row's first term carries the `_row` itself, so the work grows with a text's length and not with its square.
+    """
+    whole = F.struct(*rows.columns)
+    return (
+        rows.select(F.md5(F.to_json(whole)).alias("_row_id"), whole.alias("_row"), terms.alias("_terms"))
+        .select("_row_id", F.inline(F.arrays_zip(F.array("_row").alias("_row"), F.coalesce("_terms", F.array()))))
+        .toDF("_row_id", "_row", "_term")
+    )
+
+
+def summed_per_row(weighted_terms: DataFrame, **totals: Column) -> DataFrame:
+    """The rows from which terms were made, each with `totals` over those of its terms that have a `weight`."""
+    return (
+        weighted_terms.where("weight IS NOT NULL OR _row IS NOT NULL")
+        .groupBy("_row_id")
+        .agg(F.collect_list("_row")[0].alias("_row"), *(total.alias(name) for name, total in totals.items()))
+        .select("_row.*", *totals)
+    )
+
+
 def with_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `matched_words` and `polarity` to distinct rows that have a `headline`. Without a match both are 0."""
-    # A headline's first word is kept even without a weight, so that no headline is lost.
-    words = rows.select("*", F.posexplode_outer(ascii_words("headline")).alias("_position", "_word"))
-    return (
-        words.join(lexicon, F.expr("lower(_word) = token"), "left")
-        .where("weight IS NOT NULL OR coalesce(_position, 0) = 0")
-        .groupBy(*rows.columns)
-        .agg(F.count("weight").cast("int").alias("matched_words"), squash("coalesce(sum(weight), 0)").alias("polarity"))
+    return summed_per_row(
+        one_row_per_term(rows, ascii_words("headline")).join(lexicon, F.expr("lower(_term) = token"), "left"),
+        matched_words=F.count("weight").cast("int"),
+        polarity=squash("coalesce(sum(weight), 0)"),
     )

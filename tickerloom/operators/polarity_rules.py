@@ -6,10 +6,15 @@ for Sentiment Analysis of Social Media Text" (2014). A headline that triggers no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.polarity import squash
+from tickerloom.functions.structs import let, record
+from tickerloom.operators.polarity import one_row_per_term, squash, summed_per_row
 
 # Words that reverse, strengthen or weaken a loaded word shortly after them. Any word ending in "n't" negates too.
 NEGATIONS = ("cannot", "neither", "never", "no", "none", "nor", "not", "nothing", "rarely", "seldom", "without")
@@ -18,6 +23,11 @@ INTENSIFIERS = tuple(
     "substantially totally very".split()
 )
 DAMPENERS = ("barely", "hardly", "marginally", "mildly", "modestly", "partly", "scarcely", "slightly", "somewhat")
+BUILT_IN_MODIFIERS = {
+    word: kind
+    for kind, words in (("negation", NEGATIONS), ("intensifier", INTENSIFIERS), ("dampener", DAMPENERS))
+    for word in words
+}
 
 # Effect sizes, in units of lexicon weight or as factors.
 DEGREE_STEP = 0.293
@@ -31,23 +41,8 @@ QUESTION_STEP, MANY_QUESTIONS = 0.18, 0.96
 # An emoticon, or a word with any inner hyphens and apostrophes.
 TERM = r"[:;]-?[()]|\p{L}+(?:[-\x27’]\p{L}+)*+"
 
-# The context of the term at `_position`: the terms before it, nearest first; whether its capitals stand out; and
-# the factor for its side of the first "but".
-_EARLIER = [f"get(_terms, _position - {distance})" for distance in range(1, len(DEGREE_BY_DISTANCE) + 1)]
-_SHOUTED = "get(_written, _position) = upper(_term) AND upper(_term) != _term AND headline != upper(headline)"
-_CONTRAST = f"""
-    CASE WHEN NOT array_contains(_terms, 'but') THEN 1
-         WHEN _position < array_position(_terms, 'but') THEN {BEFORE_CONTRAST}D
-         ELSE {AFTER_CONTRAST}D END"""
-
-_DEGREE = " + ".join(
-    f"{reach}D * CASE WHEN {word} IN {INTENSIFIERS} THEN 1 WHEN {word} IN {DAMPENERS} THEN -1 ELSE 0 END"
-    for word, reach in zip(_EARLIER, DEGREE_BY_DISTANCE)
-)
-_NEGATED = " OR ".join(rf"{word} IN {NEGATIONS} OR {word} RLIKE r'n[\x27’]t\z'" for word in _EARLIER)
 _ADJUSTED_WEIGHT = f"""
-    sign(weight) * greatest(abs(weight) + {DEGREE_STEP}D * ({_DEGREE}) + IF({_SHOUTED}, {CAPITALS_STEP}D, 0), 0)
-    * IF({_NEGATED}, {NEGATION_FACTOR}D, 1) * {_CONTRAST}"""
+    sign(weight) * greatest(abs(weight) + _term.boost, 0) * IF(_term.negated, {NEGATION_FACTOR}D, 1) * _term.contrast"""
 _QUESTIONS = "regexp_count(headline, '[?]')"
 _EMPHASIS = f"""
     {EXCLAMATION_STEP}D * least(regexp_count(headline, '!'), {EXCLAMATIONS_COUNTED})
@@ -55,34 +50,66 @@ _EMPHASIS = f"""
            ELSE 0 END"""
 
 
-def with_rule_polarity(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+def with_rule_polarity(rows: DataFrame, lexicon: DataFrame, modifiers: Mapping[str, str] | None = None) -> DataFrame:
     """Add `matched_words`, `negated_words` and `polarity` to distinct rows that have a `headline`.
 
-    Each term carries its headline's list of terms, so that context needs neither a window nor a shuffle of words.
+    `modifiers` names further words as a "negation", "intensifier" or "dampener". A compound that the lexicon does not
+    list counts by its parts.
     """
-    return (
-        _weighted_terms(rows, lexicon)
-        .groupBy(*rows.columns)
-        .agg(
-            F.expr("int(count(weight)) AS matched_words"),
-            F.expr(f"int(count_if(weight IS NOT NULL AND ({_NEGATED}))) AS negated_words"),
-            F.expr(f"round(coalesce(sum({_ADJUSTED_WEIGHT}), 0), 9) AS _total"),
-        )
-        .withColumn("_total", F.expr(f"_total + sign(_total) * ({_EMPHASIS})"))
-        .withColumn("polarity", squash("_total"))
-        .drop("_total")
-    )
-
-
-def _weighted_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The terms that have a `weight`, and each headline's first. A compound that is not listed counts by its parts."""
-    parts = r"IF(_listed OR _term NOT RLIKE r'[-\x27’]', array(_term), split(_term, r'[-\x27’]'))"
-    return (
-        rows.selectExpr("*", f"regexp_extract_all(headline, r'{TERM}', 0) AS _written")
-        .selectExpr("*", "split(lower(array_join(_written, ' ')), ' ') AS _terms")
-        .selectExpr("*", "posexplode_outer(_terms) AS (_position, _term)")
-        .join(lexicon.selectExpr("token AS _term", "true AS _listed"), "_term", "left")
+    parts = r"IF(_listed OR _term.text NOT RLIKE r'[-\x27’]', array(_term.text), split(_term.text, r'[-\x27’]'))"
+    weighted = (
+        one_row_per_term(rows, _terms_in_context(BUILT_IN_MODIFIERS | dict(modifiers or {})))
+        .join(lexicon.selectExpr("token AS _entry", "true AS _listed"), F.expr("_term.text = _entry"), "left")
         .selectExpr("*", f"explode_outer({parts}) AS token")
         .join(lexicon, "token", "left")
-        .where("weight IS NOT NULL OR _position = 0")
     )
+    summed = summed_per_row(
+        weighted,
+        matched_words=F.expr("int(count(weight))"),
+        negated_words=F.expr("int(count_if(weight IS NOT NULL AND _term.negated))"),
+        _total=F.expr(f"round(coalesce(sum({_ADJUSTED_WEIGHT}), 0), 9)"),
+    )
+    emphasised = summed.withColumn("_total", F.expr(f"_total + sign(_total) * ({_EMPHASIS})"))
+    return emphasised.withColumn("polarity", squash("_total")).drop("_total")
+
+
+def _terms_in_context(modifiers: Mapping[str, str]) -> Column:
+    """Each term of the headline as its lower-case `text` and all that the rules need to know of its surroundings.
+
+    That is the `boost` from the words before it and from capitals that stand out, whether it is `negated`, and the
+    `contrast` factor for its side of the first "but".
+    """
+
+    def is_kind(term: Column, kind: str) -> Column:
+        return term.isin([word for word, listed in modifiers.items() if listed == kind])
+
+    def classify(written: Column) -> Column:
+        return let(
+            F.lower(written),
+            lambda term: record(
+                text=term,
+                shouted=(written != term) & (written == F.upper(term)),
+                negates=is_kind(term, "negation") | term.endswith("n't") | term.endswith("n’t"),
+                degree=is_kind(term, "intensifier").cast("int") - is_kind(term, "dampener").cast("int"),
+            ),
+        )
+
+    def in_context(headline: Column) -> Column:
+        def describe(term: Column, position: Column) -> Column:
+            earlier = [F.get(headline.terms, position - 1 - back) for back in range(len(DEGREE_BY_DISTANCE))]
+            degree = sum(reach * F.coalesce(word.degree, F.lit(0)) for word, reach in zip(earlier, DEGREE_BY_DISTANCE))
+            side = F.when(position < headline.turn, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
+            return record(
+                text=term.text,
+                boost=DEGREE_STEP * degree + CAPITALS_STEP * (term.shouted & headline.has_lower_case).cast("int"),
+                negated=reduce(or_, (word.negates for word in earlier)).eqNullSafe(True),
+                contrast=F.when(headline.turn == 0, 1.0).otherwise(side),
+            )
+
+        return F.transform(headline.terms, describe)
+
+    def overview(terms: Column) -> Column:
+        has_lower_case = F.col("headline") != F.upper("headline")
+        return record(terms=terms, turn=F.array_position(terms.text, "but"), has_lower_case=has_lower_case)
+
+    return let(let(F.transform(F.regexp_extract_all("headline", F.lit(TERM), 0), classify), overview), in_context)

@@ -5,6 +5,8 @@ A data folder holds each table as a file or folder `NAME.parquet`. The location
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,6 +31,7 @@ SCHEMAS = {
     "staging_stock_prices": ddl(STAGED_LINE_COLUMNS),
     "ticker_registry": "entry_no bigint, ticker string, cik_str bigint, title string",
     "sentiment_lexicon": "token string, weight double",
+    "sentiment_modifiers": "token string, kind string",
 }
 
 
@@ -51,6 +54,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_history(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """Tables by name, by default the five from which the models are built."""
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file, however late it is.
 
