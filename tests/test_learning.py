@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, history, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, bar, day, frame, history, rows_of, run_sql
 from tickerloom.analytics.crosscheck import WITH_SERIES_SQL
 from tickerloom.learning.anomalies import adjust_for_splits, price_anomaly_scores, score_bars, split_adjusted_prices
 from tickerloom.learning.clusters import symbol_risk_clusters, with_cluster
@@ -183,17 +183,50 @@ def test_every_fifth_labelled_symbol_is_held_out(spark, odd_dir):
     assert_matches_sql(sector_classifier(spark, odd_dir), odd_dir, roles)
 
 
+def random_walk() -> np.ndarray:
+    chance = random.Random(5)
+    return 100 * np.cumprod([chance.lognormvariate(0, 0.01) for _ in range(200)])
+
+
+def quoted(symbol: str, closes: np.ndarray, splits: dict[int, float], misprints: list[int]) -> list[tuple]:
+    """Bars with made-up faults: unadjusted splits, which move the volume too, and tenfold prints."""
+    chance, shares = random.Random(symbol), np.ones(len(closes))
+    for start, ratio in splits.items():
+        shares[start:] *= ratio
+    return [
+        bar(symbol, n, close / count * (10 if n in misprints else 1), round(1e6 * count * chance.uniform(0.8, 1.25)))
+        for n, (close, count) in enumerate(zip(closes.tolist(), shares.tolist()))
+    ]
+
+
 @pytest.fixture
 def planted(spark):
-    """A random walk with made-up faults: a tenfold print, a 2-for-1 split, a real crash and a 1-for-5 split."""
-    chance = random.Random(5)
-    walk = 100 * np.cumprod([chance.lognormvariate(0, 0.01) for _ in range(200)])
+    """A random walk with a tenfold print, a 2-for-1 split, a real crash and a 1-for-5 split."""
+    walk = random_walk()
     walk[120:] *= 0.7
-    quoted = walk.copy()
-    quoted[80:] /= 2
-    quoted[160:] *= 5
-    quoted[40] *= 10
-    return walk, frame(spark, history("A", quoted.tolist()) + history("FLAT", [3.0] * 30), "stock_prices")
+    return walk, frame(spark, quoted("A", walk, {80: 2, 160: 0.2}, [40]) + history("FLAT", [3.0] * 30), "stock_prices")
+
+
+def test_only_lasting_leaps_with_matching_volume_change_the_history(spark):
+    walk = random_walk()
+    rows = quoted("CRASH", walk * np.where(np.arange(200) < 100, 1, 0.53), {}, [])
+    for symbol, days in {"FIRST": [0], "LAST": [199], "TWICE": [100, 101]}.items():
+        rows += quoted(symbol, walk, {}, days)
+    for symbol, ratio in {"3FOR2": 1.5, "7FOR1": 7, "1FOR8": 0.125}.items():
+        rows += quoted(symbol, walk, {100: ratio}, [])
+    prices = frame(spark, rows, "stock_prices")
+    assert_same_rows(
+        score_bars(prices).where("is_anomaly").select("symbol", "date", "verdict"),
+        [
+            ("CRASH", day(100), "jump"),
+            ("FIRST", day(0), "bad_print"),
+            ("LAST", day(199), "unconfirmed"),
+            *(("TWICE", day(n), "bad_print") for n in (100, 101)),
+            *((symbol, day(100), "split") for symbol in ("3FOR2", "7FOR1", "1FOR8")),
+        ],
+    )
+    adjusted = adjust_for_splits(prices).where("split_factor != 1").groupBy("symbol", "split_factor").count()
+    assert_same_rows(adjusted, [("3FOR2", 1.5, 100), ("7FOR1", 7.0, 100), ("1FOR8", 0.125, 100)])
 
 
 def test_planted_faults_are_found_and_told_apart(planted):

@@ -6,7 +6,7 @@ themselves cannot distort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.series import by_date
@@ -24,36 +24,47 @@ MAD_TO_DEVIATION = 1.4826
 SMALLEST_DEVIATION = 0.002
 
 # The usual numbers of new shares for one old; reverse splits are their reciprocals.
-SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
+SPLIT_RATIOS = (5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 15, 20, 25, 30, 40, 50, 100)
 SPLIT_TOLERANCE = 0.1
 
+# A price level counts once it has lasted so many bars; volumes are noisier and are compared over more.
+LASTING_BARS = 5
+VOLUME_BARS = 20
+
 
 def score_bars(prices: DataFrame) -> DataFrame:
     """Each sound bar's `anomaly_score` in deviations, its `verdict` and, for a split, its `split_ratio`.
 
-    The verdict is "bad_print" for a close that leaps away and straight back, or leaps out of its own bar's range;
-    "split" for a lasting overnight leap by a usual ratio; "jump" for any other leap; and otherwise "normal". Bars are
-    scored against the last close that was no bad print, so the way back from one is not flagged as well.
+    The verdicts for a close that leaps, in the order in which they are tried:
+
+    - "bad_print": it is far from the level both before and after it, or from its own bar's range;
+    - "unconfirmed": there are too few bars before or after it to tell;
+    - "split": it moves overnight by a usual ratio to a level that lasts, and the volume moves the other way;
+    - "jump": any other leap, such as a crash.
+
+    All other bars are "normal". Bars are scored against the last close that was no bad print, so the way back from
+    one is not flagged as well.
     """
     faulty = " OR ".join(BAR_FAULTS.values())
     sound = good_bars(prices).where(f"({faulty}) IS NOT TRUE").withColumn("level", F.log("close_price"))
     trusted = F.last(F.expr("IF(misprinted, NULL, level)"), ignorenulls=True).over(
         by_date().rowsBetween(Window.unboundedPreceding, -1)
     )
-    ratios = ", ".join(f"{ratio}D, 1 / {ratio}" for ratio in SPLIT_RATIOS)
+    ratios = ", ".join(f"{ratio}D, 1 / {ratio}D" for ratio in SPLIT_RATIOS)
+    nearest = f"array_min(transform(array({ratios}), ratio -> struct(abs(move + ln(ratio)) AS miss, ratio AS ratio)))"
     overnight = "coalesce(abs(ln(try_divide(close_price, open_price))), 0) < abs(move) / 2"
+    lasts = "abs(level_after - level_before - move) < abs(move) / 2"
+    volume_follows = "abs(volume_after - volume_before + move) < abs(move) / 2"
     return (
-        _with_misprints(_with_usual_move(sound))
+        _with_misprints(_with_surroundings(_with_usual_move(sound)))
         .withColumn("move", F.col("level") - trusted)
-        .selectExpr(
-            "*",
-            f"get(filter(array({ratios}), ratio -> abs(move + ln(ratio)) < {SPLIT_TOLERANCE}), 0) AS nearest_ratio",
-        )
+        .selectExpr("*", f"CASE WHEN {_is_leap('move')} THEN {nearest} END AS nearest")
         .selectExpr(
             "*",
             f"""CASE WHEN misprinted THEN 'bad_print'
-                     WHEN ({_is_leap("move")}) IS NOT TRUE THEN 'normal'
-                     WHEN nearest_ratio IS NOT NULL AND {overnight} THEN 'split'
+                     WHEN nearest IS NULL THEN 'normal'
+                     WHEN least(size(earlier), size(later)) < {LASTING_BARS} THEN 'unconfirmed'
+                     WHEN nearest.miss < {SPLIT_TOLERANCE} AND {overnight} AND {lasts} AND {volume_follows} THEN 'split'
                      ELSE 'jump'
                 END AS verdict""",
         )
@@ -62,10 +73,10 @@ def score_bars(prices: DataFrame) -> DataFrame:
             "date",
             "close_price",
             "exp(move) - 1 AS daily_return",
-            "coalesce(abs(move - usual) / deviation, IF(misprinted, abs(step_out) / deviation, 0)) AS anomaly_score",
+            "abs(coalesce(move - usual, IF(misprinted, level - level_after, 0))) / deviation AS anomaly_score",
             "verdict != 'normal' AS is_anomaly",
             "verdict",
-            "IF(verdict = 'split', nearest_ratio, NULL) AS split_ratio",
+            "IF(verdict = 'split', nearest.ratio, NULL) AS split_ratio",
         )
     )
 
@@ -89,23 +100,40 @@ def adjust_for_splits(prices: DataFrame) -> DataFrame:
 
 def _with_usual_move(bars: DataFrame) -> DataFrame:
     history = Window.partitionBy("symbol")
-    spread = F.median(F.expr("abs(step_in - usual)")).over(history)
+    spread = F.median(F.expr("abs(step - usual)")).over(history)
     return (
-        bars.withColumns(
-            {
-                "step_in": F.col("level") - F.lag("level").over(by_date()),
-                "step_out": F.lead("level").over(by_date()) - F.col("level"),
-            }
-        )
-        .withColumn("usual", F.median("step_in").over(history))
+        bars.withColumn("step", F.col("level") - F.lag("level").over(by_date()))
+        .withColumn("usual", F.median("step").over(history))
         .withColumn("deviation", F.greatest(MAD_TO_DEVIATION * spread, F.lit(SMALLEST_DEVIATION)))
     )
 
 
+def _with_surroundings(bars: DataFrame) -> DataFrame:
+    """Add the levels of the bars just before and after, their medians, and the mean log volume on either side."""
+
+    def median(levels: str) -> Column:
+        return F.expr(f"get(sort_array({levels}), int(size({levels}) / 2))")
+
+    log_volume = F.log("volume")
+    return bars.withColumns(
+        {
+            "earlier": F.array_compact(F.array(*(F.lag("level", n + 1).over(by_date()) for n in range(LASTING_BARS)))),
+            "later": F.array_compact(F.array(*(F.lead("level", n + 1).over(by_date()) for n in range(LASTING_BARS)))),
+            "volume_before": F.avg(log_volume).over(by_date().rowsBetween(-VOLUME_BARS, -1)),
+            "volume_after": F.avg(log_volume).over(by_date().rowsBetween(0, VOLUME_BARS - 1)),
+        }
+    ).withColumns({"level_before": median("earlier"), "level_after": median("later")})
+
+
 def _with_misprints(bars: DataFrame) -> DataFrame:
-    round_trip = f"{_is_leap('step_in')} AND {_is_leap('step_out')} AND abs(step_in + step_out) < abs(step_in) / 4"
+    """A history's first bars have no level before them to go by, so that after them must do."""
+    off_before, off_after = "(level - level_before)", "(level - level_after)"
+    returns = f"{_is_leap(off_before)} AND abs(level_after - level_before) < abs({off_before}) / 2"
+    opens_history = f"size(earlier) < 2 AND size(later) = {LASTING_BARS}"
     beyond_range = f"greatest(level - ln(high), ln(low) - level) > {ANOMALOUS_MOVE}"
-    misprinted = f"({round_trip}) OR ({beyond_range} AND {_is_leap('coalesce(step_in, step_out)')})"
+    misprinted = f"""
+        {_is_leap(off_after)} AND ({returns} OR {opens_history})
+        OR {beyond_range} AND {_is_leap(f"coalesce({off_before}, {off_after})")}"""
     return bars.selectExpr("*", f"({misprinted}) IS TRUE AS misprinted")
 
 
