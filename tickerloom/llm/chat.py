@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.columns import record, whole_text
+from tickerloom.functions.structs import record
+from tickerloom.llm.columns import whole_text
 
 START = None
 

@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.structs import record
+
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 FIRST_STAND_IN_ID = 1 << 62
@@ -39,21 +41,6 @@ def row_key() -> dict[str, Column]:
     return {"doc": document_key(), "version": F.xxhash64(whole_text())}
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns under their names, for `select` or `struct`."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def record(**fields: Column) -> Column:
-    """A struct of named fields."""
-    return F.struct(*named(fields))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once. Inside a lambda, Spark would compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of integers; 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.structs import named
 from tickerloom.llm.arrays import rows_in
-from tickerloom.llm.columns import named, row_key, whole_text, with_lookup
+from tickerloom.llm.columns import row_key, whole_text, with_lookup
 from tickerloom.operators.ranking import with_position
 from tickerloom.operators.rows import union_all
 from tickerloom.session import materialize, ship_with_tasks

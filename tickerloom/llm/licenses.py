@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.columns import ascii_lower, named, record, row_key, whole_text, with_lookup, words_of
+from tickerloom.functions.structs import named, record
+from tickerloom.llm.columns import ascii_lower, row_key, whole_text, with_lookup, words_of
 from tickerloom.llm.license_texts import TEMPLATES, Template
 
 # Words are parted by every ASCII character that is no letter or digit.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.columns import BLANKS, ascii_lower, let, named, row_key, whole_text, with_lookup
+from tickerloom.functions.structs import let, named
+from tickerloom.llm.columns import BLANKS, ascii_lower, row_key, whole_text, with_lookup
 from tickerloom.operators.joins import join_skewed
 from tickerloom.session import materialize
 

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.columns import WORD, record, whole_text, with_fields, with_lookup
+from tickerloom.functions.structs import record
+from tickerloom.llm.columns import WORD, whole_text, with_fields, with_lookup
 from tickerloom.operators.joins import broadcast_if_few, join_null_safe
 from tickerloom.operators.ranking import with_position
 from tickerloom.session import materialize

@@ -16,7 +16,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.columns import WORD, array_sum, let, record, whole_text, with_fields, words_of
+from tickerloom.functions.structs import let, record
+from tickerloom.llm.columns import WORD, array_sum, whole_text, with_fields, words_of
 
 SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.structs import record
 from tickerloom.llm.chat import ChatTemplate, format_chats, whole_chats
-from tickerloom.llm.columns import array_sum, record, with_fields
+from tickerloom.llm.columns import array_sum, with_fields
 from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.jaccard import jaccard_groups
 from tickerloom.llm.license_texts import BASE_PHRASES, TEMPLATES

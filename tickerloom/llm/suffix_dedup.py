@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.structs import let, named
 from tickerloom.llm.arrays import expand, rows_in, runs_of
-from tickerloom.llm.columns import document_key, let, named, row_key, whole_text, with_lookup
+from tickerloom.llm.columns import document_key, row_key, whole_text, with_lookup
 from tickerloom.llm.recurring import TALLY_SCHEMA, recurring_keys, tally
 from tickerloom.llm.suffix_sort import PrefixHashes, sort_suffixes
 from tickerloom.session import ship_with_tasks
