@@ -14,24 +14,36 @@ from tests.llm.corpus import (
     stored_texts,
     with_clashing_columns,
 )
-from tickerloom.llm.jaccard import drop_near_duplicates, jaccard_groups
+from tests.support import assert_same_rows
+from tickerloom.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_links
 from tickerloom.llm.reports import similar_documents
 from tickerloom.llm.shingles import BAND_MASK, Similarity, overlap_bounds
+from tickerloom.llm.shingles import overlap as count_shared
 
 
-def brute_force(rows, width, threshold):
-    """(doc_id, number of shingles, component) for rows in order of id, from all pairs of sets of word tuples."""
+def all_pairs(rows, width, threshold):
+    """Each document's set of word tuples, and every link as (larger id, smaller id, similarity)."""
     shared, of = Fraction(str(threshold)).as_integer_ratio()
-    sets, groups = {}, {doc_id: {doc_id} for doc_id, _ in rows}
+    sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    for (one, ours), (other, theirs) in combinations(sets.items(), 2):
-        if ours and of * min(len(ours), len(theirs)) >= shared * max(len(ours), len(theirs)):
-            if of * len(ours & theirs) >= shared * len(ours | theirs):
-                merged = groups[one] | groups[other]
-                groups.update(dict.fromkeys(merged, merged))
-    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id, _ in rows]
+    return sets, [
+        (other, one, len(ours & theirs) / len(ours | theirs))
+        for (one, ours), (other, theirs) in combinations(sets.items(), 2)
+        if ours and of * min(len(ours), len(theirs)) >= shared * max(len(ours), len(theirs))
+        if of * len(ours & theirs) >= shared * len(ours | theirs)
+    ]
+
+
+def brute_force(rows, width, threshold):
+    """(doc_id, number of shingles, component) for rows in order of id."""
+    sets, links = all_pairs(rows, width, threshold)
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for one, other, _ in links:
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
+    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets]
 
 
 def outcomes(result):
@@ -51,7 +63,7 @@ def test_no_filter_loses_a_pair_that_just_reaches_the_threshold(threshold):
             assert np.count_nonzero(keys & BAND_MASK == band) > similarity.spare_keys(band)
             bitmaps = similarity.bitmap(ours, band), similarity.bitmap(theirs, band)[None]
             assert overlap_bounds(bitmaps[0], len(ours), bitmaps[1], np.array([len(theirs)]))[0] >= overlap
-            assert similarity.links(ours, theirs)
+            assert count_shared(ours, theirs) == overlap and similarity.is_reached(overlap, len(ours), len(theirs))
             assert not similarity.is_reached(overlap - 1, len(ours), len(theirs))
 
 
@@ -88,6 +100,12 @@ def test_groups_match_brute_force(spark, many_tasks, width, threshold, cell_load
     assert outcomes(result) == brute_force(rows, width, threshold)
 
 
+def test_the_join_has_every_link_between_different_texts_and_one_for_each_copy(spark):
+    rows = [(seed, edited(prose(seed % 2, 130), 1 + seed % 3, seed)) for seed in range(80)]
+    links = jaccard_links(documents(spark, [*rows, (80, rows[3][1]), (81, rows[3][1])]), cell_load=1)
+    assert_same_rows(links, [*all_pairs(rows, 5, 0.8)[1], (80, 3, 1.0), (81, 3, 1.0)])
+
+
 def test_odd_ids_and_clashing_columns(spark):
     first, second, third = (prose(seed, 90) for seed in range(3))
     rows = [(1, first), (1, first), (2, first), (2, second), (3, edited(second, 1, 0)), (4, third), (None, third)]

@@ -2,8 +2,8 @@
 
 Documents are laid out in *tiles*, so that every similar pair shares at least one. A tile holds the documents of one
 size band that have part keys in common with one neighbourhood (see `shingles`). Within it, bitmaps bound the overlap
-of each pair from above, and only pairs that pass are intersected. Pairs never leave a task: it emits one link for
-each merger of two groups, and skips pairs that are connected already.
+of each pair from above, and only pairs that pass are intersected. To find groups, a task emits one link for
+each merger of two of them, and skips pairs that are connected already.
 
 A large tile is worked in two passes of bounded cells. The first deals its documents into small cells twice, in
 independent ways, which connects any big group of near copies at linear cost. The second compares, block by block,
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import rows_in
 from tickerloom.llm.columns import WORD, document_key, unused_name, whole_text, with_lookup
 from tickerloom.llm.recurring import TALLY_SCHEMA, recurring_keys, tally
-from tickerloom.llm.shingles import BAND_MASK, Similarity, overlap_bounds, shingle_set
+from tickerloom.llm.shingles import BAND_MASK, Similarity, overlap, overlap_bounds, shingle_set
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import forget_partitioning, join_skewed
 from tickerloom.session import materialize, ship_with_tasks
@@ -74,28 +74,65 @@ def drop_near_duplicates(
     )
 
 
+def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, cell_load: int = 64) -> DataFrame:
+    """The join itself: each linked `doc_id` and smaller `other_id` once, with their `jaccard` similarity.
+
+    Of documents with the very same text, the smallest id stands for all, and the others are linked to it alone. No
+    link between different texts is left out, so a large group of near copies has quadratically many; where only the
+    groups matter, use `jaccard_groups`. Odd rows are treated as there.
+    """
+    similarity = Similarity(threshold)
+    members, copy_links = _tiles(docs, shingle_words, similarity)
+    cells = _remaining_cells(members, copy_links.limit(0), BLOCK_TO_CELL_LOAD * cell_load)
+    return (
+        _compare(cells, shingle_words, similarity, every_link=True)
+        .unionByName(copy_links.withColumn("jaccard", F.lit(1.0)))
+        .groupBy(F.greatest("doc", "other").alias("doc_id"), F.least("doc", "other").alias("other_id"))
+        .agg(F.max("jaccard").alias("jaccard"))
+    )
+
+
 def _roots(docs: DataFrame, shingle_words: int, similarity: Similarity, cell_load: int) -> DataFrame:
     """Each document (`node`) that is not the smallest of its group, with that smallest one (`root`)."""
 
-    def compare(cells: DataFrame) -> DataFrame:
-        cell = [*TILE, "row", "column"]
-        rows = cells.select(*cell, "block", "doc", "component", "data").repartition(*cell).sortWithinPartitions(*cell)
-        return rows.mapInArrow(lambda batches: _links(batches, shingle_words, similarity), "doc bigint, other bigint")
+    def connect(cells: DataFrame) -> DataFrame:
+        return _compare(cells, shingle_words, similarity, every_link=False).drop("jaccard")
+
+    members, copy_links = _tiles(docs, shingle_words, similarity)
+    links = connect(_first_cells(members, cell_load))
+    in_large_tiles = members.where(F.col("tile_load") > cell_load)
+    if not in_large_tiles.isEmpty():
+        roots = connected_components(links)
+        links = roots.union(connect(_remaining_cells(in_large_tiles, roots, BLOCK_TO_CELL_LOAD * cell_load)))
+    return connected_components(links.union(copy_links))
+
 
+def _tiles(docs: DataFrame, shingle_words: int, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members of all tiles with their texts, and the links from exact copies to the member that stands for them."""
     texts = docs.where(F.col("text").rlike(WORD)).select(
         document_key().alias("doc"), F.col("text").cast("binary").alias("data")
     )
     originals, copy_links = _fold_copies(texts)
     keys = texts.mapInArrow(lambda batches: tally(_part_keys(batches, shingle_words, similarity)), TALLY_SCHEMA)
     seats = _seats(recurring_keys(keys), originals, similarity)
-    members = materialize(seats.join(texts, "doc").distinct())
+    return materialize(seats.join(texts, "doc").distinct()), copy_links
 
-    links = compare(_first_cells(members, cell_load))
-    in_large_tiles = members.where(F.col("tile_load") > cell_load)
-    if not in_large_tiles.isEmpty():
-        roots = connected_components(links)
-        links = roots.union(compare(_remaining_cells(in_large_tiles, roots, BLOCK_TO_CELL_LOAD * cell_load)))
-    return connected_components(links.union(copy_links))
+
+def _compare(cells: DataFrame, shingle_words: int, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Links of `doc`, `other` and `jaccard` within each cell: every one, or just enough to connect what is similar."""
+    cell = [*TILE, "row", "column"]
+
+    def link_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = (
+            link
+            for (_, band, row, column), members in groupby(rows_in(batches), key=lambda member: member[: len(cell)])
+            for link in _link_cell(list(members), band, row != column, shingle_words, similarity, every_link)
+        )
+        for some in batched(links, 10_000):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), names=["doc", "other", "jaccard"])
+
+    rows = cells.select(*cell, "block", "doc", "component", "data").repartition(*cell).sortWithinPartitions(*cell)
+    return rows.mapInArrow(link_cells, "doc bigint, other bigint, jaccard double")
 
 
 def _fold_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -180,23 +217,11 @@ def _part_keys(
         yield keys, np.full(len(keys), doc)
 
 
-def _links(batches: Iterable[pa.RecordBatch], shingle_words: int, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The links of all cells, whose rows arrive one cell after the other."""
-    cells = groupby(rows_in(batches), key=lambda member: member[:4])
-    links = (
-        link
-        for (_, band, row, column), members in cells
-        for link in _link_cell([member[4:] for member in members], band, row != column, shingle_words, similarity)
-    )
-    for some in batched(links, 10_000):
-        yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], names=["doc", "other"])
-
-
 def _link_cell(
-    members: list[tuple], band: int, across_blocks: bool, shingle_words: int, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """Just enough links to connect what is similar among members of (block, doc, component, text)."""
-    blocks, docs, components, texts = zip(*members)
+    members: list[tuple], band: int, across_blocks: bool, shingle_words: int, similarity: Similarity, every_link: bool
+) -> Iterator[tuple[int, int, float]]:
+    """The links among the members of a cell, whose rows end in block, doc, component and text."""
+    *_, blocks, docs, components, texts = zip(*members)
     blocks, components = np.array(blocks), np.array(components)
     sets = [shingle_set(text, shingle_words) for text in texts]
     sizes = np.array([len(shingles) for shingles in sets])
@@ -208,6 +233,10 @@ def _link_cell(
         others = np.flatnonzero(is_open & (blocks[:one] != blocks[one]) if across_blocks else is_open)
         bounds = overlap_bounds(bitmaps[one], size, bitmaps[others], sizes[others])
         for other in others[similarity.is_reached(bounds, size, sizes[others])]:
-            if components[other] != components[one] and similarity.links(sets[one], sets[other]):
-                components[components == components[other]] = components[one]
-                yield docs[one], docs[other]
+            if components[other] == components[one]:
+                continue
+            shared = overlap(sets[one], sets[other])
+            if similarity.is_reached(shared, size, sizes[other]):
+                yield docs[one], docs[other], shared / (size + sizes[other] - shared)
+                if not every_link:
+                    components[components == components[other]] = components[one]

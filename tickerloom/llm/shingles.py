@@ -59,11 +59,6 @@ class Similarity:
         """Whether sets of these sizes are similar if they have `overlap` shingles in common."""
         return self._of * overlap >= self._shared * (size + other_size - overlap)
 
-    def links(self, shingles: np.ndarray, others: np.ndarray) -> bool:
-        """The exact test, by intersecting two sorted, non-empty arrays."""
-        overlap = np.count_nonzero(others.take(np.searchsorted(others, shingles), mode="clip") == shingles)
-        return self.is_reached(overlap, len(shingles), len(others))
-
     def most_differences(self, size: int) -> int:
         """In how many shingles a set of this size can differ from a similar one."""
         return size * (self._of - self._shared) // self._shared
@@ -93,6 +88,11 @@ class Similarity:
         return np.packbits((flips & 1).astype(bool)).view(np.uint64)
 
 
+def overlap(shingles: np.ndarray, others: np.ndarray) -> int:
+    """The exact number of shingles that two non-empty sets share, by intersecting their sorted arrays."""
+    return np.count_nonzero(others.take(np.searchsorted(others, shingles), mode="clip") == shingles)
+
+
 def overlap_bounds(bitmap: np.ndarray, size: int, other_bitmaps: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
     """The most shingles that a set can share with each of some others, judging by their bitmaps."""
     return (size + other_sizes - np.bitwise_count(other_bitmaps ^ bitmap).sum(axis=1, dtype=np.int64)) // 2
