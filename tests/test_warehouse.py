@@ -113,11 +113,11 @@ def test_compaction_does_not_send_all_copies_of_a_row_to_one_task(spark, warehou
     assert stored.count() == 800 and len(stored.inputFiles()) >= 4
 
 
-def test_ancient_dates_share_one_folder_and_are_still_merged(prices, bars):
+def test_ancient_dates_have_periods_of_their_own(prices, bars):
     ancient = [bar("A", -30_000 + 400 * number, 1.0) for number in range(20)]
     prices.overwrite(bars(*ancient))
-    assert len(prices.version().folders) == 1
-    upsert(prices, bars(bar("A", -30_000, 2.0)))
+    assert len(prices.version().folders) == 20
+    assert [folder.period for folder in upsert(prices, bars(bar("A", -30_000, 2.0))).replaced] == ["1938-11-01"]
     assert_same_rows(prices.read(), [bar("A", -30_000, 2.0), *ancient[1:]])
 
 

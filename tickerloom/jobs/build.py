@@ -11,11 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import date_span
-from tickerloom.jobs.performance import extend_performance
+from tickerloom.jobs.renewal import Renewal
 from tickerloom.operators.rows import union_all
 from tickerloom.plans import models
-from tickerloom.plans.models import MODELS, Model, planned_models
-from tickerloom.sources.tables import read_table
+from tickerloom.plans.models import MODELS, Model, planned_models, tables_behind
+from tickerloom.sources.tables import WAREHOUSE_TABLES, read_history
+from tickerloom.warehouse.names import define_view
 from tickerloom.warehouse.schema import HISTORY_TABLES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
@@ -31,10 +32,11 @@ class BuildFailed(RuntimeError):
 def build_models(warehouse: Warehouse, full_refresh: bool = False) -> dict[str, DataFrame]:
     """Build all models, each as soon as its inputs are ready, and make them readable by name.
 
-    The daily performance mart only gains new days, unless `full_refresh` rebuilds it.
+    Stored models end up equal to a fresh build, but only what their changed inputs affect is computed again, and only
+    the periods that differ are written. `full_refresh` writes them whole, as is needed after a model's plan changed.
     """
     warehouse.create(*HISTORY_TABLES)
-    run_time = datetime.now(UTC)
+    run_time, renewal = datetime.now(UTC), Renewal(warehouse)
     tables = {spec.name: warehouse.read(spec) for spec in HISTORY_TABLES}
     builds: dict[str, Future[DataFrame]] = {}
 
@@ -42,14 +44,10 @@ def build_models(warehouse: Warehouse, full_refresh: bool = False) -> dict[str,
         return tables[name] if name in tables else builds[name].result()
 
     def build(model: Model) -> DataFrame:
-        if model.table is None:
-            rows = model.rows(relation, run_time)
-        elif model.incremental and not full_refresh:
-            rows = extend_performance(warehouse, *map(relation, model.inputs)).table.read()
-        else:
-            rows = warehouse.table(model.table).overwrite(model.rows(relation, run_time))
-        rows.createOrReplaceTempView(model.name)
-        return rows
+        inputs = {name: relation(name) for name in model.inputs}
+        if model.table:
+            renewal.renew(model, inputs.get, rebuild=full_refresh)
+        return _open(warehouse, model, run_time)
 
     with ThreadPoolExecutor(len(MODELS)) as pool:
         for name, model in MODELS.items():
@@ -62,11 +60,15 @@ def build_models(warehouse: Warehouse, full_refresh: bool = False) -> dict[str,
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The models as they were last built, made readable by name in this session."""
-    staged = planned_models(partial(read_table, warehouse.spark, warehouse.location))
-    opened = {name: warehouse.read(model.table) if model.table else staged(name) for name, model in MODELS.items()}
-    for name, rows in opened.items():
-        rows.createOrReplaceTempView(name)
-    return opened
+    run_time = datetime.now(UTC)
+    return {name: _open(warehouse, model, run_time) for name, model in MODELS.items()}
+
+
+def _open(warehouse: Warehouse, model: Model, run_time: datetime) -> DataFrame:
+    """Define the model's name so that it follows its table, or for a staging view the table beneath it."""
+    table = warehouse.table(model.table or WAREHOUSE_TABLES[model.inputs[0]])
+    read = table.read if model.table else partial(model.rows, lambda _: table.read(), run_time)
+    return define_view(warehouse.spark, model.name, table.location, read)
 
 
 def describe_models(built: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,7 +91,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_alone(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Write one model straight from the tables in `data_dir`, without storing the models in between."""
-    rows = planned_models(partial(read_table, spark, data_dir))(spec.name)
+    rows = planned_models(read_history(spark, data_dir, tables_behind(spec.name)))(spec.name)
     return Warehouse.scratch(spark).table(spec).overwrite(rows)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import calendar_of
 from tickerloom.jobs.intake import fail_if_any
+from tickerloom.jobs.progress import last_loaded_dates
 from tickerloom.operators.returns import after_high_water, high_water_marks
 from tickerloom.session import materialize
-from tickerloom.sources.json_lines import cut_to_widths, read_json_lines, stage_json_lines
+from tickerloom.sources.json_lines import cut_to_widths, failing_if, read_json_lines, stage_json_lines
 from tickerloom.sources.staged import first_lines, last_lines
 from tickerloom.sources.tables import SCHEMAS, read_table, read_tables
 from tickerloom.warehouse.merge import Merged, MergeMode, append, insert_absent, merge
@@ -35,7 +36,7 @@ def load_staged_prices(
     bars = bars.select(*STOCK_PRICES.columns)
     if skip_late:
         version = table.version()
-        return append(table, after_high_water(bars, table.read(version.folders)), version)
+        return append(table, after_high_water(bars, last_loaded_dates(warehouse)), version)
     return merge(table, bars, mode)
 
 
@@ -47,10 +48,11 @@ def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
 def bulk_load(warehouse: Warehouse, spec: TableSpec, path: str, mode: MergeMode = MergeMode.INCOMING_WINS) -> Merged:
     """Merge JSON-lines files into any table, cutting texts to its widths.
 
-    One bad line fails the load and leaves the table unchanged. So do differing lines for a key that must be unique.
+    One line that is unreadable, lacks a required value or has a number out of range fails the load and leaves the
+    table unchanged. So do differing lines for a key that must be unique.
     """
-    required = [name for name in spec.columns if name in spec.key or name == spec.date_column]
-    rows = cut_to_widths(read_json_lines(warehouse.spark, path, spec.schema, required), spec.widths)
+    rows = read_json_lines(warehouse.spark, path, spec.schema, (*spec.key, *spec.required))
+    rows = cut_to_widths(failing_if(rows, spec.out_of_range, "A line has a number out of range"), spec.widths)
     if not spec.repeats_keys:
         rows = materialize(rows.distinct())
         fail_if_any(rows.groupBy(*spec.key).count().where("count > 1"), "Some keys have conflicting lines")

@@ -4,24 +4,49 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tickerloom.plans.models import MODEL_TABLES
+from tickerloom.session import concurrently
+from tickerloom.warehouse.changes import Bookmark
 from tickerloom.warehouse.schema import CORE_TABLES, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import Table
 
 
-def publish_to_catalog(warehouse: Warehouse, database: str, specs: Sequence[TableSpec] = CORE_TABLES) -> None:
-    """Compact the tables, point external catalog tables at their files and analyse those. No data is copied for it.
+def publish_to_catalog(
+    warehouse: Warehouse, database: str, specs: Sequence[TableSpec] = (*CORE_TABLES, *MODEL_TABLES)
+) -> None:
+    """Point external catalog tables at the files of the tables and stored models, and analyse them.
 
-    The catalog shows this version until the next call.
+    The catalog takes one folder per period, so fragmented tables are compacted first; no data is copied for it. It
+    shows this version until the next call.
     """
     _create_database(warehouse, database)
+    concurrently(warehouse.spark, *(partial(_publish, warehouse.table(spec), database) for spec in specs))
+
+
+def analyse_for_planner(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
+    """Let queries that name these tables be planned with their row counts and column statistics.
+
+    Spark takes statistics only from its catalog, so the names are pointed at analysed catalog tables, in a database
+    of this warehouse's own. Analysing scans a table and is skipped if it has not changed. After a table's next write,
+    its name shows the new files without statistics rather than the old ones with them.
+    """
+    spark, database = warehouse.spark, f"warehouse_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse.location).hex}"
+    bookmark = Bookmark(warehouse, "planner_statistics")
+    outdated = [
+        spec
+        for spec in specs
+        if bookmark.change_of(spec).happened or not spark.catalog.tableExists(f"{database}.{spec.name}")
+    ]
+    publish_to_catalog(warehouse, database, outdated)
+    bookmark.move({spec.name: warehouse.table(spec).version().folders for spec in specs})
+    warehouse.register(*specs)
     for spec in specs:
-        table = warehouse.table(spec)
-        table.compact()
-        _publish(table, f"`{database}`.{spec.name}")
+        spark.table(f"{database}.{spec.name}").select(*spec.columns).createOrReplaceTempView(spec.name)
 
 
 def publish_bucketed_prices(warehouse: Warehouse, database: str, buckets: int) -> DataFrame:
@@ -42,8 +67,11 @@ def _create_database(warehouse: Warehouse, database: str) -> None:
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {warehouse.location + '/_catalog'!r}")
 
 
-def _publish(table: Table, name: str) -> None:
-    run = table.spark.sql
+def _publish(table: Table, database: str) -> None:
+    periods = [folder.period for folder in table.version().folders]
+    if None in periods or len(set(periods)) < len(periods):
+        table.compact()
+    run, name = table.spark.sql, f"`{database}`.{table.spec.name}"
     run(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.spec.schema}, period string) USING parquet "
         f"PARTITIONED BY (period) LOCATION {table.location + '/data'!r}"

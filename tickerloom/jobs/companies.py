@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs.intake import fail_if_any, load_screened
 from tickerloom.session import concurrently
-from tickerloom.sources.landing import QUOTES, newest, read_feed
+from tickerloom.sources.landing import QUOTES, newest, newest_files, read_feed
 from tickerloom.sources.quotes import IS_COMPANY_FILE, companies_of, screen_quote_files
 from tickerloom.sources.registry import read_registry
 from tickerloom.warehouse.merge import Merged, MergeMode
@@ -29,7 +29,7 @@ def load_companies(
     strict: bool = False,
 ) -> Merged:
     """Merge each symbol's newest company file. If several of them name the same company, the newest counts."""
-    files = newest(read_feed(warehouse.spark, landing, QUOTES, symbols).where(IS_COMPANY_FILE), "symbol")
+    files = newest_files(read_feed(warehouse.spark, landing, QUOTES, symbols).where(IS_COMPANY_FILE), "symbol")
 
     def companies(screened: DataFrame) -> DataFrame:
         return newest(companies_of(screened), "symbol")

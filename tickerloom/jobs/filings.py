@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.intake import load_screened
 from tickerloom.sources.filings import facts_of, latest_facts, screen_filing_files
-from tickerloom.sources.landing import FILINGS, newest, read_feed
+from tickerloom.sources.landing import FILINGS, newest_files, read_feed
 from tickerloom.warehouse.merge import Merged, MergeMode
 from tickerloom.warehouse.schema import FUNDAMENTALS
 from tickerloom.warehouse.store import Warehouse
@@ -22,7 +22,7 @@ def load_filings(
     strict: bool = False,
 ) -> Merged:
     """Merge the last filed value of each period and metric. A file holds all of a company's, so the newest will do."""
-    files = newest(read_feed(warehouse.spark, landing, FILINGS, symbols), "symbol")
+    files = newest_files(read_feed(warehouse.spark, landing, FILINGS, symbols), "symbol")
 
     def figures(screened: DataFrame) -> DataFrame:
         return latest_facts(facts_of(screened))

@@ -7,13 +7,14 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.intake import fail_if_any, fail_on_rejected_files, quarantine
+from tickerloom.operators.joins import broadcast_if_few
 from tickerloom.operators.polarity import with_polarity
 from tickerloom.operators.rows import first_row, spread
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.landing import NEWS, read_feed
 from tickerloom.sources.news import articles_of, faulty_articles, screen_news_files, usable_articles
 from tickerloom.sources.tables import read_table
-from tickerloom.warehouse.merge import Merged, MergeMode, insert_absent, merge
+from tickerloom.warehouse.merge import Merged, MergeMode, absent_rows, append, insert_absent, upsert
 from tickerloom.warehouse.schema import NEWS_SENTIMENT, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
@@ -30,6 +31,8 @@ REJECTED_ARTICLES = TableSpec(
     ),
     key=("file_id", "position"),
 )
+# Written last, so that the files of a stopped run are read again.
+LOADED_NEWS_FILES = TableSpec("loaded_news_files", dict(file_id="bigint"), key=("file_id",))
 
 
 def load_news(
@@ -43,24 +46,41 @@ def load_news(
 ) -> Merged:
     """Merge each symbol's articles as they were first seen, with the `polarity` that `scorer` gives their headline.
 
-    A file holds only recent articles, so all files count, not just the newest.
+    A file holds only recent articles, so all files count, not just the newest. If stored rows win, files that an
+    earlier run has loaded are not parsed again, and articles that are stored are not scored again.
     """
     warehouse.create(NEWS_SENTIMENT)
-    screened = materialize(screen_news_files(spread(read_feed(warehouse.spark, landing, NEWS, symbols), "file_id")))
+    news, ledger = warehouse.table(NEWS_SENTIMENT), warehouse.table(LOADED_NEWS_FILES)
+    stored_wins = MergeMode(mode) is MergeMode.STORED_WINS
+    files = spread(read_feed(warehouse.spark, landing, NEWS, symbols), "file_id")
+    if stored_wins and ledger.exists():
+        unread = broadcast_if_few(files.select("file_id").join(ledger.read(), "file_id", "left_anti"))
+        files = files.join(unread, "file_id", "left_semi")
+    screened = materialize(screen_news_files(files))
     articles = articles_of(screened)
     faulty = faulty_articles(articles)
     if strict:
         fail_on_rejected_files(screened)
         fail_if_any(faulty.select("file_id", "position", "reason"), "Some articles were rejected")
     first_seen = first_row(usable_articles(articles), NEWS_SENTIMENT.key, ["fetched_at", "file_id", "position"])
-    scored = scorer(first_seen.select("symbol", "url", "date", "headline", "source"), lexicon)
-    scored = scored.withColumnRenamed("polarity", "sentiment_score")
+    first_seen = first_seen.select("symbol", "url", "date", "headline", "source")
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return scorer(rows, lexicon).withColumnRenamed("polarity", "sentiment_score")
+
+    def store() -> Merged:
+        if not stored_wins:
+            return upsert(news, scored(first_seen))
+        version = news.version()
+        return append(news, scored(absent_rows(news, materialize(first_seen), version)), version)
+
     merged, *_ = concurrently(
         warehouse.spark,
-        lambda: merge(warehouse.table(NEWS_SENTIMENT), scored, mode),
+        store,
         lambda: quarantine(warehouse, NEWS, screened),
         lambda: insert_absent(warehouse.table(REJECTED_ARTICLES), faulty.hint("rebalance", "file_id")),
     )
+    insert_absent(ledger, screened.select("file_id"))
     return merged
 
 

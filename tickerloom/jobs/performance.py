@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs.bulk import load_staged_prices
+from tickerloom.jobs.progress import bars_since, price_progress
 from tickerloom.operators.joins import broadcast_if_few, join_null_safe
-from tickerloom.plans.marts import LONGEST_WINDOW, daily_performance, daily_performance_after, enrich_prices
+from tickerloom.operators.returns import after_high_water, high_water_marks
+from tickerloom.plans.marts import daily_performance, daily_performance_after, enrich_prices
 from tickerloom.plans.models import DAILY_PERFORMANCE
 from tickerloom.plans.staging import normalise_companies
 from tickerloom.sources.tables import read_table
+from tickerloom.warehouse.changes import Bookmark
 from tickerloom.warehouse.merge import Merged, append, upsert
 from tickerloom.warehouse.schema import DIM_METADATA, STOCK_PRICES
 from tickerloom.warehouse.store import Warehouse
 
 
-def extend_performance(warehouse: Warehouse, enriched: DataFrame | None = None) -> Merged:
+def extend_performance(warehouse: Warehouse) -> Merged:
     """Add the days after each symbol's last one in the mart; an empty mart takes everything.
 
-    What is missing is read off the mart itself, so a stopped run needs no record of how far it came. Pass
-    `enriched` if the enriched prices are already built.
+    Only price folders written since the last run are searched for such days. What is missing is read off the mart's
+    months from there on, so a run that was stopped before it moved its bookmark doubles nothing.
     """
-    if enriched is None:
-        bars, enrich = warehouse.read(STOCK_PRICES), partial(_enriched, warehouse)
-    else:
-        bars, enrich = enriched, lambda rows: rows
-    mart = warehouse.table(DAILY_PERFORMANCE)
-    version = mart.version()
+    mart, bookmark = warehouse.table(DAILY_PERFORMANCE), Bookmark(warehouse, "extend_performance")
+    version, prices = mart.version(), bookmark.change_of(STOCK_PRICES)
     if not version.folders:
-        return append(mart, daily_performance(enrich(bars)), version)
-    progress = broadcast_if_few(_progress(mart.read(version.folders)))
-    return append(mart, daily_performance_after(enrich(_within_reach(bars, progress)), progress), version)
+        rows = daily_performance(_enriched(warehouse, prices.table.read(prices.now)))
+    elif prices.added:
+        first_month = min(date.fromisoformat(folder.period) if folder.period else date.min for folder in prices.added)
+        marks = high_water_marks(mart.read(mart.folders_since(first_month)))
+        new_bars = after_high_water(prices.table.read(prices.added), marks)
+        wanted = broadcast_if_few(new_bars.groupBy("symbol").agg(F.min("date").alias("since")))
+        bars = bars_since(warehouse, price_progress(warehouse), wanted)
+        rows = daily_performance(_enriched(warehouse, bars)).join(wanted, "symbol").where("date >= since")
+    else:
+        return Merged(mart, (), version.folders)
+    merged = append(mart, rows, version)
+    bookmark.move({STOCK_PRICES.name: prices.now})
+    return merged
 
 
 def repair_performance(warehouse: Warehouse, merged_bars: DataFrame | None = None) -> Merged:
@@ -52,27 +61,6 @@ def repair_performance(warehouse: Warehouse, merged_bars: DataFrame | None = Non
     return upsert(mart, daily_performance_after(affected, marks))
 
 
-def _progress(mart: DataFrame) -> DataFrame:
-    """Per symbol: its first and last day in the mart, and a day from which on there is a full window of rows."""
-    return (
-        mart.groupBy("symbol", F.trunc("date", "month"))
-        .agg(F.count("*").alias("bars"), F.min("date").alias("since"), F.max("date").alias("until"))
-        .selectExpr("*", "sum(bars) OVER (PARTITION BY symbol ORDER BY since DESC) AS bars_since")
-        .groupBy("symbol")
-        .agg(
-            F.min("since").alias("first_date"),
-            F.max("until").alias("mark"),
-            F.expr(f"max(since) FILTER (WHERE bars_since >= {LONGEST_WINDOW}) AS needed_from"),
-        )
-    )
-
-
-def _within_reach(bars: DataFrame, progress: DataFrame) -> DataFrame:
-    """The new bars and the few that they depend on. The rest of the history is dropped before the shuffle."""
-    needed = "needed_from IS NULL OR date >= needed_from OR date <= first_date"
-    return bars.join(progress, "symbol", "left").where(needed).select(*bars.columns)
-
-
 def _enriched(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     return enrich_prices(prices, normalise_companies(warehouse.read(DIM_METADATA)))
 

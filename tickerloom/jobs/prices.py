@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tickerloom.jobs.bulk import extend_calendar
 from tickerloom.jobs.intake import fail_if_any, quarantine
 from tickerloom.jobs.maintenance import PRICE_STAR, maintain
-from tickerloom.operators.returns import high_water_marks
-from tickerloom.operators.rows import first_row
+from tickerloom.jobs.progress import last_loaded_dates
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.documents import ACCEPTED
-from tickerloom.sources.landing import QUOTES, newest, newest_first, read_feed
+from tickerloom.sources.landing import QUOTES, newest, newest_files, read_feed
 from tickerloom.sources.quotes import KIND, screen_quote_files
 from tickerloom.warehouse.merge import Merged, MergeMode, append, merge
 from tickerloom.warehouse.schema import DIM_METADATA, STOCK_PRICES, TableSpec
@@ -39,7 +38,7 @@ def load_daily_prices(
     version = prices.version()
     fresh = materialize(
         _loadable(screened)
-        .join(high_water_marks(prices.read(version.folders)), "symbol", "left")
+        .join(last_loaded_dates(warehouse), "symbol", "left")
         .withColumn("bars", F.expr("filter(bars, bar -> mark IS NULL OR bar.date > mark)"))
         .where("size(bars) > 0")
     )
@@ -70,7 +69,7 @@ def _screen_chosen(
     warehouse.create(*PRICE_STAR)
     files = read_feed(warehouse.spark, landing, QUOTES, symbols).selectExpr("*", f"{KIND} AS kind")
     order = [F.expr("IF(kind = 'prices', path, NULL)").desc()] if by_snapshot_date else []
-    chosen = first_row(files.where("kind != 'stray'"), ["symbol", "kind"], order + newest_first()).drop("kind")
+    chosen = newest_files(files.where("kind != 'stray'"), "symbol", "kind", preferring=order).drop("kind")
     screened = materialize(screen_quote_files(chosen))
     if strict:
         fail_if_any(_skipped(screened, symbols), "Some symbols have missing or rejected files")

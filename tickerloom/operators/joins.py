@@ -41,7 +41,12 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     Left alone, Spark learns the size of an aggregate only after it has begun to shuffle the other side of the join.
     """
     rows = materialize(rows)
-    return rows.hint("broadcast" if rows.count() <= limit else "merge")
+    return join_hint(rows, rows.count(), limit)
+
+
+def join_hint(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows whose `count` is known for a broadcast join, or for a shuffle join beyond `limit`."""
+    return rows.hint("broadcast" if count <= limit else "merge")
 
 
 def join_calendar(rows: DataFrame, per_day: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.series import close_to_close
 from tickerloom.functions.text import title_case
-from tickerloom.operators.joins import join_calendar
+from tickerloom.operators.joins import join_calendar, join_skewed
 
 
 def good_bars(prices: DataFrame) -> DataFrame:
@@ -54,6 +54,6 @@ def high_water_marks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("symbol").agg(F.max("date").alias("mark"))
 
 
-def after_high_water(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows dated after their symbol's last `stored` one, and all rows of symbols that are not stored."""
-    return rows.join(high_water_marks(stored), "symbol", "left").where("mark IS NULL OR date > mark").drop("mark")
+def after_high_water(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows dated after their symbol's `mark`, and all rows of symbols that have none."""
+    return join_skewed(rows, marks, "symbol", "left").where("mark IS NULL OR date > mark").drop("mark")

@@ -116,17 +116,17 @@ def indicators_by_date(macros: DataFrame, indicators: Mapping[str, str] = INDICA
     return macros.where(series.isin(*indicators)).groupBy("date").agg(*columns)
 
 
-def macro_overlay(performance: DataFrame, macros: DataFrame, indicators: Mapping[str, str] = INDICATORS) -> DataFrame:
+def macro_overlay(enriched: DataFrame, macros: DataFrame, indicators: Mapping[str, str] = INDICATORS) -> DataFrame:
     """Each trading day's close and return beside the indicators dated that very day."""
-    days = performance.select("symbol", "date", "sector", "daily_return", "close_price")
+    days = enriched.select("symbol", "date", "sector", "daily_return", "close_price")
     return join_calendar(days, indicators_by_date(macros, indicators), "left")
 
 
-def sentiment_and_returns(news: DataFrame, performance: DataFrame) -> DataFrame:
+def sentiment_and_returns(news: DataFrame, enriched: DataFrame) -> DataFrame:
     """Each day's mean headline score beside that day's return and that of the next trading day."""
     sentiment = news.groupBy("symbol", "date").agg(
         F.avg("sentiment_score").alias("avg_sentiment_score"), F.count("*").alias("headline_count")
     )
     next_return = F.lead("daily_return").over(by_date()).alias("next_day_return")
-    returns = performance.select("symbol", "date", "sector", "daily_return", "close_price", next_return)
+    returns = enriched.select("symbol", "date", "sector", "daily_return", "close_price", next_return)
     return sentiment.join(returns, ["symbol", "date"], "left")

@@ -43,11 +43,13 @@ def _doubles(*names: str) -> Mapping[str, str]:
 
 _SYMBOL_DAY = dict(symbol="string", date="date")
 _COMPANY = dict(company_name="string", sector="string")
+_BY_MONTH = dict(date_column="date", period="month")
 
 ENRICHED_PRICES = TableSpec(
     "int_stock_prices_enriched",
     {**STOCK_PRICES.columns, **_COMPANY, **CALENDAR_VALUES, **_doubles("daily_return", "first_close")},
     key=("symbol", "date"),
+    **_BY_MONTH,
 )
 # `symbol_date` is the key as one text. Merges use its two parts, which lets them skip untouched months.
 DAILY_PERFORMANCE = TableSpec(
@@ -59,13 +61,13 @@ DAILY_PERFORMANCE = TableSpec(
         **_doubles("close_price", "daily_return", "sma_5", "sma_20", "volatility_21", "cumulative_return"),
     },
     key=("symbol", "date"),
-    date_column="date",
-    period="month",
+    **_BY_MONTH,
 )
 SECTOR_VOLUMES = TableSpec(
     "mart_sector_volume_summary",
     dict(sector="string", date="date", total_volume="bigint", avg_daily_return="double"),
     key=("sector", "date"),
+    **_BY_MONTH,
 )
 FUNDAMENTAL_RATIOS = TableSpec(
     "mart_fundamental_metrics",
@@ -76,11 +78,14 @@ FUNDAMENTAL_RATIOS = TableSpec(
         **_doubles("revenue_yoy_growth", "debt_to_assets"),
     },
     key=("symbol", "period_end_date", "form_type"),
+    date_column="period_end_date",
+    period="year",
 )
 MACRO_OVERLAY = TableSpec(
     "mart_macro_stock_correlation",
     {**_SYMBOL_DAY, "sector": "string", **_doubles("daily_return", "close_price", *marts.INDICATORS.values())},
     key=("symbol", "date"),
+    **_BY_MONTH,
 )
 SENTIMENT_AND_RETURNS = TableSpec(
     "mart_sentiment_vs_returns",
@@ -90,6 +95,7 @@ SENTIMENT_AND_RETURNS = TableSpec(
         **_doubles("daily_return", "close_price", "next_day_return"),
     },
     key=("symbol", "date"),
+    **_BY_MONTH,
 )
 
 
@@ -110,18 +116,24 @@ MODELS = {
         _stored(DAILY_PERFORMANCE, marts.daily_performance, ENRICHED_PRICES.name, incremental=True),
         _stored(SECTOR_VOLUMES, marts.sector_volumes, ENRICHED_PRICES.name),
         _stored(FUNDAMENTAL_RATIOS, marts.fundamental_ratios, "stg_fundamentals", "dim_metadata"),
-        _stored(MACRO_OVERLAY, marts.macro_overlay, DAILY_PERFORMANCE.name, "stg_macro_indicators"),
-        _stored(SENTIMENT_AND_RETURNS, marts.sentiment_and_returns, "stg_news_sentiment", DAILY_PERFORMANCE.name),
+        _stored(MACRO_OVERLAY, marts.macro_overlay, ENRICHED_PRICES.name, "stg_macro_indicators"),
+        _stored(SENTIMENT_AND_RETURNS, marts.sentiment_and_returns, "stg_news_sentiment", ENRICHED_PRICES.name),
     )
 }
+MODEL_TABLES = tuple(model.table for model in MODELS.values() if model.table)
 
 
-def planned_models(tables: Relations) -> Relations:
-    """Every model as an unmaterialised plan over the stored `tables`, so that Catalyst can prune across models."""
+def planned_models(given: Mapping[str, DataFrame]) -> Relations:
+    """Every model as one plan over the `given` tables and models, so that Catalyst can prune across the rest."""
     run_time = datetime.now(UTC)
 
     @cache
     def relation(name: str) -> DataFrame:
-        return MODELS[name].rows(relation, run_time) if name in MODELS else tables(name)
+        return given[name] if name in given else MODELS[name].rows(relation, run_time)
 
     return relation
+
+
+def tables_behind(name: str) -> set[str]:
+    """The warehouse tables from which a model is made in the end."""
+    return set().union(*map(tables_behind, MODELS[name].inputs)) if name in MODELS else {name}

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.rows import union_all
-from tickerloom.plans.models import Relations, planned_models
+from tickerloom.plans.models import ENRICHED_PRICES, Relations, planned_models
 from tickerloom.quality.checks import CHECKS, Check, Relationship, RowCheck, Unique
-from tickerloom.sources.tables import read_table
+from tickerloom.session import materialize
+from tickerloom.sources.tables import read_history
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.store import Warehouse
 
@@ -86,5 +86,8 @@ def _report(rows: DataFrame, violations: dict[Check, str], row_count: str) -> Da
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each of the 61 declared checks."""
-    report = check_models(Warehouse.scratch(spark), planned_models(partial(read_table, spark, data_dir)))
+    given = read_history(spark, data_dir)
+    # Five models are made from the enriched prices, which are therefore computed just once.
+    given[ENRICHED_PRICES.name] = materialize(planned_models(given)(ENRICHED_PRICES.name))
+    report = check_models(Warehouse.scratch(spark), planned_models(given))
     return report.select("model", "rule", "column_name", "violations")

@@ -7,13 +7,13 @@ and `body`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import broadcast_if_few
+from tickerloom.operators.joins import broadcast_if_few, join_hint
 from tickerloom.operators.rows import first_row, spread
 from tickerloom.session import materialize
 from tickerloom.sources.tables import file_stream, read_table, stream_table
@@ -72,12 +72,24 @@ def newest(files: DataFrame, *key: str) -> DataFrame:
     return first_row(files, key, newest_first())
 
 
+def newest_files(files: DataFrame, *key: str, preferring: Sequence[Column] = ()) -> DataFrame:
+    """For each key, the file that comes first by `preferring` and is then the newest.
+
+    The choice is made without the bodies. Only the chosen ones are then fetched, and shared among the tasks; the
+    stretch of an archive that arrived before all of them is skipped by its Parquet statistics.
+    """
+    chosen = materialize(first_row(files.drop("body"), key, [*preferring, *newest_first()]).select("file_id"))
+    count, first_id = chosen.agg(F.count("*"), F.min("file_id")).first()
+    recent = files.where(F.col("file_id") >= first_id)
+    return recent.join(join_hint(chosen, count), "file_id", "left_semi").repartition("file_id")
+
+
 def newest_usable(files: DataFrame, subject: str, screen: Callable[[DataFrame], DataFrame], usable: str) -> DataFrame:
     """Each subject's newest screened file among those that meet the SQL condition `usable`.
 
     That is nearly always its newest file, so older ones are parsed only for the subjects for which it is not.
     """
-    first_try = materialize(screen(newest(files, subject)))
+    first_try = materialize(screen(newest_files(files, subject)))
     unlucky = broadcast_if_few(first_try.where(f"({usable}) IS NOT TRUE").select(subject))
     second_try = screen(files.join(unlucky, subject, "left_semi").repartition("file_id")).where(usable)
     return first_try.where(usable).unionByName(newest(second_try, subject))

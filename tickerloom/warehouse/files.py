@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,6 +54,39 @@ class Files:
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not yet taken, on the same file system."""
+        system, target = self._resolve(new_path)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(self._path_class(path), target):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         target = self._path_class(path)
         return target.getFileSystem(self._settings), target
+
+
+class Journal:
+    """Small JSON records in a folder, numbered from 1 without gaps, of which the last counts."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = Files(spark)
+        self._folder = folder
+
+    def has(self, number: int) -> bool:
+        return self._files.exists(self._path(number))
+
+    def latest(self) -> tuple[int, Any]:
+        """The last number and its record, or 0 and None. It is found without listing them all."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self.has(number)) - 1
+        return last, json.loads(self._files.read_text(self._path(last))) if last else None
+
+    def append(self, number: int, record: Any) -> None:
+        """Raises FileExistsError if another writer has taken the number."""
+        self._files.publish_text(self._path(number), json.dumps(record, indent=1))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

@@ -7,7 +7,8 @@ batch small enough to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -18,6 +19,8 @@ from tickerloom.session import materialize
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.table import Folder, Table, Version, in_periods
 
+MAX_REVISION_FOLDERS = 16
+
 
 class MergeMode(StrEnum):
     """Which row survives when a key is both stored and incoming."""
@@ -72,11 +75,28 @@ def insert_absent(table: Table, batch: DataFrame) -> Merged:
 
     Unless the table is empty the batch is read several times. Use `merge` for one that is expensive to compute.
     """
-    spec, version = table.spec, table.version()
+    version = table.version()
+    return append(table, absent_rows(table, batch, version), version)
+
+
+def absent_rows(table: Table, batch: DataFrame, version: Version) -> DataFrame:
+    """The rows of `batch`, which is read several times, whose key that version of the table lacks."""
+    spec = table.spec
     folders = table.folders_for(batch, version.folders) if spec.date_column in spec.key else version.folders
-    if folders:
-        batch = _missing(batch, _matching(table.read(folders), batch, spec), spec)
-    return append(table, batch, version)
+    return _missing(batch, _matching(table.read(folders), batch, spec), spec) if folders else batch
+
+
+def append_revisions(table: Table, rows: DataFrame, current: Callable[[DataFrame], DataFrame]) -> None:
+    """Add newer revisions of rows to a table whose readers pick the `current` ones, and leave the old ones in place.
+
+    Only once a period has gathered many writes is it rewritten, without its outdated revisions.
+    """
+    version = table.version()
+    folders = [*version.folders, *table.stage(rows)]
+    writes = Counter(folder.period for folder in folders)
+    if crowded := [folder for folder in folders if writes[folder.period] > MAX_REVISION_FOLDERS]:
+        folders = [folder for folder in folders if folder not in crowded] + table.stage(current(table.read(crowded)))
+    table.publish(version, folders)
 
 
 def upsert(table: Table, batch: DataFrame) -> Merged:
@@ -90,16 +110,32 @@ def upsert(table: Table, batch: DataFrame) -> Merged:
     loaded, candidates = table.read(added), version.folders if added else ()
     if spec.date_column in spec.key:
         candidates = in_periods(candidates, {folder.period for folder in added})
-    replaced = table.folders_for(_matching(table.read(candidates), loaded, spec), candidates) if candidates else ()
-    kept = [folder for folder in version.folders if folder not in replaced]
-    if replaced:
-        are_adopted = any(folder.period is None for folder in replaced)
-        kept += table.stage(_missing(table.read(replaced), loaded, spec), gather=are_adopted)
+    kept, replaced = _without(table, version, candidates, loaded)
     table.publish(version, [*kept, *added])
     table.combine_small_writes()
     return Merged(table, added, kept, replaced)
 
 
+def withdraw(table: Table, rows: DataFrame) -> None:
+    """Take stored rows out of the table. Only their periods are rewritten."""
+    version = table.version()
+    kept, _ = _without(table, version, table.folders_for(rows, version.folders), rows)
+    table.publish(version, kept)
+
+
+def _without(
+    table: Table, version: Version, candidates: Sequence[Folder], keys: DataFrame
+) -> tuple[list[Folder], Sequence[Folder]]:
+    """Folders with all rows of the version but those with the keys, which lie in `candidates`; and those replaced."""
+    spec = table.spec
+    replaced = table.folders_for(_matching(table.read(candidates), keys, spec), candidates) if candidates else ()
+    kept = [folder for folder in version.folders if folder not in replaced]
+    if replaced:
+        are_adopted = any(folder.period is None for folder in replaced)
+        kept += table.stage(_missing(table.read(replaced), keys, spec), gather=are_adopted)
+    return kept, replaced
+
+
 def _matching(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
     return _join_keys(rows, others, spec, "left_semi")
 

@@ -16,8 +16,11 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     `period` ("month" or "year") splits the table into folders by `date_column`, so that a merge reads and rewrites
-    only the periods it touches. Files are sorted by `sort`, or else by the key. `widths` are the longest texts that
-    a bulk load stores. `repeats_keys` says that any number of rows may share a key, as in imported history.
+    only the periods it touches. Files are sorted by `sort`, or else by the key. `repeats_keys` says that any number
+    of rows may share a key, as in imported history.
+
+    Bulk loads enforce the rest: the key and the `required` columns are never null, numbers stay below their `limits`
+    in absolute value, and texts are cut to their `widths`.
     """
 
     name: str
@@ -26,6 +29,8 @@ class TableSpec:
     date_column: str | None = None
     period: str | None = None
     sort: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    limits: Mapping[str, float] = field(default_factory=dict)
     widths: Mapping[str, int] = field(default_factory=dict)
     repeats_keys: bool = False
 
@@ -33,6 +38,16 @@ class TableSpec:
     def schema(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def lacks_value(self) -> str:
+        """SQL for whether a row lacks a value that it must have."""
+        return " OR ".join(f"{name} IS NULL" for name in (*self.key, *self.required))
+
+    @property
+    def out_of_range(self) -> str:
+        """SQL for whether a row has a number beyond its limit."""
+        return " OR ".join(f"(abs({name}) >= {limit}D) IS TRUE" for name, limit in self.limits.items()) or "false"
+
 
 BAR_VALUES = dict(open_price="double", high="double", low="double", close_price="double", volume="bigint")
 CALENDAR_VALUES = dict(day="int", month="int", year="int", quarter="int", day_of_week="int", week_of_year="int")
@@ -44,9 +59,16 @@ STOCK_PRICES = TableSpec(
     date_column="date",
     period="month",
     sort=("date", "symbol"),
+    limits=dict(open_price=1e8, high=1e8, low=1e8, close_price=1e8),
+    widths=dict(symbol=20),
 )
 DIM_DATE = TableSpec("dim_date", dict(date="date", **CALENDAR_VALUES), key=("date",), date_column="date")
-DIM_METADATA = TableSpec("dim_metadata", dict(symbol="string", company_name="string", sector="string"), key=("symbol",))
+DIM_METADATA = TableSpec(
+    "dim_metadata",
+    dict(symbol="string", company_name="string", sector="string"),
+    key=("symbol",),
+    widths=dict(symbol=20, company_name=255, sector=100),
+)
 FUNDAMENTALS = TableSpec(
     "fundamentals",
     dict(
@@ -61,6 +83,9 @@ FUNDAMENTALS = TableSpec(
     key=("symbol", "period_end_date", "metric"),
     date_column="period_end_date",
     period="year",
+    required=("form_type",),
+    limits=dict(value=1e16),
+    widths=dict(symbol=10, form_type=10, metric=50, unit=20),
 )
 MACROS = TableSpec(
     "macros",
@@ -68,6 +93,9 @@ MACROS = TableSpec(
     key=("series_id", "date"),
     date_column="date",
     period="year",
+    required=("value",),
+    limits=dict(value=1e6),
+    widths=dict(series_id=20),
     repeats_keys=True,
 )
 NEWS_SENTIMENT = TableSpec(
@@ -77,6 +105,8 @@ NEWS_SENTIMENT = TableSpec(
     date_column="date",
     period="month",
     sort=("symbol", "date"),
+    required=("date", "headline", "sentiment_score"),
+    limits=dict(sentiment_score=10),
     widths=dict(symbol=10, headline=500, source=500, url=500),
     repeats_keys=True,
 )

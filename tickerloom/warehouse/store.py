@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.session import scratch_folder
 from tickerloom.sources.tables import table_paths
 from tickerloom.warehouse.files import Files
+from tickerloom.warehouse.names import define_view
 from tickerloom.warehouse.schema import CORE_TABLES, TableSpec
 from tickerloom.warehouse.table import Table
 
@@ -41,9 +42,9 @@ class Warehouse:
             self.table(spec).create()
 
     def register(self, *specs: TableSpec) -> None:
-        """Make the current contents of tables, by default the six core ones, readable by name in Spark SQL."""
-        for spec in specs or CORE_TABLES:
-            self.read(spec).createOrReplaceTempView(spec.name)
+        """Make tables, by default the six core ones, readable by name in Spark SQL. The names follow every write."""
+        for table in map(self.table, specs or CORE_TABLES):
+            define_view(self.spark, table.spec.name, table.location, table.read)
 
     def superseded(self) -> list[str]:
         """The data folders that no table's latest version uses. They may be removed while no job is running."""

@@ -8,24 +8,21 @@ modified or deleted, so a DataFrame keeps seeing the version that it was made fr
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.warehouse.files import Files
+from tickerloom.warehouse.files import Files, Journal
+from tickerloom.warehouse.names import renew_views
 from tickerloom.warehouse.schema import TableSpec
 
 MAX_LOOSE_FOLDERS = 32
 
-# Dates outside this span join its first or last period, so that ancient or faulty ones cannot multiply the folders.
-SPLIT_INTO_PERIODS = ("DATE '2000-01-01'", "DATE '2049-12-31'")
-
 
 class ConcurrentWrite(RuntimeError):
     """Another job changed the table since this one read it. Nothing was published; run the job again."""
@@ -59,22 +56,15 @@ class Table:
         self.location = location
         self.spec = spec
         self._files = Files(spark)
+        self._versions = Journal(spark, f"{location}/_versions")
 
     def version(self) -> Version:
-        """The latest published state. Numbers have no gaps, so it is found without listing them all."""
-
-        def is_unused(number: int) -> bool:
-            return not self._files.exists(self._listing_path(number))
-
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        folders = json.loads(self._files.read_text(self._listing_path(latest))) if latest else []
-        return Version(latest, tuple(Folder(**folder) for folder in folders))
+        """The latest published state."""
+        number, folders = self._versions.latest()
+        return Version(number, tuple(Folder(**folder) for folder in folders or ()))
 
     def exists(self) -> bool:
-        return self._files.exists(self._listing_path(1))
+        return self._versions.has(1)
 
     def create(self, adopt: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at `adopt` without copying it."""
@@ -95,18 +85,30 @@ class Table:
 
     def period(self) -> Column:
         """The period of a row. A table without periods has just one."""
-        if not self.spec.period:
-            return F.lit("all")
-        first, last = SPLIT_INTO_PERIODS
-        return F.trunc(F.expr(f"least(greatest({self.spec.date_column}, {first}), {last})"), self.spec.period)
+        return F.trunc(self.spec.date_column, self.spec.period) if self.spec.period else F.lit("all")
+
+    def periods_of(self, dated_rows: DataFrame) -> set[str]:
+        """The periods in which the rows lie."""
+        return {period for (period,) in dated_rows.select(self.period().cast("string")).distinct().collect()}
 
     def folders_for(self, dated_rows: DataFrame, folders: Sequence[Folder] | None = None) -> Sequence[Folder]:
         """Those of the folders that can hold the dates of `dated_rows`. Only the distinct periods are collected."""
         folders = self.version().folders if folders is None else folders
         if not self.spec.period or all(folder.period is None for folder in folders):
             return folders
-        periods = dated_rows.select(self.period().cast("string")).distinct().collect()
-        return in_periods(folders, {period for (period,) in periods})
+        return in_periods(folders, self.periods_of(dated_rows))
+
+    def folders_since(self, day: date | None) -> Sequence[Folder]:
+        """The latest version's folders that can hold `day` or a later date; none without a day."""
+        if day is None:
+            return []
+        first = day.replace(month=1 if self.spec.period == "year" else day.month, day=1).isoformat()
+        folders = self.version().folders
+        return [folder for folder in folders if not (self.spec.period and folder.period and folder.period < first)]
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The rows with just the table's columns, in its types."""
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
 
     def stage(self, rows: DataFrame, compact: bool = False, gather: bool = True) -> list[Folder]:
         """Write rows to new folders, which no reader sees until they are published.
@@ -115,8 +117,7 @@ class Table:
         `compact` also spends a sampling pass to give each file a narrow range of keys; it is for rows that come
         straight from a scan.
         """
-        typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
-        arranged = typed.withColumn("period", self.period())
+        arranged = self.typed(rows).withColumn("period", self.period())
         if compact:
             # The input split breaks ties, so that the copies of a repeated key can go to several files.
             ranged = arranged.withColumn("split", F.spark_partition_id())
@@ -135,11 +136,11 @@ class Table:
         """Make `folders` the version that follows `base`, unless that would change nothing."""
         if base.number and tuple(folders) == base.folders:
             return
-        listing = json.dumps([folder._asdict() for folder in folders], indent=1)
         try:
-            self._files.publish_text(self._listing_path(base.number + 1), listing)
+            self._versions.append(base.number + 1, [folder._asdict() for folder in folders])
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.spec.name} changed after version {base.number} was read") from error
+        renew_views(self.spark, self.location)
 
     def overwrite(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -172,8 +173,5 @@ class Table:
             others = [folder for folder in base.folders if folder not in folders]
             self.publish(base, others + self.stage(self.read(folders), compact=True))
 
-    def _listing_path(self, number: int) -> str:
-        return f"{self.location}/_versions/{number:010d}.json"
-
     def _period_names(self, write: str) -> list[str]:
         return [name for name in self._files.names(f"{self.location}/data/{write}") if name.startswith("period=")]
