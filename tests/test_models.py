@@ -1,22 +1,22 @@
 """The models, their incremental upkeep, their checks and their export."""
 
 import csv
-from pathlib import Path
 from statistics import stdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.stops import contents, stopping_at
+from tests.stops import assert_same_contents, contents, stopping_at
 from tests.support import assert_matches_sql, assert_same_rows, bar, day, frame, history, rows_of, run_sql
 from tickerloom.functions.text import title_case
 from tickerloom.jobs.build import build_models
 from tickerloom.jobs.bulk import load_staged_prices
-from tickerloom.jobs.export import current_export, export_reports
+from tickerloom.jobs.export import export_reports
 from tickerloom.jobs.performance import extend_performance, repair_performance
+from tickerloom.jobs.progress import price_progress
 from tickerloom.plans.crosscheck import DAILY_STOCK_PERFORMANCE_SQL, MODEL_SQL, NORMALISED_COMPANIES_SQL
 from tickerloom.plans.marts import daily_performance, enrich_prices
-from tickerloom.plans.models import DAILY_PERFORMANCE, MACRO_OVERLAY, SENTIMENT_AND_RETURNS
+from tickerloom.plans.models import DAILY_PERFORMANCE, ENRICHED_PRICES, FUNDAMENTAL_RATIOS, MODEL_TABLES
 from tickerloom.plans.reports import REPORTS, run_report
 from tickerloom.plans.staging import normalise_companies, staged_companies
 from tickerloom.quality.checks import CHECKS, Relationship, RowCheck, Unique, not_null
@@ -92,14 +92,20 @@ def test_a_failed_model_stops_only_its_dependants_and_keeps_its_contents(spark,
         assert_same_rows(built, run_sql(odd_dir, statement).select(built.columns))
 
     upsert(warehouse.table(STOCK_PRICES), frame(spark, [bar("S1", 90, 7.0), bar("ONE", 0, 6.0)], "stock_prices"))
+    price_progress(warehouse)
     before = contents(warehouse)
+    with stopping_at(ENRICHED_PRICES.name, raises="Not built") as failure:
+        build_models(warehouse)
+    assert failure.value.not_built == [spec.name for spec in MODEL_TABLES if spec is not FUNDAMENTAL_RATIOS]
+    assert_same_contents(warehouse, before)
+
     with stopping_at(DAILY_PERFORMANCE.name, raises="Not built") as failure:
         build_models(warehouse)
-    assert failure.value.not_built == [DAILY_PERFORMANCE.name, MACRO_OVERLAY.name, SENTIMENT_AND_RETURNS.name]
+    assert failure.value.not_built == [DAILY_PERFORMANCE.name]
     grown = {name for name, rows in contents(warehouse).items() if len(rows) != len(before[name])}
-    assert grown == {"int_stock_prices_enriched", "mart_sector_volume_summary"}
+    assert grown == {"int_stock_prices_enriched", "mart_sector_volume_summary", "mart_macro_stock_correlation"}
 
-    build_models(warehouse, full_refresh=True)
+    build_models(warehouse)
     assert_same_rows(warehouse.read(DAILY_PERFORMANCE), rebuilt_performance(warehouse))
 
 
@@ -134,7 +140,7 @@ def test_an_export_is_sorted_across_files_reads_back_and_replaces_the_last(spark
         export_reports(prices.where("raise_error('stopped by the test') IS NULL"), str(tmp_path))
     for name in REPORTS:
         report, lines = run_report(name, prices), []
-        for part in sorted(Path(current_export(spark, str(tmp_path)), name).glob("*.csv")):
+        for part in sorted((tmp_path / name).rglob("*.csv")):
             with part.open(newline="", encoding="utf-8") as file:
                 header, *rows = csv.reader(file)
             assert header == report.columns

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +25,28 @@ CSV_OPTIONS = {
 }
 
 
-def export_reports(prices: DataFrame, output_dir: str) -> str:
-    """Write the reports to a new numbered folder of `output_dir`, which then takes the place of the last export.
+def export_reports(prices: DataFrame, output_dir: str) -> None:
+    """Write each report to `output_dir/NAME`, in place of an earlier export.
 
-    Readers thus never see half an export, and nothing in `output_dir` is deleted. Lines ascend by symbol and date,
-    within each file and from each file to the next. Partitioning the prices by ranges of symbols serves the reports'
-    windows and this order with the same shuffle.
+    The reports are written aside and renamed once all are complete, so a failed export leaves the last one as it
+    was. Nothing is deleted: replaced reports are kept under `_earlier`, which Spark's readers pass over.
+
+    Lines ascend by symbol and date, within each file and from each file to the next. Partitioning the prices by
+    ranges of symbols serves the reports' windows and this order with the same shuffle.
     """
     files = Files(prices.sparkSession)
-    folder = f"{output_dir}/{max(_export_numbers(files, output_dir), default=0) + 1:06d}"
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    drafts = f"{output_dir}/_drafts/{run}"
     by_symbol = prices.select("symbol", "date", "close_price").repartitionByRange("symbol")
 
     def export(name: str) -> None:
-        run_report(name, by_symbol).sortWithinPartitions("symbol", "date").write.csv(f"{folder}/{name}", **CSV_OPTIONS)
+        run_report(name, by_symbol).sortWithinPartitions("symbol", "date").write.csv(f"{drafts}-{name}", **CSV_OPTIONS)
 
     concurrently(prices.sparkSession, *[partial(export, name) for name in REPORTS])
-    files.publish_text(f"{folder}/_SUCCESS", "")
-    return folder
-
-
-def current_export(spark: SparkSession, output_dir: str) -> str | None:
-    """The folder of the latest complete export."""
-    files = Files(spark)
-    folders = [f"{output_dir}/{number:06d}" for number in sorted(_export_numbers(files, output_dir), reverse=True)]
-    return next((folder for folder in folders if files.exists(f"{folder}/_SUCCESS")), None)
-
-
-def _export_numbers(files: Files, output_dir: str) -> list[int]:
-    return [int(name) for name in files.names(output_dir) if name.isdecimal()]
+    for name in REPORTS:
+        if files.exists(f"{output_dir}/{name}"):
+            files.rename(f"{output_dir}/{name}", f"{output_dir}/_earlier/{run}/{name}")
+        files.rename(f"{drafts}-{name}", f"{output_dir}/{name}")
 
 
 def describe_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,5 +67,6 @@ def describe_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytics_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four reports and describe the files as written."""
-    folder = export_reports(read_table(spark, data_dir, "stock_prices"), scratch_folder(spark, "export"))
+    folder = scratch_folder(spark, "export")
+    export_reports(read_table(spark, data_dir, "stock_prices"), folder)
     return describe_export(spark, folder)
