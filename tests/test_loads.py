@@ -1,12 +1,14 @@
 """The load jobs: repeating and resuming them, their options and what they set aside."""
 
 from functools import partial
+from unittest import mock
 
 import pytest
 
 from tests.stops import assert_same_contents, contents, stopping_at
 from tests.support import assert_same_rows, bar, day, frame, moment, price_body, rows_of, run_sql, write_tables
 from tickerloom.jobs import crosscheck
+from tickerloom.jobs.batches import load_batches, refused_batches
 from tickerloom.jobs.bulk import AUDITED_NEWS, bulk_load, load_staged_prices
 from tickerloom.jobs.companies import UNRESOLVED_SYMBOLS, load_companies, resolve_filers
 from tickerloom.jobs.filings import load_filings
@@ -16,14 +18,17 @@ from tickerloom.jobs.news import REJECTED_ARTICLES, load_news
 from tickerloom.jobs.prices import SKIPPED_SYMBOLS, load_daily_prices, reprocess_prices
 from tickerloom.jobs.screening import ACCEPTED_QUOTE_FILES, screen_landing
 from tickerloom.jobs.setup import set_up
+from tickerloom.operators.polarity import with_polarity
 from tickerloom.sources.json_lines import stage_json_lines
 from tickerloom.sources.landing import QUOTES
+from tickerloom.sources.news import screen_news_files
 from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.merge import MergeMode
 from tickerloom.warehouse.schema import (
     CORE_TABLES,
     DIM_DATE,
     DIM_METADATA,
+    FUNDAMENTALS,
     HISTORY_TABLES,
     MACROS,
     STOCK_PRICES,
@@ -173,13 +178,19 @@ GOOD_LINE = '{"series_id": "X", "date": "2021-01-04", "value": 1}'
         GOOD_LINE.replace("01-04", "02-30"),
         "{}",
         "null",
+        f"{GOOD_LINE}] junk",
+        f"{GOOD_LINE},{GOOD_LINE}",
+        GOOD_LINE.replace("01-04", "01-04 junk"),
+        GOOD_LINE.replace("2021-01-04", "2021"),
+        GOOD_LINE.replace("1}", "null}"),
+        GOOD_LINE.replace("1}", "-1e6}"),
     ],
 )
 def test_one_bad_line_aborts_a_bulk_load(fresh, tmp_path, line):
     warehouse = fresh()
     before = warehouse.table(MACROS).version()
     (tmp_path / "lines.json").write_text(f"{GOOD_LINE}\n{line}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|required fields"):
+    with pytest.raises(Exception, match="A line (is unreadable|lacks|has a number out of range)"):
         bulk_load(warehouse, MACROS, str(tmp_path))
     assert warehouse.table(MACROS).version() == before
 
@@ -194,6 +205,42 @@ def test_a_bulk_load_keeps_a_unique_key_unique(spark, warehouse):
     assert_same_rows(warehouse.read(STOCK_PRICES), [bar("A", 0, 1.0)])
 
 
+def test_batches_are_refused_whole_and_loading_twice_changes_nothing(spark, warehouse):
+    def figure(symbol, form="10-K", value=1.0, unit="USD"):
+        return (symbol, day(0), form, "revenue", value, unit, None)
+
+    accepted = [figure("OK", form=""), figure("OK", form=""), figure("𝄞" * 11, value=9.9e15, unit=None)]
+    refused = [figure("GAP"), figure("GAP", form=None), figure("𝄞" * 12, value=-1e16), figure(None)]
+    folder = stage_json_lines(frame(spark, accepted + refused, "fundamentals"))
+    with pytest.raises(RejectedInput):
+        load_batches(warehouse, FUNDAMENTALS, folder, strict=True)
+    assert not warehouse.table(FUNDAMENTALS).exists()
+
+    for _ in range(2):
+        report = load_batches(warehouse, FUNDAMENTALS, folder).drop("table_name")
+    loaded = [("OK", 2, 0, 0, 0, 2), ("𝄞" * 11, 1, 0, 0, 1, 1)]
+    assert_same_rows(report, [*loaded, ("GAP", 2, 1, 0, 0, 0), ("𝄞" * 12, 1, 0, 1, 1, 0), (None, 1, 1, 0, 0, 0)])
+    assert_same_rows(warehouse.read(FUNDAMENTALS), [*accepted[:2], figure("𝄞" * 10, value=9.9e15, unit=None)])
+    reasons = [("GAP", "missing_value"), ("𝄞" * 12, "out_of_range"), (None, "missing_value")]
+    assert_same_rows(warehouse.read(refused_batches(FUNDAMENTALS)).select("subject", "reason"), reasons)
+
+
+def test_news_is_parsed_once_and_stored_articles_are_not_scored(fresh, odd_dir):
+    warehouse, scored, parsed = fresh(), [], []
+
+    def scorer(rows, lexicon):
+        scored.append(rows.count())
+        return with_polarity(rows, lexicon)
+
+    def screen(files):
+        parsed.append(files.count())
+        return screen_news_files(files)
+
+    with mock.patch("tickerloom.jobs.news.screen_news_files", screen):
+        added = [load_scored_news(warehouse, odd_dir, scorer=scorer).loaded().count() for _ in range(2)]
+    assert scored == added and added[0] > 0 and added[1] == parsed[1] == 0
+
+
 def test_setup_resumes_and_neither_empties_nor_doubles_a_table(spark, warehouse, odd_dir):
     with stopping_at("macros"):
         set_up(warehouse, odd_dir)

@@ -8,11 +8,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tickerloom
 from tickerloom.analytics.archive import record_company_history, record_macro_vintages
+from tickerloom.jobs.batches import load_batches
 from tickerloom.jobs.build import build_models, open_models
 from tickerloom.jobs.bulk import bulk_load, load_staged_prices, read_staged_lines
 from tickerloom.jobs.catalog import publish_bucketed_prices, publish_to_catalog
@@ -23,8 +26,9 @@ from tickerloom.jobs.macro import load_macros
 from tickerloom.jobs.maintenance import maintain
 from tickerloom.jobs.news import load_news
 from tickerloom.jobs.nightly import StagePolicy, run_nightly
-from tickerloom.jobs.performance import repair_performance
+from tickerloom.jobs.performance import extend_performance, repair_performance
 from tickerloom.jobs.prices import load_daily_prices, reprocess_prices
+from tickerloom.jobs.refresh import refresh
 from tickerloom.jobs.screening import screen_landing
 from tickerloom.jobs.setup import set_up
 from tickerloom.operators.polarity import with_polarity
@@ -33,6 +37,7 @@ from tickerloom.plans.models import MODELS
 from tickerloom.quality.suite import check_models
 from tickerloom.session import build_session
 from tickerloom.sources.landing import NEWS, QUOTES, stream_feed
+from tickerloom.sources.modifiers import read_modifiers
 from tickerloom.sources.tables import WAREHOUSE_TABLES, read_table, stream_table
 from tickerloom.streaming.feed_health import follow_feed_health, watched_feeds
 from tickerloom.streaming.indicators import follow_indicators
@@ -72,7 +77,7 @@ OPTIONS = {
     "mode": dict(type=MergeMode, choices=list(MergeMode), help="which row survives when a key is already stored"),
     "strict": dict(action="store_true", help="fail on rejected input instead of setting it aside"),
     "rules": dict(action="store_true", help="score with negation, intensifiers, capitals, contrast and punctuation"),
-    "full_refresh": dict(action="store_true", help="rebuild the incremental mart as well"),
+    "full_refresh": dict(action="store_true", help="write every model whole, not just what changed"),
     "retry_seconds": dict(type=float, help="the pause before a failed stage is retried"),
     "table": dict(choices=list(WAREHOUSE_TABLES)),
     "database": dict(help="the catalog database"),
@@ -146,7 +151,8 @@ def news(
 ) -> None:
     """Load news articles, scored with the landing area's `sentiment_lexicon` table."""
     lexicon = read_table(warehouse.spark, landing, "sentiment_lexicon")
-    load_news(warehouse, landing, lexicon, symbols, mode, strict, with_rule_polarity if rules else with_polarity)
+    scorer = partial(with_rule_polarity, modifiers=read_modifiers(warehouse.spark, landing)) if rules else with_polarity
+    load_news(warehouse, landing, lexicon, symbols, mode, strict, scorer)
 
 
 def staged_prices(warehouse: Warehouse, path: str, mode: MergeMode = MergeMode.INCOMING_WINS) -> None:
@@ -159,6 +165,11 @@ def bulk(warehouse: Warehouse, table: str, path: str, mode: MergeMode = MergeMod
     bulk_load(warehouse, WAREHOUSE_TABLES[table], path, mode)
 
 
+def batches(warehouse: Warehouse, table: str, path: str, strict: bool = False) -> None:
+    """Merge JSON-lines files into a table, leaving out and showing the symbols or series that break its constraints."""
+    load_batches(warehouse, WAREHOUSE_TABLES[table], path, strict).where("loaded_rows = 0").show(truncate=False)
+
+
 def follow(
     warehouse: Warehouse, stream: str, landing: str, every: str | None = None, files_per_batch: int | None = None
 ) -> None:
@@ -176,9 +187,9 @@ def follow(
 
 
 def export(warehouse: Warehouse, output_dir: str) -> None:
-    """Write the four price reports as CSV, and print the folder that holds them."""
+    """Write the four price reports as CSV, each in a folder of its name."""
     _require(warehouse, STOCK_PRICES)
-    print(export_reports(warehouse.read(STOCK_PRICES), output_dir))
+    export_reports(warehouse.read(STOCK_PRICES), output_dir)
 
 
 def maintain_all(warehouse: Warehouse) -> None:
@@ -204,10 +215,13 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "news": news,
     "staged-prices": staged_prices,
     "bulk": bulk,
+    "batches": batches,
     "screen": screen_landing,
     "company-history": record_company_history,
     "macro-vintages": record_macro_vintages,
     "build": build_models,
+    "refresh": refresh,
+    "extend": extend_performance,
     "repair": repair_performance,
     "check": check,
     "export": export,

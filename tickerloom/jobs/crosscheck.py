@@ -202,3 +202,69 @@ ANALYTICS_CSV_EXPORT_SQL = " UNION ALL ".join(
         ("cumulative_return", plans.CUMULATIVE_RETURN_SQL, ["close_price", "first_close", "cumulative_return"]),
     ]
 )
+
+_PROFILED_COLUMNS = {
+    "int_stock_prices_enriched": "open_price high low close_price daily_return first_close",
+    "mart_daily_stock_performance": "close_price daily_return sma_5 sma_20 volatility_21 cumulative_return",
+    "mart_sector_volume_summary": "avg_daily_return",
+    "mart_fundamental_metrics": "revenue net_income eps_diluted long_term_debt total_assets revenue_yoy_growth "
+    "debt_to_assets",
+    "mart_macro_stock_correlation": "daily_return close_price fed_funds_rate cpi yield_curve_spread unemployment_rate",
+    "mart_sentiment_vs_returns": "avg_sentiment_score daily_return close_price next_day_return",
+}
+WAREHOUSE_REFRESH_SQL = _over_tables(
+    plans.WITH_MODELS_SQL
+    + " UNION ALL ".join(
+        f"""SELECT '{model}' AS model, sector,
+                   date_trunc('month', {_MODEL_DATES.get(model, "date")})::DATE AS month_start,
+                   '{column}' AS column_name, count(*) AS row_count, count({column}) AS value_count,
+                   coalesce(sum(abs({column})), 0) AS absolute_sum
+            FROM {model} GROUP BY ALL"""
+        for model, columns in _PROFILED_COLUMNS.items()
+        for column in columns.split()
+    ),
+    stock_prices=STAGED_PRICE_UPSERT_SQL,
+    dim_metadata=COMPANY_DIMENSION_LOAD_SQL,
+    fundamentals=FILINGS_LOAD_SQL,
+    macros=MACRO_LOAD_SQL,
+    news_sentiment=f"FROM news_sentiment UNION ALL FROM ({NEWS_LOAD_SQL})",
+)
+
+CONSTRAINED_BULK_LOAD_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {subject} AS subject, count(*) AS row_count,
+               count(*) FILTER ({" OR ".join(f"{name} IS NULL" for name in required.split())}) AS missing_rows,
+               count(*) FILTER ({overflows}) AS overflow_rows, count(*) FILTER ({is_long}) AS long_rows,
+               if(missing_rows + overflow_rows > 0, 0, row_count) AS loaded_rows
+        FROM {table} GROUP BY {subject}"""
+    for table, subject, required, overflows, is_long in [
+        (
+            "stock_prices",
+            "symbol",
+            "symbol date",
+            "greatest(abs(open_price), abs(high), abs(low), abs(close_price)) >= 1e8",
+            "length(symbol) > 20",
+        ),
+        (
+            "dim_metadata",
+            "symbol",
+            "symbol",
+            "false",
+            "length(symbol) > 20 OR length(company_name) > 255 OR length(sector) > 100",
+        ),
+        (
+            "fundamentals",
+            "symbol",
+            "symbol period_end_date form_type metric",
+            "abs(value) >= 1e16",
+            "length(symbol) > 10 OR length(form_type) > 10 OR length(metric) > 50 OR length(unit) > 20",
+        ),
+        ("macros", "series_id", "series_id date value", "abs(value) >= 1e6", "length(series_id) > 20"),
+        (
+            "news_sentiment",
+            "symbol",
+            "symbol date headline sentiment_score url",
+            "abs(sentiment_score) >= 10",
+            "length(symbol) > 10 OR greatest(length(headline), length(source), length(url)) > 500",
+        ),
+    ]
+)
