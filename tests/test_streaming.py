@@ -9,7 +9,7 @@ import pytest
 
 from tests.odd_tables import odd_rows
 from tests.stops import stopping_at
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, bar, moment, price_body, run_sql
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, bar, day, moment, price_body, run_sql
 from tickerloom.cli import follow
 from tickerloom.jobs.crosscheck import PAYLOAD_SCREENING_SQL
 from tickerloom.jobs.intake import quarantine_of
@@ -17,10 +17,10 @@ from tickerloom.sources.landing import QUOTES
 from tickerloom.sources.tables import SCHEMAS
 from tickerloom.streaming import crosscheck
 from tickerloom.streaming.feed_health import FEED_HEALTH
-from tickerloom.streaming.indicators import LATEST_INDICATORS
+from tickerloom.streaming.indicators import INDICATOR_REVISIONS, latest_indicators
 from tickerloom.streaming.late_bars import LATE_LINES, line_verdicts
 from tickerloom.streaming.news_prices import MATCHED_ARTICLES
-from tickerloom.streaming.price_files import prices_with_source
+from tickerloom.streaming.price_files import BAR_SOURCES, prices_with_source
 from tickerloom.streaming.sector_volume import LIVE_SECTOR_VOLUME
 from tickerloom.streaming.sentiment import SLIDING_SENTIMENT
 from tickerloom.warehouse.schema import DIM_METADATA, STOCK_PRICES
@@ -78,6 +78,19 @@ def test_price_files(warehouse, deliver, odd_dir, stop):
     assert warehouse.table(STOCK_PRICES).version() == version
 
 
+def test_a_file_that_repeats_stored_bars_rewrites_no_month(warehouse, deliver):
+    def download(number, days):
+        return [(number, "NEW", "NEW/NEW_2021-04-01.json", moment(number), price_body(dict.fromkeys(days, 1.0)))]
+
+    deliver("price-files", quote_files=download(1, range(100)))
+    before = {spec.name: set(warehouse.table(spec).version().folders) for spec in (STOCK_PRICES, BAR_SOURCES)}
+    deliver("price-files", quote_files=download(2, range(1, 101)))
+    for spec in (STOCK_PRICES, BAR_SOURCES):
+        assert before[spec.name] < set(warehouse.table(spec).version().folders)
+    sources = prices_with_source(warehouse).where("symbol = 'NEW'").groupBy("file_id").count()
+    assert_same_rows(sources, [(1, 1), (2, 100)])
+
+
 def test_price_files_can_land_as_raw_json(warehouse, deliver, tmp_path):
     folder = tmp_path / "quote_files" / "RAW"
     folder.mkdir(parents=True)
@@ -89,11 +102,14 @@ def test_price_files_can_land_as_raw_json(warehouse, deliver, tmp_path):
     assert_same_rows(warehouse.read(STOCK_PRICES).where("symbol = 'RAW'"), [bar("RAW", 0, 2.0), bar("RAW", 1, 1.0)])
 
 
-@pytest.mark.parametrize("stop", ["marked_lines", "stock_prices", "symbol_marks"])
-def test_late_bars_with_cuts_inside_a_staging_time_and_lines_delivered_again(warehouse, deliver, odd_dir, stop):
-    lines = sorted(random.Random(1).sample(ROWS[LINES], len(ROWS[LINES])), key=lambda line: line[1])
-    first, second, third = thirds(lines)
-    assert first[-1][1] == second[0][1]
+@pytest.mark.parametrize(
+    "in_order, stop",
+    [(True, "marked_lines"), (True, "stock_prices"), (True, "symbol_marks"), (False, "stock_prices")],
+)
+def test_late_bars_do_not_depend_on_the_cut_or_on_lines_delivered_again(warehouse, deliver, odd_dir, in_order, stop):
+    lines = random.Random(1).sample(ROWS[LINES], len(ROWS[LINES]))
+    first, second, third = thirds(sorted(lines, key=lambda line: line[1]) if in_order else lines)
+    assert first[-1][1] == second[0][1] or not in_order
     deliver("late-bars", **{LINES: first})
     with stopping_at(stop):
         deliver("late-bars", **{LINES: second})
@@ -115,11 +131,18 @@ def test_a_lower_line_in_a_later_batch_takes_over_the_bar(warehouse, deliver):
     assert_same_rows(warehouse.read(STOCK_PRICES).where("symbol = 'NEW'"), [bar("NEW", 0, 1.0)])
 
 
-def test_indicators(warehouse, deliver, odd_dir):
+def test_a_line_staged_earlier_but_delivered_later_makes_a_loaded_one_late(warehouse, deliver):
+    deliver("late-bars", **{LINES: [(1, moment(5), *bar("NEW", 0, 1.0))]})
+    deliver("late-bars", **{LINES: [(2, moment(0), *bar("NEW", 1, 2.0))]})
+    assert_same_rows(line_verdicts(warehouse).select("mark", "status"), [(day(1), "late"), (None, "loaded")])
+    assert_same_rows(warehouse.read(STOCK_PRICES).where("symbol = 'NEW'"), [bar("NEW", 1, 2.0)])
+
+
+def test_indicators(warehouse, deliver, odd_dir, monkeypatch):
+    monkeypatch.setattr("tickerloom.warehouse.merge.MAX_REVISION_FOLDERS", 2)
     deliver_in_disorder(deliver, "indicators", [LINES], "latest_indicators")
-    indicators = warehouse.read(LATEST_INDICATORS)
-    assert_matches_sql(indicators.drop("recent_bars"), odd_dir, crosscheck.STREAM_ROLLING_INDICATORS_SQL)
-    assert indicators.selectExpr("max(size(recent_bars))").first()[0] == 22
+    assert_matches_sql(latest_indicators(warehouse), odd_dir, crosscheck.STREAM_ROLLING_INDICATORS_SQL)
+    assert warehouse.read(INDICATOR_REVISIONS).selectExpr("max(size(recent_bars))").first()[0] == 22
 
 
 @pytest.mark.parametrize("stop", ["sector_volume_lines", "live_sector_volume"])

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.rows import union_all, with_column_once
 from tickerloom.sources.documents import REFUSAL_SHAPE, REFUSAL_STATUS, parse_body
 from tickerloom.sources.landing import FILINGS, MACRO, NEWS, QUOTES, stream_feed
-from tickerloom.streaming.runner import start_stream
+from tickerloom.streaming.runner import session_for_small_state, start_stream
 from tickerloom.warehouse.merge import upsert
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.store import Warehouse
@@ -47,14 +47,15 @@ def hourly_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def watched_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> dict[str, DataFrame]:
     """A stream for each feed of a landing area."""
-    return {name: stream_feed(spark, landing, feed, files_per_batch) for name, feed in WATCHED_FEEDS.items()}
+    session = session_for_small_state(spark)
+    return {name: stream_feed(session, landing, feed, files_per_batch) for name, feed in WATCHED_FEEDS.items()}
 
 
 def follow_feed_health(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: str | None = None
 ) -> StreamingQuery:
     """Keep the health table current for the named streams of files."""
-    return start_stream(warehouse, "feed_health", hourly_health(feeds), store_health, every, state_partitions=2)
+    return start_stream(warehouse, "feed_health", hourly_health(feeds), store_health, every)
 
 
 def store_health(warehouse: Warehouse, changed_hours: DataFrame) -> None:

@@ -10,22 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.rows import top_rows
+from tickerloom.operators.rows import first_row, top_rows
 from tickerloom.plans.marts import LONGEST_WINDOW
 from tickerloom.sources.staged import last_lines
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming.runner import start_stream
-from tickerloom.warehouse.merge import upsert
+from tickerloom.warehouse.merge import append_revisions
 from tickerloom.warehouse.schema import STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
-LATEST_INDICATORS = TableSpec(
+# A batch appends to this table, so a symbol may have several rows; that with the highest revision counts.
+INDICATOR_REVISIONS = TableSpec(
     "latest_indicators",
     dict(
         symbol="string",
         date="date",
         **dict.fromkeys(["close_price", "daily_return", "sma_5", "sma_20", "volatility_21"], "double"),
         recent_bars="array<struct<date date, close_price double, staged_at timestamp_ntz, line_id bigint>>",
+        revision="bigint",
     ),
     key=("symbol",),
 )
@@ -33,19 +35,31 @@ LATEST_INDICATORS = TableSpec(
 
 def follow_indicators(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start the indicator table from the stored prices if it is new, then apply a stream of staged lines to it."""
-    table = warehouse.table(LATEST_INDICATORS)
+    table = warehouse.table(INDICATOR_REVISIONS)
     if not table.exists():
         never_staged = ["CAST(NULL AS timestamp_ntz) AS staged_at", "bigint(NULL) AS line_id"]
-        table.overwrite(_indicators(warehouse.read(STOCK_PRICES).selectExpr("*", *never_staged)))
+        stored = warehouse.read(STOCK_PRICES).selectExpr("*", *never_staged)
+        table.overwrite(_indicators(stored).withColumn("revision", F.lit(0)))
     return start_stream(warehouse, "indicators", lines, update_indicators, every)
 
 
 def update_indicators(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Recompute the rows of the symbols in the batch."""
-    table = warehouse.table(LATEST_INDICATORS)
-    known = table.read().join(lines.select("symbol").distinct(), "symbol", "left_semi")
+    """Add a new revision of the rows of the symbols in the batch."""
+    table = warehouse.table(INDICATOR_REVISIONS)
+    version = table.version()
+    known = _last_revisions(table.read(version.folders).join(lines.select("symbol").distinct(), "symbol", "left_semi"))
     known = known.selectExpr("symbol", "inline(recent_bars)")
-    upsert(table, _indicators(last_lines(known.unionByName(lines.select(*known.columns)))))
+    renewed = _indicators(last_lines(known.unionByName(lines.select(*known.columns))))
+    append_revisions(table, renewed.withColumn("revision", F.lit(version.number)), _last_revisions)
+
+
+def latest_indicators(warehouse: Warehouse) -> DataFrame:
+    """Each symbol's current indicators."""
+    return _last_revisions(warehouse.read(INDICATOR_REVISIONS)).drop("recent_bars", "revision")
+
+
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    return first_row(rows, ["symbol"], [F.desc("revision")])
 
 
 def _indicators(bars: DataFrame) -> DataFrame:
@@ -70,4 +84,4 @@ def stream_rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest return, moving averages and volatility after all staged lines were streamed in."""
     warehouse = Warehouse.scratch(spark, data_dir, STOCK_PRICES)
     follow_indicators(warehouse, stream_table(spark, data_dir, "staging_stock_prices")).awaitTermination()
-    return warehouse.read(LATEST_INDICATORS).drop("recent_bars")
+    return latest_indicators(warehouse)

@@ -1,7 +1,8 @@
-"""The last-loaded-date rule on a stream of staged lines, which must first arrive in the order of their staging.
+"""The last-loaded-date rule on a stream of staged lines, which may arrive in any order.
 
-A line's mark is the greatest date that its symbol had, stored or staged, before the line was staged. Within a batch
-any order will do. A line that comes in a later batch than it should meets the mark of that time, and so is sooner late.
+A line's mark is the greatest date that its symbol had, stored or staged, before the line was staged. A line that
+arrives after others which were staged later reopens their verdicts. Marks can only rise by that, so a late line stays
+late, while a loaded one may turn late and then gives up its bar.
 """
 
 from __future__ import annotations
@@ -10,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.joins import join_skewed
+from tickerloom.functions.dates import minute_number
+from tickerloom.operators.joins import forget_partitioning, join_null_safe, join_skewed
 from tickerloom.operators.returns import high_water_marks
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.staged import first_lines
 from tickerloom.sources.tables import STAGED_LINE_COLUMNS, stream_table
 from tickerloom.streaming.runner import start_stream
-from tickerloom.warehouse.merge import insert_absent, upsert
+from tickerloom.warehouse.merge import insert_absent, upsert, withdraw
 from tickerloom.warehouse.schema import STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.table import Table
 
 # Every line once, with its mark.
 MARKED_LINES = TableSpec(
@@ -46,20 +49,18 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Record the lines' marks first. Everything else follows from that record, so a repeated batch decides alike."""
     record, prices, marks_table = map(warehouse.table, (MARKED_LINES, STOCK_PRICES, SYMBOL_MARKS))
     lines = materialize(lines.distinct().withColumn("staged_on", F.col("staged_at").cast("date")))
-    earlier_folders = record.folders_for(lines)
-    earlier = record.read(earlier_folders)
     marks = marks_table.read() if marks_table.exists() else high_water_marks(prices.read())
-    added = insert_absent(record, _with_marks(lines, marks, earlier)).loaded()
+    recorded = record.read(record.folders_since(lines.agg(F.min("staged_on")).first()[0]))
+    arrivals = lines.groupBy("symbol").agg(F.min("staged_at").alias("since"))
+    reopened = join_skewed(recorded, arrivals, "symbol").where("staged_at >= since").drop("since")
 
-    seen_before = join_skewed(earlier, lines.select(*SAME_BAR).distinct(), SAME_BAR, "left_semi")
-    marked = added.unionByName(seen_before)
-    in_time = "mark IS NULL OR date > mark"
-    # A bar that an earlier batch loaded may now have a lower line, which takes its place.
-    load = upsert if earlier_folders and not seen_before.where(in_time).isEmpty() else insert_absent
+    open_lines = lines.unionByName(reopened.drop("mark")).distinct()
+    marked = materialize(_with_marks(open_lines, _starting_marks(arrivals, reopened, marks)))
+    upsert(record, join_null_safe(marked, reopened, ["line_id", "mark"], "left_anti"))
     reached = marks.withColumnRenamed("mark", "date").unionByName(lines.select("symbol", "date"))
     concurrently(
         warehouse.spark,
-        lambda: load(prices, first_lines(marked.where(in_time))),
+        lambda: _settle_bars(prices, marked, were_reopened=not reopened.isEmpty()),
         lambda: insert_absent(warehouse.table(LATE_LINES), marked.where("date <= mark")),
         lambda: marks_table.overwrite(high_water_marks(reached)),
     )
@@ -78,23 +79,45 @@ def line_verdicts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _with_marks(lines: DataFrame, marks: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Look each line's mark up in its symbol's steps: one per date, from the time that date was first staged.
+def _starting_marks(arrivals: DataFrame, reopened: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each symbol's mark before its first arriving line, as `start`: that of its first reopened line, or its latest."""
+    firsts = forget_partitioning(reopened).groupBy("symbol").agg(F.min(F.struct("staged_at", "mark")).alias("first"))
+    known = arrivals.join(firsts, "symbol", "left").join(marks, "symbol", "left")
+    return known.selectExpr("symbol", "IF(first IS NULL, mark, first.mark) AS start")
 
-    The calendar bounds the steps, so a symbol's lines need not be sorted in one task. Lines that continue a staging
-    time of an earlier batch keep the mark recorded for it.
+
+def _with_marks(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add `start` and `mark`, which is worked out once for each symbol and staging time.
+
+    The running maximum is taken within each minute and then across minutes, so the clock bounds both windows.
     """
-    first_staged = lines.groupBy("symbol", F.col("date").alias("mark")).agg(F.min("staged_at").alias("since"))
-    in_order = "OVER (PARTITION BY symbol ORDER BY since NULLS FIRST, mark)"
-    steps = first_staged.unionByName(marks, allowMissingColumns=True).selectExpr(
-        "symbol AS step_symbol", "since", f"lead(since) {in_order} AS until", f"max(mark) {in_order} AS reached"
+    moments = lines.groupBy("symbol", "staged_at").agg(F.max("date").alias("date"))
+    moments = moments.withColumn("minute", minute_number("staged_at"))
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    minutes = (
+        moments.groupBy("symbol", "minute")
+        .agg(F.max("date").alias("date"))
+        .selectExpr("symbol", "minute", f"max(date) OVER (PARTITION BY symbol ORDER BY minute {earlier}) AS carried")
+        .join(starts, "symbol")
     )
-    during = "symbol = step_symbol AND (since IS NULL OR since < staged_at) AND (until IS NULL OR staged_at <= until)"
-    continued = earlier.selectExpr("symbol", "staged_at", "struct(mark) AS recorded").distinct()
-    stepped = join_skewed(lines, steps, F.expr(during), "left")
-    return join_skewed(stepped, continued, ["symbol", "staged_at"], "left").selectExpr(
-        *lines.columns, "IF(recorded IS NULL, reached, recorded.mark) AS mark"
+    within = f"max(date) OVER (PARTITION BY symbol, minute ORDER BY staged_at {earlier})"
+    marks = moments.join(minutes, ["symbol", "minute"]).selectExpr(
+        "symbol", "staged_at", "start", f"greatest(start, carried, {within}) AS mark"
     )
+    return join_skewed(lines, marks, ["symbol", "staged_at"])
+
+
+def _settle_bars(prices: Table, marked: DataFrame, were_reopened: bool) -> None:
+    """Take out the bars of lines that have lost their place, and add those of lines that are in time."""
+    due = first_lines(marked.where("mark IS NULL OR date > mark"))
+    if were_reopened:
+        contenders = marked.where("start IS NULL OR date > start").select(*STOCK_PRICES.columns).distinct()
+        beaten = join_null_safe(contenders, due, STOCK_PRICES.columns, "left_anti")
+        stored = prices.read(prices.folders_for(beaten))
+        unseated = materialize(join_null_safe(stored, beaten, STOCK_PRICES.columns, "left_semi"))
+        if not unseated.isEmpty():
+            withdraw(prices, unseated)
+    insert_absent(prices, due)
 
 
 def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:

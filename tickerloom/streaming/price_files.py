@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs.intake import quarantine
+from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.rows import spread
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.landing import QUOTES, newest, stream_feed
 from tickerloom.sources.quotes import IS_PRICE_FILE, bars_of, screen_quote_files
 from tickerloom.streaming.runner import start_stream
-from tickerloom.warehouse.merge import upsert
+from tickerloom.warehouse.merge import append_revisions, upsert
 from tickerloom.warehouse.schema import STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
 
-# The download that each streamed bar came from.
+BAR_KEY = ["symbol", "date"]
+
+# The downloads that each streamed bar has come from; the newest counts.
 BAR_SOURCES = TableSpec(
     "bar_sources",
     dict(symbol="string", date="date", fetched_at="timestamp_ntz", file_id="bigint"),
@@ -31,28 +34,35 @@ def follow_price_files(warehouse: Warehouse, files: DataFrame, every: str | None
 
 
 def merge_price_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Upsert the bars that are at least as new as their recorded source, so a repeated batch applies them again."""
+    """Upsert the bars that are at least as new as their recorded source, so a repeated batch applies them again.
+
+    A file mostly repeats stored bars. Those are left alone, so that no month is rewritten without a correction.
+    """
     screened = materialize(screen_quote_files(spread(files, "file_id")))
-    sources, bars = warehouse.table(BAR_SOURCES), bars_of(screened)
-    recorded = sources.read(sources.folders_for(bars)).selectExpr("symbol", "date", "(fetched_at, file_id) AS source")
+    prices, sources, bars = warehouse.table(STOCK_PRICES), warehouse.table(BAR_SOURCES), bars_of(screened)
+    recorded = _newest_bars(sources.read(sources.folders_for(bars)))
     winners = materialize(
-        newest(bars, "symbol", "date")
-        .join(recorded, ["symbol", "date"], "left")
+        _newest_bars(bars)
+        .join(recorded.selectExpr(*BAR_KEY, "(fetched_at, file_id) AS source"), BAR_KEY, "left")
         .where("source IS NULL OR (fetched_at, file_id) >= source")
-        .drop("source")
     )
+    different = join_null_safe(winners, prices.read(prices.folders_for(winners)), STOCK_PRICES.columns, "left_anti")
     concurrently(
         warehouse.spark,
-        lambda: upsert(warehouse.table(STOCK_PRICES), winners),
-        lambda: upsert(sources, winners),
+        lambda: upsert(prices, different),
+        lambda: append_revisions(sources, winners.where("NOT source <=> (fetched_at, file_id)"), _newest_bars),
         lambda: quarantine(warehouse, QUOTES, screened),
     )
 
 
 def prices_with_source(warehouse: Warehouse) -> DataFrame:
     """The price table with the `file_id` of each streamed bar."""
-    sources = warehouse.read(BAR_SOURCES).drop("fetched_at")
-    return warehouse.read(STOCK_PRICES).join(sources, ["symbol", "date"], "left")
+    sources = _newest_bars(warehouse.read(BAR_SOURCES)).drop("fetched_at")
+    return warehouse.read(STOCK_PRICES).join(sources, BAR_KEY, "left")
+
+
+def _newest_bars(rows: DataFrame) -> DataFrame:
+    return newest(rows, *BAR_KEY)
 
 
 def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,12 @@ repeats a batch that was interrupted; every handler leaves the same tables when
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.warehouse.store import Warehouse
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_SETTINGS = Lock()
-
 
 def start_stream(
     warehouse: Warehouse,
@@ -25,27 +21,28 @@ def start_stream(
     rows: DataFrame,
     handle: Callable[[Warehouse, DataFrame], None],
     every: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass each batch of `rows` to `handle`, resuming where the stream `name` of this warehouse last stopped.
 
-    With `every`, such as "5 minutes", it keeps running; otherwise it stops once it has caught up. A stream with
-    little state should name a few `state_partitions`: each is a store that writes files in every batch.
+    With `every`, such as "5 minutes", it keeps running; otherwise it stops once it has caught up.
     """
-    writer = (
+    return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: handle(warehouse, batch))
+        .start()
     )
-    if state_partitions is None:
-        return writer.start()
-    # A stream takes this number from the session's settings, which it copies as it starts.
-    settings = warehouse.spark.conf
-    with _CHANGING_SETTINGS:
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+
+
+def session_for_small_state(spark: SparkSession, partitions: int = 2) -> SparkSession:
+    """A session of its own, with the same settings, from which to read a stream that keeps little state.
+
+    A stream has as many state stores as its session has shuffle partitions, and each writes files in every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
