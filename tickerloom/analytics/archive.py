@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.history import changes, versions
-from tickerloom.operators.rows import union_all
+from tickerloom.operators.history import changes, telling_files, versions
+from tickerloom.operators.rows import spread, union_all
+from tickerloom.sources.documents import entries_of
 from tickerloom.sources.filings import newest_usable_facts
 from tickerloom.sources.landing import (
     FILINGS,
@@ -103,9 +104,10 @@ def disagreements(files: DataFrame, prices: DataFrame) -> DataFrame:
 
 def revised_bars(files: DataFrame) -> DataFrame:
     """The bars whose close or volume differs from that in the previous download that held them."""
-    bars = bars_of(screen_quote_files(files.where(IS_PRICE_FILE)))
+    telling = spread(telling_files(files.where(IS_PRICE_FILE), "symbol"), "file_id")
+    bars = entries_of(screen_quote_files(telling), "symbol", "piece")
     return (
-        changes(bars, ["symbol", "date"], ["close_price", "volume"])
+        changes(bars, ["symbol", "date"], ["close_price", "volume"], piece_column="piece")
         .where("previous IS NOT NULL")
         .selectExpr(
             "symbol",
@@ -173,7 +175,7 @@ def price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close or volume that the provider changed from one snapshot to the next."""
-    return revised_bars(read_whole_feed(spark, data_dir, QUOTES))
+    return revised_bars(read_feed(spark, data_dir, QUOTES))
 
 
 def filing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

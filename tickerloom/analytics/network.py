@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import join_skewed
-from tickerloom.operators.overlap import shared_story_counts
+from tickerloom.operators.overlap import connected_symbols, shared_story_counts
 from tickerloom.operators.pagerank import page_rank
 from tickerloom.sources.tables import read_table
 
@@ -37,7 +36,7 @@ def link_similarities(news: DataFrame) -> DataFrame:
 
 def linked_groups(news: DataFrame) -> DataFrame:
     """Each symbol with the smallest symbol and the size of the group that chains of links connect it to."""
-    roots = connected_components(links_of(news).select("symbol_a", "symbol_b"))
+    roots = connected_symbols(mentions_of(news), MIN_SHARED_STORIES)
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
     grouped = news.select("symbol").distinct().join(roots, F.expr("symbol = node"), "left")
     grouped = grouped.selectExpr("symbol", "coalesce(root, symbol) AS group_symbol")

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import minute_number
+from tickerloom.operators.joins import broadcast_if_few
+from tickerloom.operators.ranking import with_position
+from tickerloom.session import materialize
 
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
@@ -20,18 +23,41 @@ DOWNLOAD_ORDER = ("fetched_at", "file_id")
 FILES_PER_PIECE = 100_000
 
 
+def telling_files(files: DataFrame, subject: str, files_per_piece: int = FILES_PER_PIECE) -> DataFrame:
+    """The files that can show a change, with `piece` numbering stretches of their subject's downloads.
+
+    A file whose body equals both its neighbours' can neither differ from the one before nor be differed from.
+    """
+    listed = materialize(files.select(subject, *DOWNLOAD_ORDER, F.sha2("body", 256).alias("digest")))
+    ordered = Window.partitionBy(subject, "piece").orderBy(*DOWNLOAD_ORDER)
+    is_inner = (F.col("digest") == F.lag("digest").over(ordered)) & (F.col("digest") == F.lead("digest").over(ordered))
+    pieces = (
+        with_position(listed, [subject], DOWNLOAD_ORDER)
+        .withColumn("piece", F.expr(f"rows_before div {files_per_piece}"))
+        .withColumn("is_inner", is_inner)
+        .where("is_inner IS NOT TRUE")
+    )
+    return files.join(broadcast_if_few(pieces.select("file_id", "piece")), "file_id")
+
+
 def changes(
-    sightings: DataFrame, key: Sequence[str], values: Sequence[str], files_per_piece: int = FILES_PER_PIECE
+    sightings: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    files_per_piece: int = FILES_PER_PIECE,
+    piece_column: str | None = None,
 ) -> DataFrame:
     """Each key's first sighting and those whose `values` differ from the sighting before.
 
-    `previous` holds the `file_id` and values of that earlier sighting, and is null for a first one.
+    `previous` holds the `file_id` and values of that earlier sighting, and is null for a first one. Sightings from
+    `telling_files` are already cut into pieces; naming their `piece_column` sorts them once instead of three times.
     """
     seen = F.struct("file_id", *values)
     changed = " OR ".join(["previous IS NULL", *(f"NOT ({name} <=> previous.{name})" for name in values)])
     alone_if_settled = F.expr("IF(previous IS NULL OR _is_last, NULL, file_id)")
     rows = sightings.withColumns({"previous": F.when(F.lit(False), seen), "_is_last": F.lit(True)})
-    for piece in (["fetched_at", F.expr(f"file_id div {files_per_piece}")], [minute_number("fetched_at")], []):
+    by_the_clock = [["fetched_at", F.expr(f"file_id div {files_per_piece}")], [minute_number("fetched_at")]]
+    for piece in (*([[piece_column]] if piece_column else by_the_clock), []):
         ordered = Window.partitionBy(*key, *piece, alone_if_settled).orderBy(*DOWNLOAD_ORDER)
         neighbours = {
             "previous": F.coalesce("previous", F.lag(seen).over(ordered)),

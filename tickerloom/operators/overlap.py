@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import top_rows
 from tickerloom.session import materialize
@@ -24,6 +25,27 @@ def shared_story_counts(mentions: DataFrame, minimum: int, wide_story: int = WID
     `mentions` has distinct rows of `symbol` and `url`.
     """
     shared = materialize(join_skewed(mentions, _story_groups(mentions), "url"))
+    return _overlaps(shared.selectExpr("*", "symbol AS component", "false AS settled"), minimum, wide_story)
+
+
+def connected_symbols(mentions: DataFrame, minimum: int, wide_story: int = WIDE_STORY) -> DataFrame:
+    """The `connected_components` of the pairs of `shared_story_counts`, without listing pairs that add nothing.
+
+    All symbols of a set that `minimum` stories name are linked, so a star connects them. The other stories are
+    paired only across the components that those stars leave.
+    """
+    shared = materialize(join_skewed(mentions, _story_groups(mentions), "url"))
+    stars = connected_components(shared.where(f"stories >= {minimum}").select("symbol", "first_symbol"))
+    rest = join_skewed(shared.where(f"stories < {minimum}"), stars.toDF("symbol", "root"), "symbol", "left")
+    rest = rest.selectExpr(*shared.columns, "coalesce(root, symbol) AS component")
+    largest = rest.groupBy("url", "component").count().groupBy("url").agg(F.expr("max((count, component)) AS largest"))
+    crossing = join_skewed(rest, largest, "url").where("largest.count < width")
+    crossing = materialize(crossing.selectExpr(*rest.columns, "component = largest.component AS settled"))
+    return connected_components(stars.union(_overlaps(crossing, minimum, wide_story).select("symbol_a", "symbol_b")))
+
+
+def _overlaps(shared: DataFrame, minimum: int, wide_story: int) -> DataFrame:
+    """The pairs from different `component`s with enough common stories. A story's `settled` symbols are in one."""
     wide = shared.where(f"width > {wide_story}")
     if wide.isEmpty():
         return _pair_counts(shared, wide_story).where(f"shared_stories >= {minimum}")
@@ -36,30 +58,32 @@ def shared_story_counts(mentions: DataFrame, minimum: int, wide_story: int = WID
 
 
 def _story_groups(mentions: DataFrame) -> DataFrame:
-    """One `url` for each set of several symbols, with the set's `width` and the number of `stories` that name it.
+    """One `url` for each set of several symbols, with its `width`, `first_symbol` and number of `stories`.
 
     Sets are told apart by a 128-bit fingerprint, which is summed up without gathering a story's symbols.
     """
     fingerprint = [F.expr(f"bit_xor(xxhash64({seed}, symbol)) AS half_{seed}") for seed in (1, 2)]
     return (
         mentions.groupBy("url")
-        .agg(F.count("*").alias("width"), *fingerprint)
+        .agg(F.count("*").alias("width"), F.min("symbol").alias("first_symbol"), *fingerprint)
         .where("width > 1")
-        .groupBy("half_1", "half_2", "width")
+        .groupBy("half_1", "half_2", "width", "first_symbol")
         .agg(F.min("url").alias("url"), F.count("*").alias("stories"))
-        .select("url", "width", "stories")
+        .select("url", "width", "first_symbol", "stories")
     )
 
 
 def _pair_counts(mentions: DataFrame, block_size: int) -> DataFrame:
     """Count the common stories of pairs. A story's symbols are hashed into blocks, each its own join key."""
     blocks = f"ceil(width / {block_size})"
-    left = mentions.selectExpr("url", "symbol AS symbol_a", f"explode(sequence(0, {blocks} - 1)) AS block")
-    right = mentions.selectExpr("url", "stories", "symbol AS symbol_b", f"pmod(xxhash64(symbol), {blocks}) AS block")
+    left = mentions.where("NOT settled").selectExpr(
+        "url", "symbol AS other", "component AS other_component", f"explode(sequence(0, {blocks} - 1)) AS block"
+    )
+    right = mentions.selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block")
     return (
         left.join(right.hint("merge"), ["url", "block"])
-        .where("symbol_a < symbol_b")
-        .groupBy("symbol_a", "symbol_b")
+        .where("(settled OR other < symbol) AND other_component != component")
+        .groupBy(F.least("other", "symbol").alias("symbol_a"), F.greatest("other", "symbol").alias("symbol_b"))
         .agg(F.sum("stories").alias("shared_stories"))
     )
 

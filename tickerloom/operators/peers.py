@@ -1,12 +1,17 @@
 """Exact nearest peers by correlation.
 
 Finding them exactly means comparing every two series of a sector, but no pair ever becomes a row. A sector is cut
-into blocks of bounded size, however large it is. Each task compares two blocks with a few matrix products and passes
-on only each symbol's best peers, of which the overall best are then kept.
+into blocks of bounded size, however large it is. Each task compares two blocks, piece by piece with a few matrix
+products, and passes on only each symbol's best peers, of which the overall best are then kept.
+
+A series is shuffled once per block of its sector: once up to 10,000 symbols, and eight times for 80,000. The
+arithmetic stays quadratic in the sector's size.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,9 +31,17 @@ PEER_SCHEMA = "symbol string, peer string, sector string, common_days bigint, co
 
 
 def closest_peers(
-    returns: DataFrame, sectors: DataFrame, count: int = 5, min_days: int = 60, block_size: int = 1000
+    returns: DataFrame,
+    sectors: DataFrame,
+    count: int = 5,
+    min_days: int = 60,
+    block_size: int = 10_000,
+    piece_size: int = 1000,
 ) -> DataFrame:
-    """Each symbol's `count` most correlated symbols of its sector, over at least `min_days` common dates."""
+    """Each symbol's `count` most correlated symbols of its sector, over at least `min_days` common dates.
+
+    A task holds the series of two blocks, so `block_size` should be lowered for histories of decades.
+    """
     block_counts = sectors.groupBy("sector").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
     members = join_skewed(sectors, block_counts, "sector")
     members = members.selectExpr("*", "int(pmod(xxhash64(symbol), blocks)) AS block")
@@ -45,29 +58,39 @@ def closest_peers(
     )
 
     def compare(tile):
-        return _best_in_tile(tile, count, min_days)
+        return _best_in_tile(tile, count, min_days, piece_size)
 
     candidates = tiles.groupBy("sector", "low_block", "high_block").applyInPandas(compare, PEER_SCHEMA)
     best = top_rows(candidates, ["symbol"], [F.desc("correlation"), "peer"], count)
     return best.select("symbol", "place", "peer", "sector", "common_days", "correlation")
 
 
-def _best_in_tile(tile: pd.DataFrame, count: int, min_days: int) -> pd.DataFrame:
+def _best_in_tile(tile: pd.DataFrame, count: int, min_days: int, piece_size: int) -> pd.DataFrame:
     """The best peers of one block's symbols in the other block, and the other way round."""
-    tile = tile.sort_values("symbol")
-    symbols, values = tile["symbol"].to_numpy(), _as_matrix(tile)
-    low, high = ((tile["block"] == tile[side]).to_numpy() for side in ("low_block", "high_block"))
-    days, correlations = _correlate(values[low], values[high], min_days)
-    if (low == high).all():
-        correlations = np.minimum(correlations, correlations.T)
-        np.fill_diagonal(correlations, -np.inf)
-        best = [_best(symbols, symbols, days, correlations, count)]
+    blocks = [
+        [block.iloc[start : start + piece_size] for start in range(0, len(block), piece_size)]
+        for _, block in tile.sort_values("symbol").groupby("block")
+    ]
+    if (tile["low_block"] == tile["high_block"]).all():
+        pairs = combinations_with_replacement(blocks[0], 2)
+    elif len(blocks) == 2:
+        pairs = product(*blocks)
     else:
-        best = [
-            _best(symbols[low], symbols[high], days, correlations, count),
-            _best(symbols[high], symbols[low], days.T, correlations.T, count),
-        ]
-    return pd.concat(best).assign(sector=tile["sector"].iloc[0])
+        return pd.DataFrame()
+    found = pd.concat([best for pair in pairs for best in _best_in_pieces(*pair, count, min_days)])
+    best_first = found.sort_values(["correlation", "peer"], ascending=[False, True])
+    return best_first.groupby("symbol").head(count).assign(sector=tile["sector"].iloc[0])
+
+
+def _best_in_pieces(left: pd.DataFrame, right: pd.DataFrame, count: int, min_days: int) -> list[pd.DataFrame]:
+    ours, theirs = left["symbol"].to_numpy(), right["symbol"].to_numpy()
+    values = _as_matrix(left if left is right else pd.concat([left, right]))
+    days, correlations = _correlate(values[: len(left)], values[-len(right) :], min_days)
+    if left is not right:
+        return [_best(ours, theirs, days, correlations, count), _best(theirs, ours, days.T, correlations.T, count)]
+    correlations = np.minimum(correlations, correlations.T)
+    np.fill_diagonal(correlations, -np.inf)
+    return [_best(ours, ours, days, correlations, count)]
 
 
 def _as_matrix(series: pd.DataFrame) -> np.ndarray:
