@@ -319,3 +319,21 @@ def _versions(sightings: str, key: str, values: str) -> str:
 
 MACRO_VINTAGES_SQL = _versions(FILE_OBSERVATIONS_SQL, "series_id, date", "value")
 COMPANY_HISTORY_SQL = _versions(FILE_COMPANIES_SQL, "symbol", "company_name, sector")
+
+SENTIMENT_STRATEGY_BACKTEST_SQL = f"""{WITH_SERIES_SQL},
+    signals AS (
+        SELECT symbol, date, lead(daily_return) OVER (PARTITION BY symbol ORDER BY date) AS ahead,
+               (SELECT avg(sentiment_score) FROM articles a
+                WHERE a.symbol = bars.symbol AND bars.date - a.date BETWEEN 1 AND 7) AS signal
+        FROM bars),
+    centred AS (SELECT *, signal - avg(signal) OVER (PARTITION BY date) AS distance FROM signals),
+    scaled AS (SELECT *, sum(abs(distance)) OVER (PARTITION BY date) AS spread FROM centred),
+    book AS (
+        SELECT date, symbol, signal, ahead, coalesce(if(spread >= 1e-9, distance / spread, 0), 0) AS weight
+        FROM (SELECT DISTINCT date FROM bars) CROSS JOIN (SELECT DISTINCT symbol FROM bars)
+        LEFT JOIN scaled USING (symbol, date))
+    SELECT *, sum(net_return) OVER (ORDER BY date) AS cumulative_profit
+    FROM (SELECT date, count(signal) AS signal_count, sum(weight * coalesce(ahead, 0)) AS gross_return,
+                 sum(abs(change)) AS turnover, gross_return - 0.001 * turnover AS net_return
+          FROM (SELECT *, weight - lag(weight, 1, 0) OVER (PARTITION BY symbol ORDER BY date) AS change FROM book)
+          GROUP BY date)"""
