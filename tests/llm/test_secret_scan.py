@@ -79,6 +79,11 @@ def test_a_token_is_located_inside_a_very_long_candidate(spark):
     assert kind == "entropy_base64" and 199_990 < start <= 200_000 and 200_031 <= end < 200_041
 
 
+def test_a_broken_character_counts_as_one(spark):
+    docs = spark.sql(f"SELECT 1 AS doc_id, string(X'C3') || ' {TOKEN}' AS text")
+    assert scan_secrets(docs).select("secrets").first().secrets[0].start == 2
+
+
 def test_odd_ids_clashing_columns_and_an_empty_table(spark):
     result = records(scan_secrets(with_clashing_columns(documents(spark, [(1, TOKEN), (1, TOKEN), (None, TOKEN)]))))
     assert [len(row["secrets"]) for row in result] == [1, 1, 1]

@@ -53,7 +53,7 @@ def find_leaks(
     distinct = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL").distinct()
     placed = with_position(distinct, [], ["item_id", "text"], "8 + octet_length(text)")
     items = materialize(placed.withColumn("block", F.floor(F.col("rows_before") / block_bytes)))
-    texts = docs.select(*named(row_key()), whole_text().alias("text"))
+    texts = docs.select(*named(row_key()), F.make_valid_utf8(whole_text()).alias("text"))
 
     def search(block: int) -> DataFrame:
         rows = [tuple(row) for row in items.where(F.col("block") == block).select("item_id", "text").collect()]

@@ -82,7 +82,7 @@ def scan_secrets(
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], SPAN_TYPE)
 
-    return docs.withColumn("secrets", find_secrets(whole_text()))
+    return docs.withColumn("secrets", find_secrets(F.make_valid_utf8(whole_text())))
 
 
 def window_entropies(text: str, window: int) -> Iterator[float]:
