@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -23,6 +24,7 @@ SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
+START_BITS = 32
 
 # Log ratios are whole numbers of this unit, so that no sum depends on the order of its terms.
 UNITS_PER_NAT = 10_000
@@ -143,20 +145,37 @@ def _threshold(held_out: DataFrame) -> float:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows by a 64-bit hash so that equal ones are neighbours, then measure what those cover."""
-    window_count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    """Sort the windows so that equal ones are neighbours, then measure what those cover.
 
-    def window(word: Column, start: Column) -> Column:
-        return record(hash=F.xxhash64(word, *(words[start + step] for step in range(1, REPEAT_WINDOW))), start=start)
+    Numbers sort far faster than structs. So each window is first one number, its hash above its start, and only the
+    few that share their hash are sorted again by their words.
+    """
+    window_count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
 
-    def with_twin(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return (entry.hash == F.get(ordered, index - 1).hash) | (entry.hash == F.get(ordered, index + 1).hash)
+    def hashed(word: Column, start: Column) -> Column:
+        window_hash = F.hash(word, *(words[start + step] for step in range(1, REPEAT_WINDOW)))
+        return F.shiftleft(window_hash.cast("bigint"), START_BITS) + start
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        return record(text=F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))), start=start)
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
         return array_sum(F.transform(steps, lambda step: F.least(step, F.lit(REPEAT_WINDOW))))
 
-    return let(let(F.sort_array(F.transform(F.slice(words, 1, window_count), window)), with_twin), covered)
+    suspects = _twins(F.transform(F.slice(words, 1, window_count), hashed), lambda n: F.shiftright(n, START_BITS))
+    repeated = _twins(F.transform(suspects, spelled), lambda window: window.text)
+    return let(F.sort_array(repeated.start), covered)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, by which they sort, with another."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, index - 1))) | (key(entry) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), with_twin)
