@@ -23,10 +23,13 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The selected cases, run a few at a time: each is far too small to keep the cores busy."""
+    """The selected cases, run a few at a time: each is far too small to keep the cores busy.
+
+    Each has its own session, since jobs define the same names for different warehouses.
+    """
 
     def compare(name: str, data_dir: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+        assert_matches_sql(QUERIES[name](spark.newSession(), data_dir), data_dir, STATEMENTS[name])
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
