@@ -14,9 +14,9 @@ from tickerloom.analytics.risk import market_factor_loadings
 from tickerloom.analytics.trend import exponential_averages
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.factor import leading_direction
-from tickerloom.operators.history import changes, versions
+from tickerloom.operators.history import changes, telling_files, versions
 from tickerloom.operators.joins import join_as_of
-from tickerloom.operators.overlap import shared_story_counts
+from tickerloom.operators.overlap import connected_symbols, shared_story_counts
 from tickerloom.operators.pagerank import page_rank
 from tickerloom.operators.peers import closest_peers
 from tickerloom.operators.ranking import with_position
@@ -120,6 +120,31 @@ def test_story_overlaps_are_exact_whatever_counts_as_wide(spark, chance, many_ta
     assert_same_rows(shared_story_counts(mentions, 3, wide_story), [(*pair, n) for pair, n in shared.items() if n >= 3])
 
 
+@pytest.mark.parametrize("wide_story", [3, 100])
+def test_connected_symbols_equal_the_components_of_all_links(spark, chance, many_tasks, wide_story):
+    symbols = [f"S{n}" for n in range(80)]
+    sets = [sorted(chance.sample(symbols, width)) for width in [40, 25, *(chance.randrange(2, 7) for _ in range(30))]]
+    stories = [*sets, *sets[2:14], *sets[2:7]]
+    shared = Counter(pair for named in stories for pair in combinations(named, 2))
+    roots = smallest_connected(symbols, [(*pair, n) for pair, n in shared.items() if n >= 3])
+    rows = [(symbol, str(url)) for url, named in enumerate(stories) for symbol in named]
+    found = connected_symbols(frame(spark, rows, "symbol string, url string"), 3, wide_story)
+    assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_three_stories_that_name_everyone_give_their_group_without_pairs(spark):
+    """All links would be over a billion rows."""
+    stories = "explode(array('x', 'y', 'z', string(id % 2), string(2 + id % 3), string(5 + id % 5))) AS url"
+    mentions = spark.range(50_000).selectExpr("string(id) AS symbol", stories)
+    assert_same_rows(connected_symbols(mentions, 3).groupBy("root").count(), [("0", 49_999)])
+
+
+def test_only_the_ends_of_a_run_of_equal_files_are_kept(spark, many_tasks):
+    files = frame(spark, [(n, "A", "path", moment(n), body) for n, body in enumerate("aaaabbaaaa")], "quote_files")
+    kept = telling_files(files, "symbol", files_per_piece=9).select("file_id", "piece")
+    assert_same_rows(kept, [(0, 0), (3, 0), (4, 0), (5, 0), (6, 0), (8, 0), (9, 1)])
+
+
 def test_two_stories_that_name_everyone_are_never_paired_up(spark):
     """All pairs would be five billion rows."""
     stories = "explode(array('x', 'y', string(id div 2))) AS url"
@@ -133,13 +158,14 @@ def test_stories_about_the_same_symbols_are_paired_up_once(spark):
     assert_same_rows(shared_story_counts(mentions, 3).groupBy("shared_stories").count(), [(2000, 499_500)])
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance, many_tasks):
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance, many_tasks, edges_per_task):
     names = chance.sample([f"N{n}" for n in range(200)] + ["￮", "😀"], 202)
     chain, hub, ring = names[:130], names[130:190], names[190:]
     edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(ring + ring)]
     expected = [(node, root) for node, root in smallest_connected(names, edges).items() if node != root]
     chance.shuffle(edges)
-    assert_same_rows(connected_components(frame(spark, edges, "a string, b string")), expected)
+    assert_same_rows(connected_components(frame(spark, edges, "a string, b string"), edges_per_task), expected)
 
 
 @pytest.mark.parametrize("hub_links", [10, 1000])
@@ -163,7 +189,7 @@ def test_the_news_network(spark, request, tables):
 
 def test_peers_are_the_same_when_sectors_are_cut_into_small_blocks(spark, small_dir):
     prices, companies = read_tables(spark, small_dir, "stock_prices", "dim_metadata")
-    peers = closest_peers(returns_of(prices), sectors_of(companies.where("sector != ''")), block_size=2)
+    peers = closest_peers(returns_of(prices), sectors_of(companies.where("sector != ''")), block_size=4, piece_size=2)
     assert_matches_sql(peers, small_dir, PEER_CORRELATIONS_SQL)
 
 

@@ -2,8 +2,8 @@
 
 Edges are rewired towards smaller nodes until every component is a star around its smallest one. The large-star and
 small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) get there in a number of
-passes that is polylogarithmic even for a long chain. Before each pass, every task also collapses the edges that it
-happens to hold, a batch at a time, which removes most of them without a shuffle.
+passes that is polylogarithmic even for a long chain. Before each pass, every task also collapses a bounded share of
+the edges in memory, which removes most of them without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,18 +20,23 @@ from tickerloom.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+EDGES_PER_TASK = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` with the smallest node of its component as `root`. Roots themselves get no row.
 
     `edges` has two columns of one type, names or numbers, without nulls.
     """
     edges = edges.toDF("node", "root")
     while True:
-        edges = materialize(edges.mapInPandas(_collapse, edges.schema).distinct())
+        edges = materialize(edges)
+        gathered = edges.coalesce(1 + edges.count() // edges_per_task)
+        collapsed = gathered.mapInPandas(lambda batches: _collapse(_regroup(batches, edges_per_task)), edges.schema)
+        edges = materialize(collapsed)
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges)).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -53,6 +58,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
 
 
+def _regroup(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Join consecutive batches until they have `size` rows."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of edges by stars that connect the same nodes, pointing from larger to smaller."""
     for batch in batches:
