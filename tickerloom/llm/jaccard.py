@@ -54,9 +54,9 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
 
     roots = _roots(docs, shingle_words, Similarity(threshold), cell_load)
     sized = docs.withColumn("n_shingles", count_shingles(whole_text().cast("binary")))
-    return with_lookup(
-        sized, roots, {"node": document_key()}, lambda found: {"component_id": F.coalesce(found.root, document_key())}
-    )
+    alone = sized.withColumn("component_id", document_key())
+    own = F.col("component_id")
+    return with_lookup(alone, roots, {"node": own}, lambda found: {"component_id": F.coalesce(found.root, own)})
 
 
 def drop_near_duplicates(
