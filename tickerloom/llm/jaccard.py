@@ -34,7 +34,9 @@ ship_with_tasks(__name__)
 TILE = ["tile", "band"]
 # A document's load is 1, and 1 more for every so many bytes, so that loads bound both rows and bytes of a cell.
 BYTES_PER_LOAD = 8192
-BLOCK_TO_CELL_LOAD = 16
+# The second pass cuts a tile into this many blocks, unless a block would then hold fewer or more cell loads than these.
+BLOCKS_PER_TILE = 16
+CELL_LOADS_PER_BLOCK = (1, 32)
 
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, cell_load: int = 64) -> DataFrame:
@@ -83,7 +85,7 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     """
     similarity = Similarity(threshold)
     members, copy_links = _tiles(docs, shingle_words, similarity)
-    cells = _remaining_cells(members, copy_links.limit(0), BLOCK_TO_CELL_LOAD * cell_load)
+    cells = _remaining_cells(members, copy_links.limit(0), cell_load)
     return (
         _compare(cells, shingle_words, similarity, every_link=True)
         .unionByName(copy_links.withColumn("jaccard", F.lit(1.0)))
@@ -103,7 +105,7 @@ def _roots(docs: DataFrame, shingle_words: int, similarity: Similarity, cell_loa
     in_large_tiles = members.where(F.col("tile_load") > cell_load)
     if not in_large_tiles.isEmpty():
         roots = connected_components(links)
-        links = roots.union(connect(_remaining_cells(in_large_tiles, roots, BLOCK_TO_CELL_LOAD * cell_load)))
+        links = roots.union(connect(_remaining_cells(in_large_tiles, roots, cell_load)))
     return connected_components(links.union(copy_links))
 
 
@@ -173,7 +175,7 @@ def _seats(shared_keys: DataFrame, originals: DataFrame, similarity: Similarity)
     return join_skewed(seats, tiles.where("members > 1").drop("members"), TILE)
 
 
-def _block_of(load: Column, block_load: int, seed: int) -> Column:
+def _block_of(load: Column, block_load: Column | int, seed: int) -> Column:
     """The document's block, if documents that together have `load` are dealt into blocks of about `block_load`."""
     return F.pmod(F.xxhash64("doc", F.lit(seed)), F.ceil(load / block_load))
 
@@ -186,7 +188,7 @@ def _first_cells(members: DataFrame, cell_load: int) -> DataFrame:
     return dealt.withColumns({"row": F.col("block"), "column": F.col("block"), "component": F.col("doc")})
 
 
-def _remaining_cells(members: DataFrame, roots: DataFrame, block_load: int) -> DataFrame:
+def _remaining_cells(members: DataFrame, roots: DataFrame, cell_load: int) -> DataFrame:
     """Cells that pair each block of a tile's outsiders with every block of the tile."""
     grouped = members.join(roots.toDF("doc", "root"), "doc", "left").withColumn("component", F.coalesce("root", "doc"))
     largest = (
@@ -195,6 +197,8 @@ def _remaining_cells(members: DataFrame, roots: DataFrame, block_load: int) -> D
         .groupBy(*TILE)
         .agg(F.max(F.struct("load", "component")).alias("largest"))
     )
+    least, most = (F.lit(cells * cell_load) for cells in CELL_LOADS_PER_BLOCK)
+    block_load = F.least(F.greatest(F.col("tile_load") / BLOCKS_PER_TILE, least), most)
     inside_load = F.col("largest.load")
     outside_load = F.col("tile_load") - inside_load
     is_outside = F.col("component") != F.col("largest.component")
