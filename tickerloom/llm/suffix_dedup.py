@@ -37,7 +37,7 @@ BLOCK_BYTES = 1 << 16
 POSITION_MASK = np.uint64((1 << 24) - 1)
 # So many windows of a crowded anchor travel together. Those of one bucket can then differ in two bytes at most.
 CROWDED_RUN = 3
-REMEMBERED_SNIPPETS = 200_000
+REMEMBERED_SNIPPETS = 150_000
 
 RANGE_SCHEMA = "doc bigint, version bigint, start bigint, end bigint"
 SNIPPET_SCHEMA = f"bucket bigint, {RANGE_SCHEMA}, snippet binary"
@@ -124,6 +124,15 @@ class _Runs(NamedTuple):
     def where(self, chosen: np.ndarray) -> _Runs:
         return _Runs(*(column[chosen] for column in self))
 
+    def followed_by(self, others: _Runs) -> _Runs:
+        return _Runs(*map(np.concatenate, zip(self, others)))
+
+    def joined(self) -> _Runs:
+        """The same windows, with runs that continue each other made one."""
+        ordered = self.where(np.argsort(self.first))
+        heads, _ = runs_of(ordered.first + ordered.count - np.cumsum(ordered.count))
+        return ordered.where(heads)._replace(count=np.add.reduceat(ordered.count, heads))
+
 
 class _Block:
     """Pieces of documents, each a (doc, version, offset, bytes), laid end to end and cut into runs by their anchors."""
@@ -205,7 +214,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[n
 
 
 def _snippets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The snippets of the wanted anchors. One that this task has already sent from an earlier place goes as null."""
+    """The snippets of the wanted anchors. A crowded one that this task has sent from an earlier place goes as null."""
     rows = (
         (*content, frozenset(plain), frozenset(crowded))
         for *content, plain, crowded in rows_in(batches)
@@ -215,17 +224,22 @@ def _snippets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
     for block, wanted in _blocks(rows, window):
         runs = block.anchored_runs()
         plain, crowded = (runs.where(_among(runs.key, sets)) for sets in zip(*wanted))
-        if len(earliest) > REMEMBERED_SNIPPETS:
-            earliest.clear()
-        places = zip(*(column.tolist() for column in block.ranges(crowded).values()))
-        sightings = zip(block.snippets(crowded), places)
-        again = np.array([earliest.setdefault(text, place) < place for text, place in sightings], bool)
-        sent = _Runs(*map(np.concatenate, zip(plain, block.subdivide(crowded.where(~again)))))
+        unseen, seen = _sift(block, crowded, earliest)
+        unseen_parts, seen_parts = _sift(block, block.subdivide(unseen), earliest)
+        sent = plain.followed_by(unseen_parts)
         texts = pa.array(block.snippets(sent), pa.binary())
         yield pa.record_batch({"bucket": sent.key, **block.ranges(sent), "snippet": texts})
-        if again.any():
-            known = block.ranges(crowded.where(again))
-            yield pa.record_batch({"bucket": known["doc"], **known, "snippet": pa.nulls(again.sum(), pa.binary())})
+        known = block.ranges(seen.followed_by(seen_parts).joined())
+        yield pa.record_batch({"bucket": known["doc"], **known, "snippet": pa.nulls(len(known["doc"]), pa.binary())})
+
+
+def _sift(block: _Block, runs: _Runs, earliest: dict[bytes, tuple]) -> tuple[_Runs, _Runs]:
+    """The runs whose snippet is new to `earliest`, which then remembers its place, and those that it had earlier."""
+    if len(earliest) > REMEMBERED_SNIPPETS:
+        earliest.clear()
+    sightings = zip(block.snippets(runs), zip(*(column.tolist() for column in block.ranges(runs).values())))
+    again = np.array([earliest.setdefault(text, place) < place for text, place in sightings], bool)
+    return runs.where(~again), runs.where(again)
 
 
 def _among(keys: np.ndarray, sets: Iterable[frozenset[int]]) -> np.ndarray:
