@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import rows_in
 from tickerloom.llm.columns import WORD, document_key, unused_name, whole_text, with_lookup
-from tickerloom.llm.recurring import TALLY_SCHEMA, recurring_keys, tally
+from tickerloom.llm.recurring import Occurrences, recurring_keys
 from tickerloom.llm.shingles import BAND_MASK, Similarity, overlap, overlap_bounds, shingle_set
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import forget_partitioning, join_skewed
@@ -115,8 +115,8 @@ def _tiles(docs: DataFrame, shingle_words: int, similarity: Similarity) -> tuple
         document_key().alias("doc"), F.col("text").cast("binary").alias("data")
     )
     originals, copy_links = _fold_copies(texts)
-    keys = texts.mapInArrow(lambda batches: tally(_part_keys(batches, shingle_words, similarity)), TALLY_SCHEMA)
-    seats = _seats(recurring_keys(keys), originals, similarity)
+    shared_keys = recurring_keys(texts, lambda rows: _part_keys(rows, shingle_words, similarity))
+    seats = _seats(shared_keys, originals, similarity)
     return materialize(seats.join(texts, "doc").distinct()), copy_links
 
 
@@ -213,10 +213,8 @@ def _remaining_cells(members: DataFrame, roots: DataFrame, cell_load: int) -> Da
     )
 
 
-def _part_keys(
-    batches: Iterable[pa.RecordBatch], shingle_words: int, similarity: Similarity
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for doc, data in rows_in(batches):
+def _part_keys(rows: Iterable[tuple], shingle_words: int, similarity: Similarity) -> Iterator[Occurrences]:
+    for doc, data in rows:
         keys = similarity.part_keys(shingle_set(data, shingle_words))
         yield keys, np.full(len(keys), doc)
 

@@ -6,27 +6,42 @@ number and travels to the key's task. The key's other rows are known to recur al
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import runs_of
+from tickerloom.llm.arrays import rows_in, runs_of
 from tickerloom.operators.joins import forget_partitioning, join_skewed
 from tickerloom.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TALLY_SCHEMA = "key bigint, doc bigint, weight int"
 TALLY_ROWS = 1 << 19
 
 Occurrences = tuple[np.ndarray, np.ndarray]
 
 
-def tally(occurrences: Iterable[Occurrences]) -> Iterator[pa.RecordBatch]:
-    """Turn pairs of arrays, 64-bit keys and their documents, into batches for `recurring_keys`."""
+def recurring_keys(texts: DataFrame, keys_of: Callable[[Iterator[tuple]], Iterable[Occurrences]]) -> DataFrame:
+    """Each `key` that occurs twice or more with each `doc` that has it, its `total` and its `first` document.
+
+    `keys_of` turns rows of `texts` into pairs of arrays: 64-bit keys and their documents. It gets a task's rows in
+    sorted order, so that a task that is run again after the loss of an executor chooses the same speakers.
+    """
+    tallied = texts.sortWithinPartitions(texts.columns).mapInArrow(
+        lambda batches: _tally(keys_of(rows_in(batches))), "key bigint, doc bigint, weight int"
+    )
+    together = Window.partitionBy("key", F.when(F.col("weight") == 0, F.col("doc")))
+    counted = tallied.withColumns({"total": F.sum("weight").over(together), "first": F.min("doc").over(together)})
+    recurring = materialize(counted.where("total <> 1"))
+    totals = recurring.where("weight > 1").select("key", "total", "first").distinct()
+    followers = join_skewed(recurring.where("weight = 0").select("key", "doc"), totals, "key")
+    return recurring.where("weight > 0").drop("weight").unionByName(forget_partitioning(followers))
+
+
+def _tally(occurrences: Iterable[Occurrences]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for keys, docs in occurrences:
         held.append((keys.view(np.int64), docs))
@@ -47,13 +62,3 @@ def _weigh(occurrences: list[Occurrences]) -> pa.RecordBatch:
     # Rows stay in the order of their documents, in which the shuffle compresses best.
     distinct = np.sort(order[runs_of(keys[order], docs[order])[0]])
     return pa.record_batch({"key": keys[distinct], "doc": docs[distinct], "weight": weights[distinct]})
-
-
-def recurring_keys(tallied: DataFrame) -> DataFrame:
-    """Each `key` that occurs twice or more with each `doc` that has it, its `total` and its `first` document."""
-    together = Window.partitionBy("key", F.when(F.col("weight") == 0, F.col("doc")))
-    counted = tallied.withColumns({"total": F.sum("weight").over(together), "first": F.min("doc").over(together)})
-    recurring = materialize(counted.where("total <> 1"))
-    totals = recurring.where("weight > 1").select("key", "total", "first").distinct()
-    followers = join_skewed(recurring.where("weight = 0").select("key", "doc"), totals, "key")
-    return recurring.where("weight > 0").drop("weight").unionByName(forget_partitioning(followers))

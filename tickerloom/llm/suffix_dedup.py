@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.structs import let, named
 from tickerloom.llm.arrays import expand, rows_in, runs_of
 from tickerloom.llm.columns import document_key, row_key, whole_text, with_lookup
-from tickerloom.llm.recurring import TALLY_SCHEMA, recurring_keys, tally
+from tickerloom.llm.recurring import Occurrences, recurring_keys
 from tickerloom.llm.suffix_sort import PrefixHashes, sort_suffixes
 from tickerloom.session import ship_with_tasks
 
@@ -61,14 +61,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1024) ->
     content = [*named(row_key()), whole_text().cast("binary").alias("data")]
     by_document = {"doc": document_key()}
 
-    anchors = texts.select(*content).mapInArrow(lambda batches: tally(_anchors(batches, min_bytes)), TALLY_SCHEMA)
-    wanted = recurring_keys(anchors).groupBy("doc").agg(
+    anchors = recurring_keys(texts.select(*content), lambda rows: _anchors(rows, min_bytes))
+    wanted = anchors.groupBy("doc").agg(
         F.collect_list(F.when(F.col("total") <= crowd, F.col("key"))).alias("plain"),
         F.collect_list(F.when(F.col("total") > crowd, F.col("key"))).alias("crowded"),
     )
+    # What a task sends depends on the order of its rows, which must therefore be the same if it is run again.
     snippets = (
         with_lookup(texts, wanted, by_document, lambda found: {"plain": found.plain, "crowded": found.crowded})
         .select(*content, "plain", "crowded")
+        .sortWithinPartitions("doc", "version")
         .mapInArrow(lambda batches: _snippets(batches, min_bytes), SNIPPET_SCHEMA)
     )
     repeats = (
@@ -207,8 +209,8 @@ def _blocks(rows: Iterable[tuple], window: int) -> Iterator[tuple[_Block, list[l
         yield _Block(pieces, window), extras
 
 
-def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for block, _ in _blocks(rows_in(batches), window):
+def _anchors(rows: Iterable[tuple], window: int) -> Iterator[Occurrences]:
+    for block, _ in _blocks(rows, window):
         runs = block.anchored_runs()
         yield runs.key, block.ranges(runs)["doc"]
 
