@@ -9,7 +9,7 @@ from tickerloom.jobs.catalog import analyse_for_planner, publish_to_catalog
 from tickerloom.jobs.nightly import run_nightly
 from tickerloom.jobs.performance import extend_performance
 from tickerloom.jobs.prices import load_daily_prices, reprocess_prices
-from tickerloom.jobs.progress import last_loaded_dates
+from tickerloom.jobs.progress import last_loaded_dates, price_progress
 from tickerloom.jobs.refresh import refresh
 from tickerloom.jobs.setup import set_up
 from tickerloom.plans.crosscheck import MODEL_SQL
@@ -111,7 +111,7 @@ def test_one_more_day_reads_no_old_month(spark, loaded, tmp_path, assert_current
 
 def test_extending_the_mart_reads_no_old_month(spark, loaded, tmp_path, assert_current):
     extend_performance(loaded)
-    last_loaded_dates(loaded)
+    price_progress(loaded)
     restore = spoil_old_months(tmp_path)
     insert_absent(loaded.table(STOCK_PRICES), frame(spark, [bar("A", 11, 9.0), bar("NEW", 11, 1.0)], "stock_prices"))
     assert extend_performance(loaded).loaded().count() == 2

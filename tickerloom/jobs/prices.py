@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.jobs.bulk import extend_calendar
 from tickerloom.jobs.intake import fail_if_any, quarantine
 from tickerloom.jobs.maintenance import PRICE_STAR, maintain
-from tickerloom.jobs.progress import last_loaded_dates
+from tickerloom.jobs.progress import last_loaded_dates, price_progress
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.documents import ACCEPTED
 from tickerloom.sources.landing import QUOTES, newest, newest_files, read_feed
@@ -31,7 +31,7 @@ def load_daily_prices(
     """Add the bars of each symbol's newest download that are dated after its last stored bar.
 
     Corrections and bars for older gaps are left to `reprocess_prices`. Only symbols that gain bars refresh their
-    company. Afterwards the three tables are compacted and their statistics renewed.
+    company. Afterwards the three tables are compacted, and their statistics and the last loaded dates renewed.
     """
     screened = _screen_chosen(warehouse, landing, symbols, strict, by_snapshot_date=False)
     prices = warehouse.table(STOCK_PRICES)
@@ -45,6 +45,7 @@ def load_daily_prices(
     _write_all_but_bars(warehouse, screened, symbols, fresh, MergeMode.INCOMING_WINS)
     merged = append(prices, _bars(fresh), version)
     maintain(warehouse)
+    price_progress(warehouse)
     return merged
 
 

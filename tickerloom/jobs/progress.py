@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import broadcast_if_few
+from tickerloom.operators.returns import high_water_marks
 from tickerloom.plans.marts import LONGEST_WINDOW
 from tickerloom.warehouse.changes import Bookmark, Change
 from tickerloom.warehouse.schema import STOCK_PRICES, TableSpec
@@ -43,7 +44,9 @@ def price_progress(warehouse: Warehouse) -> DataFrame:
 
 
 def last_loaded_dates(warehouse: Warehouse) -> DataFrame:
-    """Each `symbol` of the price table with its greatest date, as `mark`."""
+    """Each `symbol` of the price table with its greatest date, as `mark`; from the history only at first."""
+    if not warehouse.table(PRICE_PROGRESS).exists():
+        return high_water_marks(warehouse.read(STOCK_PRICES))
     return price_progress(warehouse).select("symbol", "mark")
 
 
