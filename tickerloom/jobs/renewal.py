@@ -103,13 +103,17 @@ def _renew_months(table: Table, changes: Sequence[Change]) -> None:
     months = {folder.period for folder in enriched.added + enriched.removed}
     for change in macros:
         if change.happened:
-            months |= table.periods_of(change.rows().where(F.col("series_id").isin(*INDICATORS)))
-    if months:
-        years = {f"{month[:-6]}-01-01" for month in months}
-        sources = {change.table.spec.name: change.table.read(in_periods(change.now, years)) for change in macros}
-        sources[enriched.table.spec.name] = enriched.table.read(in_periods(enriched.now, months))
-        old = table.read(in_periods(table.version().folders, months))
-        _replace(table, old, planned_models(sources)(table.spec.name), others=lambda stored: stored.limit(0))
+            months |= enriched.table.periods_of(change.rows().where(F.col("series_id").isin(*INDICATORS)))
+    if not months:
+        return
+    is_stale = enriched.table.period().cast("string").isin(months)
+
+    def stale_rows(source: Table) -> DataFrame:
+        periods = months if source.spec.period == "month" else {f"{month[:-6]}-01-01" for month in months}
+        return source.read(in_periods(source.version().folders, periods)).where(is_stale)
+
+    fresh = planned_models({change.table.spec.name: stale_rows(change.table) for change in changes})(table.spec.name)
+    _replace(table, stale_rows(table), fresh, others=lambda stored: stored.where(~is_stale))
 
 
 def _replace(table: Table, old: DataFrame, fresh: DataFrame, others: Callable[[DataFrame], DataFrame]) -> None:

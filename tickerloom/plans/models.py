@@ -67,7 +67,8 @@ SECTOR_VOLUMES = TableSpec(
     "mart_sector_volume_summary",
     dict(sector="string", date="date", total_volume="bigint", avg_daily_return="double"),
     key=("sector", "date"),
-    **_BY_MONTH,
+    date_column="date",
+    period="year",
 )
 FUNDAMENTAL_RATIOS = TableSpec(
     "mart_fundamental_metrics",

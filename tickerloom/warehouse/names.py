@@ -7,12 +7,11 @@ whenever this process publishes a version of their table.
 from __future__ import annotations
 
 from collections.abc import Callable
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Per session and view name: the location of the table that it follows, and how to read the view's rows.
-_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable[[], DataFrame]]]] = WeakKeyDictionary()
+_views: dict[SparkSession, dict[str, tuple[str, Callable[[], DataFrame]]]] = {}
 
 
 def define_view(spark: SparkSession, name: str, location: str, read: Callable[[], DataFrame]) -> DataFrame:
