@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.structs import named
 from tickerloom.llm.arrays import rows_in
 from tickerloom.llm.columns import row_key, whole_text, with_lookup
+from tickerloom.operators.joins import join_hint
 from tickerloom.operators.ranking import with_position
 from tickerloom.operators.rows import union_all
 from tickerloom.session import materialize, ship_with_tasks
@@ -62,14 +63,16 @@ def find_leaks(
         return texts.mapInArrow(lambda batches: _leaks(batches, _Items(shared.value, error_percent, min_words)), schema)
 
     blocks = [row.block for row in items.select("block").distinct().collect()] or [0]
+    hits = materialize(union_all(map(search, blocks)))
     leaks = (
-        union_all(map(search, blocks))
-        .groupBy("doc", "version", "item_id")
+        hits.groupBy("doc", "version", "item_id")
         .agg(F.min("edits").alias("edits"))
         .groupBy("doc", "version")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("leaks"))
     )
-    return with_lookup(docs, leaks, row_key(), lambda found: {"leaks": F.coalesce(found.leaks, F.array())})
+    # Leaks are rare as a rule. If their count bears that out, the documents stay where they are.
+    counted = join_hint(leaks, hits.count())
+    return with_lookup(docs, counted, row_key(), lambda found: {"leaks": F.coalesce(found.leaks, F.array())})
 
 
 def fewest_edits(pattern: Sequence[str], text: Iterable[str]) -> int:
