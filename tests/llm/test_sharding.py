@@ -62,3 +62,15 @@ def test_an_empty_table(spark):
 def test_a_small_corpus_is_one_shard(spark, small_dir):
     result = records(shard_assignment(spark, small_dir))
     assert {(row["shard_id"], row["shard_rows"]) for row in result} == {(1, len(result))}
+
+
+def test_repeats_of_a_document_are_spread_over_its_file_alike_on_every_run(spark, tmp_path):
+    rows = [(doc_id, f"text {doc_id}") for doc_id in range(200)] * 3
+    orders = []
+    for partitions in (2, 5):
+        folder = str(tmp_path / f"from_{partitions}")
+        write_shards(assign_shards(documents(spark, rows, partitions)), folder)
+        orders.append([row.doc_id for row in spark.read.parquet(folder).collect()])
+    first, second = orders
+    assert first == second and sorted(first) == sorted(doc_id for doc_id, _ in rows)
+    assert sum(one == following for one, following in zip(first, first[1:])) < 20

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.columns import unused_name, whole_text, with_lookup
@@ -47,8 +47,18 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file in `shard_id=N` for each shard."""
-    ordered = sharded.repartition("shard_id").sortWithinPartitions("shard_id", F.xxhash64("doc_id"))
+    """Write the result of `assign_shards` to a new folder, as one Parquet file in `shard_id=N` for each shard.
+
+    A file's rows are shuffled, in the same way on every run. Each repeat of a document draws a place of its own, so
+    that a trainer does not read the repeats one after the other.
+    """
+    repeat = unused_name(sharded, "repeat")
+    ordered = (
+        sharded.repartition("shard_id")
+        .withColumn(repeat, F.row_number().over(Window.partitionBy("shard_id", "doc_id").orderBy("text")))
+        .sortWithinPartitions("shard_id", F.xxhash64("doc_id", repeat))
+        .drop(repeat)
+    )
     ordered.write.partitionBy("shard_id").parquet(path)
 
 
