@@ -1,10 +1,15 @@
 """From a raw corpus to sharded training data: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with the side tables.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +17,10 @@ from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.jaccard import drop_near_duplicates
 from tickerloom.llm.mixing import mix_sources, repeat_copies, repeating_weights
 from tickerloom.llm.quality import fit_quality_model, judge_quality
-from tickerloom.llm.sharding import assign_shards
+from tickerloom.llm.sharding import assign_shards, write_shards
 from tickerloom.llm.tables import read_corpus_table
-from tickerloom.session import scratch_folder
+from tickerloom.session import build_session, scratch_folder
+from tickerloom.warehouse.files import Files
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,3 +73,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages and write the shards. An output folder that exists is refused before any work is done."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into shards of training data.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Files(spark).exists(options.output_dir):
+        parser.error(f"{options.output_dir} exists already")
+    write_shards(run(spark, options.data_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
