@@ -35,6 +35,15 @@ def test_planted_documents_go_and_clean_ones_reach_a_shard(spark, corpus_dir):
     assert [(row["doc_id"], row["text"], row["shard_id"]) for row in result] == [(*row, 1) for row in enumerate(CLEAN)]
 
 
+def test_the_command_writes_shards_and_never_replaces_them(spark, corpus_dir, tmp_path):
+    arguments = [corpus_dir, str(tmp_path / "shards")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    (shard,) = (tmp_path / "shards" / "shard_id=1").glob("*.parquet")
+    assert sorted(pq.ParquetFile(shard).read()["text"].to_pylist()) == sorted(CLEAN)
+
+
 def test_the_mix_repeats_a_small_source_and_samples_a_large_one(spark, corpus_dir):
     rows = [(doc_id, "two words", "en", "a" if doc_id < 25 else "b", 9) for doc_id in range(30)]
     mixed = records(corpus_pipeline.mix_to_weights(spark, frame(spark, rows, SCHEMAS["documents"]), corpus_dir))
