@@ -35,12 +35,19 @@ def recurring_keys(texts: DataFrame, keys_of: Callable[[Iterator[tuple]], Iterab
     )
     together = Window.partitionBy("key", F.when(F.col("weight") == 0, F.col("doc")))
     counted = tallied.withColumns({"total": F.sum("weight").over(together), "first": F.min("doc").over(together)})
-    recurring = materialize(counted.where("total <> 1"))
+    recurring = _materialize_and_free(counted.where("total <> 1"))
     totals = recurring.where("weight > 1").select("key", "total", "first").distinct()
     followers = join_skewed(recurring.where("weight = 0").select("key", "doc"), totals, "key")
     return recurring.where("weight > 0").drop("weight").unionByName(forget_partitioning(followers))
 
 
+def _materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` and free the shuffle that made them, which would else fill disks until a garbage collection."""
+    saved = materialize(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return saved
+
+
 def _tally(occurrences: Iterable[Occurrences]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for keys, docs in occurrences:
