@@ -27,7 +27,7 @@ TOKEN = "q7Zp2Lx9Vb4Nc8Rt1Ym6Kd3Wf5Hg0Js"
 
 def brute_force(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -56,14 +56,14 @@ def test_known_shapes(spark):
         None,
         "",
     ]
-    expected = [[("assign", 14, 21)], [("assign", 6, 30), ("hex", 6, 30)], [], [("access", 20, 40)], [], [], []]
+    expected = [[("assign", 2, 21)], [("assign", 0, 30), ("hex", 6, 30)], [], [("access", 20, 40)], [], [], []]
     assert spans_in(spark, texts) == expected
 
 
 def test_entropy_finds_random_strings_and_the_allow_list_spares_harmless_ones(spark):
     harmless = [f"sha256-{TOKEN}", "TheQuickBrownFoxJumpsOverLazyDogs", "0123456789ABCDEFGHIJKLMNOP"]
     texts = [f"see {TOKEN}.", f"password={TOKEN}", "password=example123", *harmless]
-    assert spans_in(spark, texts) == [[("entropy_base64", 4, 35)], [("assign", 9, 40)], [("assign", 9, 19)], [], [], []]
+    assert spans_in(spark, texts) == [[("entropy_base64", 4, 35)], [("assign", 0, 40)], [("assign", 0, 19)], [], [], []]
     assert all(spans_in(spark, harmless, allow_list=[]))
 
 
@@ -91,6 +91,14 @@ def test_odd_ids_clashing_columns_and_an_empty_table(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_judged_by_its_value(spark, tmp_path):
+    text = f"é Token = '{'ab' * 12}' password=short api_key:AKIA{'A' * 16}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35,assign:52:80,access:60:80"
+    (row,) = records(secret_spans(spark, str(tmp_path)))
+    assert tuple(row.values()) == (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_the_report_matches_brute_force(spark, small_dir):
     for row, (doc_id, text) in zip(records(secret_spans(spark, small_dir)), stored_texts(small_dir), strict=True):
         spans = brute_force(text)

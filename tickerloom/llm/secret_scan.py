@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 
 
 class Shape(NamedTuple):
-    """A known form of secret. The secret is the pattern's one group, if that has `min_chars` characters or more."""
+    """A known form of secret. A match is reported whole, if its one group has `min_chars` characters or more."""
 
     kind: str
     pattern: str
@@ -71,9 +71,9 @@ def scan_secrets(
     """Add `secrets`: spans of (kind, start, end) in characters from 0, with the end excluded.
 
     They are ordered by start and then as their kinds are listed in `SHAPES` and `classes`. Every match of a shape is
-    reported. A random stretch is left out if a pattern of `allow_list` matches in the candidate around it, or if
-    spans of earlier kinds cover it. Null and empty texts have no spans. Each row is scanned for itself, in time
-    linear in its length, and nothing is shuffled.
+    reported whole, so an assignment runs from its name to the end of its value. A random stretch is left out if a
+    pattern of `allow_list` matches in the candidate around it, or if spans of earlier kinds cover it. Null and empty
+    texts have no spans. Each row is scanned for itself, in time linear in its length, and nothing is shuffled.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
@@ -111,7 +111,7 @@ class _Scanner:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         found = [
-            (shape.kind, *match.span(1))
+            (shape.kind, *match.span())
             for shape, pattern in self._shapes
             for match in pattern.finditer(text)
             if len(match[1]) >= shape.min_chars
