@@ -6,6 +6,7 @@ be stale, computes that part again from as few months as will do, and rewrites t
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from threading import Lock
@@ -20,10 +21,10 @@ from tickerloom.plans import models
 from tickerloom.plans.marts import INDICATORS
 from tickerloom.plans.models import Model, Relations, planned_models
 from tickerloom.session import materialize
-from tickerloom.warehouse.changes import Bookmark, Change, differing_rows
+from tickerloom.warehouse.changes import Bookmark, Change, differing_groups
 from tickerloom.warehouse.schema import DIM_METADATA, FUNDAMENTALS, MACROS, NEWS_SENTIMENT, STOCK_PRICES
 from tickerloom.warehouse.store import Warehouse
-from tickerloom.warehouse.table import Table, in_periods
+from tickerloom.warehouse.table import Table, in_periods, needs_gathering
 
 # Models in which a row depends only on its own symbol's rows in these tables.
 BY_SYMBOL = {
@@ -45,6 +46,8 @@ class Renewal:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._catching_up = Lock()
+        self._comparing = Lock()
+        self._affected: dict[tuple, DataFrame] = {}
 
     def renew(self, model: Model, built: Relations, rebuild: bool = False) -> None:
         """Make a stored model equal to its plan over the `built` inputs.
@@ -54,14 +57,14 @@ class Renewal:
         table, bookmark = self._warehouse.table(model.table), Bookmark(self._warehouse, model.name)
         changes = [bookmark.change_of(spec) for spec in (BY_SYMBOL | BY_MONTH)[model.name]]
         if rebuild or bookmark.change_of(model.table).happened or not all(change.is_traceable() for change in changes):
-            table.overwrite(model.rows(built, datetime.now(UTC)))
+            table.overwrite(model.rows(built, datetime.now(UTC)), gather=needs_gathering(_periods(table, changes)))
         elif any(change.happened for change in changes):
             (self._renew_symbols if model.name in BY_SYMBOL else _renew_months)(table, changes)
         sources = {change.table.spec.name: change.now for change in changes}
         bookmark.move({**sources, model.name: table.version().folders})
 
     def _renew_symbols(self, table: Table, changes: Sequence[Change]) -> None:
-        touched = union_all(self._first_affected_days(change) for change in changes if change.happened)
+        touched = union_all(self._affected_by(change) for change in changes if change.happened)
         stale = broadcast_if_few(touched.groupBy("symbol").agg(F.min("since").alias("since")))
         earliest = stale.agg(F.min("since")).first()[0]
         if earliest is None:
@@ -78,13 +81,22 @@ class Renewal:
 
         fresh = planned_models({change.table.spec.name: narrowed(change.table) for change in changes})(table.spec.name)
         old = part(table.read(table.folders_since(earliest)), "left_semi")
-        _replace(table, old, part(fresh, "left_semi"), others=lambda stored: part(stored, "left_anti"))
+        gather = needs_gathering([period for period in _periods(table, changes) if period >= earliest.isoformat()])
+        _replace(table, old, part(fresh, "left_semi"), others=lambda stored: part(stored, "left_anti"), gather=gather)
+
+    def _affected_by(self, change: Change) -> DataFrame:
+        """`_first_affected_days`, worked out once for all models that face the same change."""
+        key = (change.table.spec.name, frozenset(change.removed), frozenset(change.added))
+        with self._comparing:
+            if key not in self._affected:
+                self._affected[key] = materialize(self._first_affected_days(change))
+            return self._affected[key]
 
     def _first_affected_days(self, change: Change) -> DataFrame:
         """Each `symbol` that the change touches, with the day `since` which its rows may differ."""
         if change.table.spec in (DIM_METADATA, FUNDAMENTALS):
-            return change.rows().selectExpr("symbol", f"{BEGINNING} AS since")
-        changed = change.rows().groupBy("symbol").agg(F.min("date").alias("since"))
+            return change.symbols().selectExpr("symbol", f"{BEGINNING} AS since")
+        changed = change.first_days()
         if change.table.spec is NEWS_SENTIMENT:
             return changed
         # The bar before a changed one shows that one's return as its next.
@@ -98,6 +110,11 @@ class Renewal:
             return price_progress(self._warehouse)
 
 
+def _periods(table: Table, changes: Sequence[Change]) -> set[str]:
+    """The periods of those of a model's sources that are divided as it is."""
+    return set().union(*(change.table.periods() for change in changes if change.table.spec.period == table.spec.period))
+
+
 def _renew_months(table: Table, changes: Sequence[Change]) -> None:
     enriched, *macros = changes
     months = {folder.period for folder in enriched.added + enriched.removed}
@@ -116,11 +133,19 @@ def _renew_months(table: Table, changes: Sequence[Change]) -> None:
     _replace(table, stale_rows(table), fresh, others=lambda stored: stored.where(~is_stale))
 
 
-def _replace(table: Table, old: DataFrame, fresh: DataFrame, others: Callable[[DataFrame], DataFrame]) -> None:
-    """Put `fresh` in place of the stored rows `old`; `others` picks from stored rows those that are not among them."""
-    version, fresh = table.version(), materialize(table.typed(fresh))
-    periods = table.periods_of(differing_rows(old, fresh))
+def _replace(
+    table: Table, old: DataFrame, fresh: DataFrame, others: Callable[[DataFrame], DataFrame], gather: bool = False
+) -> None:
+    """Put `fresh` in place of the stored rows `old`; `others` picks from stored rows those that are not among them.
+
+    `fresh` is computed once, straight into new folders. Those of the periods that differ are completed with the other
+    stored rows, which already lie together, and only they are published.
+    """
+    version, write = table.version(), uuid.uuid4().hex
+    fresh = table.read(table.stage(fresh, gather=gather, write=write))
+    sides = (side.withColumn("period", table.period().cast("string")) for side in (old, fresh))
+    periods = {period for (period,) in differing_groups(*sides, "period").collect()}
     if periods:
         replaced = in_periods(version.folders, periods)
-        rows = others(table.read(replaced)).unionByName(fresh.where(table.period().cast("string").isin(periods)))
-        table.publish(version, [folder for folder in version.folders if folder not in replaced] + table.stage(rows))
+        renewed = in_periods(table.stage(others(table.read(replaced)), gather=False, write=write), periods)
+        table.publish(version, [folder for folder in version.folders if folder not in replaced] + renewed)

@@ -14,6 +14,7 @@ from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.merge import insert_absent
 from tickerloom.warehouse.schema import CORE_TABLES, HISTORY_TABLES, STOCK_PRICES, TableSpec
 from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.table import needs_gathering
 
 
 def set_up(warehouse: Warehouse, history_dir: str | None = None) -> None:
@@ -33,6 +34,9 @@ def _import_history(warehouse: Warehouse, spec: TableSpec, history_dir: str) ->
     table, history = warehouse.table(spec), read_table(warehouse.spark, history_dir, spec.name)
     if table.version().folders:
         insert_absent(table, history)
+    elif spec.sort[:1] == ("symbol",) and not needs_gathering(table.periods_of(history)):
+        # The order within these files already serves reading by symbol, so they need no shuffle into key ranges.
+        table.overwrite(history, gather=False)
     else:
         table.overwrite(history, compact=True)
 

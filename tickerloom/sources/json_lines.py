@@ -14,12 +14,15 @@ from tickerloom.session import scratch_folder
 from tickerloom.sources.documents import parse_body
 
 READ_AS_TEXT = {"date": strict_date, "timestamp_ntz": strict_timestamp}
+# A compressed file is read by one task, so large inputs are written as many.
+LINES_PER_FILE = 25_000
 
 
 def stage_json_lines(rows: DataFrame) -> str:
-    """Write rows as JSON-lines files into a new folder of the shared area, and return its path."""
+    """Write rows as compressed JSON-lines files into a new folder of the shared area, and return its path."""
     folder = scratch_folder(rows.sparkSession, "bulk")
-    rows.write.options(dateFormat="yyyy-MM-dd", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+    writer = rows.write.options(compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
+    writer.options(dateFormat="yyyy-MM-dd", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
     return folder
 
 

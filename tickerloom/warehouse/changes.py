@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import broadcast_if_few
 from tickerloom.warehouse.files import Files, Journal
 from tickerloom.warehouse.schema import TableSpec
 from tickerloom.warehouse.store import Warehouse
@@ -50,6 +51,23 @@ class Change:
         added = self.table.read(self.added)
         return differing_rows(self.table.read(self.removed), added) if self.removed else added
 
+    def symbols(self) -> DataFrame:
+        """Each `symbol` of `rows`, found without shuffling them."""
+        return differing_groups(self.table.read(self.removed), self.table.read(self.added), "symbol")
+
+    def first_days(self) -> DataFrame:
+        """Each `symbol` of `rows` with the first of its days among them, as `since`.
+
+        Only the first period in which a symbol differs is compared row by row.
+        """
+        gone, changed = self.table.read(self.removed), self.table.read(self.added)
+        if self.removed:
+            sides = [side.withColumn("period", self.table.period()) for side in (gone, changed)]
+            periods = differing_groups(*sides, "symbol", "period")
+            first = broadcast_if_few(periods.groupBy("symbol").agg(F.min("period").alias("period")))
+            changed = differing_rows(*(side.join(first, ["symbol", "period"], "left_semi") for side in sides))
+        return changed.groupBy("symbol").agg(F.min(self.table.spec.date_column).alias("since"))
+
 
 class Bookmark:
     """The folders that the job `name` had dealt with when it last finished."""
@@ -74,3 +92,24 @@ def differing_rows(these: DataFrame, those: DataFrame) -> DataFrame:
     """The distinct rows that one side has more often than the other."""
     signed = these.withColumn("_side", F.lit(1)).unionByName(those.withColumn("_side", F.lit(-1)))
     return signed.groupBy(*these.columns).agg(F.sum("_side").alias("_side")).where("_side != 0").drop("_side")
+
+
+def differing_groups(these: DataFrame, those: DataFrame, *group: str) -> DataFrame:
+    """The values of the `group` columns for which the two sides do not have the same rows equally often.
+
+    Groups are compared by their number of rows and a 128-bit fingerprint. Both are sums that each task forms for
+    itself, so no row is shuffled.
+    """
+    signed = these.withColumn("_side", F.lit(1)).unionByName(those.withColumn("_side", F.lit(-1)))
+    # The hash passes over nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    content = [part for name in these.columns for part in (F.isnull(name), name)]
+    hashes = {f"_hash{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
+    terms = [F.lit(1), *(half for name in hashes for half in _halves(name))]
+    balances = F.array(*(F.sum(term * F.col("_side")) for term in terms)).alias("_balances")
+    totals = signed.withColumns(hashes).groupBy(*group).agg(balances)
+    return totals.where(F.exists("_balances", lambda balance: balance != 0)).select(*group)
+
+
+def _halves(number: str) -> tuple[Column, Column]:
+    """A 64-bit number as two signed 32-bit ones, billions of which can be summed without overflow."""
+    return F.shiftright(number, 32), F.shiftright(F.shiftleft(number, 32), 32)
